@@ -35,7 +35,7 @@ def login_habits(log: DataFrame, min_logins: int = MIN_LOGINS) -> DataFrame:
 def assign_segments(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add each user's ``segment`` by k-means. One start can end badly, so the best of several is kept."""
     points = materialize(habits).withColumn("features", array_to_vector(F.array(*HABIT)))
-    if points.isEmpty():
+    if points.select(HABIT).distinct().count() < 2:
         return habits.withColumn("segment", F.lit(0))
     starts = {seed: KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(RESTARTS)}
     models = run_together(habits.sparkSession, {seed: partial(start.fit, points) for seed, start in starts.items()})

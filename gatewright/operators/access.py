@@ -4,6 +4,8 @@ Permissions reach users only through roles. Lists of permissions include inactiv
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -139,9 +141,9 @@ def with_session(db: Database, requests: DataFrame, policy: Policy | None = None
     callers = users_by_id(
         db, F.col("email").alias("caller_email"), F.coalesce("actif", F.lit(False)).alias("caller_active")
     )
-    needs = {operation: need for operation, need in (policy or {}).items() if need}
-    if needs:
-        callers = callers.join(_granted_operations(db, needs), "utilisateur_id", "left")
+    flags = {need: f"holds_{number}" for number, need in enumerate((policy or {}).values()) if need}
+    if flags:
+        callers = callers.join(_held_needs(db, flags), "utilisateur_id", "left")
 
     # Sessions are never purged, so most of them expired before the first request and need no shuffle.
     first_request = requests.agg(F.min("ts")).scalar()
@@ -154,7 +156,7 @@ def with_session(db: Database, requests: DataFrame, policy: Policy | None = None
     added = only_when(F.col("date_expiration") > F.col("ts"), *CALLER_COLUMNS, "caller_active")
     added.append((~is_blank("token")).alias("has_token"))
     if policy is not None:
-        allowed = {operation: F.col(f"may_{operation}") if need else True for operation, need in policy.items()}
+        allowed = {operation: F.col(flags[need]) if need else True for operation, need in policy.items()}
         added.append(F.coalesce(recode("operation", allowed), F.lit(False)).alias("permitted"))
     return lookup(requests, sessions, "token", "request_id").select(*requests.columns, *added)
 
@@ -175,7 +177,7 @@ def authorize(db: Database, requests: DataFrame, policy: Policy = DEFAULT_POLICY
     In place of ``token``, adds ``refusal`` and the ``session_id``, ``caller_id`` and ``caller_email`` of an
     authenticated caller, forbidden or not.
     """
-    authenticated = needs_session() & F.coalesce("caller_active", F.lit(False))
+    authenticated = needs_session() & F.col("has_token") & F.coalesce("caller_active", F.lit(False))
     caller = only_when(authenticated, *CALLER_COLUMNS)
     return (
         with_session(db, requests, policy)
@@ -200,20 +202,15 @@ def gate_outcomes(db: Database, requests: DataFrame, policy: Policy = DEFAULT_PO
     return with_outcome(authorize(db, distinct, policy), refused_or(otherwise="ok"))
 
 
-def _granted_operations(db: Database, needs: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """For each user who holds a needed permission, one ``may_<operation>`` flag per operation."""
-    flags = {
-        f"may_{operation}": (F.col("ressource") == ressource) & (F.col("action") == action)
-        for operation, (ressource, action) in needs.items()
+def _held_needs(db: Database, flags: Mapping[tuple[str, str], str]) -> DataFrame:
+    """For each user who holds any of the given (ressource, action) pairs, one named flag per pair."""
+    grants = {
+        name: (F.col("ressource") == ressource) & (F.col("action") == action)
+        for (ressource, action), name in flags.items()
     }
-    roles = (
-        granted_permissions(db)
-        .where(F.greatest(F.lit(False), *flags.values()))
-        .groupBy("role_id")
-        .agg(*[F.max(flag).alias(name) for name, flag in flags.items()])
-    )
+    roles = granted_permissions(db).where(reduce(or_, grants.values())).withColumns(grants)
     return (
         lookup_catalog(db.role_links, roles, "role_id", "utilisateur_id")
         .groupBy("utilisateur_id")
-        .agg(*[F.max(name).alias(name) for name in flags])
+        .agg(*[F.max(name).alias(name) for name in grants])
     )

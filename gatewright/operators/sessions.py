@@ -41,7 +41,8 @@ def classify_logins(db: Database, attempts: DataFrame, check: PasswordCheck = pa
     # A Python check runs on every row, so it is handed nulls where its answer does not matter.
     password, stored_hash = only_when(F.col("active") & (F.col("verdict") == "ok"), "password", "password_hash")
     outcome = login_outcome(F.col("utilisateur_id").isNotNull(), F.col("active"), check(password, stored_hash))
-    return with_outcome(attempts, outcome).select(*OUTCOME_COLUMNS, "utilisateur_id", "email")
+    matched = only_when(has_outcome("ok", "bad_password", "inactive"), "utilisateur_id")
+    return with_outcome(attempts, outcome).select(*OUTCOME_COLUMNS, *matched, "email")
 
 
 def decide_logins(db: Database, attempts: DataFrame, check: PasswordCheck = password_matches) -> DataFrame:

@@ -55,7 +55,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by:
 
     Probe and salts are hashes of the data, so a retried task sends each row to the same place.
     """
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    if rows.select(keys).dtypes != table.select(keys).dtypes:
+        raise TypeError(f"Both sides must give {keys} the same types, or their hashes differ.")
+    key_hash = F.xxhash64(*keys)
     max_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.least(F.ceil(F.col("count") * PROBE_STRIDE / ROWS_PER_SALT), F.lit(max_salts))
     hot_keys = (
