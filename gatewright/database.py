@@ -62,7 +62,8 @@ class Database:
 
     @property
     def grants(self) -> DataFrame:
-        return self.read(schema.GRANTS)
+        """A grant that an export lists twice is still one grant."""
+        return self.read(schema.GRANTS).distinct()
 
     @property
     def sessions(self) -> DataFrame:

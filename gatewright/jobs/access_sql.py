@@ -16,7 +16,8 @@ FROM permission_checks c LEFT JOIN held h USING (utilisateur_id, ressource, acti
 EXPLAIN_ACCESS_DECISIONS = """
 WITH checks AS (
     SELECT DISTINCT c.check_id, u.id AS user_id, u.actif, p.id AS permission_id,
-           (SELECT list(role_id ORDER BY role_id) FROM utilisateur_roles l JOIN role_permissions g USING (role_id)
+           (SELECT list(DISTINCT role_id ORDER BY role_id)
+            FROM utilisateur_roles l JOIN role_permissions g USING (role_id)
             WHERE l.utilisateur_id = u.id AND g.permission_id = p.id AND u.actif) AS through
     FROM permission_checks c
     LEFT JOIN utilisateurs u ON u.id = c.utilisateur_id

@@ -78,8 +78,8 @@ def cascade_catalog_delete(
 
     db = publish_once(spark, "cascade_catalog_delete", [data_dir, feed_dir or data_dir], out_dir, build).database
     remaining = union_all(
-        db.read(table).withColumnRenamed(linked, "linked_id").withColumn("table_name", F.lit(table.name))
-        for table, linked in ((ROLE_LINKS, "utilisateur_id"), (GRANTS, "permission_id"))
+        rows.withColumnRenamed(linked, "linked_id").withColumn("table_name", F.lit(table.name))
+        for table, rows, linked in ((ROLE_LINKS, db.role_links, "utilisateur_id"), (GRANTS, db.grants, "permission_id"))
     )
     return remaining.select("table_name", "role_id", "linked_id", "date_assignation")
 

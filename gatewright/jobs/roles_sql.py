@@ -8,7 +8,7 @@ deleted_permissions AS (
     SELECT id FROM permissions
     WHERE nom IN (SELECT permission_nom FROM catalog_changes WHERE kind = 'delete_permission')),
 remaining_grants AS (
-    FROM role_permissions
+    SELECT DISTINCT * FROM role_permissions
     WHERE role_id NOT IN (FROM deleted_roles) AND permission_id NOT IN (FROM deleted_permissions))"""
 
 ASSIGN_ROLES = """
@@ -58,7 +58,7 @@ SELECT *, actif IS TRUE AND (last_login IS NULL OR last_login < {NOW} - INTERVAL
 PERMISSION_HOLDERS = f"""
 WITH {HELD}
 SELECT id AS permission_id, ressource, action,
-       (SELECT count(*) FROM role_permissions g WHERE g.permission_id = id) AS granting_roles,
+       (SELECT count(DISTINCT role_id) FROM role_permissions g WHERE g.permission_id = id) AS granting_roles,
        (SELECT count(*) FROM held h WHERE h.permission_id = id) AS holders,
        (SELECT count(*) FROM held h WHERE h.permission_id = id AND actif) AS active_holders
 FROM permissions
@@ -70,7 +70,7 @@ needed AS (
     FROM paths a ANTI JOIN paths b
       ON a.utilisateur_id = b.utilisateur_id AND a.permission_id = b.permission_id AND a.role_id <> b.role_id)
 SELECT utilisateur_id, role_id,
-       (SELECT count(*) FROM role_permissions g WHERE g.role_id = l.role_id) AS permission_count
+       (SELECT count(DISTINCT permission_id) FROM role_permissions g WHERE g.role_id = l.role_id) AS permission_count
 FROM utilisateur_roles l ANTI JOIN needed USING (utilisateur_id, role_id)
 """
 
@@ -78,7 +78,7 @@ ROLE_OVERLAP = """
 WITH sets AS (
     SELECT nom,
            coalesce((SELECT list(utilisateur_id) FROM utilisateur_roles WHERE role_id = id), []) AS members,
-           coalesce((SELECT list(permission_id) FROM role_permissions WHERE role_id = id), []) AS grants
+           coalesce((SELECT list(DISTINCT permission_id) FROM role_permissions WHERE role_id = id), []) AS grants
     FROM app_roles)
 SELECT a.nom AS role_a, b.nom AS role_b,
        len(list_intersect(a.members, b.members)) AS shared_members,

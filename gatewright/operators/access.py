@@ -51,7 +51,7 @@ def granted_permissions(db: Database) -> DataFrame:
 
 def role_sets(links: DataFrame) -> DataFrame:
     """Each linked user's ascending ``role_ids``. A list is never longer than the catalog of roles."""
-    return links.groupBy("utilisateur_id").agg(F.sort_array(F.collect_list("role_id")).alias("role_ids"))
+    return links.groupBy("utilisateur_id").agg(F.sort_array(F.collect_set("role_id")).alias("role_ids"))
 
 
 def links_with_grants(links: DataFrame, grants: DataFrame, how: str = "inner") -> DataFrame:

@@ -118,7 +118,7 @@ def role_cooccurrence(links: DataFrame, owner: str) -> DataFrame:
     is thus bounded by the combinations of roles in use, however many owners a role has.
     """
     combinations = (
-        links.groupBy(owner).agg(F.sort_array(F.collect_list("role_id")).alias("role_ids")).groupBy("role_ids").count()
+        links.groupBy(owner).agg(F.sort_array(F.collect_set("role_id")).alias("role_ids")).groupBy("role_ids").count()
     )
     return (
         combinations.withColumn("a", F.explode("role_ids"))

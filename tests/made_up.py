@@ -183,7 +183,7 @@ def _stored_tables(draw: random.Random) -> Tables:
             for n, (r, a) in enumerate(_PAIRS, 1)
         ],
         schema.ROLE_LINKS: [{**link, "date_assignation": _past_time(draw)} for link in links(held)],
-        schema.GRANTS: grants({1: [1, 2, 3], 6: granted[5], **granted}),
+        schema.GRANTS: grants({1: [1, 2, 3, 3], 6: granted[5] * 2, **granted}),
         schema.SESSIONS: [*sessions, session(_SESSIONS, 1, token="")],
         schema.LOGIN_LOG: [_log_row(draw, n) for n in range(-3, 1200)],
     }
