@@ -6,10 +6,11 @@ A variant keeps the JSON kind of each value, and tells an absent field from a nu
 
 import uuid
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from gatewright.plans.staging import computed_once
 from gatewright.schema import BIGINT, FLAG, TEXT, TIME
 
 _END_MARK = uuid.uuid4().hex
@@ -17,23 +18,30 @@ _JSON_KINDS = {BIGINT: "BIGINT", FLAG: "BOOLEAN", TEXT: "STRING"}
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?\z"
 
 
-def parse_object(text: Column) -> Column:
-    """The fields of ``text`` as a map of variants, or null unless it is exactly one JSON object.
+def parse_objects(rows: DataFrame, column: str) -> DataFrame:
+    """Parse a text column in place. It becomes null unless it holds exactly one JSON object.
 
     The parser stops after the first complete value. The text is therefore parsed as the first item of an
     array whose second item is a mark that no input can guess: trailing text keeps the mark from its place.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    marked = F.try_parse_json(F.concat(F.lit("["), column, F.lit(f',"{_END_MARK}"]')))
+    rows = computed_once(rows, **{column: F.when(F.col(column).rlike(r"\A\s*\{"), marked)})
+    complete = F.try_variant_get(column, "$[1]", "string") == _END_MARK
+    return computed_once(rows, **{column: F.when(complete, F.col(column))})
 
-    def first_item(items: Column) -> Column:
-        complete = F.try_variant_get(items, "$[1]", "string") == _END_MARK
-        return F.when(complete, F.try_variant_get(items, "$[0]", "map<string,variant>"))
 
-    return F.transform(F.array(marked), first_item)[0]
+def json_field(parsed: Column | str, name: str) -> Column:
+    """A top-level field of a column that went through ``parse_objects``; null only if it is absent."""
+    return F.variant_get(parsed, f"$[0].{name}", "variant")
+
+
+def is_given(value: Column) -> Column:
+    """Whether a field is present and not JSON null."""
+    return value.isNotNull() & ~F.is_variant_null(value)
 
 
 def typed_value(value: Column, wanted: DataType) -> Column:
-    """A JSON value as the ``wanted`` type, or null if it is absent, null or of another kind."""
+    """A field as the ``wanted`` type, or null if it is absent, null or of another kind."""
     if wanted == TIME:
-        return F.regexp_substr(typed_value(value, TEXT), F.lit(_TIME_PATTERN)).try_cast(TIME)
+        return F.regexp_extract(value.cast("string"), _TIME_PATTERN, 0).try_cast("timestamp_ntz")
     return F.when(F.schema_of_variant(value) == _JSON_KINDS[wanted], value.cast(wanted.simpleString()))

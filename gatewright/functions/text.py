@@ -19,7 +19,7 @@ def is_blank(column: str) -> Column:
     return F.coalesce(column, F.lit("")) == ""
 
 
-def exceeds(column: str, max_length: int) -> Column:
+def exceeds(column: str, max_length: int | Column) -> Column:
     """Too long to store. Trailing spaces do not count, since the excess is cut off. False for null."""
     return F.coalesce(F.length(F.rtrim(column)) > max_length, F.lit(False))
 

@@ -38,6 +38,13 @@ SELECT DISTINCT request_id, (s.actif AND u.actif AND s.date_expiration > r.ts) I
 FROM api_requests r LEFT JOIN sessions s USING (token) LEFT JOIN utilisateurs u ON u.id = s.utilisateur_id
 """
 
+AUTHENTICATE_REQUESTS = f"""
+WITH {GATED}
+SELECT request_id, {STATUS}, outcome, session_id, caller_id AS utilisateur_id, caller_email AS email
+FROM (SELECT *, if(gate = 'forbidden', 'ok', gate) AS outcome FROM gated)
+WHERE coalesce(operation, '') NOT IN ('register', 'login')
+"""
+
 AUTHORIZE_REQUESTS = f"""
 WITH {GATED}
 SELECT request_id, operation, {STATUS}, outcome, caller_id AS utilisateur_id, caller_email AS email

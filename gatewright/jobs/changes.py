@@ -49,14 +49,18 @@ def login_users(
     feed_dir: str | None = None,
     check: PasswordCheck = password_matches,
 ) -> DataFrame:
-    """Decide login attempts, open a 24-hour session for each success and log the attempts."""
+    """Decide login attempts, open a 24-hour session for each success and log the attempts.
+
+    The published ``result`` also holds the JSON ``answer`` for each client.
+    """
 
     def change(db: Database, requests: DataFrame):
         decided = materialize(sessions.decide_logins(db, requests_for(requests, "login"), check))
-        result = decided.select(*ANSWER, "utilisateur_id", "token", "date_expiration")
+        answer = sessions.login_answer().alias("answer")
+        result = decided.select(*ANSWER, "utilisateur_id", "token", "date_expiration", answer)
         return sessions.apply_logins(db, decided), decided, result
 
-    return _publish(spark, "login_users", data_dir, out_dir, feed_dir, change).report("result")
+    return _publish(spark, "login_users", data_dir, out_dir, feed_dir, change).report("result").drop("answer")
 
 
 def logout_sessions(

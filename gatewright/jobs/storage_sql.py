@@ -1,6 +1,6 @@
 """What the jobs in ``storage`` return, in plain DuckDB SQL."""
 
-from gatewright.jobs.shared_sql import NOW
+from gatewright.jobs.shared_sql import EMAIL, NOW
 from gatewright.schema import STORED_TABLES, TEXT
 
 _COLUMN_PROFILES = " UNION ALL ".join(
@@ -13,6 +13,34 @@ _COLUMN_PROFILES = " UNION ALL ".join(
     for field in table.fields
 )
 
+_VIOLATIONS = [
+    ("utilisateurs", "email_format", "email", f"WHERE NOT regexp_full_match(email, {EMAIL})"),
+    *[(t.name, "not_null", f.name, f"WHERE {f.name} IS NULL") for t in STORED_TABLES for f in t.fields if f.required],
+    *[
+        (table.name, "too_long", field.name, f"WHERE length(rtrim({field.name}, ' ')) > {field.max_length}")
+        for table in STORED_TABLES
+        for field in table.fields
+        if field.max_length
+    ],
+    *[
+        (table.name, "unique", key, f"QUALIFY row_number() OVER (PARTITION BY {key}) > 1")
+        for table in STORED_TABLES
+        for key in map(",".join, table.unique_keys)
+    ],
+    *[
+        (table.name, "foreign_key", key.column, f"WHERE {key.column} NOT IN (SELECT id FROM {key.parent.name})")
+        for table in STORED_TABLES
+        for key in table.foreign_keys
+    ],
+]
+
+CHECK_SNAPSHOT = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{rule}' AS rule, '{columns}' AS "columns", count(*) AS violations
+    FROM (FROM {table} {offending})"""
+    for table, rule, columns, offending in _VIOLATIONS
+)
+
 SNAPSHOT_ROUND_TRIP = f"SELECT unnest(['parquet', 'csv', 'json']) AS format, * FROM ({_COLUMN_PROFILES})"
 
 ARCHIVE_LOGIN_LOG = """

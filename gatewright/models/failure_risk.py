@@ -24,7 +24,11 @@ def attempts_with_history(log: DataFrame) -> DataFrame:
     """
     attempts = log.where(events.is_dated() & (events.is_failure() | events.succeeded_with(events.LOGGED_IN)))
     timeline = attempts.select(
-        "id", "date_heure", *TRACKED, events.is_failure().alias("failed"), F.explode(F.lit([False, True])).alias("is_fact")
+        "id",
+        "date_heure",
+        *[F.when(F.col(column).isNotNull(), F.xxhash64(column)).alias(column) for column in TRACKED],
+        events.is_failure().alias("failed"),
+        F.explode(F.lit([False, True])).alias("is_fact"),
     )
     for column in TRACKED:
         fact = F.col("is_fact") & F.col(column).isNotNull()

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from gatewright.database import Database
 from gatewright.functions.documents import or_empty, ordered_list
-from gatewright.functions.outcomes import first_match, only_when, recode, with_outcome
+from gatewright.functions.outcomes import first_match, only_when, with_outcome
 from gatewright.functions.text import is_blank
-from gatewright.operators.requests import needs_session, requests_for
+from gatewright.operators.requests import is_operation, needs_session, requests_for
 from gatewright.plans.joins import lookup, lookup_catalog
+from gatewright.plans.staging import materialize
 
 Policy = Mapping[str, tuple[str, str] | None]
 
@@ -136,7 +137,7 @@ def with_session(db: Database, requests: DataFrame, policy: Policy | None = None
     """Resolve each request's token to a session that is open at ``ts`` and whose user exists.
 
     Adds ``has_token``, and the ``CALLER_COLUMNS`` and ``caller_active``, which are null without such a
-    session. With a ``policy``, ``permitted`` tells whether the caller's roles allow the operation.
+    session. ``permitted`` tells whether the caller's roles meet the ``policy``; without one, they all do.
     """
     callers = users_by_id(
         db, F.col("email").alias("caller_email"), F.coalesce("actif", F.lit(False)).alias("caller_active")
@@ -155,9 +156,8 @@ def with_session(db: Database, requests: DataFrame, policy: Policy | None = None
 
     added = only_when(F.col("date_expiration") > F.col("ts"), *CALLER_COLUMNS, "caller_active")
     added.append((~is_blank("token")).alias("has_token"))
-    if policy is not None:
-        allowed = {operation: F.col(flags[need]) if need else True for operation, need in policy.items()}
-        added.append(F.coalesce(recode("operation", allowed), F.lit(False)).alias("permitted"))
+    allowed = [is_operation(name) & (F.col(flags[need]) if need else True) for name, need in (policy or {}).items()]
+    added.append(reduce(or_, allowed, F.lit(policy is None)).eqNullSafe(True).alias("permitted"))
     return lookup(requests, sessions, "token", "request_id").select(*requests.columns, *added)
 
 
@@ -171,8 +171,8 @@ def gate_refusal(authenticated: Column) -> Column:
     )
 
 
-def authorize(db: Database, requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Put distinct requests through both gates.
+def authorize(db: Database, requests: DataFrame, policy: Policy | None = DEFAULT_POLICY) -> DataFrame:
+    """Put distinct requests through the session gate and, given a ``policy``, the permission gate.
 
     In place of ``token``, adds ``refusal`` and the ``session_id``, ``caller_id`` and ``caller_email`` of an
     authenticated caller, forbidden or not.
@@ -187,8 +187,9 @@ def authorize(db: Database, requests: DataFrame, policy: Policy = DEFAULT_POLICY
 
 
 def calls_for(db: Database, requests: DataFrame, operation: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The distinct requests for one operation, put through the gates. Only the rights it needs are read."""
-    return authorize(db, requests_for(requests, operation), {operation: policy[operation]})
+    """The distinct requests for one operation, put through the gates and written out for reuse."""
+    relevant = {operation: policy[operation]} if operation in policy else policy
+    return materialize(authorize(db, requests_for(requests, operation), relevant))
 
 
 def refused_or(*rules: tuple[Column, str], otherwise: str) -> Column:
@@ -196,7 +197,7 @@ def refused_or(*rules: tuple[Column, str], otherwise: str) -> Column:
     return first_match((F.col("refusal").isNotNull(), F.col("refusal")), *rules, otherwise=otherwise)
 
 
-def gate_outcomes(db: Database, requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def gate_outcomes(db: Database, requests: DataFrame, policy: Policy | None = DEFAULT_POLICY) -> DataFrame:
     """Every distinct request with its caller and the outcome that the gates alone give it."""
     distinct = requests.select("request_id", "ts", "operation", "token").distinct()
     return with_outcome(authorize(db, distinct, policy), refused_or(otherwise="ok"))

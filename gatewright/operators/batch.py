@@ -16,7 +16,7 @@ from gatewright.functions.outcomes import has_outcome, with_outcome
 from gatewright.operators import accounts, sessions
 from gatewright.operators.access import DEFAULT_POLICY, Policy, authorize
 from gatewright.operators.requests import OUTCOME_COLUMNS, guarded_requests, is_operation, requests_for
-from gatewright.operators.serving import read_outcome
+from gatewright.operators.serving import read_outcome, with_target
 from gatewright.plans.joins import lookup, union_all
 from gatewright.plans.staging import materialize_together
 from gatewright.schema import LOGIN_LOG, ROLE_LINKS, SESSIONS, USERS
@@ -64,8 +64,7 @@ def decide_batch(
         deletions=accounts.decide_deletions(db, calls.where(is_operation("delete_user"))),
     )
     reads = calls.where(~is_operation("logout", "update_user", "delete_user"))
-    targets = db.users.select(F.col("id").alias("target_id"), "id")
-    reads = with_outcome(lookup(reads, targets, "target_id", "request_id"), read_outcome(F.col("id").isNotNull()))
+    reads = with_outcome(with_target(db, reads), read_outcome(F.col("target_stored")))
     return BatchDecisions(**first, **second, reads=reads)
 
 
@@ -106,12 +105,12 @@ def count_changes(db: Database, decided: BatchDecisions) -> DataFrame:
             LOGIN_LOG: lookup(db.log, gone.toDF("utilisateur_id"), "utilisateur_id", "id", "left_semi"),
         },
     }
-    counts = union_all(
-        rows.agg(F.lit(table.name).alias("table_name"), F.count("*").alias(figure))
+    marks = union_all(
+        rows.select(F.lit(table.name).alias("table_name"), F.lit(True).alias(figure))
         for figure, tables in counted.items()
         for table, rows in tables.items()
     )
-    return counts.groupBy("table_name").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted])
+    return marks.groupBy("table_name").agg(*[F.count(figure).alias(figure) for figure in counted])
 
 
 def summarize_batch(counts: DataFrame, after: Database) -> DataFrame:
@@ -120,5 +119,5 @@ def summarize_batch(counts: DataFrame, after: Database) -> DataFrame:
         after.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("rows_after"))
         for table in CHANGED_TABLES
     )
-    deleted = F.col("rows_before") + F.col("inserted") - F.col("rows_after")
-    return counts.join(written, "table_name").select(*counts.columns, deleted.alias("deleted"), "rows_after")
+    deleted = (F.col("rows_before") + F.col("inserted") - F.col("rows_after")).alias("deleted")
+    return written.join(counts, "table_name", "left").fillna(0).select(*counts.columns, deleted, "rows_after")

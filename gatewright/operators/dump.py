@@ -2,51 +2,60 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewright.database import Database, default_value
+from gatewright.database import Database
 from gatewright.functions.clock import clock_time
 from gatewright.functions.outcomes import first_match, recode
-from gatewright.functions.strict_json import parse_object, typed_value
+from gatewright.functions.strict_json import is_given, json_field, parse_objects, typed_value
 from gatewright.operators.accounts import EDITABLE, cut_names, taking_from
 from gatewright.operators.integrity import breaks_row_rules, in_table
 from gatewright.plans.joins import lookup
 from gatewright.plans.staging import computed_once
-from gatewright.schema import LOGIN_LOG, STORED_TABLES, TIME, USERS, Default, Table
+from gatewright.schema import LOGIN_LOG, STORED_TABLES, TIME, USERS, Table
 
 MERGED_COLUMNS = [*EDITABLE, "date_modification"]
+# Converting all columns in one step generates a method too large for the JVM to compile.
+COLUMNS_PER_STEP = 8
 
 
-def read_lines(lines: DataFrame, tables: Sequence[Table] = STORED_TABLES) -> DataFrame:
+def read_lines(
+    lines: DataFrame, tables: Sequence[Table] = STORED_TABLES, note_omissions: Sequence[str] = ()
+) -> DataFrame:
     """Parse each line once into the typed columns of ``tables``, and give it a ``verdict``.
 
     The verdict is ``unknown_table``, ``malformed``, ``bad_type`` or ``loaded``; no constraint is checked. A
-    line fills only the columns of its own table, and ``present`` names those that it mentions.
+    line fills only the columns of its own table. For each of ``note_omissions``, ``omits_<column>`` tells a
+    field that is absent from one that is null.
     """
-    own_columns = recode("table_name", {table.name: table.columns for table in tables})
-    fields = F.map_filter(parse_object(F.col("line")), lambda name, _: F.array_contains(own_columns, name))
     types = {field.name: field.type for table in tables for field in table.fields}
-    typed = computed_once(
-        computed_once(lines, line=fields),
-        present=F.map_keys("line"),
-        given=F.array_size(F.filter(F.map_values("line"), lambda value: ~F.is_variant_null(value))),
-        **{name: typed_value(F.col("line")[name], kind) for name, kind in types.items()},
-    )
-    readable = sum(F.col(name).isNotNull().cast("int") for name in types)
+
+    def own_field(name: str) -> Column:
+        return F.when(in_table(*[table for table in tables if name in table.columns]), json_field("line", name))
+
+    omitted = {f"omits_{name}": own_field(name).isNull() for name in note_omissions}
+    rows = parse_objects(lines, "line").withColumns({"mistyped": F.lit(False), **omitted})
+    for names in batched(types, COLUMNS_PER_STEP):
+        rows = computed_once(rows, **{name: own_field(name) for name in names})
+        given = sum(is_given(F.col(name)).cast("int") for name in names)
+        rows = computed_once(rows, given=given, **{name: typed_value(F.col(name), types[name]) for name in names})
+        readable = sum(F.col(name).isNotNull().cast("int") for name in names)
+        rows = rows.withColumn("mistyped", F.col("mistyped") | (F.col("given") > readable))
     verdict = first_match(
         (~in_table(*tables), "unknown_table"),
-        (F.col("given").isNull(), "malformed"),
-        (F.col("given") > readable, "bad_type"),
+        (F.col("line").isNull(), "malformed"),
+        (F.col("mistyped"), "bad_type"),
         otherwise="loaded",
     )
-    return typed.select("line_id", "table_name", verdict.alias("verdict"), "present", *types)
+    return rows.select("line_id", "table_name", verdict.alias("verdict"), *types, *omitted)
 
 
-def lines_of(lines: DataFrame, table: Table) -> DataFrame:
+def lines_of(lines: DataFrame, table: Table, note_omissions: Sequence[str] = ()) -> DataFrame:
     """``read_lines`` for one table. The lines of the others are not parsed."""
-    return read_lines(lines.where(in_table(table)), [table])
+    return read_lines(lines.where(in_table(table)), [table], note_omissions)
 
 
 def loaded(parsed: DataFrame) -> DataFrame:
@@ -85,15 +94,11 @@ def decide_log_lines(db: Database, lines: DataFrame, now: datetime) -> DataFrame
     The other installation's ids mean nothing here: a row gets a new id, and one that had a user gets the
     local owner of its email. A default fills a field that the line omits, not one that it sets to null.
     """
-    rows = lines_of(lines, LOGIN_LOG)
+    rows = lines_of(lines, LOGIN_LOG, note_omissions=["date_heure"])
     refused = (F.col("verdict") == "loaded") & breaks_row_rules([LOGIN_LOG])
     rows = rows.withColumn("verdict", F.when(refused, "invalid").otherwise(F.col("verdict")))
-    for field in LOGIN_LOG.fields:
-        if field.max_length:
-            rows = rows.withColumn(field.name, F.substring(field.name, 1, field.max_length))
-        if field.default is not Default.NULL:
-            given = F.when(F.array_contains("present", field.name), F.col(field.name))
-            rows = rows.withColumn(field.name, given.otherwise(default_value(field, clock_time(now))))
+    rows = rows.withColumns({f.name: F.substring(f.name, 1, f.max_length) for f in LOGIN_LOG.fields if f.max_length})
+    rows = rows.withColumn("date_heure", F.coalesce("date_heure", F.when(F.col("omits_date_heure"), clock_time(now))))
 
     owners = db.users.select(F.col("email").alias("email_tentative"), F.col("id").alias("owner_id"))
     rows = lookup(rows, owners, "email_tentative", "line_id").withColumn(

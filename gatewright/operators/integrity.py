@@ -4,7 +4,10 @@ The checks take rows of several tables at once, in the shape that ``dump.read_li
 ``table_name`` and the columns of all tables side by side. One pass thus covers the whole schema.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +17,7 @@ from gatewright.functions.outcomes import first_match, recode
 from gatewright.functions.text import exceeds, is_email
 from gatewright.plans.joins import lookup, union_all
 from gatewright.plans.staging import materialize
-from gatewright.schema import STORED_TABLES, TEXT, USERS, OnDelete, Table
+from gatewright.schema import STORED_TABLES, USERS, ForeignKey, OnDelete, Table
 
 LINKING_COLUMNS = ["id", *sorted({key.column for table in STORED_TABLES for key in table.foreign_keys})]
 
@@ -26,7 +29,7 @@ def in_table(*tables: Table) -> Column:
 
 def breaks_row_rules(tables: Sequence[Table] = STORED_TABLES) -> Column:
     """Whether a row breaks a rule that needs no other row to judge: not-null, length or email form."""
-    broken = F.array_size(_column_violations(tables)) > 0
+    broken = reduce(or_, _column_rules(tables).values())
     return broken | _has_bad_email() if USERS in tables else broken
 
 
@@ -37,7 +40,13 @@ def bad_emails(rows: DataFrame) -> DataFrame:
 
 def bad_columns(rows: DataFrame) -> DataFrame:
     """One row per value that is missing though required (``not_null``) or ``too_long``."""
-    return rows.select("line_id", "table_name", F.inline(_column_violations(STORED_TABLES)))
+    rules = _column_rules(STORED_TABLES)
+    columns, kinds = (F.lit(list(labels))[F.col("number")] for labels in zip(*rules))
+    return (
+        rows.select("line_id", "table_name", F.posexplode(F.array(*rules.values())).alias("number", "broken"))
+        .where("broken")
+        .select("line_id", "table_name", columns.alias("column_name"), kinds.alias("rule"))
+    )
 
 
 def repeated_keys(rows: DataFrame) -> DataFrame:
@@ -56,21 +65,16 @@ def repeated_keys(rows: DataFrame) -> DataFrame:
 
 def missing_parents(rows: DataFrame) -> DataFrame:
     """One row per non-null foreign key whose ``missing_id`` is the id of no row of the parent table."""
-    pointers = {
-        table.name: F.array(
-            *[
-                F.struct(
-                    F.lit(key.column).alias("column_name"),
-                    F.lit(key.parent.name).alias("parent"),
-                    F.lit(key.on_delete.value).alias("on_delete"),
-                    F.col(key.column).alias("missing_id"),
-                )
-                for key in table.foreign_keys
-            ]
+
+    def pointer(key: ForeignKey) -> Column:
+        return F.struct(
+            F.lit(key.column).alias("column_name"),
+            F.lit(key.parent.name).alias("parent"),
+            F.lit(key.on_delete.value).alias("on_delete"),
+            F.col(key.column).alias("missing_id"),
         )
-        for table in STORED_TABLES
-        if table.foreign_keys
-    }
+
+    pointers = {table.name: F.array(*map(pointer, table.foreign_keys)) for table in STORED_TABLES if table.foreign_keys}
     parent_tables = {key.parent for table in STORED_TABLES for key in table.foreign_keys}
     parents = rows.where(in_table(*parent_tables)).select("table_name", "id").toDF("parent", "missing_id")
     children = rows.select("line_id", "table_name", F.inline(recode("table_name", pointers)))
@@ -78,6 +82,24 @@ def missing_parents(rows: DataFrame) -> DataFrame:
     return lookup(children, parents.distinct(), ["parent", "missing_id"], "line_id", "left_anti")
 
 
+def violation_counts(db: Database) -> DataFrame:
+    """All four checks over stored tables: each ``rule`` of the schema with its number of ``violations``."""
+    rows = union_all(
+        db.read(table).withColumns({"table_name": F.lit(table.name), "line_id": F.xxhash64(*table.primary_key)})
+        for table in STORED_TABLES
+    )
+    rules = [(table.name, rule, columns, 0) for table in STORED_TABLES for rule, columns in _rules_of(table)]
+    findings = [
+        db.spark.createDataFrame(rules, "table_name string, rule string, columns string, violations bigint"),
+        bad_columns(rows).select("table_name", "rule", "column_name", F.lit(1)),
+        bad_emails(rows).select(F.lit(USERS.name), F.lit("email_format"), F.lit("email"), F.lit(1)),
+        repeated_keys(rows).select("table_name", F.lit("unique"), "key_columns", F.col("copies") - 1),
+        missing_parents(rows).select("table_name", F.lit("foreign_key"), "column_name", F.lit(1)),
+    ]
+    by_rule = reduce(lambda upper, lower: upper.union(lower), findings).groupBy("table_name", "rule", "columns")
+    return by_rule.agg(F.sum("violations").alias("violations"))
+
+
 def restore_verdicts(parsed: DataFrame) -> DataFrame:
     """Judge parsed lines so that the ``kept`` and ``detached`` ones together break no constraint.
 
@@ -120,33 +142,38 @@ def _has_bad_email() -> Column:
     return in_table(USERS) & F.coalesce(~is_email("email"), F.lit(False))
 
 
-def _column_violations(tables: Sequence[Table]) -> Column:
-    """An array of ``(column_name, rule)`` for the rules of its own table that a row breaks."""
-
-    def violation(column: str, rule: str, broken: Column) -> Column:
-        return F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
-
-    def of_table(table: Table) -> Column:
-        missing = [violation(f.name, "not_null", F.col(f.name).isNull()) for f in table.fields if f.required]
-        long = [violation(f.name, "too_long", exceeds(f.name, f.max_length)) for f in table.fields if f.max_length]
-        return F.array(*missing, *long)
-
-    return F.array_compact(recode("table_name", {table.name: of_table(table) for table in tables}))
+def _column_rules(tables: Sequence[Table]) -> dict[tuple[str, str], Column]:
+    """For each (column, rule), whether a row breaks it. Tables that share a rule share one test."""
+    required, limited = defaultdict(list), defaultdict(dict)
+    for table in tables:
+        for field in table.fields:
+            if field.required:
+                required[field.name].append(table)
+            if field.max_length:
+                limited[field.name][table.name] = field.max_length
+    missing = {(name, "not_null"): F.col(name).isNull() & in_table(*owners) for name, owners in required.items()}
+    long = {(name, "too_long"): exceeds(name, recode("table_name", limits)) for name, limits in limited.items()}
+    return missing | long
 
 
 def _key_values(rows: DataFrame) -> DataFrame:
     """One row per row and unique key of its table. A key with a null part never collides and is left out."""
-    keys = {
-        table.name: F.array(
-            *[
-                F.struct(
-                    F.lit(",".join(key)).alias("key_columns"),
-                    F.array(*[F.col(column).cast(TEXT) for column in key]).alias("key_value"),
-                )
-                for key in table.unique_keys
-            ]
-        )
-        for table in STORED_TABLES
-    }
+
+    def value_of(key: tuple[str, ...]) -> Column:
+        complete = reduce(and_, [F.col(column).isNotNull() for column in key])
+        value = F.when(complete, F.array(*[F.col(column).cast("string") for column in key]))
+        return F.struct(F.lit(",".join(key)).alias("key_columns"), value.alias("key_value"))
+
+    keys = {table.name: F.array(*map(value_of, table.unique_keys)) for table in STORED_TABLES}
     values = rows.select("line_id", "table_name", F.inline(recode("table_name", keys)))
-    return values.where(F.forall("key_value", F.isnotnull))
+    return values.where(F.col("key_value").isNotNull())
+
+
+def _rules_of(table: Table) -> list[tuple[str, str]]:
+    return [
+        *[("not_null", field.name) for field in table.fields if field.required],
+        *[("too_long", field.name) for field in table.fields if field.max_length],
+        *[("unique", ",".join(key)) for key in table.unique_keys],
+        *[("foreign_key", key.column) for key in table.foreign_keys],
+        *([("email_format", "email")] if table is USERS else []),
+    ]

@@ -29,7 +29,7 @@ from gatewright.operators.requests import (
     request_order,
     with_earlier_claim,
 )
-from gatewright.operators.serving import read_outcome
+from gatewright.operators.serving import read_outcome, with_target
 from gatewright.operators.sessions import login_outcome
 from gatewright.plans.joins import lookup, union_all
 from gatewright.plans.ordered import BLOCK, Latest, Total, in_blocks, with_earlier
@@ -58,10 +58,8 @@ def replay_requests(
 
 def _resolve_calls(db: Database, requests: DataFrame, policy: Policy) -> DataFrame:
     """Guarded requests, with all that the stored tables say about caller and target."""
-    targets = db.users.select(F.col("id").alias("target_id"), F.lit(True).alias("target_stored"))
     calls = read_bodies(with_session(db, guarded_requests(requests), policy))
-    calls = calls.drop("token", "email", "password", "caller_email")
-    return lookup(calls, targets, "target_id", "request_id").fillna({"target_stored": False})
+    return with_target(db, calls.drop("token", "email", "password", "caller_email"))
 
 
 def _resolve_visits(db: Database, requests: DataFrame, check: PasswordCheck) -> DataFrame:
@@ -144,7 +142,7 @@ def _settle(attempts: DataFrame, block_rows: int) -> DataFrame:
     block_count = math.ceil(attempts.count() / block_rows)
     if block_count == 0:
         return attempts
-    blocks = in_blocks(attempts, REQUEST_ORDER, block_count)
+    blocks = materialize(in_blocks(attempts, REQUEST_ORDER, block_count))
 
     def one_pass(entering: DataFrame) -> DataFrame:
         return materialize(entering.groupBy(BLOCK).applyInArrow(walk, blocks.schema))

@@ -1,10 +1,12 @@
 """From raw calls to typed, validated requests."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewright.functions.outcomes import first_match
-from gatewright.functions.strict_json import parse_object, typed_value
+from gatewright.functions.strict_json import json_field, parse_objects, typed_value
 from gatewright.functions.text import is_blank
 from gatewright.plans.joins import lookup
 from gatewright.plans.staging import computed_once
@@ -64,15 +66,15 @@ def guarded_requests(requests: DataFrame) -> DataFrame:
     return requests.where(needs_session()).withColumn("body", body).distinct()
 
 
-def read_bodies(requests: DataFrame) -> DataFrame:
-    """Put the typed ``BODY_FIELDS`` and a ``verdict`` in place of ``body``.
+def read_bodies(requests: DataFrame, names: Iterable[str] = tuple(BODY_FIELDS)) -> DataFrame:
+    """Put the named fields, which must include email and password, and a ``verdict`` in place of ``body``.
 
     The verdict is ``malformed_body`` unless the body is exactly one JSON object, ``missing_fields`` for a
     sign-up or login without both email and password, else ``ok``. A field of the wrong JSON kind is null.
     """
     body = F.when(is_operation(*BODY_OPERATIONS) & ~is_blank("body"), F.col("body")).otherwise("{}")
-    fields = {name: typed_value(F.col("body")[name], kind) for name, kind in BODY_FIELDS.items()}
-    parsed = computed_once(requests, body=parse_object(body))
+    fields = {name: typed_value(json_field("body", name), BODY_FIELDS[name]) for name in names}
+    parsed = parse_objects(requests.withColumn("body", body), "body")
     typed = computed_once(parsed, body=F.col("body").isNotNull(), **fields)
     verdict = first_match(
         (~F.col("body"), "malformed_body"),

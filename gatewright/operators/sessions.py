@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gatewright.database import Database
 from gatewright.functions.clock import clock_time, duration
 from gatewright.functions.credentials import PasswordCheck, password_matches, random_secret
+from gatewright.functions.documents import to_document
 from gatewright.functions.log_events import LOGGED_OUTCOMES
 from gatewright.functions.outcomes import first_match, has_outcome, only_when, recode, with_outcome
 from gatewright.operators.access import refused_or, users_by_id
@@ -35,13 +36,14 @@ def login_outcome(known: Column, active: Column, password_ok: Column) -> Column:
 
 
 def classify_logins(db: Database, attempts: DataFrame, check: PasswordCheck = password_matches) -> DataFrame:
-    """Give distinct login attempts their outcome, ``utilisateur_id`` and ``email``. No secret is kept."""
-    accounts = users_by_id(db, "email", "password_hash", F.coalesce("actif", F.lit(False)).alias("active"))
-    attempts = lookup(read_bodies(attempts), accounts, "email", "request_id")
+    """Give distinct login attempts their outcome, ``email`` and the matched user. No secret is kept."""
+    active = F.coalesce("actif", F.lit(False)).alias("active")
+    accounts = users_by_id(db, "email", "password_hash", "nom", "prenom", active)
+    attempts = lookup(read_bodies(attempts, ["email", "password"]), accounts, "email", "request_id")
     # A Python check runs on every row, so it is handed nulls where its answer does not matter.
     password, stored_hash = only_when(F.col("active") & (F.col("verdict") == "ok"), "password", "password_hash")
     outcome = login_outcome(F.col("utilisateur_id").isNotNull(), F.col("active"), check(password, stored_hash))
-    matched = only_when(has_outcome("ok", "bad_password", "inactive"), "utilisateur_id")
+    matched = only_when(has_outcome("ok", "bad_password", "inactive"), "utilisateur_id", "nom", "prenom")
     return with_outcome(attempts, outcome).select(*OUTCOME_COLUMNS, *matched, "email")
 
 
@@ -56,6 +58,12 @@ def decide_logins(db: Database, attempts: DataFrame, check: PasswordCheck = pass
     )
 
 
+def login_answer() -> Column:
+    """The JSON that a client gets for a decided login; null if it was refused."""
+    user = F.struct(F.col("utilisateur_id").alias("id"), "email", "nom", "prenom").alias("user")
+    return F.when(has_outcome("ok"), to_document("token", user, F.col("date_expiration").alias("expiresAt")))
+
+
 def issue_sessions(db: Database, logins: DataFrame) -> Database:
     """Open a session for each successful login. The user's older sessions stay valid."""
     opened = db.with_new_ids(SESSIONS, logins.where(has_outcome("ok")), "request_id")

@@ -27,14 +27,17 @@ RETURN EXISTS (
 )
 """
 
-SESSION_RIGHTS = """
-SELECT id AS session_id,
-       utilisateur_id,
-       token_is_valid(token, CAST(:now AS TIMESTAMP_NTZ)) AS valide,
+SESSION_VALIDITY = """
+SELECT id AS session_id, utilisateur_id, token_is_valid(token, CAST(:now AS TIMESTAMP_NTZ)) AS valide
+FROM {sessions}
+"""
+
+USER_RIGHTS = """
+SELECT utilisateur_id,
        has_permission(utilisateur_id, 'users', 'read') AS can_read,
        has_permission(utilisateur_id, 'users', 'write') AS can_write,
        has_permission(utilisateur_id, 'users', 'delete') AS can_delete
-FROM {sessions}
+FROM (SELECT DISTINCT utilisateur_id FROM {sessions})
 """
 
 
@@ -54,6 +57,11 @@ def register_access_functions(db: Database) -> None:
 
 
 def session_rights(db: Database, now: datetime) -> DataFrame:
-    """For every session: whether it is valid at ``now``, and what its user may do to other users."""
+    """For every session: whether it is valid at ``now``, and what its user may do to other users.
+
+    Rights are asked once per user and then joined back, since one user may own a large share of the sessions.
+    """
     register_access_functions(db)
-    return db.spark.sql(SESSION_RIGHTS, args={"now": now.isoformat()}, sessions=db.sessions)
+    sessions = db.spark.sql(SESSION_VALIDITY, args={"now": now.isoformat()}, sessions=db.sessions)
+    rights = db.spark.sql(USER_RIGHTS, sessions=db.sessions)
+    return lookup(sessions, rights, "utilisateur_id", "session_id").select(*sessions.columns, *rights.columns[1:])

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewright.plans.sizes import fits_broadcast, has_small_input
+from gatewright.plans.sizes import fits_broadcast, has_small_input, shuffle_partitions
 
 # One row in PROBE_STRIDE is counted to find hot keys. A key gets one salt per ROWS_PER_SALT rows.
 PROBE_STRIDE = 128
@@ -58,7 +58,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by:
     if rows.select(keys).dtypes != table.select(keys).dtypes:
         raise TypeError(f"Both sides must give {keys} the same types, or their hashes differ.")
     key_hash = F.xxhash64(*keys)
-    max_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    max_salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
     salts = F.least(F.ceil(F.col("count") * PROBE_STRIDE / ROWS_PER_SALT), F.lit(max_salts))
     hot_keys = (
         rows.where(F.pmod(F.xxhash64(spread_by), F.lit(PROBE_STRIDE)) == 0)

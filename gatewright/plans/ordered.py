@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gatewright.plans.sizes import has_small_input
+from gatewright.plans.sizes import has_small_input, shuffle_partitions
 from gatewright.plans.staging import materialize
 
 BLOCK = "_block"
@@ -17,14 +17,11 @@ class Total:
 
     value: Column
 
-    def over(self, column: str, window: WindowSpec) -> Column:
-        return F.coalesce(F.sum(column).over(window), F.lit(0))
+    def over(self, value: Column, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(value).over(window), F.lit(0))
 
-    def of_block(self, column: str, order: list[str]) -> Column:
-        return F.sum(column)
-
-    def continued(self, carried: str, within_block: str) -> Column:
-        return F.coalesce(carried, F.lit(0)) + F.col(within_block)
+    def combine(self, earlier: Column, later: Column) -> Column:
+        return F.coalesce(earlier, F.lit(0)) + F.coalesce(later, F.lit(0))
 
 
 @dataclass(frozen=True)
@@ -33,14 +30,11 @@ class Latest:
 
     value: Column
 
-    def over(self, column: str, window: WindowSpec) -> Column:
-        return F.last(column, ignorenulls=True).over(window)
-
-    def of_block(self, column: str, order: list[str]) -> Column:
-        return F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*order)))
+    def over(self, value: Column, window: WindowSpec) -> Column:
+        return F.last(value, ignorenulls=True).over(window)
 
-    def continued(self, carried: str, within_block: str) -> Column:
-        return F.coalesce(within_block, carried)
+    def combine(self, earlier: Column, later: Column) -> Column:
+        return F.coalesce(later, earlier)
 
 
 def with_earlier(rows: DataFrame, keys: list[str], order: list[str], **folds: Total | Latest) -> DataFrame:
@@ -49,14 +43,13 @@ def with_earlier(rows: DataFrame, keys: list[str], order: list[str], **folds: To
     ``keys`` may be empty for one history over all rows. ``order`` must have no ties within a key.
 
     Large inputs are cut into even blocks of consecutive rows, so a hot key spans many tasks. Each block is
-    folded on its own and then continued from a summary of the key's earlier blocks. A boundary between
-    blocks splits one key at most, so fewer summaries are broadcast than there are shuffle partitions.
+    folded on its own and then continued from where the key's earlier blocks ended. A boundary between
+    blocks splits one key at most, so fewer of these carries are broadcast than there are shuffle partitions.
     """
-    rows = rows.withColumns({name: fold.value for name, fold in folds.items()})
 
     def folded(frame: DataFrame, partition: list[str]) -> DataFrame:
         window = _earlier_rows(partition, order)
-        return frame.withColumns({name: fold.over(name, window) for name, fold in folds.items()})
+        return frame.withColumns({name: fold.over(fold.value, window) for name, fold in folds.items()})
 
     if keys and has_small_input(rows):
         return folded(rows, keys)
@@ -64,32 +57,30 @@ def with_earlier(rows: DataFrame, keys: list[str], order: list[str], **folds: To
     columns = rows.columns
     if not keys:
         rows, keys = rows.withColumn("_history", F.lit(0)), ["_history"]
-    blocks = in_blocks(rows, [*keys, *order])
-    carried = {name: f"_carried_{name}" for name in folds}
+    piece = [BLOCK, *keys]
+    is_last = F.lead(BLOCK).over(Window.partitionBy(piece).orderBy(order)).isNull()
+    ending = F.struct(*[fold.combine(F.col(name), fold.value).alias(name) for name, fold in folds.items()])
+    blocks = folded(in_blocks(rows, [*keys, *order]).withColumn("_ending", is_last), piece)
+    blocks = materialize(blocks.withColumn("_ending", F.when(F.col("_ending"), ending)))
+
     earlier_blocks = _earlier_rows(keys, [BLOCK])
+    carry = F.struct(*[fold.over(F.col("_ending")[name], earlier_blocks).alias(name) for name, fold in folds.items()])
     carries = (
-        blocks.groupBy(BLOCK, *keys)
-        .agg(*[fold.of_block(name, order).alias(name) for name, fold in folds.items()])
-        .withColumns({carried[name]: fold.over(name, earlier_blocks) for name, fold in folds.items()})
-        .withColumn("_earlier_blocks", F.count("*").over(earlier_blocks))
-        .where(F.col("_earlier_blocks") > 0)
-        .select(F.struct(BLOCK, *keys).alias("_continues"), *carried.values())
-    )
-    return (
-        folded(blocks, [BLOCK, *keys])
-        .join(F.broadcast(carries), F.struct(BLOCK, *keys) == F.col("_continues"), "left")
-        .withColumns({name: fold.continued(carried[name], name) for name, fold in folds.items()})
-        .select(columns)
+        blocks.where(F.col("_ending").isNotNull())
+        .select(F.struct(piece).alias("_piece"), F.when(F.count("*").over(earlier_blocks) > 0, carry).alias("_carry"))
+        .where(F.col("_carry").isNotNull())
     )
+    continued = [fold.combine(F.col("_carry")[name], F.col(name)).alias(name) for name, fold in folds.items()]
+    return blocks.join(F.broadcast(carries), F.struct(piece) == F.col("_piece"), "left").select(*columns, *continued)
 
 
 def in_blocks(rows: DataFrame, order: list[str], count: int | None = None) -> DataFrame:
     """Number even blocks of consecutive rows in the column ``BLOCK``: ``count``, or one per shuffle partition.
 
-    The boundaries come from a sample, so the rows are written out to give every reader the same ones.
+    The boundaries come from a sample and differ between evaluations. Materialize before reading twice.
     """
-    ranges = rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
-    return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
+    count = count or shuffle_partitions(rows)
+    return rows.repartitionByRange(count, *order).withColumn(BLOCK, F.spark_partition_id())
 
 
 def first_rows(rows: DataFrame, keys: list[str], order: list[Column | str], count: int) -> DataFrame:
@@ -103,10 +94,8 @@ def first_rows(rows: DataFrame, keys: list[str], order: list[Column | str], coun
         position = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return frame.withColumn("position", position).where(F.col("position") <= count)
 
-    settings = rows.sparkSession.conf
-    if count > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salts = int(settings.get("spark.sql.shuffle.partitions"))
-        rows = keep(rows, [*keys, F.pmod(F.xxhash64(*rows.columns), F.lit(salts))])
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = keep(rows, [*keys, F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows)))])
     return keep(rows, keys)
 
 

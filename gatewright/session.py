@@ -12,9 +12,17 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine folders are listed faster without a job, and small shuffles should still use every core.
+LOCAL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -23,6 +31,7 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
     builder = SparkSession.builder.appName("gatewright").config(map=SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map=settings or {}).getOrCreate()
 
 

@@ -1,4 +1,4 @@
-"""Typed reads of Parquet tables and feeds. No schema is ever inferred."""
+"""Typed reads of tables and feeds, from Parquet or JSON lines. No schema is ever inferred."""
 
 import re
 from collections.abc import Sequence
@@ -8,30 +8,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatewright.schema import Table
+from gatewright.sources import files
 
+_FEED_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
 
-def input_path(folder: str, table: Table) -> str:
+
+def input_path(folder: str, table: Table, file_format: str = "parquet") -> str:
     """Where a plain data folder keeps a table. This may be one file or a folder of files."""
-    return f"{folder}/{table.name}.parquet"
+    return f"{folder}/{table.name}.{file_format}"
 
 
 def read_input(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table or feed from a plain data folder, repeated deliveries included."""
-    return read_parquet(spark, table.schema, [input_path(folder, table)])
+    """Read a feed from a plain data folder, repeated deliveries included."""
+    file_format = _format_of(spark, folder, table)
+    reader = spark.read.schema(table.schema).format(file_format).options(**_FEED_OPTIONS)
+    return reader.load(input_path(folder, table, file_format))
 
 
-def stream_input(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_input(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Follow the files of a table or feed as they arrive."""
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+    file_format = _format_of(spark, folder, table)
+    reader = spark.readStream.schema(table.schema).format(file_format).options(**_FEED_OPTIONS)
     # By default a file is skipped if it is a week older than the newest one seen.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream accepts a single file only if it is named by a pattern.
     literal_folder = re.sub(r"([\[\]{}*?\\])", r"\\\1", str(folder))
-    return reader.parquet(f"{literal_folder}/{{{table.name}.parquet}}")
+    return reader.load(f"{literal_folder}/{{{table.name}.{file_format}}}")
 
 
 def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
@@ -40,3 +44,8 @@ def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str])
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return spark.range(0).select(columns).where(F.lit(False))
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+
+def _format_of(spark: SparkSession, folder: str, table: Table) -> str:
+    present = (name for name in ("parquet", "json") if files.exists(spark, input_path(folder, table, name)))
+    return next(present, "parquet")
