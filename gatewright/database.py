@@ -1,7 +1,7 @@
 """An immutable set of tables. Every change returns a new ``Database`` and writes nothing."""
 
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from gatewright import schema
 from gatewright.plans.ids import with_ids_above
-from gatewright.schema import Default, Field, Table
+from gatewright.plans.joins import lookup
+from gatewright.schema import Default, Field, Layout, Table
 from gatewright.sources.inputs import read_parquet
 
 MAX_FOLDERS_PER_PART = 32
@@ -20,14 +21,17 @@ MAX_FOLDERS_PER_PART = 32
 class TableVersion:
     """A table's rows: those already in Parquet ``folders``, plus those still ``unwritten``.
 
-    Keeping the two apart lets a day's rows join a huge table without the table being rewritten.
+    Keeping the two apart lets a day's rows join a huge table without the table being rewritten. The unwritten
+    rows will follow ``layout``; if they are ``grouped`` by it already, writing them needs no shuffle.
+
     ``last_id`` is the highest id ever handed out when the table was last published, and ``issued_ids``
     takes over from it once the table changes. Both remember the ids of deleted rows.
     """
 
-    table: Table
     folders: tuple[str, ...] = ()
     unwritten: DataFrame | None = None
+    layout: Layout | None = None
+    grouped: bool = False
     last_id: int | None = None
     issued_ids: DataFrame | None = None
 
@@ -35,14 +39,15 @@ class TableVersion:
 class Database:
     """Tables by declaration. A table that it was not given is empty."""
 
-    def __init__(self, spark: SparkSession, versions: Iterable[TableVersion] = ()):
+    def __init__(self, spark: SparkSession, versions: Mapping[str, TableVersion] | None = None):
         self.spark = spark
-        self.versions = {version.table.name: version for version in versions}
+        self.versions = dict(versions or {})
 
     @classmethod
     def of(cls, spark: SparkSession, tables: Mapping[Table, DataFrame]) -> "Database":
         """Wrap DataFrames from any source."""
-        return cls(spark, [TableVersion(table, unwritten=rows) for table, rows in tables.items()])
+        versions = {table.name: TableVersion(unwritten=rows, layout=table.layout) for table, rows in tables.items()}
+        return cls(spark, versions)
 
     @property
     def users(self) -> DataFrame:
@@ -97,7 +102,8 @@ class Database:
         """
         if not self.holds(table):
             return rows
-        return rows.join(self.read(table, parts_of(table, rows)), table.primary_key, "left_anti")
+        key = table.primary_key
+        return lookup(rows, self.read(table, parts_of(table, rows)).select(key), key, key[0], "left_anti")
 
     def with_new_ids(self, table: Table, rows: DataFrame, key: str, where: Column | None = None) -> DataFrame:
         """Add an ``id`` that ``table`` has never used to the rows that meet ``where``. ``key`` is unique."""
@@ -107,23 +113,35 @@ class Database:
     def append(self, table: Table, rows: DataFrame, now: Column | None = None) -> "Database":
         """Insert ``rows``. Columns they lack take their default, with ``now`` as the current time."""
         rows = conform(table, rows, now)
-        version = self._version(table)
-        unwritten = rows if version.unwritten is None else version.unwritten.unionByName(rows)
-        issued = self._issued_ids(table)
-        issued = None if issued is None else issued.union(rows.select("id"))
-        return self._with(replace(version, unwritten=unwritten, issued_ids=issued))
+        earlier, issued = self._version(table).unwritten, self._issued_ids(table)
+        return self._changed(
+            table,
+            unwritten=rows if earlier is None else earlier.unionByName(rows),
+            issued_ids=None if issued is None else issued.union(rows.select("id")),
+        )
 
-    def overwrite(self, table: Table, rows: DataFrame, parts: Collection[str] | None = None) -> "Database":
-        """Put ``rows`` in place of the table, or of the given ``parts``. New ids enter by ``append``."""
-        version = self._version(table)
-        rows, folders = rows.select(table.columns), ()
-        if parts is not None:
-            if any(_part_of(folder, table) is None for folder in version.folders):
-                raise ValueError(f"{table.name} is not laid out by {table.layout.label} yet.")
-            folders = tuple(folder for folder in version.folders if _part_of(folder, table) not in parts)
-            if version.unwritten is not None:
-                rows = rows.unionByName(version.unwritten.where(~table.layout.part().isin(list(parts))))
-        return self._with(replace(version, folders=folders, unwritten=rows, issued_ids=self._issued_ids(table)))
+    def overwrite(self, table: Table, rows: DataFrame, unshuffled: bool = False) -> "Database":
+        """Put ``rows`` in place of the table. Rows with new ids must enter by ``append`` instead.
+
+        ``unshuffled`` promises that the rows still lie in the tasks that read them from this table.
+        """
+        return self._changed(
+            table,
+            folders=(),
+            unwritten=rows.select(table.columns),
+            grouped=unshuffled and self._is_laid_out(table),
+            issued_ids=self._issued_ids(table),
+        )
+
+    def overwrite_parts(self, table: Table, parts: Collection[str], rows: DataFrame) -> "Database":
+        """Put ``rows`` in place of the given ``parts`` of the table's layout. The others are not rewritten."""
+        if not self._is_laid_out(table):
+            raise ValueError(f"{table.name} is not laid out in parts yet.")
+        version, rows = self._version(table), rows.select(table.columns)
+        if version.unwritten is not None:
+            rows = rows.unionByName(version.unwritten.where(~table.layout.part().isin(list(parts))))
+        folders = tuple(folder for folder in version.folders if _part_of(folder, table) not in parts)
+        return self._changed(table, folders=folders, unwritten=rows, issued_ids=self._issued_ids(table))
 
     def upsert(self, table: Table, rows: DataFrame) -> "Database":
         """Insert ``rows`` in place of those with the same primary key.
@@ -135,19 +153,20 @@ class Database:
         key = table.primary_key
         parts = parts_of(table, self.read(table, parts_of(table, rows)).join(rows, key, "left_semi"))
         staying = self.read(table, parts).join(rows, key, "left_anti")
-        return self.overwrite(table, staying, parts).append(table, rows)
+        return self.overwrite_parts(table, parts, staying).append(table, rows)
 
     def compact(self, table: Table, max_folders: int = MAX_FOLDERS_PER_PART) -> "Database":
         """Rewrite the parts that repeated appends have spread over more than ``max_folders`` folders."""
         folders = Counter(_part_of(folder, table) for folder in self._version(table).folders)
         crowded = {part for part, count in folders.items() if count > max_folders}
-        return self.overwrite(table, self.read(table, crowded), crowded) if crowded else self
+        return self.overwrite_parts(table, crowded, self.read(table, crowded)) if crowded else self
 
     def _scan(self, table: Table, parts: Collection[str] | None) -> DataFrame:
         version = self._version(table)
         folders = version.folders
         if parts is not None:
-            folders = [folder for folder in folders if _part_of(folder, table) in {None, *parts}]
+            opened = {None, *parts}
+            folders = [folder for folder in folders if _part_of(folder, table) in opened]
         if version.unwritten is None:
             return read_parquet(self.spark, table.schema, folders)
         if not folders:
@@ -155,10 +174,14 @@ class Database:
         return read_parquet(self.spark, table.schema, folders).union(version.unwritten.select(table.columns))
 
     def _version(self, table: Table) -> TableVersion:
-        return replace(self.versions.get(table.name, TableVersion(table)), table=table)
+        return self.versions.get(table.name, TableVersion())
 
-    def _with(self, version: TableVersion) -> "Database":
-        return Database(self.spark, [*self.versions.values(), version])
+    def _changed(self, table: Table, **changes) -> "Database":
+        version = replace(self._version(table), layout=table.layout, **changes)
+        return Database(self.spark, self.versions | {table.name: version})
+
+    def _is_laid_out(self, table: Table) -> bool:
+        return table.layout is not None and all(_part_of(folder, table) for folder in self._version(table).folders)
 
     def _issued_ids(self, table: Table) -> DataFrame | None:
         version = self._version(table)
@@ -178,24 +201,24 @@ def conform(table: Table, rows: DataFrame, now: Column | None = None) -> DataFra
 
     def value(field: Field) -> Column:
         if field.name not in given:
-            return default_value(field, now)
+            return _default_value(field, now)
         return F.substring(field.name, 1, field.max_length) if field.max_length else F.col(field.name)
 
     return rows.select([value(field).cast(field.type).alias(field.name) for field in table.fields])
 
 
-def default_value(field: Field, now: Column | None) -> Column:
+def parts_of(table: Table, rows: DataFrame) -> set[str]:
+    """The parts of the table's layout that ``rows`` fall in: at most one name per day or bucket."""
+    return {row.part for row in rows.select(table.layout.part().alias("part")).distinct().collect()}
+
+
+def _default_value(field: Field, now: Column | None) -> Column:
     """What an insert stores in a column that it leaves out."""
     if field.required or (field.default is Default.NOW and now is None):
         raise ValueError(f"The inserted rows need a value for {field.name}.")
     return {Default.NULL: F.lit(None), Default.TRUE: F.lit(True), Default.NOW: now}[field.default]
 
 
-def parts_of(table: Table, rows: DataFrame) -> set[str]:
-    """The parts of the table's layout that ``rows`` fall in: at most one name per day or bucket."""
-    return {row.part for row in rows.select(table.layout.part().alias("part")).distinct().collect()}
-
-
 def _part_of(folder: str, table: Table) -> str | None:
     """The part that a folder holds, or None if it may hold rows of any part."""
     label, _, part = folder.rpartition("/")[2].partition("=")

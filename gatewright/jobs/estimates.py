@@ -28,7 +28,7 @@ def approx_top_failed_emails(
 
 
 def approx_login_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long users go between logins, month by month, to judge the 24-hour session lifetime."""
+    """Estimate how long users go between logins, month by month, to assess the 24-hour session lifetime."""
     return sketches.login_gap_quantiles(read_snapshot(spark, data_dir).log)
 
 

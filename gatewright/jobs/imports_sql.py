@@ -77,7 +77,8 @@ unique_keys (table_name, key_columns) AS (VALUES
     ('utilisateur_roles', 'utilisateur_id,role_id'), ('role_permissions', 'role_id,permission_id'),
     ('sessions', 'id'), ('sessions', 'token'), ('logs_connexion', 'id')),
 key_values AS (
-    SELECT line_id, table_name, key_columns, list(value ORDER BY position) AS key_value
+    SELECT line_id, table_name, key_columns, list(value ORDER BY position) AS key_value,
+           list(coalesce(value[:max_length], value) ORDER BY position) AS stored_value
     FROM cells JOIN unique_keys USING (table_name)
     WHERE list_contains(string_split(key_columns, ','), column_name)
     GROUP BY ALL HAVING count(value) = count(*))"""
@@ -112,7 +113,7 @@ RESTORE_VALID_SNAPSHOT = f"""
 WITH {_CHECKS},
 duplicates AS (
     SELECT line_id FROM key_values SEMI JOIN sound USING (line_id)
-    QUALIFY row_number() OVER (PARTITION BY table_name, key_columns, key_value ORDER BY line_id) > 1),
+    QUALIFY row_number() OVER (PARTITION BY table_name, key_columns, stored_value ORDER BY line_id) > 1),
 surviving AS (FROM cells SEMI JOIN sound USING (line_id) ANTI JOIN duplicates USING (line_id)),
 parentless AS (
     SELECT line_id

@@ -59,7 +59,8 @@ WITH typed AS (
     SELECT email_tentative, count(*) AS attempts,
            translate(trim(email_tentative, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS a
     FROM logs_connexion WHERE NOT succes AND message = 'Email inexistant' GROUP BY email_tentative),
-meant AS (SELECT id, email, translate(trim(email, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS b FROM utilisateurs)
+meant AS (
+    SELECT id, email, translate(trim(email, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS b FROM utilisateurs)
 SELECT email_tentative, id AS utilisateur_id, email, (a <> b)::INT AS distance, attempts
 FROM typed JOIN meant ON abs(length(a) - length(b)) <= 1
 WHERE CASE WHEN levenshtein(a, b) <= 4 THEN list_bool_or([

@@ -25,9 +25,8 @@ def login_anomaly_scores(log: DataFrame) -> DataFrame:
         "address": F.col("adresse_ip"),
         "client": F.col("user_agent"),
     }
-    logins = log.where(is_login()).select(
-        "utilisateur_id", *LOG_ORDER, *[F.when(value.isNotNull(), F.xxhash64(value)).alias(t) for t, value in traits.items()]
-    )
+    codes = [F.when(value.isNotNull(), F.xxhash64(value)).alias(trait) for trait, value in traits.items()]
+    logins = log.where(is_login()).select("utilisateur_id", *LOG_ORDER, *codes)
 
     scored = logins
     for trait in traits:

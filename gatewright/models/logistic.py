@@ -10,6 +10,7 @@ from gatewright.plans.staging import materialize
 REGULARIZATION = 0.001
 MAX_ITERATIONS = 30
 TOLERANCE = 1e-4
+WEIGHT_DIGITS = 5
 
 
 def fit(examples: DataFrame, features: list[Column], label: str) -> LogisticRegressionModel:
@@ -25,6 +26,11 @@ def fit(examples: DataFrame, features: list[Column], label: str) -> LogisticRegr
 
 
 def probability(model: LogisticRegressionModel, features: list[Column]) -> Column:
-    """The model's prediction as a plain expression, which scores rows inside generated code."""
-    margin = sum(float(weight) * feature for weight, feature in zip(model.coefficients, features, strict=True))
-    return 1 / (1 + F.exp(-(margin + model.intercept)))
+    """The model's prediction as a plain expression, which scores rows inside generated code.
+
+    The last digits of a weight depend on the order in which tasks finished. Without them, training twice
+    on the same rows gives the same scores.
+    """
+    intercept, *weights = (round(float(weight), WEIGHT_DIGITS) for weight in (model.intercept, *model.coefficients))
+    margin = intercept + sum(weight * feature for weight, feature in zip(weights, features, strict=True))
+    return 1 / (1 + F.exp(-margin))

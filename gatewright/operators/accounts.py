@@ -108,8 +108,9 @@ def decide_updates(db: Database, calls: DataFrame) -> DataFrame:
     targets = db.users.select(F.col("id").alias("target_id"), "email")
     edits = lookup(read_bodies(calls).drop("email", "password"), targets, "target_id", "request_id")
     decided = with_outcome(edits, update_outcome(F.col("email").isNotNull()))
+    decided = cut_names(decided).withColumn("date_modification", F.col("ts"))
     result = only_when(has_outcome("updated"), "email", *EDITABLE, "date_modification")
-    return cut_names(decided).withColumn("date_modification", F.col("ts")).select(*OUTCOME_COLUMNS, "target_id", *result)
+    return decided.select(*OUTCOME_COLUMNS, "target_id", *result)
 
 
 def last_updates(decisions: DataFrame) -> DataFrame:

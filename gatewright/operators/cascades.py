@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gatewright.database import Database
 from gatewright.plans.joins import lookup, union_all
+from gatewright.plans.sizes import fits_broadcast
 from gatewright.schema import STORED_TABLES, ForeignKey, OnDelete, Table
 
 
@@ -17,7 +18,7 @@ def delete_rows(db: Database, table: Table, ids: DataFrame) -> Database:
         else:
             rows = lookup(rows, parents.withColumn("orphaned", F.lit(True)), key.column, _row_id(child, key))
             rows = rows.withColumn(key.column, F.when(F.col("orphaned").isNull(), F.col(key.column)))
-        db = db.overwrite(child, rows)
+        db = db.overwrite(child, rows, unshuffled=fits_broadcast(parents))
     return db.overwrite(table, db.read(table).join(ids.toDF("id"), "id", "left_anti"))
 
 

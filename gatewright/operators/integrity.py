@@ -28,7 +28,7 @@ def in_table(*tables: Table) -> Column:
 
 
 def breaks_row_rules(tables: Sequence[Table] = STORED_TABLES) -> Column:
-    """Whether a row breaks a rule that needs no other row to judge: not-null, length or email form."""
+    """Whether a row breaks a rule that needs no other row: not-null, length or email form."""
     broken = reduce(or_, _column_rules(tables).values())
     return broken | _has_bad_email() if USERS in tables else broken
 
@@ -101,13 +101,15 @@ def violation_counts(db: Database) -> DataFrame:
 
 
 def restore_verdicts(parsed: DataFrame) -> DataFrame:
-    """Judge parsed lines so that the ``kept`` and ``detached`` ones together break no constraint.
+    """Give parsed lines a verdict such that the ``kept`` and ``detached`` ones together break no constraint.
 
     The other verdicts are ``unreadable``, ``invalid``, ``duplicate`` (of an earlier sound line) and
-    ``orphan``. No table is both parent and child, so a single pass finds all orphans.
+    ``orphan``. Keys are compared as they will be stored, without the spaces beyond their length limit. No
+    table is both parent and child, so a single pass finds all orphans.
     """
     own_fault = first_match((F.col("verdict") != "loaded", "unreadable"), (breaks_row_rules(), "invalid"))
-    lines = materialize(parsed.withColumn("verdict", own_fault))
+    as_stored = {name: F.substring(name, F.lit(1), limit) for name, limit in _length_limits(STORED_TABLES).items()}
+    lines = materialize(parsed.withColumns({"verdict": own_fault, **as_stored}))
     sound = lines.where(F.col("verdict").isNull())
 
     key = ["table_name", "key_columns", "key_value"]
@@ -144,16 +146,23 @@ def _has_bad_email() -> Column:
 
 def _column_rules(tables: Sequence[Table]) -> dict[tuple[str, str], Column]:
     """For each (column, rule), whether a row breaks it. Tables that share a rule share one test."""
-    required, limited = defaultdict(list), defaultdict(dict)
+    required = defaultdict(list)
     for table in tables:
         for field in table.fields:
             if field.required:
                 required[field.name].append(table)
-            if field.max_length:
-                limited[field.name][table.name] = field.max_length
     missing = {(name, "not_null"): F.col(name).isNull() & in_table(*owners) for name, owners in required.items()}
-    long = {(name, "too_long"): exceeds(name, recode("table_name", limits)) for name, limits in limited.items()}
-    return missing | long
+    return missing | {(name, "too_long"): exceeds(name, limit) for name, limit in _length_limits(tables).items()}
+
+
+def _length_limits(tables: Sequence[Table]) -> dict[str, Column]:
+    """For each column with a length limit, that limit in a row's own table."""
+    limits = defaultdict(dict)
+    for table in tables:
+        for field in table.fields:
+            if field.max_length:
+                limits[field.name][table.name] = field.max_length
+    return {name: recode("table_name", by_table) for name, by_table in limits.items()}
 
 
 def _key_values(rows: DataFrame) -> DataFrame:

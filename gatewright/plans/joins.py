@@ -16,20 +16,24 @@ MAX_HOT_KEYS = 10_000
 SALTS_PER_PARTITION = 4
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | list[str], spread_by: str, how: str = "left"
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], spread_by: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one or a few rows per key.
 
-    A table of checked size is broadcast. Otherwise the hot keys of ``rows``, null included, are salted by
-    the column ``spread_by``, which must vary within a key. Only the table's rows for those keys are
-    copied, and each side is shuffled once. ``how`` is inner, left, left_semi or left_anti.
+    ``how`` is inner, left, left_semi or left_anti. The plan follows from checked sizes:
+
+    - Few rows: their keys filter the table where it is scanned, so a huge table is not shuffled for them.
+    - A small table: it is broadcast.
+    - Otherwise the hot keys of ``rows``, null included, are salted by the column ``spread_by``, which must
+      vary within a key. Only the table's rows for those keys are copied, and each side is shuffled once.
     """
+    keys = [on] if isinstance(on, str) else on
     if has_small_input(rows):
-        return rows.join(table, on, how)
+        if not has_small_input(table) and fits_broadcast(wanted := rows.select(keys)):
+            table = table.join(F.broadcast(wanted), keys, "left_semi")
+        return rows.join(table, keys, how)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, how)
-    return _salted_join(rows, table, [on] if isinstance(on, str) else on, spread_by, how)
+        return rows.join(F.broadcast(table), keys, how)
+    return _salted_join(rows, table, keys, spread_by, how)
 
 
 def lookup_catalog(

@@ -80,7 +80,9 @@ def in_blocks(rows: DataFrame, order: list[str], count: int | None = None) -> Da
     The boundaries come from a sample and differ between evaluations. Materialize before reading twice.
     """
     count = count or shuffle_partitions(rows)
-    return rows.repartitionByRange(count, *order).withColumn(BLOCK, F.spark_partition_id())
+    numbered = rows.repartitionByRange(count, *order).withColumn(BLOCK, F.spark_partition_id())
+    # Grouping by block would otherwise hash the blocks, and put several of them in one task.
+    return numbered.repartitionById(count, BLOCK)
 
 
 def first_rows(rows: DataFrame, keys: list[str], order: list[Column | str], count: int) -> DataFrame:

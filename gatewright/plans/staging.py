@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -21,7 +22,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to a new folder and read them back.
 
     This cuts lineage, fixes random values, survives the loss of any executor and gives the optimizer a true
-    size. Without a ``folder`` the files go to the shared folder and last until the application ends.
+    size. Without a ``folder`` the files are scratch, in the folder that the executors share.
     """
     spark = rows.sparkSession
     folder = folder or scratch_folder(spark)
@@ -48,5 +49,8 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def run_together(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Run independent Spark actions side by side, so that small ones do not wait for large ones."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = {key: pool.submit(inheritable_thread_target(spark)(action)) for key, action in actions.items()}
+        running = {
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for key, action in actions.items()
+        }
         return {key: future.result() for key, future in running.items()}

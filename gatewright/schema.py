@@ -90,6 +90,9 @@ class ByHash:
         return F.pmod(F.xxhash64(self.column), F.lit(self.buckets)).cast(TEXT)
 
 
+Layout = ByDay | ByHash
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's columns and rules. The first of ``unique_keys`` is its primary key."""
@@ -98,7 +101,7 @@ class Table:
     fields: tuple[Field, ...]
     unique_keys: tuple[tuple[str, ...], ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
-    layout: ByDay | ByHash | None = None
+    layout: Layout | None = None
 
     @property
     def columns(self) -> list[str]:

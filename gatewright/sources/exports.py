@@ -39,7 +39,7 @@ def write_exports(db: Database, folder: str, formats: Iterable[str] = tuple(FORM
 
     def write(file_format: str, table: Table) -> None:
         rows = _on_texts(table, db.read(table), _escape) if file_format == "csv" else db.read(table)
-        writer = laid_out(table, rows).format(file_format).options(**FORMAT_OPTIONS[file_format])
+        writer = laid_out(rows, table.layout).format(file_format).options(**FORMAT_OPTIONS[file_format])
         writer.save(f"{folder}/{file_format}/{table.name}")
 
     largest_first = reversed(STORED_TABLES)

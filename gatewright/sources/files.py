@@ -1,12 +1,15 @@
 """The few file operations that DataFrames lack, on whatever file system a path names."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 from gatewright.session import shared_folder
 
-_RUN_ID = uuid.uuid4().hex
+_scratch_name = ContextVar("scratch_name", default=uuid.uuid4().hex)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -15,14 +18,28 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new path for an intermediate table. Its parent is made here and removed when the application ends."""
-    system, parent = _resolve(spark, f"{shared_folder(spark)}/gatewright-scratch-{_RUN_ID}")
+    """A new path for an intermediate table. It lasts until its ``scratch_scope``, or the application, ends."""
+    system, parent = _scratch_parent(spark, _scratch_name.get())
     if not system.exists(parent):
         system.mkdirs(parent)
         system.deleteOnExit(parent)
     return f"{parent.toString()}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the intermediate tables made inside a new folder of their own, and remove that folder afterwards."""
+    name = uuid.uuid4().hex
+    outer = _scratch_name.set(name)
+    try:
+        yield
+    finally:
+        _scratch_name.reset(outer)
+        system, parent = _scratch_parent(spark, name)
+        if system.cancelDeleteOnExit(parent):
+            system.delete(parent, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full, with its scheme, so that it means the same from any working directory."""
     system, location = _resolve(spark, path)
@@ -65,6 +82,10 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job.")
 
 
+def _scratch_parent(spark: SparkSession, name: str):
+    return _resolve(spark, f"{shared_folder(spark)}/gatewright-scratch-{name}")
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

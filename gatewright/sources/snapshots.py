@@ -15,13 +15,13 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatewright.database import Database, TableVersion
 from gatewright.plans.staging import run_together
-from gatewright.schema import STORED_TABLES, Table
+from gatewright.schema import STORED_TABLES, Layout, Table
 from gatewright.sources import files
 from gatewright.sources.inputs import input_path, read_parquet
 
@@ -42,13 +42,11 @@ class Snapshot:
 
     @property
     def database(self) -> Database:
-        return Database(
-            self.spark,
-            [
-                TableVersion(Table(name, ()), self._paths(entry["folders"]), last_id=entry["last_id"])
-                for name, entry in self.manifest["tables"].items()
-            ],
-        )
+        versions = {
+            name: TableVersion(self._paths(entry["folders"]), last_id=entry["last_id"])
+            for name, entry in self.manifest["tables"].items()
+        }
+        return Database(self.spark, versions)
 
     def report(self, name: str) -> DataFrame:
         """Rows that the job published beside the tables, such as its outcomes or its quarantine."""
@@ -75,7 +73,7 @@ def read_snapshot(spark: SparkSession, folder: str, optional: Iterable[Table] =
     folder = files.qualified(spark, folder)
     absent = [table for table in optional if not files.exists(spark, input_path(folder, table))]
     tables = [table for table in STORED_TABLES if table not in absent]
-    return Database(spark, [TableVersion(table, (input_path(folder, table),)) for table in tables])
+    return Database(spark, {table.name: TableVersion((input_path(folder, table),)) for table in tables})
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> Snapshot | None:
@@ -140,24 +138,26 @@ def publish_once(
     if published:
         published.require_origin(origin)
         return published
-    db, reports = build()
-    return publish(db, folder, reports, origin)
+    with files.scratch_scope(spark):
+        db, reports = build()
+        return publish(db, folder, reports, origin)
 
 
-def laid_out(table: Table, rows: DataFrame):
-    """A writer that follows the table's layout.
+def laid_out(rows: DataFrame, layout: Layout | None, grouped: bool = False) -> DataFrameWriter:
+    """A writer that follows ``layout``.
 
-    Rebalancing gathers each part into few files, yet splits a part that is too large for one task.
+    Unless the rows are ``grouped`` by part already they are rebalanced, which gathers each part into few
+    files, yet splits a part that is too large for one task.
     """
-    if table.layout is None:
+    if layout is None:
         return rows.write
-    label = table.layout.label
-    return rows.withColumn(label, table.layout.part()).hint("rebalance", label).write.partitionBy(label)
+    rows = rows.withColumn(layout.label, layout.part())
+    return (rows if grouped else rows.hint("rebalance", layout.label)).write.partitionBy(layout.label)
 
 
 def _write_table(version: TableVersion, folder: str, path: str) -> list[str]:
-    rows, layout = version.unwritten, version.table.layout
-    laid_out(version.table, rows).parquet(f"{folder}/{path}")
+    rows, layout = version.unwritten, version.layout
+    laid_out(rows, layout, version.grouped).parquet(f"{folder}/{path}")
     if layout is None:
         return [f"./{path}"]
     names = files.child_names(rows.sparkSession, f"{folder}/{path}")

@@ -21,6 +21,7 @@ from gatewright.operators.requests import (
     request_order,
     requests_for,
 )
+from gatewright.plans.joins import lookup
 from gatewright.plans.staging import materialize
 from gatewright.schema import API_REQUESTS, BIGINT, ROLE_LINKS, USERS, ByHash, Field, Table
 from gatewright.streaming.runner import StreamRun, bucket_count
@@ -35,27 +36,27 @@ def register_users(run: StreamRun, stored: Database, hasher: PasswordHasher = ha
     links = replace(ROLE_LINKS, layout=ByHash("utilisateur_id", bucket_count(stored.role_links)))
 
     def step(db: Database, batch: DataFrame) -> Database:
-        signups = accounts.cut_names(read_bodies(requests_for(batch, "register")).where(accounts.is_valid_signup()))
-        first = F.min_by(F.struct(*REQUEST_ORDER, "password", "nom", "prenom"), request_order())
+        signups = materialize(accounts.with_password_hash(_first_signups(batch), hasher))
         made = F.when(F.col("request_id").isNotNull(), F.struct(F.col("date_creation").alias("ts"), "request_id"))
-        owners = db.read(users).select("email", F.col("id").alias("owner_id"), made.alias("owner_made"))
-        winners = (
-            signups.groupBy("email")
-            .agg(first.alias("first"))
-            .select("email", "first.*")
-            .join(owners, "email", "left")
-            .where(F.col("owner_id").isNull() | (request_order() < F.col("owner_made")))
+        owners = db.read(users, parts_of(users, signups))
+        owners = owners.select("email", F.col("id").alias("owner_id"), made.alias("owner_made"))
+        is_free = F.col("owner_id").isNull()
+        came_first = request_order() < F.col("owner_made")
+        winners = lookup(signups, owners, "email", "request_id").where(is_free | came_first)
+        winners = materialize(
+            db.with_new_ids(users, winners, "request_id", is_free).withColumns(
+                {"id": F.coalesce("owner_id", "id"), "date_creation": F.col("ts"), "date_modification": F.col("ts")}
+            )
         )
-        winners = db.with_new_ids(users, winners, "request_id", F.col("owner_id").isNull()).withColumns(
-            {"id": F.coalesce("owner_id", "id"), "date_creation": F.col("ts"), "date_modification": F.col("ts")}
-        )
-        winners = materialize(accounts.with_password_hash(winners, hasher))
-        write = Database.append if winners.where(F.col("owner_id").isNotNull()).isEmpty() else Database.upsert
-        return write(write(db, users, winners), links, accounts.default_role_links(stored, winners))
+        new_links = accounts.default_role_links(stored, winners)
+        if winners.where(~is_free).isEmpty():
+            return db.append(users, winners).append(links, new_links)
+        return db.upsert(users, winners).upsert(links, new_links)
 
     start = _with_copy(stored, users).overwrite(links, stored.role_links)
-    signups = run.feed(API_REQUESTS).where(is_operation("register"))
-    return run.keep_current("registrations", signups, step, start, growing=[users, links]).read(users)
+    requests = run.feed(API_REQUESTS).where(is_operation("register"))
+    job = f"registrations in {users.layout.buckets} and {links.layout.buckets} buckets"
+    return run.keep_current(job, requests, step, start, growing=[users, links]).read(users)
 
 
 def apply_user_changes(run: StreamRun, stored: Database) -> DataFrame:
@@ -73,13 +74,22 @@ def apply_user_changes(run: StreamRun, stored: Database) -> DataFrame:
 
         buckets = parts_of(users, changes)
         applied = F.struct(F.col("date_modification").alias("ts"), "request_id")
-        newer = F.col("request_id").isNull() | (F.struct("edit.ts", "edit.request_id") > applied)
+        is_newer = F.col("request_id").isNull() | (F.struct("edit.ts", "edit.request_id") > applied)
         rows = db.read(users, buckets).join(changes, "id", "left").where(F.col("deleted").isNull())
         edited = [*accounts.EDITABLE, "date_modification", "request_id"]
-        return db.overwrite(users, accounts.taking_from(rows, "edit", F.col("edit").isNotNull() & newer, edited), buckets)
+        rows = accounts.taking_from(rows, "edit", F.col("edit").isNotNull() & is_newer, edited)
+        return db.overwrite_parts(users, buckets, rows)
+
+    requests = run.feed(API_REQUESTS).where(is_operation("update_user", "delete_user"))
+    job = f"user changes in {users.layout.buckets} buckets"
+    return run.keep_current(job, requests, step, _with_copy(stored, users)).read(users)
+
 
-    changes = run.feed(API_REQUESTS).where(is_operation("update_user", "delete_user"))
-    return run.keep_current("user changes", changes, step, _with_copy(stored, users)).read(users)
+def _first_signups(requests: DataFrame) -> DataFrame:
+    """For each email, the first sign-up that would succeed if the email were free."""
+    valid = accounts.cut_names(read_bodies(requests_for(requests, "register")).where(accounts.is_valid_signup()))
+    first = F.min_by(F.struct(*REQUEST_ORDER, "password", "nom", "prenom"), request_order())
+    return valid.groupBy("email").agg(first.alias("first")).select("email", "first.*")
 
 
 def _tracked_users(layout: ByHash) -> Table:

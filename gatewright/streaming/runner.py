@@ -6,8 +6,9 @@ opens only the parts that it has rows for. Executors hold nothing between batche
 """
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -50,43 +51,41 @@ class StreamRun:
         stream: DataFrame,
         step: Step,
         start: Database | None = None,
-        growing: Iterable[Table] = (),
+        growing: Sequence[Table] = (),
         output_mode: str = "append",
     ) -> Database:
         """Fold each micro-batch into the tables with ``step``, beginning with ``start``.
 
         A version carries the number of its micro-batch. If Spark offers a batch again after a stop, and its
-        version was already published, it is passed over: every row takes effect exactly once.
+        version was already published, it is passed over: every row takes effect exactly once. The
+        ``growing`` tables are compacted as their small appends pile up.
         """
         spark = self.spark
         folder = files.output_folder(spark, self.out_dir)
         origin = [job, files.qualified(spark, self.data_dir), files.qualified(spark, self.feed_dir or self.data_dir)]
+        progress = f"{folder}/_progress"
 
-        def newest() -> tuple[int, Database]:
-            published = latest_snapshot(spark, folder)
-            if published is None:
-                return -1, start or Database(spark)
+        db, version = start or Database(spark), -1
+        if published := latest_snapshot(spark, folder):
             published.require_origin(origin)
-            return published.version, published.database
+            if not files.exists(spark, progress):
+                raise FileNotFoundError(f"{progress} is gone, so the stream cannot tell which files it has handled.")
+            db, version = published.database, published.version
 
         def handle(batch: DataFrame, number: int) -> None:
-            version, db = newest()
-            if version >= number:
+            nonlocal db
+            if number <= version:
                 # The batch must still run, for the sake of any aggregation state upstream.
                 batch.write.format("noop").mode("append").save()
                 return
-            db = step(db, batch)
-            for table in growing:
-                db = db.compact(table)
-            publish(db, folder, origin=origin, version=number)
+            with files.scratch_scope(spark):
+                changed = reduce(Database.compact, growing, step(db, batch))
+                db = publish(changed, folder, origin=origin, version=number).database
 
-        progress = f"{folder}/_progress"
-        if newest()[0] >= 0 and not files.exists(spark, progress):
-            raise FileNotFoundError(f"{progress} is gone, so the stream cannot tell which files it has handled.")
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress)
         writer.foreachBatch(handle).trigger(**trigger).start().awaitTermination()
-        return newest()[1]
+        return db
 
 
 def bucket_count(rows: DataFrame) -> int:

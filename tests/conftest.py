@@ -8,14 +8,7 @@ import pytest
 from gatewright import build_session
 from gatewright.schema import API_REQUESTS
 from tests.made_up import Tables, hostile_service, small_service, write_folder
-
-pytest.register_assert_rewrite("tests.support")
-
-# With these, every operator takes the plan that it would take on a huge table.
-LARGE_DATA_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support import plans_for_large_data
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +19,7 @@ def spark(tmp_path_factory):
         settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-Duser.timezone=Europe/Paris",
+            "spark.driver.extraJavaOptions": "-Duser.timezone=Europe/Paris -XX:+UseParallelGC",
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
@@ -44,15 +37,9 @@ def samples() -> Path:
 
 
 @pytest.fixture
-def large_plans(spark, monkeypatch):
-    """Forbid broadcasts, keep every partition, and salt a key as soon as it has a few rows."""
-    monkeypatch.setattr("gatewright.plans.joins.PROBE_STRIDE", 2)
-    monkeypatch.setattr("gatewright.plans.joins.ROWS_PER_SALT", 2)
-    for name, value in LARGE_DATA_SETTINGS.items():
-        spark.conf.set(name, value)
-    yield
-    for name in LARGE_DATA_SETTINGS:
-        spark.conf.unset(name)
+def large_plans(spark):
+    with plans_for_large_data(spark):
+        yield
 
 
 @pytest.fixture(params=["small plans", "large plans"])

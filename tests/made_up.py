@@ -211,8 +211,8 @@ def _json_text(draw: random.Random, fields: dict) -> str | None:
     """The fields as JSON, now and then with one left out or of the wrong kind, or with the text broken."""
     fields = {name: value for name, value in fields.items() if draw.random() > 0.04}
     if fields and draw.random() < 0.15:
-        wrong = [None, 7, 7.0, 2**63, True, "true", "", [], {"email": "x"}, "2023-02-29T10:00:00", "2024-01-30 10:00:00"]
-        wrong += ["2024-01-30T24:00:00", "2024-01-30T10:00:00Z", "2024-01-30T10:00:00.1234567", "y" * 256]
+        wrong = [None, 7, 7.0, 2**63, True, "true", "", [], {"email": "x"}, "y" * 256, "2023-02-29T10:00:00"]
+        wrong += ["2024-01-30 10:00:00", "2024-01-30T24:00:00", "2024-01-30T10:00:00Z", "2024-01-30T10:00:00.1234567"]
         fields[draw.choice(list(fields))] = draw.choice(wrong)
     if draw.random() < 0.1:
         fields |= {"EMAIL": 1, "client": {"email": "app@example.org"}} | ({} if "token" in fields else {"token": 5})
@@ -270,6 +270,7 @@ def _role_requests(draw: random.Random) -> list[dict]:
 
 def _catalog_changes(draw: random.Random) -> list[dict]:
     odd = [None, "", "n" * 101, "n" * 100, "n" * 100 + "  "]
+    kinds = ["add_role"] * 20 + ["add_permission"] * 70 + ["grant"] * 120 + ["delete_role", "delete_permission"] * 4
     return [
         {
             "kind": kind,
@@ -278,7 +279,7 @@ def _catalog_changes(draw: random.Random) -> list[dict]:
             "ressource": draw.choice(["users", "vans", "vans", "desks", "desks", *odd[2:]]),
             "action": draw.choice(["read", "read", "write", "write", None]),
         }
-        for kind in ["add_role"] * 20 + ["add_permission"] * 70 + ["grant"] * 120 + ["delete_role", "delete_permission"] * 4
+        for kind in kinds
     ]
 
 

@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gatewright.sources import files
 
@@ -67,6 +67,20 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def plans_for_large_data(spark: SparkSession):
+    """Make every operator plan as for huge tables: no broadcasts, and salt for a key with only a few rows."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        with mock.patch.multiple("gatewright.plans.joins", PROBE_STRIDE=2, ROWS_PER_SALT=2):
+            yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def stop_before_publishing():
     """The job inside dies after writing its tables and before making them visible."""

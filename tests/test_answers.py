@@ -32,7 +32,8 @@ def written_answers(out: str) -> dict[int, dict]:
 
 def test_a_profile_keeps_null_fields_and_refused_calls_get_no_answer(spark, service, out):
     tokens = ["t2", "expires-now", "revoked", "t3", "t4", "Bearer t2", ""]
-    served = answers.serve_profiles(spark, service(requests=[request(n, "profile", t, minute=0) for n, t in enumerate(tokens)]), out)
+    calls = [request(n, "profile", token, minute=0) for n, token in enumerate(tokens)]
+    served = answers.serve_profiles(spark, service(requests=calls), out)
     assert values(served, "outcome") == [*["invalid_token"] * 5, "missing_token", "ok"]
     assert written_answers(out) == {0: {"user": PROFILE}}
 
@@ -56,7 +57,8 @@ def test_permission_lists_cover_inactive_and_unknown_users(spark, service, out):
     calls = [request(1, "user_permissions", "t5", 4), request(2, "user_permissions", "t5", 99)]
     answers.serve_permission_lists(spark, service(requests=calls), out)
     written = written_answers(out)
-    assert written[1]["permissions"][0] == {"nom": "delete_posts", "ressource": "posts", "action": "delete", "description": None}
+    first = {"nom": "delete_posts", "ressource": "posts", "action": "delete", "description": None}
+    assert written[1]["permissions"][0] == first
     assert written[2] == {"utilisateur_id": 99, "permissions": []}
 
 
@@ -81,7 +83,8 @@ def test_ingested_requests_are_filed_by_operation_without_passwords(spark, servi
 
 def test_the_exact_text_of_a_user_document(spark, service, out):
     created = datetime(2024, 1, 2, 3, 4, 5, 678999)
-    directory.export_user_documents(spark, service({USERS: [user(9, None, nom='é/"\\\n\x01', date_creation=created)]}), out)
+    folder = service({USERS: [user(9, None, nom='é/"\\\n\x01', date_creation=created)]})
+    directory.export_user_documents(spark, folder, out)
     assert written_lines(f"{out}/documents") == [
         r'{"user":{"id":9,"email":"u9@example.org","nom":"é/\"\\\n\u0001","prenom":null,"actif":null,'
         '"date_creation":"2024-01-02T03:04:05.678Z","date_modification":null,"roles":[]},"permissions":[]}'

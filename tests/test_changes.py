@@ -38,7 +38,7 @@ def test_a_registered_user_has_the_default_role_and_can_log_in(spark, service, o
     hashes = by_key(db.users, "id", "password_hash")
     assert hashes[first] != hashes[second] and "second" not in hashes[first]
 
-    attempts = [request(n, "login", email="new@example.org", password=word) for n, word in ((8, "second"), (9, "third"))]
+    attempts = [request(n, "login", email="new@example.org", password=pw) for n, pw in ((8, "second"), (9, "third"))]
     logins = changes.login_users(spark, out, feed_dir=service(requests=attempts))
     assert by_key(logins, "request_id", "outcome") == {8: "ok", 9: "bad_password"}
 

@@ -84,7 +84,7 @@ def test_token_prefilter(spark, folder, out):
 
 
 def test_token_prefilter_against_many_forged_tokens(spark, large_plans):
-    tokens = spark.range(200_000).select(F.col("id").alias("request_id"), F.md5(F.col("id").cast("string")).alias("token"))
+    tokens = spark.range(200_000).selectExpr("id AS request_id", "md5(string(id)) AS token")
     sessions = tokens.selectExpr("token", "request_id < 50000 AS actif", "timestamp_ntz'2025-01-01' AS date_expiration")
     passed = sketches.probe_token_filter(sketches.live_token_filter(sessions, NOW), tokens).where("maybe_live")
     counts = by_key(passed.groupBy((F.col("request_id") < 50_000).alias("live")).count(), "live", "count")

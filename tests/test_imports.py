@@ -14,8 +14,10 @@ from tests.support import by_key, rows, values
 
 
 def dump_of(lines: list[tuple[str, str | dict]]) -> dict:
-    texts = [(name, line if isinstance(line, str) else json.dumps(line, default=datetime.isoformat)) for name, line in lines]
-    return {DUMP_LINES: [{"line_id": n, "table_name": name, "line": text} for n, (name, text) in enumerate(texts)]}
+    def text(row: str | dict) -> str:
+        return row if isinstance(row, str) else json.dumps(row, default=datetime.isoformat)
+
+    return {DUMP_LINES: [{"line_id": n, "table_name": name, "line": text(row)} for n, (name, row) in enumerate(lines)]}
 
 
 def test_only_strict_json_of_the_right_kinds_is_loaded(spark, service):
@@ -48,7 +50,7 @@ def test_only_strict_json_of_the_right_kinds_is_loaded(spark, service):
 @pytest.mark.parametrize("job", [imports.load_dump, imports.restore_valid_snapshot])
 def test_every_line_ends_in_its_table_or_in_quarantine(spark, hostile, out, job):
     verdicts = by_key(job(spark, hostile, out), "line_id", "table_name", "verdict")
-    refused = {number: verdict for number, (_, verdict) in verdicts.items() if verdict not in ("loaded", "kept", "detached")}
+    refused = {n: verdict for n, (_, verdict) in verdicts.items() if verdict not in ("loaded", "kept", "detached")}
     published = latest_snapshot(spark, out)
     assert by_key(published.report("quarantine"), "line_id", "verdict") == refused
     written = Counter({table.name: published.database.read(table).count() for table in STORED_TABLES})
@@ -63,12 +65,19 @@ def test_a_restored_snapshot_passes_all_four_checks(spark, hostile, service, out
     assert [check(spark, again).count() for check in checks] == [0, 0, 0, 0]
 
 
+def test_names_that_collide_once_cut_are_duplicates(spark, service):
+    lines = [("app_roles", {"id": spaces, "nom": "team" + " " * spaces}) for spaces in (100, 200, 50)]
+    restored = imports.restore_valid_snapshot(spark, service(dump_of(lines)))
+    assert by_key(restored, "line_id", "verdict") == {0: "kept", 1: "duplicate", 2: "kept"}
+
+
 def test_appended_log_rows_join_the_stored_ones_under_new_ids(spark, hostile, out):
     added, stored = imports.append_log_rows(spark, hostile, out).drop("line_id"), read_snapshot(spark, hostile).log
     imports.append_log_rows(spark, hostile, out)
     assert rows(read_snapshot(spark, out).log) == rows(stored) + rows(added)
     assert min(by_key(added, "id", "succes")) > values(stored, "id")[-1]
-    assert set(values(latest_snapshot(spark, out).report("quarantine"), "verdict")) == {"malformed", "bad_type", "invalid"}
+    quarantine = latest_snapshot(spark, out).report("quarantine")
+    assert set(values(quarantine, "verdict")) == {"malformed", "bad_type", "invalid"}
 
 
 def test_a_merge_keeps_stored_secrets_and_a_second_one_changes_nothing(spark, service, out):

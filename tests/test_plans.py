@@ -34,7 +34,8 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, large_plans, how):
 
 def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, large_plans):
     table = spark.range(97).select(F.col("id").alias("key"))
-    assert largest_share(lookup(skewed, table, "key", "id")) < 0.4 < 0.5 < largest_share(skewed.join(table, "key", "left"))
+    assert largest_share(lookup(skewed, table, "key", "id")) < 0.4
+    assert largest_share(skewed.join(table, "key", "left")) > 0.5
 
 
 def test_a_table_is_broadcast_only_within_the_size_limit(spark):
@@ -44,6 +45,14 @@ def test_a_table_is_broadcast_only_within_the_size_limit(spark):
         assert "SortMergeJoin" in physical_plan(join(many, many, "id", "id"))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_few_rows_filter_a_large_table_before_any_shuffle(spark, how):
+    few, many = spark.range(-2, 3), spark.range(5_000_000).withColumn("twice", F.col("id") * 2)
+    joined = lookup(few, many, "id", "id", how)
+    assert "LeftSemi, BuildRight" in physical_plan(joined)
+    assert rows(joined) == rows(few.join(many.where("id < 9"), "id", how))
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_values_equal_a_window(skewed, either_plans, keys):
     rare = F.when(F.col("id") % 2500 == 2, F.col("id"))
@@ -56,7 +65,9 @@ def test_running_values_spread_the_hot_key(spark, skewed, large_plans):
     spark.conf.set("spark.sql.shuffle.partitions", 32)
     try:
         numbered = with_earlier(skewed, ["key"], ["id"], number=Total(F.lit(1)))
-        assert largest_share(numbered.where("number >= 0")) < 0.2
+        # Each task that folded a block wrote one file.
+        rows_per_task = values(spark.read.parquet(*numbered.inputFiles()).groupBy("_metadata").count(), "count")
+        assert max(rows_per_task) < 0.1 * sum(rows_per_task)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", 4)
 

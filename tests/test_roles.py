@@ -48,7 +48,8 @@ def test_a_new_installation_gets_the_starter_catalog(spark, out):
 def test_assigned_links_are_dated_and_not_added_twice(spark, service, out):
     asked = [{"assignment_id": n, "ts": NOW - timedelta(hours=n), "utilisateur_id": 5} for n in (0, 1, 1)]
     folder = service({ROLE_REQUESTS: asked})
-    assert by_key(roles.assign_roles(spark, folder, out), "assignment_id", "outcome") == {0: "already_held", 1: "assigned"}
+    decided = roles.assign_roles(spark, folder, out)
+    assert by_key(decided, "assignment_id", "outcome") == {0: "already_held", 1: "assigned"}
     added = Counter([(5, 3, NOW - timedelta(hours=1))])
     assert rows(read_snapshot(spark, out).role_links) == rows(read_snapshot(spark, folder).role_links) + added
     assert values(roles.assign_roles(spark, out, feed_dir=folder), "outcome") == ["already_held"] * 2
