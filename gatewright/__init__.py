@@ -3,6 +3,6 @@
 from gatewright.database import Database
 from gatewright.session import build_session
 from gatewright.sources.inputs import read_input
-from gatewright.sources.snapshots import publish, read_snapshot
+from gatewright.sources.snapshots import latest_snapshot, publish, read_snapshot
 
-__all__ = ["Database", "build_session", "publish", "read_input", "read_snapshot"]
+__all__ = ["Database", "build_session", "latest_snapshot", "publish", "read_input", "read_snapshot"]

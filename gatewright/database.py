@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gatewright import schema
 from gatewright.plans.ids import with_ids_above
-from gatewright.plans.joins import lookup
+from gatewright.plans.joins import narrowed_to
 from gatewright.schema import Default, Field, Layout, Table
 from gatewright.sources.inputs import read_parquet
 
@@ -102,8 +102,8 @@ class Database:
         """
         if not self.holds(table):
             return rows
-        key = table.primary_key
-        return lookup(rows, self.read(table, parts_of(table, rows)).select(key), key, key[0], "left_anti")
+        stored = narrowed_to(self.read(table, parts_of(table, rows)), rows, table.primary_key)
+        return rows.join(stored, table.primary_key, "left_anti")
 
     def with_new_ids(self, table: Table, rows: DataFrame, key: str, where: Column | None = None) -> DataFrame:
         """Add an ``id`` that ``table`` has never used to the rows that meet ``where``. ``key`` is unique."""

@@ -72,11 +72,11 @@ def _merge_inseparable(links: DataFrame, grants: DataFrame) -> DataFrame:
         .withColumn("inseparable", F.col("both") == F.greatest(*members))
         .where("inseparable")
         .groupBy(F.col("a").alias("role_id"))
-        .agg(F.min("b").alias("lowest"))
+        .agg(F.min("b").alias("lowest"), F.max("both").alias("members"))
     )
     return (
         grants.join(pooled_under, "role_id")
-        .select(F.col("lowest").alias("role_id"), "permission_id")
+        .select(F.col("lowest").alias("role_id"), "permission_id", "members")
         .distinct()
         .withColumn("size", F.count("*").over(Window.partitionBy("role_id")))
     )
@@ -86,7 +86,7 @@ def _cover(needs: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each group, roles that together grant all that it needs and nothing else.
 
     A role that is some group's only way to a permission has to stay. Every need is therefore met from
-    those roles where possible, and then by the widest role, which leaves the others unused.
+    those roles where possible, then by the widest and the most held role, which leaves the others unused.
     """
     offers = materialize(
         lookup_catalog(needs, candidates, "permission_id", "role_ids")
@@ -95,7 +95,7 @@ def _cover(needs: DataFrame, candidates: DataFrame) -> DataFrame:
         .withColumn("offers", F.count("*").over(Window.partitionBy("role_ids", "permission_id")))
     )
     essential = materialize(offers.groupBy("role_id").agg((F.min("offers") == 1).alias("essential")))
-    preference = F.struct("essential", "size", -F.col("role_id"))
+    preference = F.struct("essential", "size", "members", -F.col("role_id"))
     return (
         lookup_catalog(offers, essential, "role_id", "role_ids")
         .groupBy("role_ids", "permission_id")

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from gatewright.database import Database
-from gatewright.operators.access import active_user_ids, held_permissions
-from gatewright.plans.joins import lookup
+from gatewright.operators.access import active_user_ids, granted_permissions
+from gatewright.plans.joins import lookup, lookup_catalog
 
 TOKEN_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION token_is_valid(asked_token STRING, asked_at TIMESTAMP_NTZ)
@@ -50,7 +50,8 @@ def register_access_functions(db: Database) -> None:
     active = active_user_ids(db)
     sessions = lookup(db.sessions.where("actif"), active, "utilisateur_id", "id", "left_semi")
     sessions.select("token", "date_expiration").createOrReplaceTempView("usable_sessions")
-    permissions = held_permissions(db, db.role_links.join(active, "utilisateur_id", "left_semi"))
+    permissions = lookup_catalog(db.role_links, granted_permissions(db), "role_id", "utilisateur_id")
+    permissions = permissions.join(active, "utilisateur_id")
     permissions.select("utilisateur_id", "ressource", "action").createOrReplaceTempView("usable_permissions")
     db.spark.sql(TOKEN_FUNCTION)
     db.spark.sql(PERMISSION_FUNCTION)

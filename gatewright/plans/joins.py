@@ -28,9 +28,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], spread_by: st
     """
     keys = [on] if isinstance(on, str) else on
     if has_small_input(rows):
-        if not has_small_input(table) and fits_broadcast(wanted := rows.select(keys)):
-            table = table.join(F.broadcast(wanted), keys, "left_semi")
-        return rows.join(table, keys, how)
+        return rows.join(narrowed_to(table, rows, keys), keys, how)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     return _salted_join(rows, table, keys, spread_by, how)
@@ -49,6 +47,17 @@ def lookup_catalog(
     return lookup(rows, catalog, on, spread_by, how)
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """A large ``table`` cut down to the ``keys`` of ``rows`` if those can be broadcast, else the table as it is.
+
+    Spark cannot broadcast the kept side of an outer or anti join, and would shuffle the whole table instead.
+    """
+    wanted = rows.select(keys)
+    if has_small_input(table) or not fits_broadcast(wanted):
+        return table
+    return table.join(F.broadcast(wanted), keys, "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name, with nulls for the columns that some lack."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -47,12 +47,11 @@ def with_earlier(rows: DataFrame, keys: list[str], order: list[str], **folds: To
     blocks splits one key at most, so fewer of these carries are broadcast than there are shuffle partitions.
     """
 
-    def folded(frame: DataFrame, partition: list[str]) -> DataFrame:
-        window = _earlier_rows(partition, order)
-        return frame.withColumns({name: fold.over(fold.value, window) for name, fold in folds.items()})
+    def folded(partition: list[str]) -> dict[str, Column]:
+        return {name: fold.over(fold.value, _earlier_rows(partition, order)) for name, fold in folds.items()}
 
     if keys and has_small_input(rows):
-        return folded(rows, keys)
+        return rows.withColumns(folded(keys))
 
     columns = rows.columns
     if not keys:
@@ -60,8 +59,8 @@ def with_earlier(rows: DataFrame, keys: list[str], order: list[str], **folds: To
     piece = [BLOCK, *keys]
     is_last = F.lead(BLOCK).over(Window.partitionBy(piece).orderBy(order)).isNull()
     ending = F.struct(*[fold.combine(F.col(name), fold.value).alias(name) for name, fold in folds.items()])
-    blocks = folded(in_blocks(rows, [*keys, *order]).withColumn("_ending", is_last), piece)
-    blocks = materialize(blocks.withColumn("_ending", F.when(F.col("_ending"), ending)))
+    blocks = in_blocks(rows, [*keys, *order]).withColumns({**folded(piece), "_is_last": is_last})
+    blocks = materialize(blocks.withColumn("_ending", F.when(F.col("_is_last"), ending)).drop("_is_last"))
 
     earlier_blocks = _earlier_rows(keys, [BLOCK])
     carry = F.struct(*[fold.over(F.col("_ending")[name], earlier_blocks).alias(name) for name, fold in folds.items()])

@@ -1,7 +1,9 @@
 """The tables that the changing jobs publish. All credentials are made up for the tests."""
 
+import json
 import uuid
 from datetime import timedelta
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from gatewright import read_snapshot
 from gatewright.jobs import changes
 from gatewright.schema import REQUEST_OUTCOMES, ROLES, STORED_TABLES
+from gatewright.sources.snapshots import latest_snapshot
 from tests.made_up import NOW, request
 from tests.support import by_key, rows, stop_before_publishing, values
 
@@ -66,6 +69,18 @@ def test_logins_store_the_tokens_they_return(spark, samples, out):
         assert values(whole, "id") == values(old, "id") + sorted(set(values(new, "id")))
 
 
+def test_a_login_is_answered_with_its_token_and_leaves_no_secret_in_scratch(spark, service, out):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch = set(shared.iterdir())
+    folder = service(requests=[request(1, "login", email="u2@example.org", password="pw2", nom="Ignored")])
+    (token,) = values(changes.login_users(spark, folder, out), "token")
+
+    (answer,) = values(latest_snapshot(spark, out).report("result"), "answer")
+    user = {"id": 2, "email": "u2@example.org", "nom": "Two", "prenom": "Bo"}
+    assert json.loads(answer) == {"token": token, "user": user, "expiresAt": "2024-01-31T12:01:00.000Z"}
+    assert set(shared.iterdir()) == scratch
+
+
 def test_a_callers_password_check_sees_only_the_attempts_that_need_it(spark, service):
     @F.pandas_udf("boolean")
     def is_open_sesame(password: pd.Series, stored_hash: pd.Series) -> pd.Series:

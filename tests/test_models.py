@@ -158,6 +158,22 @@ def test_a_takeover_scores_higher_than_a_travellers_new_address(spark, service,
     assert scores[201] > scores[119] > 1 > scores[202] > scores[0] == 0
 
 
+def test_anomaly_scores_equal_walking_through_the_log(spark, hostile, large_plans):
+    logins = run_sql(hostile, f"WITH {LOGINS} FROM logins ORDER BY date_heure, id").to_pylist()
+    for row in logins:
+        row["time"] = (row["date_heure"].hour // 4, row["date_heure"].weekday() >= 5)
+    expected = {row["id"]: 0.0 for row in logins}
+    for trait in ("time", "adresse_ip", "user_agent"):
+        recorded = [row for row in logins if row[trait] is not None]
+        everyone, histories = Counter(row[trait] for row in recorded), defaultdict(Counter)
+        for row in recorded:
+            own, share = histories[row["utilisateur_id"]], everyone[row[trait]] / len(recorded)
+            if own:
+                expected[row["id"]] -= np.log2((own[row[trait]] + len(own) * share) / (own.total() + len(own)))
+            own[row[trait]] += 1
+    assert by_key(predictions.login_anomaly_scores(spark, hostile), "id", "score") == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("data", ["sample", "hostile"])
 def test_a_proposed_catalog_is_smaller_and_changes_nobodys_permissions(spark, samples, hostile, out, data):
     folder = samples / "sf0.01" if data == "sample" else hostile

@@ -16,8 +16,8 @@ from gatewright.schema import LOGIN_LOG, STORED_TABLES, USERS
 from gatewright.session import shared_folder
 from gatewright.sources.exports import FORMAT_OPTIONS, read_export, write_exports
 from gatewright.sources.snapshots import latest_snapshot
-from tests.made_up import NOW
-from tests.support import assert_matches_sql, records, rows, stop_before_publishing, values
+from tests.made_up import NOW, user
+from tests.support import assert_matches_sql, by_key, records, rows, stop_before_publishing, values
 
 
 def test_defaults_fill_absent_columns_but_not_nulls(spark):
@@ -74,8 +74,33 @@ def test_every_export_format_keeps_odd_texts_and_times(spark, hostile, out):
         assert Path(out, file_format, LOGIN_LOG.name, "day=undated").is_dir()
 
 
+def test_an_export_loads_back_as_a_snapshot(spark, service, out, tmp_path):
+    db = read_snapshot(spark, service())
+    write_exports(db, str(tmp_path / "export"), ["csv"])
+    summary = storage.load_export(spark, str(tmp_path / "export"), "csv", out)
+    assert by_key(summary, "table_name", "row_count", "max_key")["sessions"] == (7, 7)
+    assert rows(read_snapshot(spark, out).log) == rows(db.log)
+
+
+def test_broken_stored_rows_are_counted_by_rule(spark, service):
+    broken = [user(1), user(1, email="no-at-sign", nom="x" * 101), user(2, password_hash=None), user(3), user(4)]
+    counts = storage.check_snapshot(spark, service({USERS: broken})).where("violations > 0")
+    assert set(rows(counts)) == {
+        ("utilisateurs", "unique", "id", 1),
+        ("utilisateurs", "email_format", "email", 1),
+        ("utilisateurs", "too_long", "nom", 1),
+        ("utilisateurs", "not_null", "password_hash", 1),
+        ("sessions", "foreign_key", "utilisateur_id", 1),
+    }
+
+
 @pytest.mark.parametrize(
-    "damage", [lambda users: users.fillna({"nom": ""}), lambda users: users.union(users.where("id = 1"))]
+    "damage",
+    [
+        lambda users: users.fillna({"nom": ""}),
+        lambda users: users.union(users.where("id = 1")),
+        lambda users: users.withColumns({"nom": F.col("prenom"), "prenom": F.col("nom")}),
+    ],
 )
 def test_a_copy_that_differs_fails_the_check(spark, service, damage):
     db = read_snapshot(spark, service())
