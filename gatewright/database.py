@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from gatewright import schema
 from gatewright.plans.ids import with_ids_above
-from gatewright.plans.joins import narrowed_to
-from gatewright.schema import Default, Field, Layout, Table
+from gatewright.plans.joins import narrowed_to, union_all
+from gatewright.schema import Default, Field, Layout, OnDelete, Table
+from gatewright.sources.files import exists
 from gatewright.sources.inputs import read_parquet
 
 MAX_FOLDERS_PER_PART = 32
@@ -189,7 +190,14 @@ class Database:
             return version.issued_ids
         if version.last_id is not None:
             return self.spark.range(version.last_id, version.last_id + 1, numPartitions=1)
-        return self.read(table).select("id")
+        # Tables are exported one by one, so a link or session may point to a row that the export lacks.
+        # A new row with that id would inherit it.
+        pointers = [
+            self.read(child).select(F.col(key.column).alias("id"))
+            for child, key in schema.dependants(table)
+            if key.on_delete is OnDelete.REMOVE and all(exists(self.spark, f) for f in self._version(child).folders)
+        ]
+        return union_all([self.read(table).select("id"), *pointers])
 
 
 def conform(table: Table, rows: DataFrame, now: Column | None = None) -> DataFrame:

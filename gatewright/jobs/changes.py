@@ -168,6 +168,12 @@ def user_change_history(spark: SparkSession, data_dir: str, feed_dir: str | None
     return accounts.change_history(db, accounts.decide_updates(db, calls_for(db, requests, "update_user")))
 
 
+def accidental_lockouts(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
+    """Active users whom the requested edits would lock out only because an edit leaves the active flag out."""
+    db, requests = read_snapshot(spark, data_dir), read_input(spark, feed_dir or data_dir, API_REQUESTS)
+    return accounts.accidental_lockouts(db, accounts.decide_updates(db, calls_for(db, requests, "update_user")))
+
+
 def _publish(
     spark: SparkSession, job: str, data_dir: str, out_dir: str | None, feed_dir: str | None, change: Change
 ) -> Snapshot:

@@ -102,3 +102,10 @@ SELECT id, (row_number() OVER w - 1)::INT AS version, request_id, nom, prenom, a
 FROM versions
 WINDOW w AS (PARTITION BY id ORDER BY request_id IS NOT NULL, valid_from, request_id)
 """
+
+ACCIDENTAL_LOCKOUTS = f"""
+WITH {DECISIONS}
+SELECT u.id, u.email, request_id, ts, caller_id AS edited_by
+FROM utilisateurs u JOIN last_updates e ON e.target_id = u.id
+WHERE u.actif AND e.actif IS NULL
+"""

@@ -11,14 +11,7 @@ from gatewright.jobs import SNAPSHOT_TIME
 from gatewright.operators import catalog, governance
 from gatewright.plans.joins import union_all
 from gatewright.plans.staging import materialize
-from gatewright.schema import (
-    CATALOG_CHANGES,
-    GRANTS,
-    PERMISSION_CHECKS,
-    ROLE_LINKS,
-    ROLE_REQUESTS,
-    STORED_TABLES,
-)
+from gatewright.schema import CATALOG_CHANGES, GRANTS, PERMISSION_CHECKS, ROLE_LINKS, ROLE_REQUESTS, STORED_TABLES
 from gatewright.sources.inputs import read_input
 from gatewright.sources.snapshots import publish_once, read_snapshot
 
@@ -67,6 +60,12 @@ def assign_roles(
     return publish_once(spark, "assign_roles", [data_dir, feed_dir or data_dir], out_dir, build).report("result")
 
 
+def role_assignment_impact(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
+    """Before requested roles are given, list which user would gain which permission, and by which requests."""
+    db, requests = read_snapshot(spark, data_dir), read_input(spark, feed_dir or data_dir, ROLE_REQUESTS)
+    return governance.assignment_impact(db, materialize(catalog.decide_assignments(db, requests)))
+
+
 def cascade_catalog_delete(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:

@@ -24,6 +24,16 @@ LEFT JOIN app_roles r ON r.nom = coalesce(q.role_nom, 'user')
 LEFT JOIN utilisateur_roles l ON l.utilisateur_id = u.id AND l.role_id = r.id
 """
 
+ROLE_ASSIGNMENT_IMPACT = f"""
+WITH {HELD}
+SELECT utilisateur_id, permission_id, ressource, action,
+       list(DISTINCT assignment_id ORDER BY assignment_id) AS assignment_ids
+FROM ({ASSIGN_ROLES}) JOIN role_permissions USING (role_id) JOIN permissions ON id = permission_id
+ANTI JOIN held USING (utilisateur_id, permission_id)
+WHERE outcome = 'assigned'
+GROUP BY ALL
+"""
+
 CASCADE_CATALOG_DELETE = f"""
 WITH {_DELETED}
 SELECT 'utilisateur_roles' AS table_name, role_id, utilisateur_id AS linked_id, date_assignation

@@ -110,12 +110,12 @@ def decide_updates(db: Database, calls: DataFrame) -> DataFrame:
     decided = with_outcome(edits, update_outcome(F.col("email").isNotNull()))
     decided = cut_names(decided).withColumn("date_modification", F.col("ts"))
     result = only_when(has_outcome("updated"), "email", *EDITABLE, "date_modification")
-    return decided.select(*OUTCOME_COLUMNS, "target_id", *result)
+    return decided.select(*OUTCOME_COLUMNS, "caller_id", "target_id", *result)
 
 
 def last_updates(decisions: DataFrame) -> DataFrame:
     """For each edited user ``id``, the last accepted ``edit`` with its place in the request order."""
-    edit = F.max_by(F.struct(*REQUEST_ORDER, *EDITABLE, "date_modification"), request_order())
+    edit = F.max_by(F.struct(*REQUEST_ORDER, "caller_id", *EDITABLE, "date_modification"), request_order())
     return decisions.where(has_outcome("updated")).groupBy(F.col("target_id").alias("id")).agg(edit.alias("edit"))
 
 
@@ -126,6 +126,15 @@ def apply_updates(db: Database, decisions: DataFrame) -> Database:
     return db.overwrite(USERS, taking_from(users, "edit", edited, [*EDITABLE, "date_modification"]))
 
 
+def accidental_lockouts(db: Database, decisions: DataFrame) -> DataFrame:
+    """Active users whose last accepted edit sets no flag at all, with that edit and who made it.
+
+    Someone who means to lock a user out sends false. A missing flag is a client that sent only the names.
+    """
+    locked_out = last_updates(decisions).where(F.col("edit.actif").isNull()).join(db.users.where("actif"), "id")
+    return locked_out.select("id", "email", "edit.request_id", "edit.ts", F.col("edit.caller_id").alias("edited_by"))
+
+
 def taking_from(rows: DataFrame, source: str, condition: Column, columns: list[str]) -> DataFrame:
     """Where ``condition`` holds, set ``columns`` to the fields of the struct ``source``, nulls included."""
     return rows.withColumns({name: F.when(condition, F.col(source)[name]).otherwise(F.col(name)) for name in columns})

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from gatewright.database import Database
 from gatewright.plans.joins import lookup, union_all
 from gatewright.plans.sizes import fits_broadcast
-from gatewright.schema import STORED_TABLES, ForeignKey, OnDelete, Table
+from gatewright.schema import ForeignKey, OnDelete, Table, dependants
 
 
 def delete_rows(db: Database, table: Table, ids: DataFrame) -> Database:
     """Delete the rows of ``table`` with the given distinct ``ids``, and follow every foreign key to it."""
-    for child, key in _dependants(table):
+    for child, key in dependants(table):
         rows, parents = db.read(child), ids.toDF(key.column)
         if key.on_delete is OnDelete.REMOVE:
             rows = lookup(rows, parents, key.column, _row_id(child, key), "left_anti")
@@ -32,14 +32,10 @@ def dependent_rows(db: Database, table: Table, ids: DataFrame) -> DataFrame:
                 "effect": F.lit(key.on_delete.value),
             }
         )
-        for child, key in _dependants(table)
+        for child, key in dependants(table)
     )
 
 
-def _dependants(table: Table) -> list[tuple[Table, ForeignKey]]:
-    return [(child, key) for child in STORED_TABLES for key in child.foreign_keys if key.parent == table]
-
-
 def _row_id(child: Table, key: ForeignKey) -> str:
     """The column that tells apart the rows hanging on one parent."""
     return next(column for column in child.primary_key if column != key.column)

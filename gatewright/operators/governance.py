@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gatewright.database import Database
 from gatewright.functions.clock import clock_time
 from gatewright.functions.log_events import is_login
+from gatewright.functions.outcomes import has_outcome
 from gatewright.operators.access import (
     PERMISSION_KEY,
     active_user_ids,
@@ -22,7 +23,7 @@ from gatewright.operators.access import (
 )
 from gatewright.operators.catalog import catalog_deletions
 from gatewright.operators.directory import user_profiles
-from gatewright.plans.joins import lookup_catalog
+from gatewright.plans.joins import lookup_catalog, union_all
 from gatewright.plans.staging import materialize
 
 DORMANT_AFTER = timedelta(days=30)
@@ -150,6 +151,19 @@ def catalog_delete_impact(db: Database, changes: DataFrame) -> DataFrame:
     )
 
 
+def assignment_impact(db: Database, decisions: DataFrame) -> DataFrame:
+    """The permissions that the assigned links among ``decisions`` would give to users who lack them today."""
+    assigned = decisions.where(has_outcome("assigned")).select("utilisateur_id", "role_id", "assignment_id")
+    held = db.role_links.join(assigned, "utilisateur_id", "left_semi")
+    return (
+        links_with_grants(union_all([assigned, held]), granted_permissions(db))
+        .groupBy("utilisateur_id", "permission_id", *PERMISSION_KEY)
+        .agg(F.sort_array(F.collect_list("assignment_id")).alias("assignment_ids"), F.count("*").alias("roles"))
+        .where(F.size("assignment_ids") == F.col("roles"))
+        .drop("roles")
+    )
+
+
 def grant_usage(db: Database, checks: DataFrame) -> DataFrame:
     """For each grant, how many active members its role has and how much they ask for its permission."""
     links = db.role_links.join(active_user_ids(db), "utilisateur_id", "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatewright.functions.outcomes import first_match
 from gatewright.functions.strict_json import json_field, parse_objects, typed_value
 from gatewright.functions.text import is_blank
-from gatewright.plans.joins import lookup
+from gatewright.plans.joins import lookup, narrowed_to
 from gatewright.plans.staging import computed_once
 from gatewright.schema import FLAG, REQUEST_OUTCOMES, TEXT
 
@@ -104,6 +104,6 @@ def with_earlier_claim(
     """
     per_key = requests.where(claims).groupBy(key).agg(F.min(request_order()).alias("first_claim"))
     if details is not None:
-        per_key = per_key.join(details, key, "full")
+        per_key = per_key.join(narrowed_to(details, requests, [key]), key, "full")
     claimed = F.coalesce(F.col("first_claim") < request_order(), F.lit(False))
     return lookup(requests, per_key, key, "request_id").withColumn("claimed", claimed).drop("first_claim")

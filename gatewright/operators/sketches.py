@@ -18,7 +18,7 @@ HLL_LOG_REGISTERS = 14
 QUANTILE_ACCURACY = 10_000
 
 HEAVY_HITTER_SHARE = 1 / 500
-COUNTER_SHARDS = 64
+SKETCH_MERGERS = 512
 
 # A split-block Bloom filter. At this density about one dead token in 5,000 gets through.
 FILTER_BITS_PER_TOKEN = 22
@@ -50,20 +50,20 @@ def top_failed_emails(log: DataFrame, share: float = HEAVY_HITTER_SHARE) -> Data
     """The emails with at least ``share`` of all failures, and none with under half of that.
 
     A frequent-items sketch never counts too low, and with m counters at most 3.5 / m of its rows too high.
-    Emails are split over a fixed number of sketches, so that no single task merges them all.
+    Each scanning task sends on one sketch, and these are merged in two levels so that no task gets them all.
     """
     counters, most = math.ceil(8 / share), math.ceil(2 / share)
-    shards = (
+    merged = (
         log.where(is_failure())
-        .groupBy(F.pmod(F.xxhash64("email_tentative"), F.lit(COUNTER_SHARDS)))
-        .agg(F.expr(f"approx_top_k(email_tentative, {most}, {counters})").alias("top"))
-    )
-    total = log.where(is_failure()).agg(F.count("*")).scalar()
-    return (
-        shards.select(F.inline("top").alias("email_tentative", "failures_estimate"))
-        .withColumn("total_failures", total)
-        .where(F.col("failures_estimate") / F.col("total_failures") >= share)
+        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate(email_tentative, {counters})").alias("sketch"), F.count("*").alias("n"))
+        # Unlike an aggregate without groups, this gives no row when there is nothing to merge.
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("n").alias("total_failures"))
     )
+    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("email_tentative", "failures_estimate")
+    return merged.select(top, "total_failures").where(F.col("failures_estimate") / F.col("total_failures") >= share)
 
 
 def login_gap_quantiles(log: DataFrame) -> DataFrame:

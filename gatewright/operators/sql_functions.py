@@ -9,7 +9,7 @@ from gatewright.operators.access import active_user_ids, granted_permissions
 from gatewright.plans.joins import lookup, lookup_catalog
 
 TOKEN_FUNCTION = """
-CREATE OR REPLACE TEMPORARY FUNCTION token_is_valid(asked_token STRING, asked_at TIMESTAMP_NTZ)
+CREATE OR REPLACE TEMPORARY FUNCTION est_token_valide(asked_token STRING, asked_at TIMESTAMP_NTZ)
 RETURNS BOOLEAN
 COMMENT 'Whether the token opens an unrevoked, unexpired session of an active user'
 RETURN EXISTS (
@@ -18,7 +18,9 @@ RETURN EXISTS (
 """
 
 PERMISSION_FUNCTION = """
-CREATE OR REPLACE TEMPORARY FUNCTION has_permission(asked_user BIGINT, asked_ressource STRING, asked_action STRING)
+CREATE OR REPLACE TEMPORARY FUNCTION utilisateur_a_permission(
+    asked_user BIGINT, asked_ressource STRING, asked_action STRING
+)
 RETURNS BOOLEAN
 COMMENT 'Whether the user is active and a role grants them this action on this resource'
 RETURN EXISTS (
@@ -28,24 +30,24 @@ RETURN EXISTS (
 """
 
 SESSION_VALIDITY = """
-SELECT id AS session_id, utilisateur_id, token_is_valid(token, CAST(:now AS TIMESTAMP_NTZ)) AS valide
+SELECT id AS session_id, utilisateur_id, est_token_valide(token, CAST(:now AS TIMESTAMP_NTZ)) AS valide
 FROM {sessions}
 """
 
 USER_RIGHTS = """
 SELECT utilisateur_id,
-       has_permission(utilisateur_id, 'users', 'read') AS can_read,
-       has_permission(utilisateur_id, 'users', 'write') AS can_write,
-       has_permission(utilisateur_id, 'users', 'delete') AS can_delete
+       utilisateur_a_permission(utilisateur_id, 'users', 'read') AS can_read,
+       utilisateur_a_permission(utilisateur_id, 'users', 'write') AS can_write,
+       utilisateur_a_permission(utilisateur_id, 'users', 'delete') AS can_delete
 FROM (SELECT DISTINCT utilisateur_id FROM {sessions})
 """
 
 
 def register_access_functions(db: Database) -> None:
-    """Define ``token_is_valid(token, time)`` and ``has_permission(user, ressource, action)`` in the session.
+    """Define ``est_token_valide(token, time)`` and ``utilisateur_a_permission(user, ressource, action)``.
 
-    They are SQL functions over two views, so Spark plans each call as a join and no row enters Python.
-    Null or unknown arguments give false.
+    The names are those that analysts know from the service's database. They are SQL functions over two views,
+    so Spark plans each call as a join and no row enters Python. Null or unknown arguments give false.
     """
     active = active_user_ids(db)
     sessions = lookup(db.sessions.where("actif"), active, "utilisateur_id", "id", "left_semi")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewright.plans.joins import lookup, union_all
+from gatewright.plans.joins import lookup
 from gatewright.plans.staging import materialize
+from gatewright.sources.files import scratch_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,15 +29,16 @@ def nearest_sources(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     ``edges`` are distinct ``(node, via)`` rows: nodes with the same ``via`` are one hop apart. Gives each
     reachable ``node`` its least ``hops`` and the lowest ``source`` at that distance.
     """
-    levels = [materialize(_lowest_source(seeds, "node"))]
-    while not levels[-1].isEmpty():
-        crossed = _lowest_source(lookup(edges, levels[-1], "node", "via", "inner"), "via")
+    folder, hops = scratch_folder(edges.sparkSession), 1
+    behind = frontier = materialize(_lowest_source(seeds, "node"), f"{folder}/hops={hops}")
+    while not frontier.isEmpty():
+        crossed = _lowest_source(lookup(edges, frontier, "node", "via", "inner"), "via")
         reached = _lowest_source(lookup(edges, crossed, "via", "node", "inner"), "node")
         # Edges are undirected, so a neighbour that was seen before is in one of the last two levels.
-        for level in levels[-2:]:
-            reached = reached.join(level, "node", "left_anti")
-        levels.append(materialize(reached))
-    return union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels, start=1))
+        unseen = reached.join(frontier.union(behind), "node", "left_anti")
+        hops += 1
+        behind, frontier = frontier, materialize(unseen, f"{folder}/hops={hops}")
+    return edges.sparkSession.read.schema(frontier.withColumn("hops", F.lit(hops)).schema).parquet(folder)
 
 
 def _lowest_source(rows: DataFrame, key: str) -> DataFrame:

@@ -205,6 +205,12 @@ LOGIN_LOG = Table(
 
 STORED_TABLES = (USERS, ROLES, PERMISSIONS, ROLE_LINKS, GRANTS, SESSIONS, LOGIN_LOG)
 
+
+def dependants(parent: Table) -> list[tuple[Table, ForeignKey]]:
+    """The stored tables that point to ``parent``, each with the foreign key by which it does."""
+    return [(child, key) for child in STORED_TABLES for key in child.foreign_keys if key.parent.name == parent.name]
+
+
 # Kept beside the stored tables: how every request ended. A request listed here is never applied again.
 REQUEST_OUTCOMES = Table(
     "request_outcomes",

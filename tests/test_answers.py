@@ -108,8 +108,8 @@ def test_roles_are_listed_largest_first(spark, service):
 def test_the_checks_stay_callable_in_later_sql(spark, service):
     access.sql_access_functions(spark, service())
     later = spark.sql(
-        """SELECT n, token_is_valid(token, TIMESTAMP_NTZ '2024-01-30 12:00:00') AS valid,
-                  has_permission(utilisateur_id, ressource, 'delete') AS allowed
+        """SELECT n, est_token_valide(token, TIMESTAMP_NTZ '2024-01-30 12:00:00') AS valid,
+                  utilisateur_a_permission(utilisateur_id, ressource, 'delete') AS allowed
            FROM VALUES (1, 't1', 1, 'users'), (2, 'expires-now', 2, 'users'), (3, 't3', 3, 'users'),
                        (4, NULL, NULL, 'users'), (5, 'T1', 1, NULL) AS asked(n, token, utilisateur_id, ressource)"""
     )

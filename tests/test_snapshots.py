@@ -12,11 +12,11 @@ from gatewright import Database, publish, read_snapshot
 from gatewright.functions.clock import clock_time
 from gatewright.jobs import access, activity, storage, storage_sql
 from gatewright.operators.profiling import verified_profiles
-from gatewright.schema import LOGIN_LOG, STORED_TABLES, USERS
+from gatewright.schema import LOGIN_LOG, ROLE_LINKS, STORED_TABLES, USERS
 from gatewright.session import shared_folder
 from gatewright.sources.exports import FORMAT_OPTIONS, read_export, write_exports
 from gatewright.sources.snapshots import latest_snapshot
-from tests.made_up import NOW, user
+from tests.made_up import NOW, links, user
 from tests.support import assert_matches_sql, by_key, records, rows, stop_before_publishing, values
 
 
@@ -28,6 +28,11 @@ def test_defaults_fill_absent_columns_but_not_nulls(spark):
         db.append(USERS, given.drop("email"), now=clock_time(NOW))
 
 
+def test_a_new_user_never_gets_an_id_that_a_dangling_link_points_to(spark, service):
+    db = read_snapshot(spark, service({ROLE_LINKS: links({50_000: [1]})}))
+    assert min(values(db.with_new_ids(USERS, spark.range(9).toDF("key"), "key"), "id")) > 50_000
+
+
 def test_an_append_writes_only_the_new_rows(spark, service, out):
     db = read_snapshot(spark, service())
     grown = publish(db.append(LOGIN_LOG, db.log.where("id = 1").withColumn("id", F.lit(9))), out).database
