@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatewright.database import Database
 from gatewright.functions.credentials import PasswordCheck, PasswordHasher, hash_password, password_matches
 from gatewright.operators import accounts, batch, cascades, replay, sessions
-from gatewright.operators.access import calls_for
+from gatewright.operators.gates import calls_for
 from gatewright.operators.requests import requests_for
 from gatewright.plans.joins import union_all
 from gatewright.plans.staging import materialize, materialize_together

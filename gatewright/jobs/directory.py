@@ -15,8 +15,7 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permission_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user with the names of their permissions, by resource and action."""
-    db = read_snapshot(spark, data_dir)
-    lists = access.permission_lists(db, db.users.select("id"))
+    lists = access.permission_lists(read_snapshot(spark, data_dir))
     return lists.select(F.col("id").alias("utilisateur_id"), F.col("permissions.nom").alias("permissions"))
 
 

@@ -1,39 +1,22 @@
-"""Who holds which permission, and the two gates that guard a request.
+"""Who holds which permission.
 
 Permissions reach users only through roles. Lists of permissions include inactive users; checks refuse them.
 """
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewright.database import Database
 from gatewright.functions.documents import or_empty, ordered_list
-from gatewright.functions.outcomes import first_match, only_when, with_outcome
-from gatewright.functions.text import is_blank
-from gatewright.operators.requests import is_operation, needs_session, requests_for
+from gatewright.functions.outcomes import first_match
 from gatewright.plans.joins import lookup, lookup_catalog
-from gatewright.plans.staging import materialize
-
-Policy = Mapping[str, tuple[str, str] | None]
-
-# The (ressource, action) that each operation needs beyond a valid session. Any other operation is forbidden.
-DEFAULT_POLICY: Policy = {
-    "logout": None,
-    "profile": None,
-    "logs": None,
-    "user_permissions": None,
-    "list_users": ("users", "read"),
-    "get_user": ("users", "read"),
-    "update_user": ("users", "write"),
-    "delete_user": ("users", "delete"),
-}
 
 PERMISSION_KEY = ["ressource", "action"]
-CALLER_COLUMNS = ["session_id", "caller_id", "caller_email"]
+
+
+def is_active(flag: str = "actif") -> Column:
+    """Only true makes a user or a session active. A null flag does not."""
+    return F.coalesce(flag, F.lit(False))
 
 
 def users_by_id(db: Database, *columns: Column | str) -> DataFrame:
@@ -79,16 +62,25 @@ def effective_permissions(db: Database) -> DataFrame:
     )
 
 
-def permission_lists(db: Database, users: DataFrame) -> DataFrame:
-    """Add each user's ``permissions`` by resource and action; empty for those who have none."""
-    ids = users.select(F.col("id").alias("utilisateur_id"))
+def users_and_links(db: Database, ids: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Users and their role links: all, or those of the users whose ``id`` is in ``ids``."""
+    if ids is None:
+        return db.users, db.role_links
+    ids = ids.select("id").distinct()
+    links = db.role_links.join(ids.toDF("utilisateur_id"), "utilisateur_id", "left_semi")
+    return db.users.join(ids, "id", "left_semi"), links
+
+
+def permission_lists(db: Database, ids: DataFrame | None = None) -> DataFrame:
+    """Each existing user's ``id`` and ``permissions``, by resource and action; empty for those who have none."""
+    users, links = users_and_links(db, ids)
     shown = F.struct("nom", *PERMISSION_KEY, "description")
     lists = (
-        held_permissions(db, db.role_links.join(ids, "utilisateur_id", "left_semi"))
+        held_permissions(db, links)
         .groupBy(F.col("utilisateur_id").alias("id"))
         .agg(ordered_list(shown, by=PERMISSION_KEY).alias("permissions"))
     )
-    return users.join(lists, "id", "left").withColumn("permissions", or_empty("permissions"))
+    return users.join(lists, "id", "left").select("id", or_empty("permissions"))
 
 
 def explain_checks(db: Database, checks: DataFrame) -> DataFrame:
@@ -97,7 +89,7 @@ def explain_checks(db: Database, checks: DataFrame) -> DataFrame:
     A check meets two short lists, the user's roles and the permission's, so users are never multiplied
     by permissions.
     """
-    users = users_by_id(db, F.coalesce("actif", F.lit(False)).alias("user_active")).join(
+    users = users_by_id(db, is_active().alias("user_active")).join(
         role_sets(db.role_links).withColumnRenamed("role_ids", "held_roles"), "utilisateur_id", "left"
     )
     permissions = (
@@ -116,102 +108,10 @@ def explain_checks(db: Database, checks: DataFrame) -> DataFrame:
         otherwise="not_granted",
     )
     role_ids = F.when(F.col("user_active"), F.array_intersect("held_roles", "granting_roles"))
-    return known.withColumn("role_ids", role_ids).select(
-        *checks.columns, reason.alias("reason"), or_empty("role_ids")
-    )
+    return known.withColumn("role_ids", role_ids).select(*checks.columns, reason.alias("reason"), or_empty("role_ids"))
 
 
 def has_permission(db: Database, checks: DataFrame) -> DataFrame:
     """Add ``a_permission`` to each distinct check: the user is active and a role grants exactly this pair."""
     granted = F.col("reason") == "granted"
     return explain_checks(db, checks).select(*checks.columns, granted.alias("a_permission"))
-
-
-def token_is_valid(db: Database, checks: DataFrame) -> DataFrame:
-    """Add ``valide``: at ``ts`` the token's session is neither revoked nor expired, and its user is active."""
-    valid = F.coalesce("caller_active", F.lit(False))
-    return with_session(db, checks).select(*checks.columns, valid.alias("valide"))
-
-
-def with_session(db: Database, requests: DataFrame, policy: Policy | None = None) -> DataFrame:
-    """Resolve each request's token to a session that is open at ``ts`` and whose user exists.
-
-    Adds ``has_token``, and the ``CALLER_COLUMNS`` and ``caller_active``, which are null without such a
-    session. ``permitted`` tells whether the caller's roles meet the ``policy``; without one, they all do.
-    """
-    callers = users_by_id(
-        db, F.col("email").alias("caller_email"), F.coalesce("actif", F.lit(False)).alias("caller_active")
-    )
-    flags = {need: f"holds_{number}" for number, need in enumerate((policy or {}).values()) if need}
-    if flags:
-        callers = callers.join(_held_needs(db, flags), "utilisateur_id", "left")
-
-    # Sessions are never purged, so most of them expired before the first request and need no shuffle.
-    first_request = requests.agg(F.min("ts")).scalar()
-    sessions = db.sessions.where(F.col("actif") & (F.col("date_expiration") > first_request)).select(
-        "token", "date_expiration", "utilisateur_id", F.col("id").alias("session_id")
-    )
-    sessions = lookup(sessions, callers, "utilisateur_id", "session_id", "inner")
-    sessions = sessions.withColumnRenamed("utilisateur_id", "caller_id")
-
-    added = only_when(F.col("date_expiration") > F.col("ts"), *CALLER_COLUMNS, "caller_active")
-    added.append((~is_blank("token")).alias("has_token"))
-    allowed = [is_operation(name) & (F.col(flags[need]) if need else True) for name, need in (policy or {}).items()]
-    added.append(reduce(or_, allowed, F.lit(policy is None)).eqNullSafe(True).alias("permitted"))
-    return lookup(requests, sessions, "token", "request_id").select(*requests.columns, *added)
-
-
-def gate_refusal(authenticated: Column) -> Column:
-    """Why the gates turn a request away, or null if they let it through. 401 comes before 403."""
-    return first_match(
-        (~needs_session(), None),
-        (~F.col("has_token"), "missing_token"),
-        (~authenticated, "invalid_token"),
-        (~F.col("permitted"), "forbidden"),
-    )
-
-
-def authorize(db: Database, requests: DataFrame, policy: Policy | None = DEFAULT_POLICY) -> DataFrame:
-    """Put distinct requests through the session gate and, given a ``policy``, the permission gate.
-
-    In place of ``token``, adds ``refusal`` and the ``session_id``, ``caller_id`` and ``caller_email`` of an
-    authenticated caller, forbidden or not.
-    """
-    authenticated = needs_session() & F.col("has_token") & F.coalesce("caller_active", F.lit(False))
-    caller = only_when(authenticated, *CALLER_COLUMNS)
-    return (
-        with_session(db, requests, policy)
-        .select(*requests.columns, *caller, gate_refusal(authenticated).alias("refusal"))
-        .drop("token")
-    )
-
-
-def calls_for(db: Database, requests: DataFrame, operation: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The distinct requests for one operation, put through the gates and written out for reuse."""
-    relevant = {operation: policy[operation]} if operation in policy else policy
-    return materialize(authorize(db, requests_for(requests, operation), relevant))
-
-
-def refused_or(*rules: tuple[Column, str], otherwise: str) -> Column:
-    """A guarded request's outcome: the gates' refusal if there is one, else the first rule that holds."""
-    return first_match((F.col("refusal").isNotNull(), F.col("refusal")), *rules, otherwise=otherwise)
-
-
-def gate_outcomes(db: Database, requests: DataFrame, policy: Policy | None = DEFAULT_POLICY) -> DataFrame:
-    """Every distinct request with its caller and the outcome that the gates alone give it."""
-    distinct = requests.select("request_id", "ts", "operation", "token").distinct()
-    return with_outcome(authorize(db, distinct, policy), refused_or(otherwise="ok"))
-
-
-def _held_needs(db: Database, flags: Mapping[tuple[str, str], str]) -> DataFrame:
-    """For each user who holds any of the given (ressource, action) pairs, one named flag per pair."""
-    grants = {
-        name: (F.col("ressource") == ressource) & (F.col("action") == action)
-        for (ressource, action), name in flags.items()
-    }
-    roles = granted_permissions(db).where(reduce(or_, grants.values())).withColumns(grants)
-    return (
-        lookup_catalog(db.role_links, roles, "role_id", "utilisateur_id")
-        .groupBy("utilisateur_id")
-        .agg(*[F.max(name).alias(name) for name in grants])
-    )

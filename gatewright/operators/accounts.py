@@ -12,8 +12,8 @@ from gatewright.database import Database
 from gatewright.functions.credentials import PasswordHasher, hash_password, random_secret
 from gatewright.functions.outcomes import first_match, has_outcome, only_when, with_outcome
 from gatewright.functions.text import exceeds, is_email
-from gatewright.operators.access import refused_or
 from gatewright.operators.cascades import delete_rows
+from gatewright.operators.gates import refused_or
 from gatewright.operators.requests import (
     OUTCOME_COLUMNS,
     REQUEST_ORDER,

@@ -14,7 +14,7 @@ from gatewright.functions.credentials import PasswordCheck, PasswordHasher, hash
 from gatewright.functions.log_events import LOGGED_OUTCOMES
 from gatewright.functions.outcomes import has_outcome, with_outcome
 from gatewright.operators import accounts, sessions
-from gatewright.operators.access import DEFAULT_POLICY, Policy, authorize
+from gatewright.operators.gates import DEFAULT_POLICY, Policy, authorize
 from gatewright.operators.requests import OUTCOME_COLUMNS, guarded_requests, is_operation, requests_for
 from gatewright.operators.serving import read_outcome, with_target
 from gatewright.plans.joins import lookup, union_all

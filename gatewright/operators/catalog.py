@@ -16,6 +16,7 @@ from gatewright.operators.cascades import delete_rows
 from gatewright.plans.joins import lookup, lookup_catalog, union_all
 from gatewright.plans.staging import materialize, run_together
 from gatewright.schema import CATALOG_CHANGES, GRANTS, NAME_LENGTH, PERMISSIONS, ROLE_LINKS, ROLES, Table
+from gatewright.sources.inputs import constant_rows
 
 # The catalog of a new installation: role descriptions, permission descriptions, and who is granted what.
 STARTER_ROLES = {
@@ -43,7 +44,7 @@ def starter_changes(spark: SparkSession) -> DataFrame:
     changes = [("add_role", name, None, None, None, text) for name, text in STARTER_ROLES.items()]
     changes += [("add_permission", None, name, *details) for name, details in STARTER_PERMISSIONS.items()]
     changes += [("grant", role, name, None, None, None) for role, names in STARTER_GRANTS.items() for name in names]
-    return spark.createDataFrame([(n, *change) for n, change in enumerate(changes, 1)], CATALOG_CHANGES.schema)
+    return constant_rows(spark, CATALOG_CHANGES.columns, [(n, *change) for n, change in enumerate(changes, 1)])
 
 
 def load_catalog(db: Database, changes: DataFrame, now: datetime) -> tuple[Database, DataFrame]:

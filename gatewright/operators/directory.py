@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatewright.database import Database
 from gatewright.functions.documents import or_empty, to_document
 from gatewright.functions.text import ascii_lower
-from gatewright.operators.access import permission_lists
+from gatewright.operators.access import permission_lists, users_and_links
 from gatewright.plans.joins import lookup, lookup_catalog
 from gatewright.plans.ordered import Total, with_earlier
 
@@ -20,11 +20,7 @@ PAGE_LIMIT = 10
 
 def user_details(db: Database, ids: DataFrame | None = None) -> DataFrame:
     """Users with their roles and without their password hash: all, or those whose ``id`` is in ``ids``."""
-    users, links = db.users, db.role_links
-    if ids is not None:
-        ids = ids.select("id").distinct()
-        users = users.join(ids, "id", "left_semi")
-        links = links.join(ids, F.col("utilisateur_id") == F.col("id"), "left_semi")
+    users, links = users_and_links(db, ids)
     names = db.roles.select(F.col("id").alias("role_id"), "nom")
     roles = (
         lookup_catalog(links, names, "role_id", "utilisateur_id")
@@ -42,8 +38,7 @@ def user_profiles(db: Database, ids: DataFrame | None = None) -> DataFrame:
 def user_documents(db: Database) -> DataFrame:
     """Each user as one nested JSON ``document`` with their roles and permissions."""
     document = to_document(F.struct(*DETAIL_COLUMNS).alias("user"), "permissions")
-    lists = permission_lists(db, db.users.select("id"))
-    return user_details(db).join(lists, "id").select("id", document.alias("document"))
+    return user_details(db).join(permission_lists(db), "id").select("id", document.alias("document"))
 
 
 def find_users(db: Database, emails: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from gatewright.operators.access import (
     active_user_ids,
     granted_permissions,
     held_permissions,
+    is_active,
     links_with_grants,
     role_sets,
     users_by_id,
@@ -49,7 +50,7 @@ def access_review(db: Database, now: datetime, dormant_after: timedelta = DORMAN
         .join(sessions.groupBy(user).agg(F.count("*").alias("open_sessions")), "id", "left")
         .join(logins.groupBy(user).agg(F.max("date_heure").alias("last_login")), "id", "left")
         .fillna({"permission_count": 0, "privileged": False, "open_sessions": 0})
-        .withColumn("dormant", F.col("actif").eqNullSafe(True) & ~recently_seen)
+        .withColumn("dormant", is_active() & ~recently_seen)
     )
 
 

@@ -18,6 +18,7 @@ from gatewright.functions.text import exceeds, is_email
 from gatewright.plans.joins import lookup, union_all
 from gatewright.plans.staging import materialize
 from gatewright.schema import STORED_TABLES, USERS, ForeignKey, OnDelete, Table
+from gatewright.sources.inputs import constant_rows
 
 LINKING_COLUMNS = ["id", *sorted({key.column for table in STORED_TABLES for key in table.foreign_keys})]
 
@@ -90,7 +91,7 @@ def violation_counts(db: Database) -> DataFrame:
     )
     rules = [(table.name, rule, columns, 0) for table in STORED_TABLES for rule, columns in _rules_of(table)]
     findings = [
-        db.spark.createDataFrame(rules, "table_name string, rule string, columns string, violations bigint"),
+        constant_rows(db.spark, ["table_name", "rule", "columns", "violations"], rules),
         bad_columns(rows).select("table_name", "rule", "column_name", F.lit(1)),
         bad_emails(rows).select(F.lit(USERS.name), F.lit("email_format"), F.lit("email"), F.lit(1)),
         repeated_keys(rows).select("table_name", F.lit("unique"), "key_columns", F.col("copies") - 1),

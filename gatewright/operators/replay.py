@@ -18,7 +18,8 @@ from gatewright.database import Database
 from gatewright.functions.credentials import PasswordCheck, hash_password, password_matches
 from gatewright.functions.outcomes import first_match, has_outcome, with_outcome
 from gatewright.operators import accounts
-from gatewright.operators.access import DEFAULT_POLICY, Policy, gate_refusal, refused_or, with_session
+from gatewright.operators.access import is_active
+from gatewright.operators.gates import DEFAULT_POLICY, Policy, gate_refusal, refused_or, with_session
 from gatewright.operators.requests import (
     OUTCOME_COLUMNS,
     REQUEST_ORDER,
@@ -72,7 +73,7 @@ def _resolve_visits(db: Database, requests: DataFrame, check: PasswordCheck) ->
         "email",
         "password_hash",
         F.col("id").alias("caller_id"),
-        F.coalesce("actif", F.lit(False)).alias("caller_active"),
+        is_active().alias("caller_active"),
     )
     visits = requests.where(~needs_session()).select("request_id", "ts", "operation", "body").distinct()
     keyed = hash_password(F.col("password"), F.concat(F.lit(uuid.uuid4().hex), "email"))
@@ -104,7 +105,7 @@ def _attempted_changes(calls: DataFrame) -> DataFrame:
         *REQUEST_ORDER,
         *["operation", "session_id", "caller_id", "caller_active", "permitted"],
         F.when(_is_logout(), F.col("caller_id")).otherwise(F.col("target_id")).alias("subject"),
-        F.coalesce("actif", F.lit(False)).alias("leaves_active"),
+        is_active().alias("leaves_active"),
     )
 
 

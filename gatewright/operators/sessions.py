@@ -15,7 +15,8 @@ from gatewright.functions.credentials import PasswordCheck, password_matches, ra
 from gatewright.functions.documents import to_document
 from gatewright.functions.log_events import LOGGED_OUTCOMES
 from gatewright.functions.outcomes import first_match, has_outcome, only_when, recode, with_outcome
-from gatewright.operators.access import refused_or, users_by_id
+from gatewright.operators.access import is_active, users_by_id
+from gatewright.operators.gates import refused_or
 from gatewright.operators.requests import OUTCOME_COLUMNS, read_bodies, with_earlier_claim
 from gatewright.plans.joins import lookup
 from gatewright.schema import EMAIL_LENGTH, LOGIN_LOG, SESSIONS, TEXT, Table
@@ -37,7 +38,7 @@ def login_outcome(known: Column, active: Column, password_ok: Column) -> Column:
 
 def classify_logins(db: Database, attempts: DataFrame, check: PasswordCheck = password_matches) -> DataFrame:
     """Give distinct login attempts their outcome, ``email`` and the matched user. No secret is kept."""
-    active = F.coalesce("actif", F.lit(False)).alias("active")
+    active = is_active().alias("active")
     accounts = users_by_id(db, "email", "password_hash", "nom", "prenom", active)
     attempts = lookup(read_bodies(attempts, ["email", "password"]), accounts, "email", "request_id")
     # A Python check runs on every row, so it is handed nulls where its answer does not matter.
@@ -121,8 +122,8 @@ def session_states(db: Database, now: datetime) -> DataFrame:
 
     A suspended session is kept, because reactivating its user revives it.
     """
-    users = users_by_id(db, F.coalesce("actif", F.lit(False)).alias("user_active"))
-    revoked = ~F.coalesce("actif", F.lit(False))
+    users = users_by_id(db, is_active().alias("user_active"))
+    revoked = ~is_active()
     dead = revoked | (F.col("date_expiration") <= clock_time(now))
     state = first_match(
         (revoked, "revoked"),

@@ -7,7 +7,8 @@ from gatewright.database import Database
 from gatewright.functions.clock import hour_of
 from gatewright.functions.outcomes import first_match, has_outcome
 from gatewright.functions.text import is_blank
-from gatewright.operators.access import gate_outcomes, users_by_id
+from gatewright.operators.access import is_active, users_by_id
+from gatewright.operators.gates import gate_outcomes
 from gatewright.operators.requests import needs_session, route
 from gatewright.plans.joins import lookup
 
@@ -34,8 +35,8 @@ def rejected_tokens(db: Database, requests: DataFrame) -> DataFrame:
     sessions = lookup(sessions, users_by_id(db, F.col("actif").alias("user_active")), "utilisateur_id", "id")
     reason = first_match(
         (F.col("id").isNull(), "unknown"),
-        (~F.col("actif").eqNullSafe(True), "revoked"),
-        (~F.col("user_active").eqNullSafe(True), "inactive_user"),
+        (~is_active(), "revoked"),
+        (~is_active("user_active"), "inactive_user"),
         (F.col("date_expiration") <= F.col("ts"), "expired"),
     )
     return (

@@ -68,12 +68,8 @@ def _escape(text: Column) -> Column:
 
 
 def _unescape(text: Column) -> Column:
-    """Escaped backslashes are split off first, so that the letter after one is not read as an escape."""
-
-    def restore(piece: Column) -> Column:
-        for plain, escaped in _ESCAPES.items():
-            piece = F.replace(piece, F.lit(escaped), F.lit(plain))
-        return piece
-
-    restored = F.array_join(F.transform(F.split(text, r"\\\\"), restore), "\\")
-    return F.when(text.contains("\\"), restored).otherwise(text)
+    """Escaped backslashes are set aside first, so that the letter after one is not read as an escape."""
+    restored = F.replace(text, F.lit(r"\\"), F.lit(r"\b"))
+    for plain, escaped in {**_ESCAPES, "\\": r"\b"}.items():
+        restored = F.replace(restored, F.lit(escaped), F.lit(plain))
+    return restored

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from gatewright.session import shared_folder
 
-_scratch_name = ContextVar("scratch_name", default=uuid.uuid4().hex)
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -19,25 +19,21 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path for an intermediate table. It lasts until its ``scratch_scope``, or the application, ends."""
-    system, parent = _scratch_parent(spark, _scratch_name.get())
-    if not system.exists(parent):
-        system.mkdirs(parent)
-        system.deleteOnExit(parent)
-    return f"{parent.toString()}/{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or _make_scratch_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Give the intermediate tables made inside a new folder of their own, and remove that folder afterwards."""
-    name = uuid.uuid4().hex
-    outer = _scratch_name.set(name)
+    """Make a folder for the intermediate tables of one piece of work, and remove that folder afterwards."""
+    made = _make_scratch_folder(spark)
+    outer = _scope_folder.set(made)
     try:
         yield
     finally:
-        _scratch_name.reset(outer)
-        system, parent = _scratch_parent(spark, name)
-        if system.cancelDeleteOnExit(parent):
-            system.delete(parent, True)
+        _scope_folder.reset(outer)
+        system, location = _resolve(spark, made)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -82,8 +78,12 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job.")
 
 
-def _scratch_parent(spark: SparkSession, name: str):
-    return _resolve(spark, f"{shared_folder(spark)}/gatewright-scratch-{name}")
+def _make_scratch_folder(spark: SparkSession) -> str:
+    """Create a folder under a random name, which nothing else can be using."""
+    system, location = _resolve(spark, f"{shared_folder(spark)}/gatewright-scratch-{uuid.uuid4().hex}")
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return location.toString()
 
 
 def _resolve(spark: SparkSession, path: str):

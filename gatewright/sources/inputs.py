@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,6 +47,11 @@ def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str])
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
 
+def constant_rows(spark: SparkSession, columns: Sequence[str], rows: Sequence[tuple]) -> DataFrame:
+    """A few rows written in code, held in the plan so that reading them starts no Python worker."""
+    return spark.createDataFrame(pa.table([list(values) for values in zip(*rows)], names=list(columns)))
+
+
 def _format_of(spark: SparkSession, folder: str, table: Table) -> str:
     present = (name for name in ("parquet", "json") if files.exists(spark, input_path(folder, table, name)))
     return next(present, "parquet")

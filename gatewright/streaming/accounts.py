@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gatewright.database import Database, parts_of
 from gatewright.functions.credentials import PasswordHasher, hash_password
 from gatewright.operators import accounts
-from gatewright.operators.access import authorize
+from gatewright.operators.gates import authorize
 from gatewright.operators.requests import (
     REQUEST_ORDER,
     guarded_requests,

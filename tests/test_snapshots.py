@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gatewright import Database, publish, read_snapshot
 from gatewright.functions.clock import clock_time
 from gatewright.jobs import access, activity, storage, storage_sql
-from gatewright.operators.profiling import verified_profiles
+from gatewright.operators.profiling import require_equal
 from gatewright.schema import LOGIN_LOG, ROLE_LINKS, STORED_TABLES, USERS
 from gatewright.session import shared_folder
 from gatewright.sources.exports import FORMAT_OPTIONS, read_export, write_exports
@@ -110,7 +110,7 @@ def test_broken_stored_rows_are_counted_by_rule(spark, service):
 def test_a_copy_that_differs_fails_the_check(spark, service, damage):
     db = read_snapshot(spark, service())
     with pytest.raises(Exception, match="The csv copy of utilisateurs differs"):
-        verified_profiles(db, {"json": db, "csv": db.overwrite(USERS, damage(db.users))})
+        require_equal(db, {"json": db, "csv": db.overwrite(USERS, damage(db.users))})
 
 
 def test_overlapping_deliveries_archive_each_row_once(spark, hostile, service, out):
