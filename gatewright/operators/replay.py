@@ -85,7 +85,7 @@ def _resolve_visits(db: Database, requests: DataFrame, check: PasswordCheck) ->
     )
 
 
-def _judge_calls(calls: DataFrame, authenticated: Column, target_exists: Column) -> DataFrame:
+def _with_call_outcome(calls: DataFrame, authenticated: Column, target_exists: Column) -> DataFrame:
     outcome = first_match(
         (is_operation("update_user"), accounts.update_outcome(target_exists)),
         (is_operation("delete_user"), accounts.deletion_outcome(target_exists)),
@@ -100,7 +100,8 @@ def _attempted_changes(calls: DataFrame) -> DataFrame:
 
     ``subject`` is the user whom the change concerns, and ``leaves_active`` their flag afterwards.
     """
-    hopeful = _judge_calls(calls, F.col("session_id").isNotNull(), F.col("target_stored"))
+    changing = calls.where(is_operation("update_user", "delete_user", "logout"))
+    hopeful = _with_call_outcome(changing, F.col("session_id").isNotNull(), F.col("target_stored"))
     return hopeful.where(has_outcome("updated", "deleted", "logged_out")).select(
         *REQUEST_ORDER,
         *["operation", "session_id", "caller_id", "caller_active", "permitted"],
@@ -200,7 +201,7 @@ def _decide_calls(calls: DataFrame, changes: DataFrame) -> DataFrame:
     deletions = changes.where(is_operation("delete_user")).groupBy(F.col("subject").alias("target_id"))
     calls = lookup(calls, deletions.agg(F.min(request_order()).alias("deleted_at")), "target_id", "request_id")
     target_exists = F.col("target_stored") & F.coalesce(F.col("deleted_at") >= request_order(), F.lit(True))
-    decided = _judge_calls(_with_authentication(calls, changes), F.col("authenticated"), target_exists)
+    decided = _with_call_outcome(_with_authentication(calls, changes), F.col("authenticated"), target_exists)
     return decided.select(OUTCOME_COLUMNS)
 
 

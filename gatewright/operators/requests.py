@@ -70,18 +70,19 @@ def read_bodies(requests: DataFrame, names: Iterable[str] = tuple(BODY_FIELDS))
     """Put the named fields, which must include email and password, and a ``verdict`` in place of ``body``.
 
     The verdict is ``malformed_body`` unless the body is exactly one JSON object, ``missing_fields`` for a
-    sign-up or login without both email and password, else ``ok``. A field of the wrong JSON kind is null.
+    sign-up or login without both email and password, else ``ok``. A field of the wrong JSON kind is null,
+    as are all fields of an empty body and of an operation that takes none.
     """
-    body = F.when(is_operation(*BODY_OPERATIONS) & ~is_blank("body"), F.col("body")).otherwise("{}")
+    has_body = is_operation(*BODY_OPERATIONS) & ~is_blank("body")
+    bodies = requests.withColumns({"has_body": has_body, "body": F.when(has_body, F.col("body"))})
     fields = {name: typed_value(json_field("body", name), BODY_FIELDS[name]) for name in names}
-    parsed = parse_objects(requests.withColumn("body", body), "body")
-    typed = computed_once(parsed, body=F.col("body").isNotNull(), **fields)
     verdict = first_match(
-        (~F.col("body"), "malformed_body"),
+        (F.col("has_body") & F.col("body").isNull(), "malformed_body"),
         (is_operation(*OPEN_OPERATIONS) & lacks_credentials(), "missing_fields"),
         otherwise="ok",
     )
-    return typed.withColumn("verdict", verdict).drop("body")
+    typed = computed_once(parse_objects(bodies, "body"), **fields)
+    return typed.withColumn("verdict", verdict).drop("body", "has_body")
 
 
 def lacks_credentials() -> Column:

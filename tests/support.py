@@ -1,8 +1,7 @@
 """Reading and comparing results, and stopping jobs half way."""
 
-import io
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -62,23 +61,28 @@ def assert_matches_sql(frame: DataFrame, folder: Path | str, sql: str) -> None:
 
 
 def physical_plan(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
-def plans_for_large_data(spark: SparkSession):
-    """Make every operator plan as for huge tables: no broadcasts, and salt for a key with only a few rows."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def settings(spark: SparkSession, changed: dict[str, str]):
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in changed}
     try:
-        with mock.patch.multiple("gatewright.plans.joins", PROBE_STRIDE=2, ROWS_PER_SALT=2):
-            yield
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def plans_for_large_data(spark: SparkSession):
+    """Make every operator plan as for huge tables: no broadcasts, and salt for a key with only a few rows."""
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, large), mock.patch.multiple("gatewright.plans.joins", PROBE_STRIDE=2, ROWS_PER_SALT=2):
+        yield
 
 
 @contextmanager

@@ -76,9 +76,9 @@ def test_ingested_requests_are_filed_by_operation_without_passwords(spark, servi
         request(3, "../reset", password="top secret"),
     ]
     answers.ingest_requests(spark, service(requests=calls * 2), out)
-    typed, quarantine = spark.read.parquet(f"{out}/requests"), spark.read.parquet(f"{out}/quarantine")
-    assert by_key(typed, "request_id", "route") == {1: "login", 3: "other"} and values(quarantine, "request_id") == [2]
-    assert "top secret" not in str(rows(typed) + rows(quarantine))
+    typed = spark.read.parquet(f"{out}/requests")
+    assert by_key(typed, "request_id", "route") == {1: "login", 2: "quarantine", 3: "other"}
+    assert "top secret" not in str(rows(typed))
 
 
 def test_the_exact_text_of_a_user_document(spark, service, out):

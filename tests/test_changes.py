@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatewright import read_snapshot
-from gatewright.jobs import changes
+from gatewright.jobs import changes, storage
 from gatewright.schema import REQUEST_OUTCOMES, ROLES, STORED_TABLES
 from gatewright.sources.snapshots import latest_snapshot
 from tests.made_up import NOW, request
-from tests.support import by_key, rows, stop_before_publishing, values
+from tests.support import by_key, records, rows, stop_before_publishing, values
 
 
 def after(minutes: int):
@@ -171,3 +171,11 @@ def test_batches_in_a_row_reuse_no_id_and_repeat_no_request(spark, service, tmp_
     assert values(db.users, "id")[-1] > user_id and values(db.sessions, "id")[-1] > session_id
     statuses = by_key(db.read(REQUEST_OUTCOMES), "request_id", "status")
     assert statuses == dict(enumerate([201, 200, 404, 500, 403, 401, 200, 200, 201, 200], 1))
+
+
+def test_a_batch_breaks_no_rule_of_the_schema_and_answers_every_request(spark, samples, out):
+    folder = samples / "sf0.001"
+    changes.apply_request_batch(spark, folder, out)
+    assert set(values(storage.check_snapshot(spark, out), "violations")) == {0}
+    answered = values(read_snapshot(spark, out).read(REQUEST_OUTCOMES), "request_id")
+    assert answered == sorted({row["request_id"] for row in records(folder, "api_requests")})

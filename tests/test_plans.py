@@ -11,7 +11,7 @@ from gatewright.plans.graph import connected_components, nearest_sources
 from gatewright.plans.ids import STRIPES, with_ids_above
 from gatewright.plans.joins import lookup, lookup_catalog
 from gatewright.plans.ordered import Latest, Total, first_rows, with_earlier
-from tests.support import by_key, physical_plan, rows, values
+from tests.support import by_key, physical_plan, rows, settings, values
 
 
 @pytest.fixture
@@ -62,14 +62,11 @@ def test_running_values_equal_a_window(skewed, either_plans, keys):
 
 
 def test_running_values_spread_the_hot_key(spark, skewed, large_plans):
-    spark.conf.set("spark.sql.shuffle.partitions", 32)
-    try:
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         numbered = with_earlier(skewed, ["key"], ["id"], number=Total(F.lit(1)))
-        # Each task that folded a block wrote one file.
-        rows_per_task = values(spark.read.parquet(*numbered.inputFiles()).groupBy("_metadata").count(), "count")
-        assert max(rows_per_task) < 0.1 * sum(rows_per_task)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", 4)
+    # Each task that folded a block wrote one file.
+    rows_per_task = values(spark.read.parquet(*numbered.inputFiles()).groupBy("_metadata.file_name").count(), "count")
+    assert max(rows_per_task) < 0.1 * sum(rows_per_task)
 
 
 @pytest.mark.parametrize("count", [3, 2000])

@@ -17,7 +17,7 @@ from gatewright.session import shared_folder
 from gatewright.sources.exports import FORMAT_OPTIONS, read_export, write_exports
 from gatewright.sources.snapshots import latest_snapshot
 from tests.made_up import NOW, links, user
-from tests.support import assert_matches_sql, by_key, records, rows, stop_before_publishing, values
+from tests.support import assert_matches_sql, by_key, records, rows, settings, stop_before_publishing, values
 
 
 def test_defaults_fill_absent_columns_but_not_nulls(spark):
@@ -61,6 +61,15 @@ def test_recent_days_are_read_without_opening_older_ones(spark, service, out):
     assert days == [(date(2024, 2, 1), 1), (date(2024, 1, 30), 2), (date(2024, 1, 23), 1)]
 
 
+def test_a_day_too_large_for_one_task_is_written_by_several(spark, out):
+    hot_day = spark.range(200_000, numPartitions=8).select(
+        "id", F.md5(F.col("id").cast("string")).alias("email_tentative"), F.lit(True).alias("succes")
+    )
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        log = publish(Database(spark).append(LOGIN_LOG, hot_day, now=clock_time(NOW)), out).database.log
+    assert log.count() == 200_000 and len(log.inputFiles()) >= 4
+
+
 def test_compaction_merges_a_crowded_day_and_keeps_every_row(spark, service, out):
     log, db = read_snapshot(spark, service()).log, Database(spark)
     for version, ids in enumerate([(1, 3), (4,), (5,)]):

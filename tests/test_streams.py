@@ -2,15 +2,18 @@
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from gatewright import read_snapshot
+from gatewright import latest_snapshot, read_snapshot
+from gatewright.functions.log_events import BAD_PASSWORD
 from gatewright.jobs import changes, streams, streams_sql
 from gatewright.schema import API_REQUESTS, LOGIN_LOG, PERMISSION_CHECKS, SESSIONS, Table
-from gatewright.streaming.logins import LOGIN_AUDIT
-from tests.made_up import NOW, request, session, write_table
+from gatewright.streaming.logins import DAILY_FAILURES, LOGIN_AUDIT
+from tests.made_up import NOW, log_row, request, session, write_table
 from tests.support import assert_matches_sql, by_key, records, rows, stop_after_publishing, stop_before_publishing
 
 FEEDS_OF = {
@@ -25,8 +28,10 @@ FEEDS_OF = {
 
 
 def deliver(feed: Path, table: Table, arriving: list[dict]) -> None:
-    folder = feed / f"{table.name}.parquet"
-    write_table(folder / f"{len(list(folder.glob('*')))}.parquet", table, arriving)
+    """Add a file to a feed. It is hidden until it is whole, as a running stream requires."""
+    draft = feed / f"{table.name}.parquet" / ".draft"
+    write_table(draft, table, arriving)
+    draft.rename(draft.with_name(f"{len(list(draft.parent.iterdir()))}.parquet"))
 
 
 @pytest.mark.parametrize("job", FEEDS_OF, ids=lambda job: job.__name__)
@@ -88,6 +93,30 @@ def test_an_earlier_signup_that_arrives_late_takes_the_account_over(spark, servi
     assert by_key(changes.login_users(spark, out, feed_dir=attempts), "request_id", "outcome") == {3: "ok"}
 
 
+def test_a_running_stream_publishes_each_file_as_it_arrives(spark, service, tmp_path, out):
+    feed = tmp_path / "feed"
+    deliver(feed, LOGIN_LOG, [log_row(1, 1, NOW, BAD_PASSWORD)])
+
+    def counts_in(version: int) -> dict:
+        deadline = time.monotonic() + 120
+        while not (published := latest_snapshot(spark, out)) or published.version < version:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+        return dict(rows(published.database.read(DAILY_FAILURES)).keys())
+
+    with ThreadPoolExecutor(1) as pool:
+        options = {"out_dir": out, "feed_dir": str(feed), "every": "200 milliseconds"}
+        running = pool.submit(streams.stream_failed_logins, spark, service(), **options)
+        try:
+            assert counts_in(0) == {NOW.date(): 1}
+            deliver(feed, LOGIN_LOG, [log_row(2, 1, NOW, BAD_PASSWORD)])
+            assert counts_in(1) == {NOW.date(): 2}
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+
+
 def test_a_stream_that_lost_its_progress_refuses_to_go_on(spark, service, tmp_path, out):
     folder = service()
     streams.stream_failed_logins(spark, folder, out_dir=out)
