@@ -106,15 +106,31 @@ class Database:
         stored = narrowed_to(self.read(table, parts_of(table, rows)), rows, table.primary_key)
         return rows.join(stored, table.primary_key, "left_anti")
 
+    def issued_ids(self, table: Table) -> DataFrame | None:
+        """Ids of which the highest is the last that ``table`` has used; None for a table without ids."""
+        version = self._version(table)
+        if "id" not in table.columns or version.issued_ids is not None:
+            return version.issued_ids
+        if version.last_id is not None:
+            return self.spark.range(version.last_id, version.last_id + 1, numPartitions=1)
+        # Tables are exported one by one, so a link or session may point to a row that the export lacks.
+        # A new row with that id would inherit it.
+        pointers = [
+            self.read(child).select(F.col(key.column).alias("id"))
+            for child, key in schema.dependants(table)
+            if key.on_delete is OnDelete.REMOVE and all(exists(self.spark, f) for f in self._version(child).folders)
+        ]
+        return union_all([self.read(table).select("id"), *pointers])
+
     def with_new_ids(self, table: Table, rows: DataFrame, key: str, where: Column | None = None) -> DataFrame:
         """Add an ``id`` that ``table`` has never used to the rows that meet ``where``. ``key`` is unique."""
-        last_id = self._issued_ids(table).agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+        last_id = self.issued_ids(table).agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
         return with_ids_above(rows, last_id, key, where)
 
     def append(self, table: Table, rows: DataFrame, now: Column | None = None) -> "Database":
         """Insert ``rows``. Columns they lack take their default, with ``now`` as the current time."""
         rows = conform(table, rows, now)
-        earlier, issued = self._version(table).unwritten, self._issued_ids(table)
+        earlier, issued = self._version(table).unwritten, self.issued_ids(table)
         return self._changed(
             table,
             unwritten=rows if earlier is None else earlier.unionByName(rows),
@@ -131,7 +147,7 @@ class Database:
             folders=(),
             unwritten=rows.select(table.columns),
             grouped=unshuffled and self._is_laid_out(table),
-            issued_ids=self._issued_ids(table),
+            issued_ids=self.issued_ids(table),
         )
 
     def overwrite_parts(self, table: Table, parts: Collection[str], rows: DataFrame) -> "Database":
@@ -142,7 +158,7 @@ class Database:
         if version.unwritten is not None:
             rows = rows.unionByName(version.unwritten.where(~table.layout.part().isin(list(parts))))
         folders = tuple(folder for folder in version.folders if _part_of(folder, table) not in parts)
-        return self._changed(table, folders=folders, unwritten=rows, issued_ids=self._issued_ids(table))
+        return self._changed(table, folders=folders, unwritten=rows, issued_ids=self.issued_ids(table))
 
     def upsert(self, table: Table, rows: DataFrame) -> "Database":
         """Insert ``rows`` in place of those with the same primary key.
@@ -184,21 +200,6 @@ class Database:
     def _is_laid_out(self, table: Table) -> bool:
         return table.layout is not None and all(_part_of(folder, table) for folder in self._version(table).folders)
 
-    def _issued_ids(self, table: Table) -> DataFrame | None:
-        version = self._version(table)
-        if "id" not in table.columns or version.issued_ids is not None:
-            return version.issued_ids
-        if version.last_id is not None:
-            return self.spark.range(version.last_id, version.last_id + 1, numPartitions=1)
-        # Tables are exported one by one, so a link or session may point to a row that the export lacks.
-        # A new row with that id would inherit it.
-        pointers = [
-            self.read(child).select(F.col(key.column).alias("id"))
-            for child, key in schema.dependants(table)
-            if key.on_delete is OnDelete.REMOVE and all(exists(self.spark, f) for f in self._version(child).folders)
-        ]
-        return union_all([self.read(table).select("id"), *pointers])
-
 
 def conform(table: Table, rows: DataFrame, now: Column | None = None) -> DataFrame:
     """Give ``rows`` exactly the table's columns and types, with texts cut to their length limit.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gatewright.functions.credentials import PasswordCheck, PasswordHasher, hash_password, password_matches
 from gatewright.operators.threats import MIN_FAILURES
+from gatewright.schema import LOGIN_LOG
 from gatewright.sources.snapshots import read_snapshot
 from gatewright.streaming import access, accounts, logins
 from gatewright.streaming.runner import StreamRun
@@ -20,7 +21,8 @@ def stream_login_audit(
     spark: SparkSession, data_dir: str, *, check: PasswordCheck = password_matches, **run
 ) -> DataFrame:
     """Decide login attempts as they arrive and log each of them once."""
-    audit = logins.audit_logins(StreamRun(spark, data_dir, **run), read_snapshot(spark, data_dir), check)
+    stored = read_snapshot(spark, data_dir, optional=[LOGIN_LOG])
+    audit = logins.audit_logins(StreamRun(spark, data_dir, **run), stored, check)
     return audit.select("request_id", "utilisateur_id", "email_tentative", "date_heure", "succes", "message")
 
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewright.database import Database
+from gatewright.database import Database, TableVersion
 from gatewright.functions.credentials import PasswordCheck, password_matches
 from gatewright.functions.log_events import is_dated, is_failure
 from gatewright.operators.activity import daily_failures
@@ -42,7 +42,10 @@ FAILURE_SUBTOTALS = replace(FAILURE_ALERTS, name="failure_subtotals", unique_key
 
 
 def audit_logins(run: StreamRun, stored: Database, check: PasswordCheck = password_matches) -> DataFrame:
-    """Decide each arriving login attempt against the stored users and append it to ``LOGIN_AUDIT``."""
+    """Decide each arriving login attempt against the stored users and append it to ``LOGIN_AUDIT``.
+
+    Its ids go on from those of the stored log, so that the two can be read as one.
+    """
 
     def step(db: Database, batch: DataFrame) -> Database:
         decided = classify_logins(stored, requests_for(batch, "login"), check)
@@ -50,7 +53,8 @@ def audit_logins(run: StreamRun, stored: Database, check: PasswordCheck = passwo
         return db.append(LOGIN_AUDIT, db.unseen(LOGIN_AUDIT, rows))
 
     attempts = run.feed(API_REQUESTS).where(F.col("operation") == "login")
-    return run.keep_current("login audit", attempts, step, growing=[LOGIN_AUDIT]).read(LOGIN_AUDIT)
+    start = Database(run.spark, {LOGIN_AUDIT.name: TableVersion(issued_ids=stored.issued_ids(LOGIN_LOG))})
+    return run.keep_current("login audit", attempts, step, start, growing=[LOGIN_AUDIT]).read(LOGIN_AUDIT)
 
 
 def count_daily_failures(run: StreamRun) -> DataFrame:

@@ -58,7 +58,8 @@ def test_three_shuffled_deliveries_and_two_stops(spark, hostile, tmp_path, out,
         assert min(by_key(result, "id", "email")) > max(row["id"] for row in records(hostile, "utilisateurs"))
         result = result.drop("id")
     if job is streams.stream_login_audit:
-        assert len(by_key(read_snapshot(spark, out).read(LOGIN_AUDIT), "id", "request_id")) == result.count()
+        ids = by_key(read_snapshot(spark, out).read(LOGIN_AUDIT), "id", "request_id")
+        assert len(ids) == result.count() and min(ids) > max(row["id"] for row in records(hostile, "logs_connexion"))
     assert_matches_sql(result, hostile, getattr(streams_sql, job.__name__.upper()))
 
 
