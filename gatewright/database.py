@@ -1,7 +1,7 @@
 """An immutable set of tables. Every change returns a new ``Database`` and writes nothing."""
 
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -15,6 +15,8 @@ from gatewright.schema import Default, Field, Layout, OnDelete, Table
 from gatewright.sources.files import exists
 from gatewright.sources.inputs import read_parquet
 
+RowChange = Callable[[DataFrame], DataFrame]
+
 MAX_FOLDERS_PER_PART = 32
 
 
@@ -82,13 +84,15 @@ class Database:
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """A table's rows, or only those in the given ``parts`` of its layout."""
         rows = self._scan(table, parts)
-        return rows if parts is None else rows.where(table.layout.part().isin(list(parts)))
+        if parts is None or (self._is_laid_out(table) and self._version(table).unwritten is None):
+            return rows
+        return rows.where(table.layout.part().isin(list(parts)))
 
-    def read_since(self, table: Table, first_day: date) -> DataFrame:
-        """The rows of a table laid out by day, from ``first_day`` on. Earlier folders are not opened."""
+    def read_since(self, table: Table, start: date) -> DataFrame:
+        """The rows of a table laid out by day, from the day ``start`` on. Earlier folders are not opened."""
         days = (_part_of(folder, table) for folder in self._version(table).folders)
-        recent = {day for day in days if day and day >= first_day.isoformat()}
-        midnight = F.lit(first_day.isoformat()).cast(schema.TIME)
+        recent = {day for day in days if day and day >= start.isoformat()}
+        midnight = F.lit(start.isoformat()).cast(schema.TIME)
         return self._scan(table, recent).where(F.col(table.layout.column) >= midnight)
 
     def holds(self, table: Table) -> bool:
@@ -137,18 +141,25 @@ class Database:
             issued_ids=None if issued is None else issued.union(rows.select("id")),
         )
 
-    def overwrite(self, table: Table, rows: DataFrame, unshuffled: bool = False) -> "Database":
-        """Put ``rows`` in place of the table. Rows with new ids must enter by ``append`` instead.
+    def overwrite(self, table: Table, rows: DataFrame) -> "Database":
+        """Put ``rows`` in place of the table. Rows with new ids must enter by ``append`` instead."""
+        rows = rows.select(table.columns)
+        return self._changed(table, folders=(), unwritten=rows, grouped=False, issued_ids=self.issued_ids(table))
+
+    def revise(self, table: Table, touched: DataFrame, change: RowChange, unshuffled: bool) -> "Database":
+        """Pass the table through ``change``, which alters or drops the ``touched`` rows and no others.
 
-        ``unshuffled`` promises that the rows still lie in the tasks that read them from this table.
+        A table that lies in parts keeps those without such a row as they are. One that does not stays in one
+        piece. ``unshuffled`` promises that ``change`` leaves each row in the task that read it.
         """
-        return self._changed(
-            table,
-            folders=(),
-            unwritten=rows.select(table.columns),
-            grouped=unshuffled and self._is_laid_out(table),
-            issued_ids=self.issued_ids(table),
-        )
+        if not (self._version(table).folders and self._is_laid_out(table)):
+            return self.overwrite(replace(table, layout=None), change(self.read(table)))
+        parts = parts_of(table, touched)
+        return self.overwrite_parts(table, parts, change(self.read(table, parts)))._changed(table, grouped=unshuffled)
+
+    def rewrite(self, table: Table) -> "Database":
+        """Have the table written whole and in its layout, so that it no longer depends on earlier folders."""
+        return self.overwrite(table, self.read(table))._changed(table, grouped=self._version(table).grouped)
 
     def overwrite_parts(self, table: Table, parts: Collection[str], rows: DataFrame) -> "Database":
         """Put ``rows`` in place of the given ``parts`` of the table's layout. The others are not rewritten."""
@@ -221,6 +232,12 @@ def parts_of(table: Table, rows: DataFrame) -> set[str]:
     return {row.part for row in rows.select(table.layout.part().alias("part")).distinct().collect()}
 
 
+def first_day(rows: DataFrame, column: str = "ts") -> date:
+    """The day of the earliest row, for ``read_since``. Without rows it is a day that selects nothing."""
+    day = rows.agg(F.min(column).cast("date").cast("string")).first()[0]
+    return date.fromisoformat(day) if day else date.max
+
+
 def _default_value(field: Field, now: Column | None) -> Column:
     """What an insert stores in a column that it leaves out."""
     if field.required or (field.default is Default.NOW and now is None):

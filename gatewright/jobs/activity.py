@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatewright.jobs import SNAPSHOT_TIME
 from gatewright.operators import activity, session_load
 from gatewright.schema import LOGIN_LOG
-from gatewright.sources.snapshots import read_snapshot
+from gatewright.sources.snapshots import publish_once, read_snapshot
 
 
 def login_history(spark: SparkSession, data_dir: str, depth: int = activity.HISTORY_DEPTH) -> DataFrame:
@@ -51,6 +51,20 @@ def deleted_account_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.deleted_account_traces(db.users, db.log)
 
 
+def erase_deleted_account_traces(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the log with the personal data of deleted accounts blanked, and return those rows as they now are.
+
+    Only days with such rows are rewritten. The input still holds the data until its owner retires those days.
+    """
+
+    def build():
+        db = read_snapshot(spark, data_dir)
+        return db.revise(LOGIN_LOG, db.log.where(activity.is_trace()), activity.erase_traces, unshuffled=True), {}
+
+    published = publish_once(spark, "erase_deleted_account_traces", [data_dir], out_dir, build)
+    return published.database.log.where(activity.is_trace())
+
+
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sessions each user had open at once, to spot shared accounts and leaking clients."""
     return session_load.peak_concurrent_sessions(read_snapshot(spark, data_dir).sessions)

@@ -77,6 +77,13 @@ WHERE utilisateur_id IS NULL
 GROUP BY ALL
 """
 
+ERASE_DELETED_ACCOUNT_TRACES = """
+SELECT * REPLACE ('' AS email_tentative, NULL::VARCHAR AS adresse_ip, NULL::VARCHAR AS user_agent)
+FROM logs_connexion
+WHERE utilisateur_id IS NULL
+  AND message IN ('Connexion réussie', 'Déconnexion', 'Mot de passe incorrect', 'Compte désactivé')
+"""
+
 PEAK_CONCURRENT_SESSIONS = f"""
 WITH {_LASTING},
 at_creation AS (

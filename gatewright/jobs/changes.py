@@ -5,6 +5,7 @@ that a snapshot already lists is not applied again, so feeds may overlap from on
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from gatewright.operators.gates import calls_for
 from gatewright.operators.requests import requests_for
 from gatewright.plans.joins import union_all
 from gatewright.plans.staging import materialize, materialize_together
-from gatewright.schema import API_REQUESTS, GRANTS, LOGIN_LOG, PERMISSIONS, REQUEST_OUTCOMES, ROLES, USERS
+from gatewright.schema import API_REQUESTS, LOGIN_LOG, REQUEST_OUTCOMES, STORED_TABLES, USERS
 from gatewright.sources.inputs import read_input
 from gatewright.sources.snapshots import Snapshot, publish_once, read_snapshot
 
@@ -137,9 +138,7 @@ def apply_request_batch(
 
     def change(db: Database, requests: DataFrame):
         decided = batch.decide_batch(db, requests, check=check, hasher=hasher)
-        after = batch.apply_batch(db, decided)
-        for table in (ROLES, PERMISSIONS, GRANTS):
-            after = after.overwrite(table, db.read(table))
+        after = reduce(Database.rewrite, STORED_TABLES, batch.apply_batch(db, decided))
         return after, decided.outcomes, batch.count_changes(db, decided)
 
     published = _publish(spark, "apply_request_batch", data_dir, out_dir, feed_dir, change)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewright.functions import log_events as events
@@ -107,12 +107,23 @@ def login_durations(log: DataFrame, longest: timedelta = SESSION_LIFETIME) -> Da
     )
 
 
-def deleted_account_traces(users: DataFrame, log: DataFrame) -> DataFrame:
-    """What deleted accounts left in the log: rows without a user whose message is only written for one."""
+def is_trace() -> Column:
+    """A row of a deleted account: it has no user, yet its message is only ever written for a known one."""
     of_known_user = [events.LOGGED_IN, events.LOGGED_OUT, events.BAD_PASSWORD, events.INACTIVE_ACCOUNT]
+    return F.col("utilisateur_id").isNull() & F.col("message").isin(of_known_user)
+
+
+def erase_traces(log: DataFrame) -> DataFrame:
+    """The log with the email, address and client of every trace blanked. Daily counts stay as they were."""
+    blanks = {"email_tentative": "", "adresse_ip": None, "user_agent": None}
+    return log.withColumns({name: F.when(is_trace(), blank).otherwise(F.col(name)) for name, blank in blanks.items()})
+
+
+def deleted_account_traces(users: DataFrame, log: DataFrame) -> DataFrame:
+    """What deleted accounts left in the log, by email, and who has that email now."""
     owners = users.select(F.col("email").alias("email_tentative"), F.col("id").alias("current_user_id"))
     return (
-        log.where(F.col("utilisateur_id").isNull() & F.col("message").isin(of_known_user))
+        log.where(is_trace())
         .groupBy("email_tentative")
         .agg(
             F.count("*").alias("traces"),

@@ -1,5 +1,7 @@
 """Deletions that carry through to the rows that depend on the deleted ones."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,30 +14,34 @@ from gatewright.schema import ForeignKey, OnDelete, Table, dependants
 def delete_rows(db: Database, table: Table, ids: DataFrame) -> Database:
     """Delete the rows of ``table`` with the given distinct ``ids``, and follow every foreign key to it."""
     for child, key in dependants(table):
-        rows, parents = db.read(child), ids.toDF(key.column)
-        if key.on_delete is OnDelete.REMOVE:
-            rows = lookup(rows, parents, key.column, _row_id(child, key), "left_anti")
-        else:
-            rows = lookup(rows, parents.withColumn("orphaned", F.lit(True)), key.column, _row_id(child, key))
-            rows = rows.withColumn(key.column, F.when(F.col("orphaned").isNull(), F.col(key.column)))
-        db = db.overwrite(child, rows, unshuffled=fits_broadcast(parents))
+        parents = ids.toDF(key.column).withColumn("parent_deleted", F.lit(True))
+        change = partial(_after_deletion, parents=parents, key=key, row_id=_row_id(child, key))
+        db = db.revise(child, _children(db, child, key, ids), change, unshuffled=fits_broadcast(parents))
     return db.overwrite(table, db.read(table).join(ids.toDF("id"), "id", "left_anti"))
 
 
 def dependent_rows(db: Database, table: Table, ids: DataFrame) -> DataFrame:
     """The rows of other tables that ``delete_rows`` would touch, with ``table_name``, ``row_id`` and ``effect``."""
     return union_all(
-        lookup(db.read(child), ids.toDF(key.column), key.column, _row_id(child, key), "left_semi").withColumns(
-            {
-                "table_name": F.lit(child.name),
-                "row_id": F.col(_row_id(child, key)),
-                "effect": F.lit(key.on_delete.value),
-            }
-        )
+        _children(db, child, key, ids)
+        .withColumn("table_name", F.lit(child.name))
+        .withColumn("row_id", F.col(_row_id(child, key)))
+        .withColumn("effect", F.lit(key.on_delete.value))
         for child, key in dependants(table)
     )
 
 
+def _children(db: Database, child: Table, key: ForeignKey, ids: DataFrame) -> DataFrame:
+    return lookup(db.read(child), ids.toDF(key.column), key.column, _row_id(child, key), "left_semi")
+
+
+def _after_deletion(rows: DataFrame, parents: DataFrame, key: ForeignKey, row_id: str) -> DataFrame:
+    if key.on_delete is OnDelete.REMOVE:
+        return lookup(rows, parents, key.column, row_id, "left_anti")
+    rows = lookup(rows, parents, key.column, row_id)
+    return rows.withColumn(key.column, F.when(F.col("parent_deleted").isNull(), F.col(key.column)))
+
+
 def _row_id(child: Table, key: ForeignKey) -> str:
     """The column that tells apart the rows hanging on one parent."""
     return next(column for column in child.primary_key if column != key.column)

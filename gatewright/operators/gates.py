@@ -7,13 +7,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewright.database import Database
+from gatewright.database import Database, first_day
 from gatewright.functions.outcomes import first_match, only_when, with_outcome
 from gatewright.functions.text import is_blank
 from gatewright.operators.access import granted_permissions, is_active, users_by_id
 from gatewright.operators.requests import is_operation, needs_session, requests_for
 from gatewright.plans.joins import lookup, lookup_catalog
 from gatewright.plans.staging import materialize
+from gatewright.schema import SESSIONS
 
 Policy = Mapping[str, tuple[str, str] | None]
 
@@ -38,9 +39,9 @@ def with_session(db: Database, requests: DataFrame, policy: Policy | None = None
     Adds ``has_token``, and the ``CALLER_COLUMNS`` and ``caller_active``, which are null without such a
     session. ``permitted`` tells whether the caller's roles meet the ``policy``; without one, they all do.
     """
-    # Sessions are never purged, so most of them expired before the first request and need no shuffle.
-    first_request = requests.agg(F.min("ts")).scalar()
-    sessions = db.sessions.where(F.col("actif") & (F.col("date_expiration") > first_request)).select(
+    # The service never purges sessions, so most of them expired before the first request and are not read.
+    sessions = db.read_since(SESSIONS, first_day(requests)).where("actif")
+    sessions = sessions.select(
         "token", "date_expiration", F.col("utilisateur_id").alias("caller_id"), F.col("id").alias("session_id")
     )
     sessions = lookup(sessions, _callers(db, policy or {}), "caller_id", "session_id", "inner")

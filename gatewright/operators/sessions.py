@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewright.database import Database
+from gatewright.database import Database, first_day
 from gatewright.functions.clock import clock_time, duration
 from gatewright.functions.credentials import PasswordCheck, password_matches, random_secret
 from gatewright.functions.documents import to_document
@@ -19,6 +19,7 @@ from gatewright.operators.access import is_active, users_by_id
 from gatewright.operators.gates import refused_or
 from gatewright.operators.requests import OUTCOME_COLUMNS, read_bodies, with_earlier_claim
 from gatewright.plans.joins import lookup
+from gatewright.plans.sizes import fits_broadcast
 from gatewright.schema import EMAIL_LENGTH, LOGIN_LOG, SESSIONS, TEXT, Table
 
 SESSION_LIFETIME = timedelta(hours=24)
@@ -89,8 +90,12 @@ def revoke_sessions(db: Database, logouts: DataFrame) -> Database:
     """Mark the logged-out sessions inactive."""
     ended = logouts.where(has_outcome("logged_out"))
     ended = ended.select(F.col("session_id").alias("id"), F.lit(False).alias("still_open"))
-    sessions = db.sessions.join(ended, "id", "left")
-    return db.overwrite(SESSIONS, sessions.withColumn("actif", F.coalesce("still_open", "actif")))
+
+    def revoke(sessions: DataFrame) -> DataFrame:
+        return sessions.join(ended, "id", "left").withColumn("actif", F.coalesce("still_open", "actif"))
+
+    touched = db.read_since(SESSIONS, first_day(logouts)).join(ended, "id", "left_semi")
+    return db.revise(SESSIONS, touched, revoke, unshuffled=fits_broadcast(ended))
 
 
 def apply_logouts(db: Database, logouts: DataFrame) -> Database:

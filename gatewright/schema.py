@@ -184,6 +184,7 @@ SESSIONS = Table(
     ),
     unique_keys=(("id",), ("token",)),
     foreign_keys=(ForeignKey("utilisateur_id", USERS),),
+    layout=ByDay("date_expiration"),
 )
 
 LOGIN_LOG = Table(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gatewright.database import Database
 from gatewright.plans.staging import run_together
-from gatewright.schema import STORED_TABLES, TEXT, Table
+from gatewright.schema import LOGIN_LOG, STORED_TABLES, TEXT, Table
 from gatewright.sources.snapshots import laid_out
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -39,8 +39,8 @@ def write_exports(db: Database, folder: str, formats: Iterable[str] = tuple(FORM
 
     def write(file_format: str, table: Table) -> None:
         rows = _on_texts(table, db.read(table), _escape) if file_format == "csv" else db.read(table)
-        writer = laid_out(rows, table.layout).format(file_format).options(**FORMAT_OPTIONS[file_format])
-        writer.save(f"{folder}/{file_format}/{table.name}")
+        writer = laid_out(rows, table.layout) if table is LOGIN_LOG else rows.write
+        writer.format(file_format).options(**FORMAT_OPTIONS[file_format]).save(f"{folder}/{file_format}/{table.name}")
 
     largest_first = reversed(STORED_TABLES)
     run_together(db.spark, {(f, t.name): partial(write, f, t) for t in largest_first for f in formats})

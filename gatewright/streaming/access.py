@@ -1,12 +1,12 @@
 """Streams at the gates: session checks against live state, and denied permission checks."""
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewright.database import Database
+from gatewright.database import Database, first_day
 from gatewright.functions.clock import clock_time, hour_of
 from gatewright.functions.outcomes import first_match, has_outcome
 from gatewright.functions.text import is_blank
@@ -120,14 +120,14 @@ def _decisions_in_doubt(db: Database, new_tokens: DataFrame, arrived: DataFrame)
         return db.read(SESSION_DECISIONS)
     issues = new_tokens.select("token_digest", F.coalesce("valid_from", clock_time(datetime.min)).alias("ts"))
     news = issues.union(arrived.where("is_logout").select("token_digest", "ts"))
-    decisions = db.read_since(SESSION_DECISIONS, _first_day(news))
+    decisions = db.read_since(SESSION_DECISIONS, first_day(news))
     return lookup(decisions, news.select("token_digest").distinct(), "token_digest", "request_id", "left_semi")
 
 
 def _decide_sessions(db: Database, pending: DataFrame) -> DataFrame:
     """Decide the ``pending`` requests, and keep those whose outcome is new or differs from the stored one."""
     logout = F.when(F.col("request_id").isNotNull(), request_order())
-    tokens = db.read_since(TOKEN_EVENTS, _first_day(pending)).groupBy(SESSION_FACTS)
+    tokens = db.read_since(TOKEN_EVENTS, first_day(pending)).groupBy(SESSION_FACTS)
     tokens = tokens.agg(F.min(logout).alias("logout"))
 
     def never(condition: Column) -> Column:
@@ -148,8 +148,3 @@ def _decide_sessions(db: Database, pending: DataFrame) -> DataFrame:
         .withColumn("outcome", outcome)
         .withColumn("utilisateur_id", F.when(has_outcome("ok", "logged_out"), F.col("owner_id")))
     )
-
-
-def _first_day(rows: DataFrame) -> date:
-    first = rows.agg(F.min("ts").cast("date").cast(TEXT)).first()[0]
-    return date.fromisoformat(first) if first else date.max

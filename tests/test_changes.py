@@ -9,9 +9,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gatewright import read_snapshot
+from gatewright import publish, read_snapshot
 from gatewright.jobs import changes, storage
-from gatewright.schema import REQUEST_OUTCOMES, ROLES, STORED_TABLES
+from gatewright.schema import LOGIN_LOG, REQUEST_OUTCOMES, ROLES, SESSIONS, STORED_TABLES
 from gatewright.sources.snapshots import latest_snapshot
 from tests.made_up import NOW, request
 from tests.support import by_key, records, rows, stop_before_publishing, values
@@ -122,6 +122,20 @@ def test_a_deletion_removes_links_and_sessions_and_detaches_log_rows(spark, serv
     assert rows(db.log.drop("utilisateur_id")) == rows(read_snapshot(spark, folder).log.drop("utilisateur_id"))
 
 
+def test_changes_to_a_laid_out_snapshot_rewrite_only_the_days_they_touch(spark, service, tmp_path, either_plans):
+    feed = service(requests=[request(1, "logout", "t5"), request(2, "delete_user", "t1", 3)])
+    base, first, second = (tmp_path / name for name in ("base", "first", "second"))
+    publish(read_snapshot(spark, feed).rewrite(SESSIONS).rewrite(LOGIN_LOG), base)
+    changes.logout_sessions(spark, base, first, feed)
+    changes.delete_users(spark, first, second, feed)
+
+    assert [path.name for path in first.glob("sessions/*/day=*")] == ["day=2024-01-31"]
+    assert [path.name for path in second.glob("logs_connexion/*/day=*")] == ["day=2024-01-30"]
+    db = read_snapshot(spark, second)
+    assert by_key(db.sessions, "id", "actif") == {1: True, 2: True, 4: True, 5: False, 6: True, 7: False}
+    assert values(db.log, "utilisateur_id") == [*[2] * 6, 5, None, None]
+
+
 def test_audit_rows_are_appended_under_new_ids(spark, hostile, out):
     added, stored = changes.audit_events(spark, hostile, out).drop("request_id"), read_snapshot(spark, hostile).log
     assert rows(read_snapshot(spark, out).log) == rows(stored) + rows(added)

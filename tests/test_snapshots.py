@@ -143,6 +143,12 @@ def test_a_purge_loses_no_row_and_changes_no_token_check(spark, hostile, out):
         storage.purge_dead_sessions(spark, hostile, out, now=datetime(2025, 1, 1))
 
 
+def test_erasure_changes_only_the_rows_of_deleted_accounts(spark, hostile, out):
+    erased = activity.erase_deleted_account_traces(spark, hostile, out)
+    others = read_snapshot(spark, hostile).log.join(erased, "id", "left_anti")
+    assert rows(read_snapshot(spark, out).log) == rows(others) + rows(erased)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
