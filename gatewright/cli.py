@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -80,8 +81,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job. A preview of its result leaves out session tokens, since consoles are logged."""
     options = vars(build_parser().parse_args(arguments))
     job, result_dir = all_jobs()[options.pop("job")], options.pop("result_dir")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("gatewright").setLevel(logging.INFO)
     spark = build_session(options.pop("local_cores"))
     result = job(spark, **options)
     if result_dir:

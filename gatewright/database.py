@@ -91,7 +91,8 @@ class Database:
     def read_since(self, table: Table, start: date) -> DataFrame:
         """The rows of a table laid out by day, from the day ``start`` on. Earlier folders are not opened."""
         days = (_part_of(folder, table) for folder in self._version(table).folders)
-        recent = {day for day in days if day and day >= start.isoformat()}
+        # Years beyond 9999 are written with a plus sign, which sorts before the digits.
+        recent = {day for day in days if day and (day >= start.isoformat() or day.startswith("+"))}
         midnight = F.lit(start.isoformat()).cast(schema.TIME)
         return self._scan(table, recent).where(F.col(table.layout.column) >= midnight)
 

@@ -1,7 +1,8 @@
 """Strict JSON reading on Spark's variant type.
 
 ``from_json`` is too forgiving for validation: it ignores trailing text and turns numbers into strings.
-A variant keeps the JSON kind of each value, and tells an absent field from a null one.
+A variant keeps the JSON kind of each value, and tells an absent field from a null one. An object that
+repeats a name is ambiguous and counts as unreadable.
 """
 
 import uuid

@@ -23,7 +23,7 @@ from gatewright.sources.snapshots import Snapshot, publish_once, read_snapshot
 # From the stored tables and the new requests to the next tables, the decided requests and the job's result.
 Change = Callable[[Database, DataFrame], tuple[Database, DataFrame, DataFrame]]
 
-ANSWER = ["request_id", "status", "outcome"]
+DECISION = ["request_id", "status", "outcome"]
 
 
 def register_users(
@@ -37,7 +37,7 @@ def register_users(
 
     def change(db: Database, requests: DataFrame):
         decided = materialize(accounts.decide_signups(db, requests_for(requests, "register"), hasher))
-        result = decided.select(*ANSWER, "id", "email", "nom", "prenom", "date_creation")
+        result = decided.select(*DECISION, "id", "email", "nom", "prenom", "date_creation")
         return accounts.apply_signups(db, decided), decided, result
 
     return _publish(spark, "register_users", data_dir, out_dir, feed_dir, change).report("result")
@@ -58,7 +58,7 @@ def login_users(
     def change(db: Database, requests: DataFrame):
         decided = materialize(sessions.decide_logins(db, requests_for(requests, "login"), check))
         answer = sessions.login_answer().alias("answer")
-        result = decided.select(*ANSWER, "utilisateur_id", "token", "date_expiration", answer)
+        result = decided.select(*DECISION, "utilisateur_id", "token", "date_expiration", answer)
         return sessions.apply_logins(db, decided), decided, result
 
     return _publish(spark, "login_users", data_dir, out_dir, feed_dir, change).report("result").drop("answer")
@@ -71,7 +71,7 @@ def logout_sessions(
 
     def change(db: Database, requests: DataFrame):
         decided = materialize(sessions.decide_logouts(calls_for(db, requests, "logout")))
-        return sessions.apply_logouts(db, decided), decided, decided.select(*ANSWER, "session_id", "utilisateur_id")
+        return sessions.apply_logouts(db, decided), decided, decided.select(*DECISION, "session_id", "utilisateur_id")
 
     return _publish(spark, "logout_sessions", data_dir, out_dir, feed_dir, change).report("result")
 
@@ -83,7 +83,7 @@ def update_users(
 
     def change(db: Database, requests: DataFrame):
         decided = materialize(accounts.decide_updates(db, calls_for(db, requests, "update_user")))
-        result = decided.select(*ANSWER, "target_id", "email", *accounts.EDITABLE, "date_modification")
+        result = decided.select(*DECISION, "target_id", "email", *accounts.EDITABLE, "date_modification")
         return accounts.apply_updates(db, decided), decided, result
 
     return _publish(spark, "update_users", data_dir, out_dir, feed_dir, change).report("result")
@@ -96,7 +96,7 @@ def delete_users(
 
     def change(db: Database, requests: DataFrame):
         decided = materialize(accounts.decide_deletions(db, calls_for(db, requests, "delete_user")))
-        result = decided.select(*ANSWER, "target_id", "email", "nom", "prenom")
+        result = decided.select(*DECISION, "target_id", "email", "nom", "prenom")
         return accounts.apply_deletions(db, decided), decided, result
 
     return _publish(spark, "delete_users", data_dir, out_dir, feed_dir, change).report("result")

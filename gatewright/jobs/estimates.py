@@ -8,7 +8,7 @@ from gatewright.functions.text import is_blank
 from gatewright.jobs import SNAPSHOT_TIME
 from gatewright.operators import sketches
 from gatewright.plans.staging import materialize
-from gatewright.schema import API_REQUESTS
+from gatewright.schema import API_REQUESTS, SESSIONS
 from gatewright.sources.files import output_folder
 from gatewright.sources.inputs import read_input
 from gatewright.sources.snapshots import read_snapshot
@@ -40,7 +40,7 @@ def approx_token_prefilter(
     now: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
     """Write a compact ``token_filter`` with which gateways can turn away dead tokens, and try it on requests."""
-    live = sketches.live_token_filter(read_snapshot(spark, data_dir).sessions, now)
+    live = sketches.live_token_filter(read_snapshot(spark, data_dir).read_since(SESSIONS, now.date()), now)
     written = materialize(live, f"{output_folder(spark, out_dir)}/token_filter")
     requests = read_input(spark, feed_dir or data_dir, API_REQUESTS).where(~is_blank("token"))
     return sketches.probe_token_filter(written, requests.select("request_id", "token").distinct()).drop("token")

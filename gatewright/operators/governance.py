@@ -26,6 +26,7 @@ from gatewright.operators.catalog import catalog_deletions
 from gatewright.operators.directory import user_profiles
 from gatewright.plans.joins import lookup_catalog, union_all
 from gatewright.plans.staging import materialize
+from gatewright.schema import SESSIONS
 
 DORMANT_AFTER = timedelta(days=30)
 MIN_BUNDLE_SHARE = 0.02
@@ -40,7 +41,7 @@ def access_review(db: Database, now: datetime, dormant_after: timedelta = DORMAN
         .groupBy(user)
         .agg(F.count("*").alias("permission_count"), F.max(changes_users).alias("privileged"))
     )
-    sessions = db.sessions.where(F.col("actif") & (F.col("date_expiration") > clock_time(now)))
+    sessions = db.read_since(SESSIONS, now.date()).where(F.col("actif") & (F.col("date_expiration") > clock_time(now)))
     logins = db.log.where(is_login() & (F.col("date_heure") <= clock_time(now)))
     recently_seen = F.coalesce(F.col("last_login") >= clock_time(now - dormant_after), F.lit(False))
     return (

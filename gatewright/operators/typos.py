@@ -52,8 +52,9 @@ def within_one_edit(typed: DataFrame, meant: DataFrame) -> DataFrame:
         F.explode(F.array(wrong_character, missing_character, extra_character)).alias("key"),
         F.xxhash64("typed").alias("typed_hash"),
     )
+    # Spark's size estimate overlooks that each text has become dozens of keys, so a broadcast is ruled out.
     return (
-        wanted.join(filed, "key")
+        wanted.join(filed.hint("merge"), "key")
         .select("typed_hash", "meant_hash")
         .distinct()
         .join(typed, F.col("typed_hash") == F.xxhash64("typed"))

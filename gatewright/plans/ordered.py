@@ -74,11 +74,14 @@ def with_earlier(rows: DataFrame, keys: list[str], order: list[str], **folds: To
 
 
 def in_blocks(rows: DataFrame, order: list[str], count: int | None = None) -> DataFrame:
-    """Number even blocks of consecutive rows in the column ``BLOCK``: ``count``, or one per shuffle partition.
+    """Number even blocks of consecutive rows in ``BLOCK``: ``count``, or up to one per shuffle partition.
 
     The boundaries come from a sample and differ between evaluations. Materialize before reading twice.
     """
-    count = count or shuffle_partitions(rows)
+    if count is None:
+        count = shuffle_partitions(rows)
+        if has_small_input(rows):
+            count = min(count, rows.sparkSession.sparkContext.defaultParallelism)
     numbered = rows.repartitionByRange(count, *order).withColumn(BLOCK, F.spark_partition_id())
     # Grouping by block would otherwise hash the blocks, and put several of them in one task.
     return numbered.repartitionById(count, BLOCK)

@@ -19,7 +19,10 @@ def has_small_input(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the result, which takes the worst case for joins, is within the limit."""
+    """Whether Spark's estimate of the result, which takes the worst case for joins, is within the limit.
+
+    The estimate does not count exploded rows. Materialize those first if they can be many.
+    """
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _limit(rows)
 
 

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whatever file system a path names."""
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,12 +10,16 @@ from pyspark.sql import SparkSession
 
 from gatewright.session import shared_folder
 
+logger = logging.getLogger(__name__)
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: ``out_dir``, or a new folder in the shared folder if the caller names none."""
-    return qualified(spark, out_dir or f"{shared_folder(spark)}/gatewright-output-{uuid.uuid4().hex}")
+    folder = qualified(spark, out_dir or f"{shared_folder(spark)}/gatewright-output-{uuid.uuid4().hex}")
+    logger.info("Writing to %s", folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -10,6 +10,7 @@ rows of tables that only grew, are listed where they already lie.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from gatewright.schema import STORED_TABLES, Layout, Table
 from gatewright.sources import files
 from gatewright.sources.inputs import input_path, read_parquet
 
+logger = logging.getLogger(__name__)
+
 Reports = Mapping[str, DataFrame]
 
 
@@ -117,6 +120,7 @@ def publish(
         "reports": {name: done["report", name] for name in reports},
     }
     files.write_text_once(spark, f"{folder}/_manifests/{version:010d}.json", json.dumps(manifest, indent=1))
+    logger.info("Published version %d of %s", version, folder)
     return Snapshot(spark, folder, manifest)
 
 
@@ -137,6 +141,7 @@ def publish_once(
     published = latest_snapshot(spark, folder)
     if published:
         published.require_origin(origin)
+        logger.info("%s has already finished; returning its published result", job)
         return published
     with files.scratch_scope(spark):
         db, reports = build()

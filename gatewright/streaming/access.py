@@ -3,7 +3,7 @@
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewright.database import Database, first_day
@@ -14,18 +14,7 @@ from gatewright.operators.access import active_user_ids, has_permission
 from gatewright.operators.requests import is_operation, needs_session, request_order, with_earlier_claim
 from gatewright.plans.joins import lookup, union_all
 from gatewright.plans.staging import materialize
-from gatewright.schema import (
-    API_REQUESTS,
-    BIGINT,
-    FLAG,
-    PERMISSION_CHECKS,
-    SESSIONS,
-    TEXT,
-    TIME,
-    ByDay,
-    Field,
-    Table,
-)
+from gatewright.schema import API_REQUESTS, BIGINT, FLAG, PERMISSION_CHECKS, SESSIONS, TEXT, TIME, ByDay, Field, Table
 from gatewright.streaming.runner import StreamRun, accumulate
 
 SESSION_FACTS = ["token_digest", "owner_id", "valid_from", "valid_until"]
@@ -130,11 +119,9 @@ def _decide_sessions(db: Database, pending: DataFrame) -> DataFrame:
     tokens = db.read_since(TOKEN_EVENTS, first_day(pending)).groupBy(SESSION_FACTS)
     tokens = tokens.agg(F.min(logout).alias("logout"))
 
-    def never(condition: Column) -> Column:
-        return ~F.coalesce(condition, F.lit(False))
-
     unexpired = F.coalesce(F.col("ts") < F.col("valid_until"), F.lit(False))
-    in_force = unexpired & never(F.col("ts") < F.col("valid_from")) & never(F.col("logout") < request_order())
+    too_early_or_ended = (F.col("ts") < F.col("valid_from")) | (F.col("logout") < request_order())
+    in_force = unexpired & ~F.coalesce(too_early_or_ended, F.lit(False))
     requests = lookup(pending, tokens, "token_digest", "request_id")
     requests = with_earlier_claim(requests, "token_digest", F.col("is_logout") & in_force)
     outcome = first_match(

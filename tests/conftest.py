@@ -10,6 +10,9 @@ from gatewright.schema import API_REQUESTS
 from tests.made_up import Tables, hostile_service, small_service, write_folder
 from tests.support import plans_for_large_data
 
+# The tests run thousands of tiny queries, on which the JVM's slower, optimizing compiler never pays off.
+QUICK_START = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
         settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-Duser.timezone=Europe/Paris -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": f"-Duser.timezone=Europe/Paris {QUICK_START}",
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
