@@ -13,6 +13,8 @@ _COLUMN_PROFILES = " UNION ALL ".join(
     for field in table.fields
 )
 
+_DANGLING = "WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT id FROM {parent})"
+
 _VIOLATIONS = [
     ("utilisateurs", "email_format", "email", f"WHERE NOT regexp_full_match(email, {EMAIL})"),
     *[(t.name, "not_null", f.name, f"WHERE {f.name} IS NULL") for t in STORED_TABLES for f in t.fields if f.required],
@@ -28,7 +30,7 @@ _VIOLATIONS = [
         for key in map(",".join, table.unique_keys)
     ],
     *[
-        (table.name, "foreign_key", key.column, f"WHERE {key.column} NOT IN (SELECT id FROM {key.parent.name})")
+        (table.name, "foreign_key", key.column, _DANGLING.format(column=key.column, parent=key.parent.name))
         for table in STORED_TABLES
         for key in table.foreign_keys
     ],

@@ -193,7 +193,9 @@ def grant_usage(db: Database, checks: DataFrame) -> DataFrame:
 def frequent_role_bundles(links: DataFrame, min_share: float = MIN_BUNDLE_SHARE) -> DataFrame:
     """Every set of two or more roles that at least two users, and ``min_share`` of all, hold together."""
     baskets = materialize(role_sets(links).select("role_ids"))
-    users = max(baskets.count(), 2)
+    users = baskets.count()
+    if users < 2:
+        baskets, users = baskets.where(F.lit(False)), 2
     min_holders = max(2, math.ceil(Fraction(str(min_share)) * users))
     # Half a holder of slack keeps floating point from moving the threshold.
     miner = FPGrowth(itemsCol="role_ids", minSupport=(min_holders - 0.5) / users)

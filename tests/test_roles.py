@@ -70,3 +70,7 @@ def test_deleting_a_role_and_a_permission_takes_their_links_and_grants(spark, se
 def test_a_bundle_exactly_at_the_threshold_is_reported(spark, service):
     held = {n: [1, 2] if n < 7 else [1, 3] if n < 13 else [1] for n in range(350)}
     assert rows(roles.frequent_role_bundles(spark, service({ROLE_LINKS: links(held)}))) == {((1, 2), 2, 7, 0.02): 1}
+
+
+def test_one_user_alone_makes_no_bundle(spark, service):
+    assert roles.frequent_role_bundles(spark, service({ROLE_LINKS: links({1: [1, 2, 3]})})).count() == 0

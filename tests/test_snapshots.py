@@ -108,6 +108,13 @@ def test_broken_stored_rows_are_counted_by_rule(spark, service):
     }
 
 
+def test_a_log_row_without_a_user_is_no_violation_even_if_all_users_are_gone(spark, service):
+    folder = service({USERS: []})
+    counts = storage.check_snapshot(spark, folder)
+    assert ("logs_connexion", "foreign_key", "utilisateur_id", 7) in rows(counts)
+    assert_matches_sql(counts, folder, storage_sql.CHECK_SNAPSHOT)
+
+
 @pytest.mark.parametrize(
     "damage",
     [
