@@ -14,7 +14,7 @@ from gatewright.llm.arrays import merge_labels, owners
 
 FANOUT = 4
 # One step of the traversal takes at most this many node pairs, and reads at most this many words of their bitmaps.
-STEP_PAIRS = 4096
+STEP_PAIRS = 1024
 STEP_WORDS = 1 << 18
 
 
