@@ -9,7 +9,7 @@ from gatewright.models.habits import block_of_day
 from gatewright.operators.activity import LOG_ORDER
 from gatewright.plans.joins import lookup
 from gatewright.plans.ordered import Total, with_earlier
-from gatewright.plans.staging import materialize_if_large
+from gatewright.plans.staging import materialize
 
 
 def login_anomaly_scores(log: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def login_anomaly_scores(log: DataFrame) -> DataFrame:
         "client": F.col("user_agent"),
     }
     codes = [F.when(value.isNotNull(), F.xxhash64(value)).alias(trait) for trait, value in traits.items()]
-    logins = materialize_if_large(log.where(is_login()).select("utilisateur_id", *LOG_ORDER, *codes))
+    logins = materialize(log.where(is_login()).select("utilisateur_id", *LOG_ORDER, *codes))
 
     scored = logins
     for trait in traits:

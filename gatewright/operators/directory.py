@@ -11,7 +11,7 @@ from gatewright.functions.text import ascii_lower
 from gatewright.operators.access import permission_lists, users_and_links
 from gatewright.plans.joins import lookup, lookup_catalog
 from gatewright.plans.ordered import Total, with_earlier
-from gatewright.plans.staging import materialize_if_large
+from gatewright.plans.staging import materialize
 
 PROFILE_COLUMNS = ["id", "email", "nom", "prenom", "actif", "date_creation", "roles"]
 DETAIL_COLUMNS = ["id", "email", "nom", "prenom", "actif", "date_creation", "date_modification", "roles"]
@@ -106,7 +106,7 @@ def case_variant_accounts(users: DataFrame) -> DataFrame:
     """Accounts whose emails differ only in ASCII case, with the size and the oldest account of the group."""
     accounts = users.withColumn("folded_email", ascii_lower("email"))
     age = F.struct(F.col("date_creation").isNull(), "date_creation", "id")
-    groups = materialize_if_large(
+    groups = materialize(
         accounts.groupBy("folded_email")
         .agg(F.count("*").alias("accounts"), F.min_by("id", age).alias("oldest_id"))
         .where(F.col("accounts") > 1)

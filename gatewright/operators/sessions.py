@@ -20,7 +20,7 @@ from gatewright.operators.gates import refused_or
 from gatewright.operators.requests import OUTCOME_COLUMNS, read_bodies, with_earlier_claim
 from gatewright.plans.joins import lookup
 from gatewright.plans.sizes import fits_broadcast
-from gatewright.plans.staging import materialize_if_large
+from gatewright.plans.staging import materialize
 from gatewright.schema import EMAIL_LENGTH, LOGIN_LOG, SESSIONS, TEXT, Table
 
 SESSION_LIFETIME = timedelta(hours=24)
@@ -139,6 +139,6 @@ def session_states(db: Database, now: datetime) -> DataFrame:
         otherwise="live",
     )
     # Most sessions are dead whoever owns them, and go around the join.
-    sessions = materialize_if_large(lookup(db.sessions.where(~dead), users, "utilisateur_id", "id"))
+    sessions = materialize(lookup(db.sessions.where(~dead), users, "utilisateur_id", "id"))
     sessions = sessions.unionByName(db.sessions.where(dead), allowMissingColumns=True)
     return sessions.select(*SESSIONS.columns, state.alias("state"), state.isin("live", "suspended").alias("kept"))

@@ -11,7 +11,7 @@ from gatewright.functions.documents import or_empty
 from gatewright.operators.activity import LOG_ORDER
 from gatewright.plans.joins import lookup
 from gatewright.plans.ordered import Latest, Total, with_earlier
-from gatewright.plans.staging import materialize_if_large
+from gatewright.plans.staging import materialize
 
 BURST_GAP = timedelta(minutes=5)
 MIN_FAILURES = 5
@@ -28,7 +28,7 @@ def brute_force_bursts(log: DataFrame, gap: timedelta = BURST_GAP, min_failures:
         raise ValueError("gap must be at least one second.")
     elapsed = seconds_between(clock_time(datetime.min), F.col("date_heure"))
     slot = F.call_function("div", elapsed, F.lit(int(gap.total_seconds()))).alias("slot")
-    cells = materialize_if_large(
+    cells = materialize(
         log.where(events.is_failure() & events.is_dated())
         .groupBy("email_tentative", slot, "adresse_ip")
         .agg(F.min("date_heure").alias("first"), F.max("date_heure").alias("last"), F.count("*").alias("failures"))
@@ -37,7 +37,7 @@ def brute_force_bursts(log: DataFrame, gap: timedelta = BURST_GAP, min_failures:
     in_time = Window.partitionBy("email_tentative").orderBy("slot")
     burst = Window.partitionBy("email_tentative", "started_at")
     continues = F.coalesce(F.col("first") - F.lag("last").over(in_time) <= duration(gap), F.lit(False))
-    slots = materialize_if_large(
+    slots = materialize(
         cells.groupBy("email_tentative", "slot")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("failures").alias("failures"))
         .withColumn("started_at", F.when(~continues, F.col("first")))
@@ -99,7 +99,7 @@ def spraying_hours(log: DataFrame, min_emails: int = MIN_SPRAYED_EMAILS) -> Data
 def password_spray_sources(log: DataFrame, min_emails: int = MIN_SPRAYED_EMAILS) -> DataFrame:
     """``spraying_hours`` with the accounts that were entered from that address in that hour."""
     key = ["adresse_ip", "hour_start"]
-    sprays = materialize_if_large(spraying_hours(log, min_emails))
+    sprays = materialize(spraying_hours(log, min_emails))
     logins = _by_address_and_hour(log.where(events.is_login())).select(*key, "utilisateur_id", "id")
     entered = (
         lookup(logins, sprays, key, "id", "left_semi")
@@ -127,9 +127,9 @@ def new_device_logins(log: DataFrame) -> DataFrame:
         ["date_heure"],
         previous_login_at=Latest(F.col("date_heure")),
     ).where(F.col("previous_login_at").isNotNull())
-    new_addresses = lookup(materialize_if_large(first_use("adresse_ip")), returns, moment, "adresse_ip", "inner")
+    new_addresses = lookup(materialize(first_use("adresse_ip")), returns, moment, "adresse_ip", "inner")
     new_clients = lookup(logins, first_use("user_agent"), [*moment, "user_agent"], "id", "left_semi")
-    flagged = lookup(materialize_if_large(new_clients), new_addresses, [*moment, "adresse_ip"], "id", "inner")
+    flagged = lookup(materialize(new_clients), new_addresses, [*moment, "adresse_ip"], "id", "inner")
     return flagged.select(*logins.columns, "previous_login_at")
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from gatewright.functions.log_events import UNKNOWN_EMAIL, failed_with
 from gatewright.functions.text import ascii_lower
 from gatewright.plans.joins import lookup
-from gatewright.plans.staging import materialize_if_large
+from gatewright.plans.staging import materialize
 
 WHOLE = 0
 
 
 def mistyped_email_matches(users: DataFrame, log: DataFrame) -> DataFrame:
     """Every unknown email and account at most one edit apart, ignoring outer spaces and ASCII case."""
-    attempts = materialize_if_large(
+    attempts = materialize(
         log.where(failed_with(UNKNOWN_EMAIL))
         .groupBy("email_tentative")
         .agg(F.count("*").alias("attempts"))
@@ -21,7 +21,7 @@ def mistyped_email_matches(users: DataFrame, log: DataFrame) -> DataFrame:
     )
     accounts = users.select(F.col("id").alias("utilisateur_id"), "email", ascii_lower(F.trim("email")).alias("meant"))
     pairs = within_one_edit(attempts.select("typed").distinct(), accounts.select("meant").distinct())
-    matched = lookup(accounts, materialize_if_large(pairs), "meant", "utilisateur_id", "inner")
+    matched = lookup(accounts, materialize(pairs), "meant", "utilisateur_id", "inner")
     return lookup(attempts, matched, "typed", "email_tentative", "inner").select(
         "email_tentative", "utilisateur_id", "email", "distance", "attempts"
     )

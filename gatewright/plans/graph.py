@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewright.plans.joins import lookup
-from gatewright.plans.staging import materialize, materialize_if_large
+from gatewright.plans.staging import materialize
 from gatewright.sources.files import scratch_folder
 
 
@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     high, low = F.greatest("node", "neighbour"), F.least("node", "neighbour")
     edges = materialize(edges.where(high != low).select(high.alias("high"), low.alias("low")).distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(materialize_if_large(_large_star(edges))))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     centres = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return centres.union(edges.select("high", "low"))
 

@@ -3,7 +3,8 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewright.plans.sizes import fits_broadcast, has_small_input, shuffle_partitions
@@ -19,7 +20,8 @@ SALTS_PER_PARTITION = 4
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], spread_by: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one or a few rows per key.
 
-    ``how`` is inner, left, left_semi or left_anti. The plan follows from checked sizes:
+    ``how`` is inner, left, left_semi or left_anti. The result is that of a plain join at any size, and the
+    plan follows from checked sizes:
 
     - Few rows: their keys filter the table where it is scanned, so a huge table is not shuffled for them.
     - A small table: it is broadcast.
@@ -47,13 +49,14 @@ def lookup_catalog(
     return lookup(rows, catalog, on, spread_by, how)
 
 
-def narrowed_to(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+def narrowed_to(table: DataFrame, rows: DataFrame, keys: list[str], at_most: DataFrame | None = None) -> DataFrame:
     """A large ``table`` cut down to the ``keys`` of ``rows`` if those can be broadcast, else the table as it is.
 
     Spark cannot broadcast the kept side of an outer or anti join, and would shuffle the whole table instead.
+    If the keys are known to be ``at_most`` as large as another DataFrame, the size of that one is checked.
     """
     wanted = rows.select(keys)
-    if has_small_input(table) or not fits_broadcast(wanted):
+    if has_small_input(table) or not fits_broadcast(wanted if at_most is None else at_most):
         return table
     return table.join(F.broadcast(wanted), keys, "left_semi")
 
@@ -64,16 +67,32 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, how: str) -> DataFrame:
-    """The probe only chooses how widely to spread each key; every row takes part in the join.
+    """Salts are hashes of the data, so a retried task sends each row to the same place."""
+    compared_as = rows.select(keys).union(table.select(keys)).schema
+    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in compared_as])
+    hot_keys = _hot_keys(rows, key_hash, spread_by)
+    if not hot_keys.num_rows:
+        return rows.join(table, keys, how)
+    salt_counts = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
 
-    Probe and salts are hashes of the data, so a retried task sends each row to the same place.
+    def with_salt_count(side: DataFrame) -> DataFrame:
+        return side.join(salt_counts, key_hash == F.col("_hot_key"), "left").drop("_hot_key")
+
+    count = F.coalesce("_salts", F.lit(1))
+    spread = with_salt_count(rows).withColumn("_salt", F.pmod(F.hash(spread_by), count))
+    copied = with_salt_count(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column, spread_by: str) -> pa.Table:
+    """The hashes of the hot keys, each with its number of salts.
+
+    The probe only chooses how widely to spread each key; every row takes part in the join. It runs once, here,
+    so a plan that nests lookups does not repeat it.
     """
-    if rows.select(keys).dtypes != table.select(keys).dtypes:
-        raise TypeError(f"Both sides must give {keys} the same types, or their hashes differ.")
-    key_hash = F.xxhash64(*keys)
     max_salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
     salts = F.least(F.ceil(F.col("count") * PROBE_STRIDE / ROWS_PER_SALT), F.lit(max_salts))
-    hot_keys = (
+    return (
         rows.where(F.pmod(F.xxhash64(spread_by), F.lit(PROBE_STRIDE)) == 0)
         .groupBy(key_hash.alias("_hot_key"))
         .count()
@@ -81,12 +100,5 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by:
         .orderBy(F.desc("count"), "_hot_key")
         .limit(MAX_HOT_KEYS)
         .select("_hot_key", salts.alias("_salts"))
+        .toArrow()
     )
-
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left").drop("_hot_key")
-
-    count = F.coalesce("_salts", F.lit(1))
-    spread = with_salt_count(rows).withColumn("_salt", F.pmod(F.hash(spread_by), count))
-    copied = with_salt_count(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gatewright.plans.sizes import has_small_input, shuffle_partitions
+from gatewright.plans.sizes import shuffle_partitions
 from gatewright.plans.staging import materialize
 
 BLOCK = "_block"
@@ -42,24 +42,19 @@ def with_earlier(rows: DataFrame, keys: list[str], order: list[str], **folds: To
 
     ``keys`` may be empty for one history over all rows. ``order`` must have no ties within a key.
 
-    Large inputs are cut into even blocks of consecutive rows, so a hot key spans many tasks. Each block is
+    The input is cut into even blocks of consecutive rows, so a hot key spans many tasks. Each block is
     folded on its own and then continued from where the key's earlier blocks ended. A boundary between
     blocks splits one key at most, so fewer of these carries are broadcast than there are shuffle partitions.
+    The folded blocks are written to the shared folder at once.
     """
-
-    def folded(partition: list[str]) -> dict[str, Column]:
-        return {name: fold.over(fold.value, _earlier_rows(partition, order)) for name, fold in folds.items()}
-
-    if keys and has_small_input(rows):
-        return rows.withColumns(folded(keys))
-
     columns = rows.columns
     if not keys:
         rows, keys = rows.withColumn("_history", F.lit(0)), ["_history"]
     piece = [BLOCK, *keys]
+    folded = {name: fold.over(fold.value, _earlier_rows(piece, order)) for name, fold in folds.items()}
     is_last = F.lead(BLOCK).over(Window.partitionBy(piece).orderBy(order)).isNull()
     ending = F.struct(*[fold.combine(F.col(name), fold.value).alias(name) for name, fold in folds.items()])
-    blocks = in_blocks(rows, [*keys, *order]).withColumns({**folded(piece), "_is_last": is_last})
+    blocks = in_blocks(rows, [*keys, *order]).withColumns({**folded, "_is_last": is_last})
     blocks = materialize(blocks.withColumn("_ending", F.when(F.col("_is_last"), ending)).drop("_is_last"))
 
     earlier_blocks = _earlier_rows(keys, [BLOCK])
@@ -78,10 +73,7 @@ def in_blocks(rows: DataFrame, order: list[str], count: int | None = None) -> Da
 
     The boundaries come from a sample and differ between evaluations. Materialize before reading twice.
     """
-    if count is None:
-        count = shuffle_partitions(rows)
-        if has_small_input(rows):
-            count = min(count, rows.sparkSession.sparkContext.defaultParallelism)
+    count = count or shuffle_partitions(rows)
     numbered = rows.repartitionByRange(count, *order).withColumn(BLOCK, F.spark_partition_id())
     # Grouping by block would otherwise hash the blocks, and put several of them in one task.
     return numbered.repartitionById(count, BLOCK)

@@ -1,7 +1,7 @@
-"""Size checks that choose between a plain plan and one built for hot keys.
+"""Size checks that say whether a side of a join may be broadcast. No result depends on them.
 
 They read file sizes that Spark already knows and start no job. The limit is the session's broadcast
-threshold, so setting that to -1 makes every operator take its large-data plan.
+threshold, so setting that to -1 gives every join the plan that it has on large data.
 """
 
 from pyspark.sql import DataFrame

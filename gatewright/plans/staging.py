@@ -10,7 +10,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewright.plans.sizes import has_small_input
 from gatewright.sources.files import scratch_folder
 
 Key = TypeVar("Key")
@@ -31,11 +30,6 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """For a summary that is used several times: from a small input it is cheaper to compute again than to write."""
-    return rows if has_small_input(rows) else materialize(rows)
-
-
 def materialize_together(**frames: DataFrame) -> dict[str, DataFrame]:
     """``materialize`` several independent DataFrames side by side."""
     spark = next(iter(frames.values())).sparkSession

@@ -32,6 +32,11 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, large_plans, how):
     assert rows(lookup(skewed, table, "key", "id", how)) == rows(skewed.join(table, "key", how))
 
 
+def test_keys_of_different_types_join_at_every_size(spark, skewed, either_plans):
+    table = spark.range(97).select(F.col("id").cast("int").alias("key"), F.col("id").alias("value"))
+    assert rows(lookup(skewed, table, "key", "id")) == rows(skewed.join(table, "key", "left"))
+
+
 def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, large_plans):
     table = spark.range(97).select(F.col("id").alias("key"))
     assert largest_share(lookup(skewed, table, "key", "id")) < 0.4
@@ -39,7 +44,7 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, large_plans):
 
 
 def test_a_table_is_broadcast_only_within_the_size_limit(spark):
-    many, few = spark.range(10**9), spark.range(100)
+    many, few = spark.range(10**7), spark.range(100)
     for join in (lookup, lookup_catalog):
         assert "SortMergeJoin" not in physical_plan(join(many, few, "id", "id"))
         assert "SortMergeJoin" in physical_plan(join(many, many, "id", "id"))
