@@ -102,7 +102,7 @@ class Database:
         return bool(version.folders) or version.unwritten is not None
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The distinct ``rows`` whose primary key is not in ``table`` yet.
+        """The ``rows`` whose primary key is not in ``table`` yet. Repeats among the ``rows`` themselves stay.
 
         A redelivered row equals the original and so falls in the same part. Only those parts are read.
         """
@@ -111,6 +111,11 @@ class Database:
         stored = narrowed_to(self.read(table, parts_of(table, rows)), rows, table.primary_key)
         return rows.join(stored, table.primary_key, "left_anti")
 
+    def recorded(self, table: Table, rows: DataFrame) -> DataFrame:
+        """What ``table`` holds under the primary keys of the ``rows`` that are not ``unseen``."""
+        keys = rows.select(table.primary_key)
+        return self.read(table, parts_of(table, rows)).join(keys, table.primary_key, "left_semi")
+
     def issued_ids(self, table: Table) -> DataFrame | None:
         """Ids of which the highest is the last that ``table`` has used; None for a table without ids."""
         version = self._version(table)
@@ -150,13 +155,21 @@ class Database:
     def revise(self, table: Table, touched: DataFrame, change: RowChange, unshuffled: bool) -> "Database":
         """Pass the table through ``change``, which alters or drops the ``touched`` rows and no others.
 
-        A table that lies in parts keeps those without such a row as they are. One that does not stays in one
-        piece. ``unshuffled`` promises that ``change`` leaves each row in the task that read it.
+        Parts without such a row stay as they are. Rows that are not laid out in parts yet are laid out now, so that
+        only the first change pays for all of them. ``unshuffled`` promises that ``change`` leaves each row in the
+        task that read it.
         """
-        if not (self._version(table).folders and self._is_laid_out(table)):
-            return self.overwrite(replace(table, layout=None), change(self.read(table)))
+        folders = self._version(table).folders
+        if table.layout is None or not any(_part_of(folder, table) for folder in folders):
+            return self.overwrite(table, change(self.read(table)))
         parts = parts_of(table, touched)
-        return self.overwrite_parts(table, parts, change(self.read(table, parts)))._changed(table, grouped=unshuffled)
+        return self._changed(
+            table,
+            folders=tuple(folder for folder in folders if _part_of(folder, table) not in {None, *parts}),
+            unwritten=change(self._scan(table, parts)).select(table.columns),
+            grouped=unshuffled and self._is_laid_out(table),
+            issued_ids=self.issued_ids(table),
+        )
 
     def rewrite(self, table: Table) -> "Database":
         """Have the table written whole and in its layout, so that it no longer depends on earlier folders."""

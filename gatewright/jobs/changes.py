@@ -1,7 +1,8 @@
 """Jobs that apply requests to a snapshot and publish the next one.
 
 All changed tables become visible together. Each request's outcome is published with them, and a request
-that a snapshot already lists is not applied again, so feeds may overlap from one batch to the next.
+that a snapshot already lists is not applied again, so feeds may overlap from one batch to the next. In a job's
+result such a request has its recorded status and outcome, and nothing else: tokens and names are not kept.
 """
 
 from collections.abc import Callable
@@ -11,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatewright.database import Database
 from gatewright.functions.credentials import PasswordCheck, PasswordHasher, hash_password, password_matches
-from gatewright.operators import accounts, batch, cascades, replay, sessions
+from gatewright.operators import accounts, batch, cascades, differences, replay, sessions
 from gatewright.operators.gates import calls_for
-from gatewright.operators.requests import requests_for
+from gatewright.operators.requests import is_operation, requests_for
 from gatewright.plans.joins import union_all
 from gatewright.plans.staging import materialize, materialize_together
-from gatewright.schema import API_REQUESTS, LOGIN_LOG, REQUEST_OUTCOMES, STORED_TABLES, USERS
+from gatewright.schema import API_REQUESTS, REQUEST_OUTCOMES, STORED_TABLES, USERS
 from gatewright.sources.inputs import read_input
 from gatewright.sources.snapshots import Snapshot, publish_once, read_snapshot
 
+# From the stored tables and the delivered requests to the next tables and the job's result.
+Work = Callable[[Database, DataFrame], tuple[Database, DataFrame]]
 # From the stored tables and the new requests to the next tables, the decided requests and the job's result.
 Change = Callable[[Database, DataFrame], tuple[Database, DataFrame, DataFrame]]
 
@@ -40,7 +43,8 @@ def register_users(
         result = decided.select(*DECISION, "id", "email", "nom", "prenom", "date_creation")
         return accounts.apply_signups(db, decided), decided, result
 
-    return _publish(spark, "register_users", data_dir, out_dir, feed_dir, change).report("result")
+    job, work = _named("register_users", hasher), _applied_once(change, "register")
+    return _publish(spark, job, data_dir, out_dir, feed_dir, work).report("result")
 
 
 def login_users(
@@ -61,7 +65,8 @@ def login_users(
         result = decided.select(*DECISION, "utilisateur_id", "token", "date_expiration", answer)
         return sessions.apply_logins(db, decided), decided, result
 
-    return _publish(spark, "login_users", data_dir, out_dir, feed_dir, change).report("result").drop("answer")
+    job, work = _named("login_users", check), _applied_once(change, "login")
+    return _publish(spark, job, data_dir, out_dir, feed_dir, work).report("result").drop("answer")
 
 
 def logout_sessions(
@@ -73,7 +78,8 @@ def logout_sessions(
         decided = materialize(sessions.decide_logouts(calls_for(db, requests, "logout")))
         return sessions.apply_logouts(db, decided), decided, decided.select(*DECISION, "session_id", "utilisateur_id")
 
-    return _publish(spark, "logout_sessions", data_dir, out_dir, feed_dir, change).report("result")
+    work = _applied_once(change, "logout")
+    return _publish(spark, "logout_sessions", data_dir, out_dir, feed_dir, work).report("result")
 
 
 def update_users(
@@ -86,7 +92,8 @@ def update_users(
         result = decided.select(*DECISION, "target_id", "email", *accounts.EDITABLE, "date_modification")
         return accounts.apply_updates(db, decided), decided, result
 
-    return _publish(spark, "update_users", data_dir, out_dir, feed_dir, change).report("result")
+    work = _applied_once(change, "update_user")
+    return _publish(spark, "update_users", data_dir, out_dir, feed_dir, work).report("result")
 
 
 def delete_users(
@@ -99,7 +106,8 @@ def delete_users(
         result = decided.select(*DECISION, "target_id", "email", "nom", "prenom")
         return accounts.apply_deletions(db, decided), decided, result
 
-    return _publish(spark, "delete_users", data_dir, out_dir, feed_dir, change).report("result")
+    work = _applied_once(change, "delete_user")
+    return _publish(spark, "delete_users", data_dir, out_dir, feed_dir, work).report("result")
 
 
 def audit_events(
@@ -109,18 +117,22 @@ def audit_events(
     feed_dir: str | None = None,
     check: PasswordCheck = password_matches,
 ) -> DataFrame:
-    """Append the log rows that logins and logouts leave behind, without opening or revoking any session."""
+    """Append the log rows that logins and logouts leave behind, without opening or revoking any session.
 
-    def change(db: Database, requests: DataFrame):
+    The requests still await ``login_users`` and ``logout_sessions``, which do not log them again. A request that an
+    earlier job has logged is returned with the row that it left then.
+    """
+
+    def work(db: Database, requests: DataFrame):
+        waiting = _not_applied(db, requests)
         decided = materialize_together(
-            logins=sessions.classify_logins(db, requests_for(requests, "login"), check),
-            logouts=sessions.decide_logouts(calls_for(db, requests, "logout")),
+            logins=sessions.classify_logins(db, requests_for(waiting, "login"), check),
+            logouts=sessions.decide_logouts(calls_for(db, waiting, "logout")),
         )
-        decided = union_all(decided.values())
-        rows = materialize(sessions.audit_rows(db, decided))
-        return db.append(LOGIN_LOG, rows), decided, rows
+        after = sessions.log_decisions(db, union_all(decided.values()))
+        return after, sessions.logged_rows(after, requests.where(is_operation("login", "logout")))
 
-    return _publish(spark, "audit_events", data_dir, out_dir, feed_dir, change).report("result")
+    return _publish(spark, _named("audit_events", check), data_dir, out_dir, feed_dir, work).report("result")
 
 
 def apply_request_batch(
@@ -141,7 +153,8 @@ def apply_request_batch(
         after = reduce(Database.rewrite, STORED_TABLES, batch.apply_batch(db, decided))
         return after, decided.outcomes, batch.count_changes(db, decided)
 
-    published = _publish(spark, "apply_request_batch", data_dir, out_dir, feed_dir, change)
+    job = _named("apply_request_batch", check, hasher)
+    published = _publish(spark, job, data_dir, out_dir, feed_dir, _applied_once(change))
     return batch.summarize_batch(published.report("result"), published.database)
 
 
@@ -153,6 +166,28 @@ def replay_requests_in_order(
     return replay.replay_requests(read_snapshot(spark, data_dir), requests, check=check).drop("ts")
 
 
+def replay_to_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    feed_dir: str | None = None,
+    check: PasswordCheck = password_matches,
+    hasher: PasswordHasher = hash_password,
+) -> DataFrame:
+    """Rebuild the tables that the live service would hold after taking every request in order, and list the changes.
+
+    All seven tables are written afresh, with every request's outcome in ``request_outcomes`` beside them.
+    """
+
+    def change(db: Database, requests: DataFrame):
+        decided = replay.decide_in_order(db, requests, check=check, hasher=hasher)
+        after = reduce(Database.rewrite, STORED_TABLES, batch.apply_batch(db, decided))
+        return after, decided.outcomes, differences.changed_rows(db, decided)
+
+    job = _named("replay_to_snapshot", check, hasher)
+    return _publish(spark, job, data_dir, out_dir, feed_dir, _applied_once(change)).report("result")
+
+
 def cascade_user_delete(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Preview the role links and sessions that the requested deletions remove, and the log rows they detach."""
     db, requests = read_snapshot(spark, data_dir), read_input(spark, feed_dir or data_dir, API_REQUESTS)
@@ -170,18 +205,36 @@ def user_change_history(spark: SparkSession, data_dir: str, feed_dir: str | None
 def accidental_lockouts(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Active users whom the requested edits would lock out only because an edit leaves the active flag out."""
     db, requests = read_snapshot(spark, data_dir), read_input(spark, feed_dir or data_dir, API_REQUESTS)
-    return accounts.accidental_lockouts(db, accounts.decide_updates(db, calls_for(db, requests, "update_user")))
+    return accounts.accidental_lockouts(db, calls_for(db, requests, "update_user"))
+
+
+def _not_applied(db: Database, requests: DataFrame) -> DataFrame:
+    return db.unseen(REQUEST_OUTCOMES, requests.distinct()) if db.holds(REQUEST_OUTCOMES) else requests
+
+
+def _applied_once(change: Change, answered: str | None = None) -> Work:
+    """Give ``change`` the requests that were not applied before. The others that are ``answered`` join its result."""
+
+    def work(db: Database, requests: DataFrame):
+        after, decided, result = change(db, _not_applied(db, requests))
+        if answered and db.holds(REQUEST_OUTCOMES):
+            recorded = db.recorded(REQUEST_OUTCOMES, requests.where(is_operation(answered)))
+            result = union_all([result, recorded.select(DECISION)])
+        return after.append(REQUEST_OUTCOMES, decided), result
+
+    return work
+
+
+def _named(job: str, *functions: Callable) -> str:
+    """A job's name with those of the functions that its result depends on."""
+    return f"{job} with {', '.join(getattr(function, '__name__', type(function).__name__) for function in functions)}"
 
 
 def _publish(
-    spark: SparkSession, job: str, data_dir: str, out_dir: str | None, feed_dir: str | None, change: Change
+    spark: SparkSession, job: str, data_dir: str, out_dir: str | None, feed_dir: str | None, work: Work
 ) -> Snapshot:
     def build():
-        db = read_snapshot(spark, data_dir)
-        requests = read_input(spark, feed_dir or data_dir, API_REQUESTS)
-        if db.holds(REQUEST_OUTCOMES):
-            requests = db.unseen(REQUEST_OUTCOMES, requests.distinct())
-        after, decided, result = change(db, requests)
-        return after.append(REQUEST_OUTCOMES, decided), {"result": result}
+        after, result = work(read_snapshot(spark, data_dir), read_input(spark, feed_dir or data_dir, API_REQUESTS))
+        return after, {"result": result}
 
     return publish_once(spark, job, [data_dir, feed_dir or data_dir], out_dir, build)

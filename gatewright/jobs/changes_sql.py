@@ -107,5 +107,5 @@ ACCIDENTAL_LOCKOUTS = f"""
 WITH {DECISIONS}
 SELECT u.id, u.email, request_id, ts, caller_id AS edited_by
 FROM utilisateurs u JOIN last_updates e ON e.target_id = u.id
-WHERE u.actif AND e.actif IS NULL
+WHERE u.actif AND NOT json_exists(e.doc, '$.actif')
 """

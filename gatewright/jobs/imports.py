@@ -77,7 +77,8 @@ def append_log_rows(
         quarantine = dump.quarantine(lines, decided.where(F.col("verdict") != "loaded"))
         return db.append(LOGIN_LOG, rows), {"result": rows, "quarantine": quarantine}
 
-    return publish_once(spark, "append_log_rows", [data_dir, feed_dir or data_dir], out_dir, build).report("result")
+    published = publish_once(spark, f"append_log_rows at {now}", [data_dir, feed_dir or data_dir], out_dir, build)
+    return published.report("result")
 
 
 def merge_imported_users(

@@ -23,7 +23,7 @@ def start_installation(spark: SparkSession, out_dir: str, now: datetime = SNAPSH
         db, decided = catalog.load_catalog(Database(spark), catalog.starter_changes(spark), now)
         return db, {"result": decided}
 
-    return publish_once(spark, "start_installation", [], out_dir, build).report("result")
+    return publish_once(spark, f"start_installation at {now}", [], out_dir, build).report("result")
 
 
 def load_catalog(
@@ -44,7 +44,8 @@ def load_catalog(
         refused = decided.where(~has_outcome("loaded"))
         return db, {"result": decided.select("change_id", "kind", "outcome"), "refused": refused}
 
-    return publish_once(spark, "load_catalog", [data_dir, feed_dir or data_dir], out_dir, build).report("result")
+    published = publish_once(spark, f"load_catalog at {now}", [data_dir, feed_dir or data_dir], out_dir, build)
+    return published.report("result")
 
 
 def assign_roles(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gatewright.database import Database
 from gatewright.functions.credentials import PasswordHasher, hash_password, random_secret
 from gatewright.functions.outcomes import first_match, has_outcome, only_when, with_outcome
+from gatewright.functions.strict_json import json_field, parse_objects
 from gatewright.functions.text import exceeds, is_email
 from gatewright.operators.cascades import delete_rows
 from gatewright.operators.gates import refused_or
@@ -119,6 +120,13 @@ def last_updates(decisions: DataFrame) -> DataFrame:
     return decisions.where(has_outcome("updated")).groupBy(F.col("target_id").alias("id")).agg(edit.alias("edit"))
 
 
+def changed_users(db: Database, decisions: DataFrame) -> DataFrame:
+    """The stored users whom their last accepted ``edit`` leaves different in any column."""
+    edited = [*EDITABLE, "date_modification"]
+    differs = F.struct(*edited) != F.struct(*[F.col("edit")[name].alias(name) for name in edited])
+    return db.users.join(last_updates(decisions), "id").where(differs)
+
+
 def apply_updates(db: Database, decisions: DataFrame) -> Database:
     """Overwrite each edited user with their last accepted edit."""
     edited = F.col("edit").isNotNull()
@@ -126,13 +134,19 @@ def apply_updates(db: Database, decisions: DataFrame) -> Database:
     return db.overwrite(USERS, taking_from(users, "edit", edited, [*EDITABLE, "date_modification"]))
 
 
-def accidental_lockouts(db: Database, decisions: DataFrame) -> DataFrame:
-    """Active users whose last accepted edit sets no flag at all, with that edit and who made it.
+def accidental_lockouts(db: Database, calls: DataFrame) -> DataFrame:
+    """Active users whose last accepted edit has no field for the flag at all, with that edit and who made it.
 
-    Someone who means to lock a user out sends false. A missing flag is a client that sent only the names.
+    Someone who sends false or null has chosen to. A missing field is a client that sent only the names.
     """
-    locked_out = last_updates(decisions).where(F.col("edit.actif").isNull()).join(db.users.where("actif"), "id")
-    return locked_out.select("id", "email", "edit.request_id", "edit.ts", F.col("edit.caller_id").alias("edited_by"))
+    silent = parse_objects(calls.select("request_id", "body"), "body").where(json_field("body", "actif").isNull())
+    return (
+        last_updates(decide_updates(db, calls))
+        .join(db.users.where("actif"), "id")
+        .select("id", "email", "edit.request_id", "edit.ts", F.col("edit.caller_id").alias("edited_by"))
+        .join(silent, "request_id", "left_semi")
+        .select("id", "email", "request_id", "ts", "edited_by")
+    )
 
 
 def taking_from(rows: DataFrame, source: str, condition: Column, columns: list[str]) -> DataFrame:
@@ -146,7 +160,8 @@ def decide_deletions(db: Database, calls: DataFrame) -> DataFrame:
     accepted = deletion_outcome(target_exists=F.lit(True)) == "deleted"
     calls = with_earlier_claim(calls, "target_id", accepted, targets)
     decided = with_outcome(calls, deletion_outcome(F.col("email").isNotNull() & ~F.col("claimed")))
-    return decided.select(*OUTCOME_COLUMNS, "target_id", *only_when(has_outcome("deleted"), "email", "nom", "prenom"))
+    deleted = only_when(has_outcome("deleted"), "email", "nom", "prenom")
+    return decided.select(*OUTCOME_COLUMNS, "caller_id", "target_id", *deleted)
 
 
 def deleted_ids(decisions: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from gatewright.database import Database
 from gatewright.functions.credentials import PasswordCheck, PasswordHasher, hash_password, password_matches
-from gatewright.functions.log_events import LOGGED_OUTCOMES
 from gatewright.functions.outcomes import has_outcome, with_outcome
 from gatewright.operators import accounts, sessions
 from gatewright.operators.gates import DEFAULT_POLICY, Policy, authorize
@@ -40,8 +39,8 @@ class BatchDecisions:
         return union_all(decided.select(OUTCOME_COLUMNS) for decided in vars(self).values())
 
     @property
-    def logged(self) -> DataFrame:
-        return union_all([self.logins, self.logouts]).where(has_outcome(*LOGGED_OUTCOMES))
+    def visits(self) -> DataFrame:
+        return union_all([self.logins, self.logouts])
 
 
 def decide_batch(
@@ -74,7 +73,7 @@ def apply_batch(db: Database, decided: BatchDecisions) -> Database:
     db = accounts.apply_signups(db, decided.signups)
     db = sessions.revoke_sessions(db, decided.logouts)
     db = sessions.issue_sessions(db, decided.logins)
-    db = db.append(LOGIN_LOG, sessions.audit_rows(db, decided.logged))
+    db = sessions.log_decisions(db, decided.visits)
     return accounts.apply_deletions(db, decided.deletions)
 
 
@@ -86,8 +85,6 @@ def count_changes(db: Database, decided: BatchDecisions) -> DataFrame:
     """
     gone = accounts.deleted_ids(decided.deletions)
     created = decided.signups.where(has_outcome("created"))
-    edited = [*accounts.EDITABLE, "date_modification"]
-    differs = F.struct(*edited) != F.struct(*[F.col("edit")[name].alias(name) for name in edited])
     revoked = decided.logouts.where(has_outcome("logged_out"))
     counted = {
         "rows_before": {table: db.read(table) for table in CHANGED_TABLES},
@@ -95,12 +92,10 @@ def count_changes(db: Database, decided: BatchDecisions) -> DataFrame:
             USERS: created,
             ROLE_LINKS: accounts.default_role_links(db, created),
             SESSIONS: decided.logins.where(has_outcome("ok")),
-            LOGIN_LOG: decided.logged,
+            LOGIN_LOG: sessions.yet_to_log(db, decided.visits),
         },
         "updated": {
-            USERS: db.users.join(accounts.last_updates(decided.updates), "id")
-            .where(differs)
-            .join(gone, "id", "left_anti"),
+            USERS: accounts.changed_users(db, decided.updates).join(gone, "id", "left_anti"),
             SESSIONS: lookup(revoked, gone.toDF("utilisateur_id"), "utilisateur_id", "session_id", "left_anti"),
             LOGIN_LOG: lookup(db.log, gone.toDF("utilisateur_id"), "utilisateur_id", "id", "left_semi"),
         },

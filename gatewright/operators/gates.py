@@ -1,7 +1,7 @@
 """The two gates that guard a request: a valid session, then the permission that its operation needs."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from gatewright.functions.outcomes import first_match, only_when, with_outcome
 from gatewright.functions.text import is_blank
 from gatewright.operators.access import granted_permissions, is_active, users_by_id
 from gatewright.operators.requests import is_operation, needs_session, requests_for
-from gatewright.plans.joins import lookup, lookup_catalog
+from gatewright.plans.joins import lookup, lookup_catalog, narrowed_to
 from gatewright.plans.staging import materialize
 from gatewright.schema import SESSIONS
 
@@ -40,11 +40,40 @@ def with_session(db: Database, requests: DataFrame, policy: Policy | None = None
     session. ``permitted`` tells whether the caller's roles meet the ``policy``; without one, they all do.
     """
     # The service never purges sessions, so most of them expired before the first request and are not read.
-    sessions = db.read_since(SESSIONS, first_day(requests)).where("actif")
-    sessions = sessions.select(
-        "token", "date_expiration", F.col("utilisateur_id").alias("caller_id"), F.col("id").alias("session_id")
-    )
-    sessions = lookup(sessions, _callers(db, policy or {}), "caller_id", "session_id", "inner")
+    sessions = narrowed_to(db.read_since(SESSIONS, first_day(requests)), requests, ["token"])
+    # A token opens one session at most, so the callers are never more than the tokens presented.
+    sessions = sessions_with_callers(db, sessions, policy or {}, at_most=requests.select("token"))
+    return with_known_session(requests, sessions, policy)
+
+
+def sessions_with_callers(
+    db: Database, sessions: DataFrame, policy: Policy, at_most: DataFrame | None = None
+) -> DataFrame:
+    """The unrevoked ``sessions`` of existing users, with all that the gates need to know about those users."""
+    sessions = sessions.where("actif").select("token", "date_expiration", "utilisateur_id", "id")
+    of_callers = partial(narrowed_to, rows=sessions, keys=["utilisateur_id"], at_most=at_most)
+    users = of_callers(users_by_id(db, F.col("email").alias("caller_email"), is_active().alias("caller_active")))
+    grants = {
+        flag: (F.col("ressource") == ressource) & (F.col("action") == action)
+        for (ressource, action), flag in _flag_names(policy).items()
+    }
+    if grants:
+        roles = granted_permissions(db).where(reduce(or_, grants.values())).withColumns(grants)
+        links = lookup_catalog(of_callers(db.role_links), roles, "role_id", "utilisateur_id")
+        flags = links.groupBy("utilisateur_id").agg(*[F.max(flag).alias(flag) for flag in grants])
+        users = users.join(flags, "utilisateur_id", "left")
+    known = lookup(sessions, users, "utilisateur_id", "id", "inner")
+    return known.withColumnsRenamed({"utilisateur_id": "caller_id", "id": "session_id"})
+
+
+def privileged_sessions(db: Database, policy: Policy) -> DataFrame:
+    """``sessions_with_callers`` of the active users who hold any permission that the ``policy`` asks for."""
+    privileged = reduce(or_, map(F.col, _flag_names(policy).values()))
+    return sessions_with_callers(db, db.sessions, policy).where(F.col("caller_active") & privileged)
+
+
+def with_known_session(requests: DataFrame, sessions: DataFrame, policy: Policy | None) -> DataFrame:
+    """``with_session`` among ``sessions_with_callers`` that were prepared for the same policy."""
     return lookup(requests, sessions, "token", "request_id").select(
         *requests.columns,
         (~is_blank("token")).alias("has_token"),
@@ -58,6 +87,11 @@ def token_is_valid(db: Database, checks: DataFrame) -> DataFrame:
     return with_session(db, checks).select(*checks.columns, is_active("caller_active").alias("valide"))
 
 
+def is_authenticated() -> Column:
+    """Whether a request that went through ``with_session`` comes from an active user, by the stored tables."""
+    return needs_session() & F.col("has_token") & is_active("caller_active")
+
+
 def gate_refusal(authenticated: Column) -> Column:
     """Why the gates turn a request away, or null if they let it through. 401 comes before 403."""
     return first_match(
@@ -74,19 +108,22 @@ def authorize(db: Database, requests: DataFrame, policy: Policy | None = DEFAULT
     In place of ``token``, adds ``refusal`` and the ``session_id``, ``caller_id`` and ``caller_email`` of an
     authenticated caller, forbidden or not.
     """
-    authenticated = needs_session() & F.col("has_token") & is_active("caller_active")
-    caller = only_when(authenticated, *CALLER_COLUMNS)
+    caller = only_when(is_authenticated(), *CALLER_COLUMNS)
     return (
         with_session(db, requests, policy)
-        .select(*requests.columns, *caller, gate_refusal(authenticated).alias("refusal"))
+        .select(*requests.columns, *caller, gate_refusal(is_authenticated()).alias("refusal"))
         .drop("token")
     )
 
 
 def calls_for(db: Database, requests: DataFrame, operation: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The distinct requests for one operation, put through the gates and written out for reuse."""
-    relevant = {operation: policy[operation]} if operation in policy else policy
-    return materialize(authorize(db, requests_for(requests, operation), relevant))
+    return materialize(authorize(db, requests_for(requests, operation), policy_for(operation, policy=policy)))
+
+
+def policy_for(*operations: str, policy: Policy = DEFAULT_POLICY) -> Policy:
+    """The part of a policy that concerns the ``operations``, so that no other permission is looked up."""
+    return {operation: need for operation, need in policy.items() if operation in operations}
 
 
 def refused_or(*rules: tuple[Column, str], otherwise: str) -> Column:
@@ -100,21 +137,6 @@ def gate_outcomes(db: Database, requests: DataFrame, policy: Policy | None = DEF
     return with_outcome(authorize(db, distinct, policy), refused_or(otherwise="ok"))
 
 
-def _callers(db: Database, policy: Policy) -> DataFrame:
-    """Every user, with a flag for each permission that the policy asks for."""
-    users = users_by_id(db, F.col("email").alias("caller_email"), is_active().alias("caller_active"))
-    grants = {
-        flag: (F.col("ressource") == ressource) & (F.col("action") == action)
-        for (ressource, action), flag in _flag_names(policy).items()
-    }
-    if grants:
-        roles = granted_permissions(db).where(reduce(or_, grants.values())).withColumns(grants)
-        links = lookup_catalog(db.role_links, roles, "role_id", "utilisateur_id")
-        flags = links.groupBy("utilisateur_id").agg(*[F.max(flag).alias(flag) for flag in grants])
-        users = users.join(flags, "utilisateur_id", "left")
-    return users.withColumnRenamed("utilisateur_id", "caller_id")
-
-
 def _is_permitted(policy: Policy) -> Column:
     flags = _flag_names(policy)
     allowed = [is_operation(operation) & (F.col(flags[need]) if need else True) for operation, need in policy.items()]

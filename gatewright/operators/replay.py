@@ -5,20 +5,21 @@ whether the caller is still there and active, whether the token was logged out,
 email still exists. Given the accepted edits and deletions, all three are as-of joins.
 
 An edit or deletion is in turn accepted only if its caller is in good standing. That circle closes among the
-requests by which administrators change one another, so only those are settled step by step.
+requests by which administrators change one another, so only those are settled step by step, in ``standing``.
 """
 
-import math
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewright.database import Database
-from gatewright.functions.credentials import PasswordCheck, hash_password, password_matches
+from gatewright.functions.credentials import PasswordCheck, PasswordHasher, hash_password, password_matches
 from gatewright.functions.outcomes import first_match, has_outcome, with_outcome
-from gatewright.operators import accounts
+from gatewright.operators import accounts, sessions
 from gatewright.operators.access import is_active
+from gatewright.operators.batch import BatchDecisions
 from gatewright.operators.gates import DEFAULT_POLICY, Policy, gate_refusal, refused_or, with_session
 from gatewright.operators.requests import (
     OUTCOME_COLUMNS,
@@ -28,15 +29,14 @@ from gatewright.operators.requests import (
     needs_session,
     read_bodies,
     request_order,
+    requests_for,
     with_earlier_claim,
 )
 from gatewright.operators.serving import read_outcome, with_target
-from gatewright.operators.sessions import login_outcome
+from gatewright.operators.standing import BLOCK_ROWS, is_logout, settle, with_standing
 from gatewright.plans.joins import lookup, union_all
-from gatewright.plans.ordered import BLOCK, Latest, Total, in_blocks, with_earlier
-from gatewright.plans.staging import materialize, materialize_together
-
-BLOCK_ROWS = 250_000
+from gatewright.plans.staging import materialize, materialize_together, run_together
+from gatewright.schema import USERS
 
 
 def replay_requests(
@@ -47,20 +47,68 @@ def replay_requests(
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """The outcome of every distinct request, in ``REQUEST_ORDER``. No table is changed."""
-    resolved = materialize_together(
-        calls=_resolve_calls(db, requests, policy), visits=_resolve_visits(db, requests, check)
+    return union_all(decided.select(OUTCOME_COLUMNS) for decided in _replay(db, requests, policy, check, block_rows))
+
+
+def decide_in_order(
+    db: Database,
+    requests: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    check: PasswordCheck = password_matches,
+    hasher: PasswordHasher = hash_password,
+) -> BatchDecisions:
+    """The outcomes of ``replay_requests``, with all that each accepted request writes.
+
+    Nothing that concerns a user is accepted after their deletion. Applying these decisions as one batch, deletions
+    last, therefore leaves the same tables as applying them one by one.
+    """
+    calls, visits = _replay(db, requests, policy, check, BLOCK_ROWS)
+    calls, visits = materialize_together(calls=calls, visits=visits.drop("secret", "chosen")).values()
+    signups = materialize(_with_new_accounts(db, requests, visits.where(is_operation("register")), hasher))
+
+    new_accounts = signups.where(has_outcome("created")).select("email", "id")
+    matched = F.when(F.col("is_stored"), F.col("caller_id")).otherwise(F.col("id"))
+    logins = lookup(visits.where(is_operation("login")), new_accounts, "email", "request_id").select(
+        *OUTCOME_COLUMNS, "email", F.when(has_outcome(*sessions.MATCHED_OUTCOMES), matched).alias("utilisateur_id")
+    )
+    caller = [F.col("caller_id").alias("utilisateur_id"), F.col("caller_email").alias("email")]
+    return BatchDecisions(
+        signups=signups,
+        logins=materialize(sessions.with_new_token(logins)),
+        logouts=calls.where(is_logout()).select(*OUTCOME_COLUMNS, "session_id", *caller),
+        updates=accounts.cut_names(calls.where(is_operation("update_user"))).withColumn("date_modification", calls.ts),
+        deletions=calls.where(is_operation("delete_user")),
+        reads=calls.where(~is_operation("logout", "update_user", "delete_user")),
     )
-    attempts = _attempted_changes(resolved["calls"])
-    settled = _settle(materialize(_among_administrators(attempts)), block_rows)
-    changes = _with_authentication(attempts, settled).where(F.col("authenticated") & ~_is_logout())
+
+
+def _replay(
+    db: Database, requests: DataFrame, policy: Policy, check: PasswordCheck, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The decided calls that need a session, and the decided sign-ups and logins."""
+    calls, visits = materialize_together(
+        calls=_resolve_calls(db, requests, policy), visits=_resolve_visits(db, requests, check)
+    ).values()
+    attempts = _attempted_changes(calls)
+    changes = _with_authentication(attempts, settle(attempts, block_rows)).where(F.col("authenticated") & ~is_logout())
     changes = materialize(changes.select(attempts.columns))
-    return union_all([_decide_calls(resolved["calls"], changes), _decide_visits(resolved["visits"], changes)])
+    deciding = {"calls": partial(_decide_calls, calls, changes), "visits": partial(_decide_visits, visits, changes)}
+    return tuple(run_together(db.spark, deciding).values())
+
+
+def _with_new_accounts(db: Database, requests: DataFrame, signups: DataFrame, hasher: PasswordHasher) -> DataFrame:
+    """Give the sign-ups that succeeded their account. Passwords are read again, since the replay keeps none."""
+    passwords = read_bodies(requests_for(requests, "register"), ["email", "password"]).select("request_id", "password")
+    created = accounts.cut_names(signups.where(has_outcome("created")).join(passwords, "request_id"))
+    created = created.select(*OUTCOME_COLUMNS, "email", "nom", "prenom", "password", F.col("ts").alias("date_creation"))
+    created = accounts.with_password_hash(db.with_new_ids(USERS, created, "request_id"), hasher)
+    return union_all([created, signups.where(~has_outcome("created")).select(OUTCOME_COLUMNS)])
 
 
 def _resolve_calls(db: Database, requests: DataFrame, policy: Policy) -> DataFrame:
     """Guarded requests, with all that the stored tables say about caller and target."""
     calls = read_bodies(with_session(db, guarded_requests(requests), policy))
-    return with_target(db, calls.drop("token", "email", "password", "caller_email"))
+    return with_target(db, calls.drop("token", "email", "password"))
 
 
 def _resolve_visits(db: Database, requests: DataFrame, check: PasswordCheck) -> DataFrame:
@@ -105,95 +153,16 @@ def _attempted_changes(calls: DataFrame) -> DataFrame:
     return hopeful.where(has_outcome("updated", "deleted", "logged_out")).select(
         *REQUEST_ORDER,
         *["operation", "session_id", "caller_id", "caller_active", "permitted"],
-        F.when(_is_logout(), F.col("caller_id")).otherwise(F.col("target_id")).alias("subject"),
+        F.when(is_logout(), F.col("caller_id")).otherwise(F.col("target_id")).alias("subject"),
         is_active().alias("leaves_active"),
     )
 
 
-def _among_administrators(attempts: DataFrame) -> DataFrame:
-    """The attempts that concern someone who edits or deletes others. Only these can affect other changes."""
-    administrators = attempts.where(~_is_logout()).select(F.col("caller_id").alias("subject")).distinct()
-    return lookup(attempts, administrators, "subject", "request_id", "left_semi")
-
-
-def _settle(attempts: DataFrame, block_rows: int) -> DataFrame:
-    """The attempts that are accepted when each sees the accepted ones before it.
-
-    Time is cut into blocks of about ``block_rows`` attempts, which are walked in parallel. Each pass starts
-    a block from what the last pass accepted in the earlier blocks. After n passes the first n blocks are
-    right, and a pass that changes nothing proves them all right.
-    """
-
-    def walk(block):
-        block = block.sort_by([("ts", "ascending"), ("request_id", "ascending")])
-        active, deleted, logged_out, accepted = {}, set(), set(), []
-        for row in block.drop_columns("ts").to_pylist():
-            caller, session = row["caller_id"], row["session_id"]
-            shut_out = row["shut_out"] or caller in deleted or session in logged_out
-            accepted.append(not shut_out and active.get(caller, row["active_now"]))
-            if not accepted[-1]:
-                continue
-            if row["operation"] == "logout":
-                logged_out.add(session)
-            elif row["operation"] == "delete_user":
-                deleted.add(row["subject"])
-            else:
-                active[row["subject"]] = row["leaves_active"]
-        return block.filter(accepted).drop_columns(["shut_out", "active_now"])
-
-    block_count = math.ceil(attempts.count() / block_rows)
-    if block_count == 0:
-        return attempts
-    blocks = materialize(in_blocks(attempts, REQUEST_ORDER, block_count))
-
-    def one_pass(entering: DataFrame) -> DataFrame:
-        return materialize(entering.groupBy(BLOCK).applyInArrow(walk, blocks.schema))
-
-    accepted = one_pass(blocks.withColumns({"shut_out": F.lit(False), "active_now": F.col("caller_active")}))
-    for _ in range(1, block_count):
-        previous, accepted = accepted, one_pass(_at_block_start(blocks, accepted))
-        if previous.union(accepted).groupBy("request_id").count().where("count = 1").isEmpty():
-            break
-    return accepted
-
-
-def _at_block_start(blocks: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Add the standing of each attempt's caller and token as the earlier blocks left it."""
-    ended = accepted.where(_is_logout()).groupBy("session_id").agg(F.min(BLOCK).alias("ended_in"))
-    standing = _with_standing(blocks, accepted, [BLOCK, "is_change", *REQUEST_ORDER])
-    shut_out = F.col("caller_gone") | F.coalesce(F.col("ended_in") < F.col(BLOCK), F.lit(False))
-    standing = lookup(standing, ended, "session_id", "request_id")
-    return standing.select(*blocks.columns, shut_out.alias("shut_out"), "active_now")
-
-
-def _with_standing(rows: DataFrame, accepted: DataFrame, order: list[str]) -> DataFrame:
-    """As-of join: add ``caller_gone`` and ``active_now`` from the accepted changes that come before."""
-    changes = accepted.where(~_is_logout()).select(
-        F.col("subject").alias("caller_id"),
-        *[column for column in order if column != "is_change"],
-        F.lit(True).alias("is_change"),
-        is_operation("delete_user").cast("int").alias("deletion"),
-        F.col("leaves_active").alias("new_flag"),
-    )
-    timeline = with_earlier(
-        union_all([rows.withColumn("is_change", F.lit(False)), changes]),
-        ["caller_id"],
-        order,
-        deletions=Total(F.col("deletion")),
-        flag=Latest(F.col("new_flag")),
-    )
-    return timeline.where(~F.col("is_change")).select(
-        *rows.columns,
-        (F.col("deletions") > 0).alias("caller_gone"),
-        F.coalesce("flag", "caller_active", F.lit(False)).alias("active_now"),
-    )
-
-
 def _with_authentication(calls: DataFrame, accepted: DataFrame) -> DataFrame:
     """Add ``authenticated``: the caller is there and active, and has not logged this token out before."""
     good = F.col("active_now") & ~F.col("caller_gone")
-    calls = _with_standing(calls, accepted, [*REQUEST_ORDER, "is_change"])
-    calls = with_earlier_claim(calls, "session_id", _is_logout() & good & F.col("permitted"))
+    calls = with_standing(calls, accepted)
+    calls = with_earlier_claim(calls, "session_id", is_logout() & good & F.col("permitted"))
     return calls.withColumn("authenticated", good & ~F.col("claimed"))
 
 
@@ -201,14 +170,13 @@ def _decide_calls(calls: DataFrame, changes: DataFrame) -> DataFrame:
     deletions = changes.where(is_operation("delete_user")).groupBy(F.col("subject").alias("target_id"))
     calls = lookup(calls, deletions.agg(F.min(request_order()).alias("deleted_at")), "target_id", "request_id")
     target_exists = F.col("target_stored") & F.coalesce(F.col("deleted_at") >= request_order(), F.lit(True))
-    decided = _with_call_outcome(_with_authentication(calls, changes), F.col("authenticated"), target_exists)
-    return decided.select(OUTCOME_COLUMNS)
+    return _with_call_outcome(_with_authentication(calls, changes), F.col("authenticated"), target_exists)
 
 
 def _decide_visits(visits: DataFrame, changes: DataFrame) -> DataFrame:
     """An email has at most two owners: the stored one until deleted, then the first valid sign-up for good."""
     stored = F.col("caller_id").isNotNull() & ~F.col("caller_gone")
-    visits = _with_standing(visits, changes, [*REQUEST_ORDER, "is_change"])
+    visits = with_standing(visits, changes).withColumn("is_stored", stored)
     new_owners = (
         visits.where(is_operation("register") & accounts.is_valid_signup() & ~stored)
         .groupBy("email")
@@ -217,10 +185,6 @@ def _decide_visits(visits: DataFrame, changes: DataFrame) -> DataFrame:
     known = stored | F.coalesce(F.col("created_at") < request_order(), F.lit(False))
     password_ok = F.when(stored, F.col("matches_stored")).otherwise(F.col("secret") == F.col("chosen"))
     outcome = F.when(is_operation("register"), accounts.signup_outcome(known)).otherwise(
-        login_outcome(known, ~stored | F.col("active_now"), password_ok)
+        sessions.login_outcome(known, ~stored | F.col("active_now"), password_ok)
     )
-    return with_outcome(lookup(visits, new_owners, "email", "request_id"), outcome).select(OUTCOME_COLUMNS)
-
-
-def _is_logout() -> Column:
-    return is_operation("logout")
+    return with_outcome(lookup(visits, new_owners, "email", "request_id"), outcome)

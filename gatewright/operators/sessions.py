@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewright.database import Database, first_day
+from gatewright.database import Database, first_day, parts_of
 from gatewright.functions.clock import clock_time, duration
 from gatewright.functions.credentials import PasswordCheck, password_matches, random_secret
 from gatewright.functions.documents import to_document
@@ -21,9 +21,11 @@ from gatewright.operators.requests import OUTCOME_COLUMNS, read_bodies, with_ear
 from gatewright.plans.joins import lookup
 from gatewright.plans.sizes import fits_broadcast
 from gatewright.plans.staging import materialize
-from gatewright.schema import EMAIL_LENGTH, LOGIN_LOG, SESSIONS, TEXT, Table
+from gatewright.schema import EMAIL_LENGTH, LOGGED_REQUESTS, LOGIN_LOG, SESSIONS, TEXT, Table
 
 SESSION_LIFETIME = timedelta(hours=24)
+# The outcomes of a login whose email belongs to a user.
+MATCHED_OUTCOMES = ("ok", "bad_password", "inactive")
 
 
 def login_outcome(known: Column, active: Column, password_ok: Column) -> Column:
@@ -46,14 +48,18 @@ def classify_logins(db: Database, attempts: DataFrame, check: PasswordCheck = pa
     # A Python check runs on every row, so it is handed nulls where its answer does not matter.
     password, stored_hash = only_when(F.col("active") & (F.col("verdict") == "ok"), "password", "password_hash")
     outcome = login_outcome(F.col("utilisateur_id").isNotNull(), F.col("active"), check(password, stored_hash))
-    matched = only_when(has_outcome("ok", "bad_password", "inactive"), "utilisateur_id", "nom", "prenom")
+    matched = only_when(has_outcome(*MATCHED_OUTCOMES), "utilisateur_id", "nom", "prenom")
     return with_outcome(attempts, outcome).select(*OUTCOME_COLUMNS, *matched, "email")
 
 
 def decide_logins(db: Database, attempts: DataFrame, check: PasswordCheck = password_matches) -> DataFrame:
     """Classify distinct attempts and give each success a new ``token`` with its ``date_expiration``."""
+    return with_new_token(classify_logins(db, attempts, check))
+
+
+def with_new_token(logins: DataFrame) -> DataFrame:
     ok = has_outcome("ok")
-    return classify_logins(db, attempts, check).withColumns(
+    return logins.withColumns(
         {
             "token": F.when(ok, random_secret()),
             "date_expiration": F.when(ok, F.col("ts") + duration(SESSION_LIFETIME)),
@@ -75,7 +81,7 @@ def issue_sessions(db: Database, logins: DataFrame) -> Database:
 
 def apply_logins(db: Database, logins: DataFrame) -> Database:
     """Open the sessions and log every attempt that got as far as the users table."""
-    return issue_sessions(db, logins).append(LOGIN_LOG, audit_rows(db, logins))
+    return log_decisions(issue_sessions(db, logins), logins)
 
 
 def decide_logouts(calls: DataFrame) -> DataFrame:
@@ -101,7 +107,26 @@ def revoke_sessions(db: Database, logouts: DataFrame) -> Database:
 
 def apply_logouts(db: Database, logouts: DataFrame) -> Database:
     """Revoke the sessions and log each logout."""
-    return revoke_sessions(db, logouts).append(LOGIN_LOG, audit_rows(db, logouts))
+    return log_decisions(revoke_sessions(db, logouts), logouts)
+
+
+def yet_to_log(db: Database, decisions: DataFrame) -> DataFrame:
+    """The decided logins and logouts that leave a log row and have not left it yet."""
+    return db.unseen(LOGGED_REQUESTS, decisions.where(has_outcome(*LOGGED_OUTCOMES)))
+
+
+def log_decisions(db: Database, decisions: DataFrame) -> Database:
+    """Log decided logins and logouts, each once however many jobs decide it."""
+    rows = audit_rows(db, yet_to_log(db, decisions))
+    ledger = rows.withColumnsRenamed({"date_heure": "ts", "id": "log_id"})
+    return db.append(LOGIN_LOG, rows).append(LOGGED_REQUESTS, ledger)
+
+
+def logged_rows(db: Database, requests: DataFrame) -> DataFrame:
+    """The log rows that ``requests`` have left, each with its ``request_id``. Only their days are read."""
+    logged = db.recorded(LOGGED_REQUESTS, requests).select("request_id", F.col("log_id").alias("id"))
+    same_days = db.read(LOGIN_LOG, parts_of(LOGGED_REQUESTS, requests))
+    return logged.join(same_days, "id").select("request_id", *LOGIN_LOG.columns)
 
 
 def audit_rows(db: Database, decisions: DataFrame, log: Table = LOGIN_LOG) -> DataFrame:

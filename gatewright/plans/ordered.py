@@ -9,6 +9,7 @@ from gatewright.plans.sizes import shuffle_partitions
 from gatewright.plans.staging import materialize
 
 BLOCK = "_block"
+RANGE_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ def with_earlier(rows: DataFrame, keys: list[str], order: list[str], **folds: To
     folded = {name: fold.over(fold.value, _earlier_rows(piece, order)) for name, fold in folds.items()}
     is_last = F.lead(BLOCK).over(Window.partitionBy(piece).orderBy(order)).isNull()
     ending = F.struct(*[fold.combine(F.col(name), fold.value).alias(name) for name, fold in folds.items()])
-    blocks = in_blocks(rows, [*keys, *order]).withColumns({**folded, "_is_last": is_last})
+    blocks = in_blocks(rows, [*keys, *order], BLOCK).withColumns({**folded, "_is_last": is_last})
     blocks = materialize(blocks.withColumn("_ending", F.when(F.col("_is_last"), ending)).drop("_is_last"))
 
     earlier_blocks = _earlier_rows(keys, [BLOCK])
@@ -68,15 +69,34 @@ def with_earlier(rows: DataFrame, keys: list[str], order: list[str], **folds: To
     return blocks.join(F.broadcast(carries), F.struct(piece) == F.col("_piece"), "left").select(*columns, *continued)
 
 
-def in_blocks(rows: DataFrame, order: list[str], count: int | None = None) -> DataFrame:
-    """Number even blocks of consecutive rows in ``BLOCK``: ``count``, or up to one per shuffle partition.
+def in_blocks(rows: DataFrame, order: list[str], column: str, count: int | None = None) -> DataFrame:
+    """Number even blocks of consecutive rows in ``column``: ``count``, or up to one per shuffle partition.
 
     The boundaries come from a sample and differ between evaluations. Materialize before reading twice.
     """
     count = count or shuffle_partitions(rows)
-    numbered = rows.repartitionByRange(count, *order).withColumn(BLOCK, F.spark_partition_id())
+    numbered = rows.repartitionByRange(count, *order).withColumn(column, F.spark_partition_id())
     # Grouping by block would otherwise hash the blocks, and put several of them in one task.
-    return numbered.repartitionById(count, BLOCK)
+    return numbered.repartitionById(count, column)
+
+
+def value_at(rows: DataFrame, column: str, position: int) -> int | None:
+    """The value at ``position``, from 0, in the ascending order of an integer column; None beyond its end.
+
+    Nothing is sorted. Each pass counts the values per range of their leading bits, and the next reads only the range
+    that holds the position. A pass collects ``2**RANGE_BITS + 1`` counts at most.
+    """
+    low, high = -(2**63), 2**63 - 1
+    while low < high:
+        leading_bits = F.shiftright(column, max((high - low).bit_length() - RANGE_BITS, 0))
+        ranges = rows.where(F.col(column).between(low, high)).groupBy(leading_bits)
+        for _, low, high, count in sorted(ranges.agg(F.min(column), F.max(column), F.count("*")).collect()):
+            if position < count:
+                break
+            position -= count
+        else:
+            return None
+    return low
 
 
 def first_rows(rows: DataFrame, keys: list[str], order: list[Column | str], count: int) -> DataFrame:

@@ -226,6 +226,14 @@ REQUEST_OUTCOMES = Table(
     layout=ByDay("ts"),
 )
 
+# Kept beside the stored tables: which log row each request has left. A request may be logged before it is applied.
+LOGGED_REQUESTS = Table(
+    "logged_requests",
+    (Field("request_id", BIGINT, required=True), Field("ts", TIME, required=True), Field("log_id", BIGINT)),
+    unique_keys=(("request_id",),),
+    layout=ByDay("ts"),
+)
+
 # The next four feeds deliver at least once: an id may come again, always with an identical row.
 API_REQUESTS = Table(
     "api_requests",
@@ -280,3 +288,5 @@ DUMP_LINES = Table(
     "dump_lines",
     (Field("line_id", BIGINT, required=True), Field("table_name", TEXT), Field("line", TEXT)),
 )
+
+FEEDS = (API_REQUESTS, PERMISSION_CHECKS, ROLE_REQUESTS, CATALOG_CHANGES, DUMP_LINES)

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from gatewright.session import shared_folder
 
@@ -60,6 +61,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def listing_digest(spark: SparkSession, paths: list[str]) -> str:
+    """A text that changes when a file under the ``paths`` is added, removed or rewritten. No file is opened."""
+    if not paths:
+        return "no files"
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    count, digest = listed.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count} files with digest {digest}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)

@@ -22,9 +22,10 @@ from pyspark.sql.types import StructType
 
 from gatewright.database import Database, TableVersion
 from gatewright.plans.staging import run_together
-from gatewright.schema import STORED_TABLES, Layout, Table
+from gatewright.schema import FEEDS, STORED_TABLES, Layout, Table
 from gatewright.sources import files
 from gatewright.sources.inputs import input_path, read_parquet
+from gatewright.sources.user_changes import with_changes_merged
 
 logger = logging.getLogger(__name__)
 
@@ -59,7 +60,7 @@ class Snapshot:
     def require_origin(self, origin: list[str]) -> None:
         """Refuse to take over a folder that another job, or the same job on other inputs, has written."""
         if self.manifest["origin"] != origin:
-            raise FileExistsError(f"{self.folder} holds the result of {self.manifest['origin']}.")
+            raise FileExistsError(f"{self.folder} holds the result of {self.manifest['origin']}, not of {origin}.")
 
     def _paths(self, listed: list[str]) -> tuple[str, ...]:
         return tuple(self.folder + path[1:] if path.startswith("./") else path for path in listed)
@@ -72,7 +73,7 @@ def read_snapshot(spark: SparkSession, folder: str, optional: Iterable[Table] =
     """
     published = latest_snapshot(spark, folder)
     if published:
-        return published.database
+        return with_changes_merged(published.database)
     folder = files.qualified(spark, folder)
     absent = [table for table in optional if not files.exists(spark, input_path(folder, table))]
     tables = [table for table in STORED_TABLES if table not in absent]
@@ -134,10 +135,11 @@ def publish_once(
     """Publish what ``build`` returns, unless this job has already done so from these inputs.
 
     A job that stopped half way published nothing and starts over from its untouched inputs. One that got
-    through is not run again. Either way no change is applied twice.
+    through is not run again. Either way no change is applied twice. If the files of an input have changed since,
+    or the parameters that ``job`` spells out, the published result is out of date, and ``FileExistsError`` says so.
     """
     folder = files.output_folder(spark, out_dir)
-    origin = [job, *(files.qualified(spark, path) for path in inputs)]
+    origin = [job, *(_state_of(spark, path) for path in dict.fromkeys(inputs))]
     published = latest_snapshot(spark, folder)
     if published:
         published.require_origin(origin)
@@ -160,6 +162,13 @@ def laid_out(rows: DataFrame, layout: Layout | None, grouped: bool = False) -> D
     return (rows if grouped else rows.hint("rebalance", layout.label)).write.partitionBy(layout.label)
 
 
+def _state_of(spark: SparkSession, folder: str) -> str:
+    """An input folder as it is now: its manifests, and the files of its plain tables and feeds."""
+    known = {"_manifests", *(table.name for table in (*STORED_TABLES, *FEEDS))}
+    paths = [f"{folder}/{name}" for name in files.child_names(spark, folder) if name.partition(".")[0] in known]
+    return f"{files.qualified(spark, folder)}: {files.listing_digest(spark, paths)}"
+
+
 def _write_table(version: TableVersion, folder: str, path: str) -> list[str]:
     rows, layout = version.unwritten, version.layout
     laid_out(rows, layout, version.grouped).parquet(f"{folder}/{path}")

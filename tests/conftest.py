@@ -10,6 +10,9 @@ from gatewright.schema import API_REQUESTS
 from tests.made_up import Tables, hostile_service, small_service, write_folder
 from tests.support import plans_for_large_data
 
+# Thousands of tiny jobs gain nothing from the JVM's optimizing compiler, which would take most of the time.
+FOR_SHORT_JOBS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
         settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-Duser.timezone=Europe/Paris -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": f"-Duser.timezone=Europe/Paris {FOR_SHORT_JOBS}",
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
@@ -33,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

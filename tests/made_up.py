@@ -19,8 +19,7 @@ NOW = datetime(2024, 1, 30, 12)
 # A clock time that does not exist in the time zone of the test session.
 SKIPPED_HOUR = datetime(2023, 3, 26, 2, 30, 0, 123456)
 
-FEEDS = (schema.API_REQUESTS, schema.PERMISSION_CHECKS, schema.ROLE_REQUESTS, schema.CATALOG_CHANGES, schema.DUMP_LINES)
-ALL_TABLES = (*schema.STORED_TABLES, *FEEDS)
+ALL_TABLES = (*schema.STORED_TABLES, *schema.FEEDS)
 
 ODD_TEXTS = [None, "", " ", "NULL", r"\N", "\\", r"\\n", '"', '""', 'a,"b"', "x\ny", "x\r\ny\r", "\t padded ", "#"]
 ODD_TEXTS += ["é", "🙂" * 100, "﻿Zoë", " ", "nul\0", "\x01"]

@@ -3,20 +3,44 @@
 import hashlib
 import json
 import re
+from copy import deepcopy
+from datetime import timedelta
 
 from tests.made_up import stored_hash
 from tests.support import records
 
 NEEDED_ACTION = {"list_users": "read", "get_user": "read", "update_user": "write", "delete_user": "delete"}
 FIELD_TYPES = {"email": str, "password": str, "nom": str, "prenom": str, "actif": bool}
+# The message that the service logs for each outcome of a login or logout.
+MESSAGES = {
+    "ok": "Connexion réussie",
+    "logged_out": "Déconnexion",
+    "bad_password": "Mot de passe incorrect",
+    "inactive": "Compte désactivé",
+    "unknown_email": "Email inexistant",
+}
+ROW_TIMES = ["date_modification", "date_assignation", "date_expiration", "date_heure"]
 
 
 def request_outcomes(folder) -> dict[int, str]:
     """The outcome of each request when they are served in order."""
+    return _Service(folder).serve_all(records(folder, "api_requests"))
+
+
+def changed_rows(folder) -> set[tuple]:
+    """The differences between the stored tables and those left by serving the requests in order."""
     service = _Service(folder)
-    requests = {row["request_id"]: row for row in records(folder, "api_requests")}
-    ordered = sorted(requests.values(), key=lambda row: (row["ts"], row["request_id"]))
-    return {row["request_id"]: service.serve(row) for row in ordered}
+    stored, differences = deepcopy(service.tables), set()
+    service.serve_all(records(folder, "api_requests"))
+    for (name, final), time in zip(service.tables.items(), ROW_TIMES):
+        differences |= {(name, "deleted", key[1:], *[None] * 7) for key in stored[name].keys() - final.keys()}
+        for key, row in final.items():
+            if row != stored[name].get(key):
+                owner = row if name == "utilisateurs" else service.users.get(row["utilisateur_id"], {})
+                shown = map(row.get, ["nom", "prenom", "actif", "email_tentative", "message", time])
+                effect = "inserted" if key[0] == "new" else "updated"
+                differences.add((name, effect, key[1:], owner.get("email"), *shown))
+    return differences
 
 
 def catalog_outcomes(folder) -> dict[int, str]:
@@ -68,6 +92,11 @@ def _fields(body: str | None) -> dict | None:
     return {name: parsed[name] if isinstance(parsed.get(name), kind) else None for name, kind in FIELD_TYPES.items()}
 
 
+def _edited(request: dict, fields: dict) -> dict:
+    names = {name: fields[name] and fields[name][:100] for name in ("nom", "prenom")}
+    return names | {"actif": fields["actif"], "date_modification": request["ts"]}
+
+
 def _bad_paging(text: str | None) -> bool:
     number = re.match(r"\s*([+-]?\d+)", text or "", re.ASCII)
     return bool(number) and not 0 <= int(number[1]) < 2**31
@@ -78,15 +107,34 @@ class _Service:
         self.users = {row["id"]: row for row in records(folder, "utilisateurs")}
         self.by_email = {row["email"]: row for row in self.users.values()}
         self.sessions = {row["token"]: row for row in records(folder, "sessions")}
+        self.links, self.log = records(folder, "utilisateur_roles"), records(folder, "logs_connexion")
+        self.has_default_role = any(row["nom"] == "user" for row in records(folder, "app_roles"))
         actions = {row["id"]: row["action"] for row in records(folder, "permissions") if row["ressource"] == "users"}
         grants = [row for row in records(folder, "role_permissions") if row["permission_id"] in actions]
         self.rights = {
             (link["utilisateur_id"], actions[grant["permission_id"]])
-            for link in records(folder, "utilisateur_roles")
+            for link in self.links
             for grant in grants
             if grant["role_id"] == link["role_id"]
         }
 
+    @property
+    def tables(self) -> dict[str, dict[tuple, dict]]:
+        """The rows by their stored key. A row made here has ``("new", request_id)`` for an id instead."""
+
+        def key(row: dict) -> tuple:
+            if "id" not in row:
+                return "stored", row["utilisateur_id"], row["role_id"]
+            return row["id"] if isinstance(row["id"], tuple) else ("stored", row["id"])
+
+        names = ["utilisateurs", "utilisateur_roles", "sessions", "logs_connexion"]
+        contents = [self.users.values(), self.links, self.sessions.values(), self.log]
+        return {name: {key(row): row for row in rows} for name, rows in zip(names, contents)}
+
+    def serve_all(self, requests: list[dict]) -> dict[int, str]:
+        distinct = {(row["ts"], row["request_id"]): row for row in requests}
+        return {row["request_id"]: self.serve(row) for _, row in sorted(distinct.items())}
+
     def serve(self, request: dict) -> str:
         operation = request["operation"]
         fields = _fields(request["body"] if operation in ("register", "login", "update_user") else None)
@@ -95,7 +143,7 @@ class _Service:
         if operation in ("register", "login"):
             if not fields["email"] or not fields["password"]:
                 return "missing_fields"
-            return self.register(fields) if operation == "register" else self.login(fields)
+            return self.register(request, fields) if operation == "register" else self.login(request, fields)
         if not request["token"]:
             return "missing_token"
         session = self.sessions.get(request["token"], {})
@@ -104,31 +152,52 @@ class _Service:
             return "invalid_token"
         if operation == "logout":
             session["actif"] = False
-            return "logged_out"
+            return self.logged(request, "logged_out", caller["id"], caller["email"])
         if operation in ("profile", "logs", "user_permissions"):
             return "ok"
         if (caller["id"], NEEDED_ACTION.get(operation)) not in self.rights:
             return "forbidden"
         return self.administer(request, fields, caller)
 
-    def register(self, fields: dict) -> str:
+    def register(self, request: dict, fields: dict) -> str:
         email = fields["email"]
         if email in self.by_email:
             return "duplicate_email"
         well_formed = len(email) <= 255 and re.fullmatch(r"[\w.%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", email, re.ASCII)
         if not well_formed or _too_long(fields["nom"]) or _too_long(fields["prenom"]):
             return "invalid"
-        self.by_email[email] = {"actif": True, "password_hash": stored_hash(fields["password"])}
+        new_id = ("new", request["request_id"])
+        user = {"id": new_id, "email": email, "password_hash": stored_hash(fields["password"])}
+        self.users[new_id] = self.by_email[email] = user | _edited(request, fields | {"actif": True})
+        if self.has_default_role:
+            self.links.append({"id": new_id, "utilisateur_id": new_id, "date_assignation": request["ts"]})
         return "created"
 
-    def login(self, fields: dict) -> str:
+    def login(self, request: dict, fields: dict) -> str:
         if len(fields["email"]) > 255:
             return "invalid"
         user = self.by_email.get(fields["email"])
-        if not user or not user["actif"]:
-            return "inactive" if user else "unknown_email"
+        if not user:
+            return self.logged(request, "unknown_email", None, fields["email"])
+        if not user["actif"]:
+            return self.logged(request, "inactive", user["id"], user["email"])
         salt, _, digest = user["password_hash"].partition("$")
-        return "ok" if hashlib.sha256((salt + fields["password"]).encode()).hexdigest() == digest else "bad_password"
+        if hashlib.sha256((salt + fields["password"]).encode()).hexdigest() != digest:
+            return self.logged(request, "bad_password", user["id"], user["email"])
+        new_id, expiry = ("new", request["request_id"]), request["ts"] + timedelta(hours=24)
+        self.sessions[new_id] = {"id": new_id, "utilisateur_id": user["id"], "actif": True, "date_expiration": expiry}
+        return self.logged(request, "ok", user["id"], user["email"])
+
+    def logged(self, request: dict, outcome: str, owner, email: str) -> str:
+        row = {"id": ("new", request["request_id"]), "utilisateur_id": owner, "email_tentative": email}
+        self.log.append(row | {"message": MESSAGES[outcome], "date_heure": request["ts"]})
+        return outcome
+
+    def delete(self, user: dict) -> None:
+        del self.users[user["id"]], self.by_email[user["email"]]
+        self.links = [row for row in self.links if row["utilisateur_id"] != user["id"]]
+        self.sessions = {token: row for token, row in self.sessions.items() if row["utilisateur_id"] != user["id"]}
+        self.log = [row | {"utilisateur_id": None} if row["utilisateur_id"] == user["id"] else row for row in self.log]
 
     def administer(self, request: dict, fields: dict, caller: dict) -> str:
         operation, target = request["operation"], self.users.get(request["target_id"])
@@ -141,9 +210,9 @@ class _Service:
         if operation == "delete_user":
             if target is caller:
                 return "self_delete"
-            del self.users[target["id"]], self.by_email[target["email"]]
+            self.delete(target)
             return "deleted"
         if _too_long(fields["nom"]) or _too_long(fields["prenom"]):
             return "invalid"
-        target["actif"] = fields["actif"]
+        target.update(_edited(request, fields))
         return "updated"

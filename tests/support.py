@@ -85,24 +85,28 @@ def plans_for_large_data(spark: SparkSession):
         yield
 
 
-@contextmanager
 def stop_before_publishing():
     """The job inside dies after writing its tables and before making them visible."""
-    with mock.patch.object(files, "write_text_once", side_effect=OSError("power cut")):
-        with pytest.raises(Exception, match="power cut"):
-            yield
+    return _power_cut(published=False)
 
 
-@contextmanager
 def stop_after_publishing():
     """The job inside dies the moment that it has made its tables visible."""
+    return _power_cut(published=True)
+
+
+@contextmanager
+def _power_cut(published: bool):
     write = files.write_text_once
 
-    def write_and_die(*arguments):
-        write(*arguments)
-        raise OSError("power cut")
+    def write_or_die(spark: SparkSession, path: str, text: str) -> None:
+        is_manifest = "/_manifests/" in path
+        if published or not is_manifest:
+            write(spark, path, text)
+        if is_manifest:
+            raise OSError("power cut")
 
-    with mock.patch.object(files, "write_text_once", write_and_die), pytest.raises(Exception, match="power cut"):
+    with mock.patch.object(files, "write_text_once", write_or_die), pytest.raises(Exception, match="power cut"):
         yield
 
 

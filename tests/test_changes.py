@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from gatewright import publish, read_snapshot
 from gatewright.jobs import changes, storage
-from gatewright.schema import LOGIN_LOG, REQUEST_OUTCOMES, ROLES, SESSIONS, STORED_TABLES
+from gatewright.schema import API_REQUESTS, LOGIN_LOG, REQUEST_OUTCOMES, ROLES, SESSIONS, STORED_TABLES
 from gatewright.sources.snapshots import latest_snapshot
-from tests.made_up import NOW, request
+from tests.made_up import NOW, request, write_table
 from tests.support import by_key, records, rows, stop_before_publishing, values
 
 
@@ -136,6 +136,47 @@ def test_changes_to_a_laid_out_snapshot_rewrite_only_the_days_they_touch(spark,
     assert values(db.log, "utilisateur_id") == [*[2] * 6, 5, None, None]
 
 
+def test_the_first_change_to_a_plain_folder_lays_it_out_for_the_next(spark, service, tmp_path):
+    first, second, third = (tmp_path / name for name in ("first", "second", "third"))
+    changes.logout_sessions(spark, service(requests=[request(1, "logout", "t5")]), first)
+    changes.delete_users(spark, first, second, service(requests=[request(2, "delete_user", "t1", 4)]))
+    changes.delete_users(spark, second, third, service(requests=[request(3, "delete_user", "t1", 3)]))
+
+    def writers(table) -> dict[str, str]:
+        folders = map(Path, read_snapshot(spark, third).versions[table.name].folders)
+        return {folder.name.removeprefix("day="): folder.parents[2].name for folder in folders}
+
+    assert writers(SESSIONS) == {"2024-01-30": "first", "2024-01-31": "third"}
+    untouched = dict.fromkeys(["2024-01-22", "2024-01-23", "2024-02-01", "undated"], "second")
+    assert writers(LOGIN_LOG) == untouched | {"2024-01-30": "third"}
+    assert values(read_snapshot(spark, third).log, "utilisateur_id") == [*[2] * 6, 5, None, None]
+
+
+def test_requests_that_were_only_logged_are_still_applied_and_not_logged_again(spark, service, tmp_path):
+    logins = [request(n, "login", email="u2@example.org", password=word) for n, word in ((1, "pw2"), (2, "wrong"))]
+    feed = service(requests=[*logins, request(3, "logout", "t5"), request(4, "logout", "t5")])
+    audited, logged_in, logged_out, again = (tmp_path / name for name in "abcd")
+    events = rows(changes.audit_events(spark, feed, audited))
+    opened = by_key(changes.login_users(spark, audited, logged_in, feed), "request_id", "outcome", "token")
+    ended = by_key(changes.logout_sessions(spark, logged_in, logged_out, feed), "request_id", "outcome")
+
+    assert (opened[1][0], opened[2][0], ended) == ("ok", "bad_password", {3: "logged_out", 4: "invalid_token"})
+    sessions = by_key(read_snapshot(spark, logged_out).sessions, "token", "actif")
+    assert sessions[opened[1][1]] and not sessions["t5"]
+    assert by_key(changes.logout_sessions(spark, logged_out, feed_dir=feed), "request_id", "outcome") == ended
+    assert rows(changes.audit_events(spark, logged_out, again, feed)) == events
+    assert events.total() == 3 and read_snapshot(spark, again).log.count() == 8 + 3
+
+
+def test_a_feed_that_has_grown_never_gets_the_old_result(spark, service, tmp_path, out):
+    stored, files = service(), tmp_path / "feed" / "api_requests.parquet"
+    write_table(files / "morning.parquet", API_REQUESTS, [request(1, "logout", "t5")])
+    changes.logout_sessions(spark, stored, out, files.parent)
+    write_table(files / "evening.parquet", API_REQUESTS, [request(2, "logout", "t2")])
+    with pytest.raises(FileExistsError, match="2 files"):
+        changes.logout_sessions(spark, stored, out, files.parent)
+
+
 def test_audit_rows_are_appended_under_new_ids(spark, hostile, out):
     added, stored = changes.audit_events(spark, hostile, out).drop("request_id"), read_snapshot(spark, hostile).log
     assert rows(read_snapshot(spark, out).log) == rows(stored) + rows(added)

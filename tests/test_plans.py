@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gatewright.plans.graph import connected_components, nearest_sources
 from gatewright.plans.ids import STRIPES, with_ids_above
 from gatewright.plans.joins import lookup, lookup_catalog
-from gatewright.plans.ordered import Latest, Total, first_rows, with_earlier
+from gatewright.plans.ordered import Latest, Total, first_rows, value_at, with_earlier
 from tests.support import by_key, physical_plan, rows, settings, values
 
 
@@ -74,6 +74,13 @@ def test_running_values_spread_the_hot_key(spark, skewed, large_plans):
     assert max(rows_per_task) < 0.1 * sum(rows_per_task)
 
 
+def test_the_value_at_a_position_is_found_however_values_are_spread(spark):
+    ordered = [-(2**63), -7, *range(0, 90_000, 9), 2**40, 2**40, 2**63 - 1]
+    numbers = spark.createDataFrame([(number,) for number in reversed(ordered)], "id long")
+    positions = [0, 1, 5000, *range(len(ordered) - 3, len(ordered) + 1)]
+    assert [value_at(numbers, "id", at) for at in positions] == [[*ordered, None][at] for at in positions]
+
+
 @pytest.mark.parametrize("count", [3, 2000])
 def test_first_rows_below_and_beyond_the_built_in_cut(skewed, count):
     expected = skewed.withColumn("position", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id"))))

@@ -1,14 +1,19 @@
 """Replaying requests in order. All credentials are made up for the tests."""
 
+from collections import Counter
+
 import pytest
 
 from gatewright import read_input, read_snapshot
-from gatewright.jobs.changes import replay_requests_in_order
+from gatewright.jobs.changes import login_users, replay_requests_in_order, replay_to_snapshot
+from gatewright.jobs.storage import check_snapshot
+from gatewright.operators.batch import CHANGED_TABLES
 from gatewright.operators.replay import replay_requests
-from gatewright.schema import API_REQUESTS, ROLE_LINKS, SESSIONS, USERS
+from gatewright.operators.standing import with_circle
+from gatewright.schema import API_REQUESTS, REQUEST_OUTCOMES, ROLE_LINKS, SESSIONS, USERS
 from tests.made_up import links, request, session, user
-from tests.one_by_one import request_outcomes
-from tests.support import by_key
+from tests.one_by_one import changed_rows, request_outcomes
+from tests.support import by_key, rows, stop_before_publishing, values
 
 
 def replayed(spark, folder, **options) -> dict[int, str]:
@@ -63,3 +68,48 @@ def test_a_long_chain_of_administrators_each_deleting_the_next(spark, service, b
     folder = service(tables, [request(n, "delete_user", f"t{n}", n + 1) for n in everyone[:-1]])
     expected = {n: "deleted" if n % 2 else "invalid_token" for n in everyone[:-1]}
     assert replayed(spark, folder, block_rows=block_rows) == expected
+
+
+def test_administrators_who_cannot_affect_each_other_are_in_different_circles(spark):
+    acts = [(1, 2), (2, 1), (2, 3), (7, 8), (8, 8), (99, 1), (99, 7), (99, 50)]
+    attempts = spark.createDataFrame([(n, *act) for n, act in enumerate(acts)], ["request_id", "caller_id", "subject"])
+    assert set(rows(with_circle(attempts), "subject", "circle")) == {(1, 1), (2, 1), (3, 1), (7, 7), (8, 7), (50, 50)}
+
+
+def test_the_rebuilt_sample_differs_from_the_stored_one_by_the_listed_rows(spark, samples, out):
+    folder = samples / "sf0.01"
+    listed = rows(replay_to_snapshot(spark, folder, out))
+    assert listed == Counter(changed_rows(folder))
+
+    before, after, effects = read_snapshot(spark, folder), read_snapshot(spark, out), Counter(row[:2] for row in listed)
+    for table in CHANGED_TABLES:
+        old, new = rows(before.read(table)), rows(after.read(table))
+        assert (new - old).total() == effects[table.name, "inserted"] + effects[table.name, "updated"]
+        assert (old - new).total() == effects[table.name, "deleted"] + effects[table.name, "updated"]
+    assert by_key(after.read(REQUEST_OUTCOMES), "request_id", "outcome") == request_outcomes(folder)
+    assert set(values(check_snapshot(spark, out), "violations")) == {0}
+
+
+def test_hostile_requests_change_the_rows_that_serving_them_one_by_one_does(spark, hostile, large_plans):
+    assert rows(replay_to_snapshot(spark, hostile)) == Counter(changed_rows(hostile))
+
+
+def test_an_email_changes_hands_in_a_replay_that_was_stopped_once(spark, service, out):
+    story = [
+        request(1, "login", email="u2@example.org", password="pw2"),
+        request(2, "delete_user", "t1", 2),
+        request(3, "register", email="u2@example.org", password="new"),
+        request(4, "login", email="u2@example.org", password="new"),
+    ]
+    folder = service(requests=story)
+    with stop_before_publishing():
+        replay_to_snapshot(spark, folder, out)
+    inserted = replay_to_snapshot(spark, folder, out).where("effect = 'inserted'")
+    assert set(rows(inserted, "table_name", "row_key", "user_email")) == {
+        ("logs_connexion", (1,), None),
+        *[(name, (3,), "u2@example.org") for name in ("utilisateurs", "utilisateur_roles")],
+        *[(name, (4,), "u2@example.org") for name in ("sessions", "logs_connexion")],
+    }
+    later = service(requests=[*story, request(5, "login", email="u2@example.org", password="new")])
+    answers = by_key(login_users(spark, out, feed_dir=later), "request_id", "outcome", "token")
+    assert answers[1] == answers[4] == ("ok", None) and answers[5][1]
