@@ -1,20 +1,31 @@
 """Streams at the gates: session checks against live state, and denied permission checks."""
 
 from dataclasses import replace
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewright.database import Database, first_day
-from gatewright.functions.clock import clock_time, hour_of
+from gatewright.database import Database, first_day, parts_of
+from gatewright.functions.clock import day_of, hour_of
 from gatewright.functions.outcomes import first_match, has_outcome
 from gatewright.functions.text import is_blank
 from gatewright.operators.access import active_user_ids, has_permission
 from gatewright.operators.requests import is_operation, needs_session, request_order, with_earlier_claim
 from gatewright.plans.joins import lookup, union_all
 from gatewright.plans.staging import materialize
-from gatewright.schema import API_REQUESTS, BIGINT, FLAG, PERMISSION_CHECKS, SESSIONS, TEXT, TIME, ByDay, Field, Table
+from gatewright.schema import (
+    API_REQUESTS,
+    BIGINT,
+    FLAG,
+    PERMISSION_CHECKS,
+    SESSIONS,
+    TEXT,
+    TIME,
+    ByDay,
+    ByHash,
+    Field,
+    Table,
+)
 from gatewright.streaming.runner import StreamRun, accumulate
 
 SESSION_FACTS = ["token_digest", "owner_id", "valid_from", "valid_until"]
@@ -46,6 +57,8 @@ SESSION_DECISIONS = Table(
     unique_keys=(("request_id",),),
     layout=ByDay("ts"),
 )
+# The days, as midnight in ts, on which a token was presented that no session was known for.
+UNKNOWN_TOKENS = Table("unknown_tokens", (Field("token_digest", TEXT), Field("ts", TIME)))
 
 SEEN_CHECKS = Table(
     "seen_checks", (Field("check_id", BIGINT), Field("ts", TIME)), unique_keys=(("check_id",),), layout=ByDay("ts")
@@ -69,18 +82,22 @@ def check_sessions(run: StreamRun, stored: Database) -> DataFrame:
     issued = run.feed(SESSIONS).where("actif").select(digest, "utilisateur_id", "date_creation", "date_expiration")
     requests = run.feed(API_REQUESTS).where(needs_session())
     requests = requests.select("request_id", "ts", digest, is_operation("logout").alias("is_logout"))
+    strangers = replace(UNKNOWN_TOKENS, layout=ByHash("token_digest", run.bucket_count("tokens", stored.users)))
 
     def step(db: Database, batch: DataFrame) -> Database:
         tokens = batch.where(F.col("request_id").isNull()).select(SESSION_FACTS)
         tokens = lookup(tokens, active_user_ids(stored).toDF("owner_id"), "owner_id", "token_digest", "left_semi")
         arrived = batch.where(F.col("request_id").isNotNull()).select(requests.columns).distinct()
-        pending = union_all([db.unseen(SESSION_DECISIONS, arrived), _decisions_in_doubt(db, tokens, arrived)])
+        in_doubt = _decisions_in_doubt(db, strangers, tokens, arrived)
+        pending = union_all([db.unseen(SESSION_DECISIONS, arrived), in_doubt])
         db = db.append(TOKEN_EVENTS, tokens)
         revised = materialize(_decide_sessions(db, materialize(pending)))
+        unknown = revised.where(has_outcome("invalid_token") & F.col("owner_id").isNull())
+        db = db.append(strangers, unknown.select("token_digest", day_of("ts").alias("ts")).distinct())
         return db.append(TOKEN_EVENTS, revised.where(has_outcome("logged_out"))).upsert(SESSION_DECISIONS, revised)
 
     events = union_all([issued.toDF(*SESSION_FACTS), requests])
-    db = run.keep_current("session checks", events, step, growing=[TOKEN_EVENTS, SESSION_DECISIONS])
+    db = run.keep_current("session checks", events, step, growing=[TOKEN_EVENTS, SESSION_DECISIONS, strangers])
     return db.read(SESSION_DECISIONS)
 
 
@@ -103,14 +120,20 @@ def count_denials(run: StreamRun, stored: Database) -> DataFrame:
     return db.read(HOURLY_DENIALS)
 
 
-def _decisions_in_doubt(db: Database, new_tokens: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored decisions on tokens for which a session or a logout has just arrived."""
+def _decisions_in_doubt(db: Database, strangers: Table, new_tokens: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored decisions on tokens for which a session or a logout has just arrived.
+
+    A logout bears on the days from its own on. A session, however old or undated, bears only on the days on which
+    its token was presented while still unknown.
+    """
     if not db.holds(SESSION_DECISIONS):
         return db.read(SESSION_DECISIONS)
-    issues = new_tokens.select("token_digest", F.coalesce("valid_from", clock_time(datetime.min)).alias("ts"))
-    news = issues.union(arrived.where("is_logout").select("token_digest", "ts"))
-    decisions = db.read_since(SESSION_DECISIONS, first_day(news))
-    return lookup(decisions, news.select("token_digest").distinct(), "token_digest", "request_id", "left_semi")
+    awaited = db.read(strangers, parts_of(strangers, new_tokens)).join(new_tokens, "token_digest", "left_semi")
+    news = materialize(awaited.union(arrived.where("is_logout").select(strangers.columns)))
+    since_logouts = db.read_since(SESSION_DECISIONS, first_day(arrived.where("is_logout")))
+    decisions = since_logouts.union(db.read(SESSION_DECISIONS, parts_of(SESSION_DECISIONS, awaited)))
+    in_doubt = lookup(decisions, news.select("token_digest").distinct(), "token_digest", "request_id", "left_semi")
+    return in_doubt.distinct()
 
 
 def _decide_sessions(db: Database, pending: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from gatewright.database import Database, parts_of
 from gatewright.functions.credentials import PasswordHasher, hash_password
-from gatewright.operators import accounts
-from gatewright.operators.gates import authorize
+from gatewright.operators import accounts, gates
 from gatewright.operators.requests import (
     REQUEST_ORDER,
     guarded_requests,
@@ -23,8 +22,10 @@ from gatewright.operators.requests import (
 )
 from gatewright.plans.joins import lookup
 from gatewright.plans.staging import materialize
-from gatewright.schema import API_REQUESTS, BIGINT, ROLE_LINKS, USERS, ByHash, Field, Table
-from gatewright.streaming.runner import StreamRun, bucket_count
+from gatewright.schema import API_REQUESTS, BIGINT, ROLE_LINKS, ByHash, Table
+from gatewright.sources import user_changes
+from gatewright.sources.user_changes import TRACKED_USERS
+from gatewright.streaming.runner import StreamRun
 
 
 def register_users(run: StreamRun, stored: Database, hasher: PasswordHasher = hash_password) -> DataFrame:
@@ -32,8 +33,8 @@ def register_users(run: StreamRun, stored: Database, hasher: PasswordHasher = ha
 
     A sign-up that arrives late but was made first takes over the account, and its id, from a later one.
     """
-    users = _tracked_users(ByHash("email", bucket_count(stored.users)))
-    links = replace(ROLE_LINKS, layout=ByHash("utilisateur_id", bucket_count(stored.role_links)))
+    users = replace(TRACKED_USERS, layout=ByHash("email", run.bucket_count("users", stored.users)))
+    links = replace(ROLE_LINKS, layout=ByHash("utilisateur_id", run.bucket_count("links", stored.role_links)))
 
     def step(db: Database, batch: DataFrame) -> Database:
         signups = materialize(accounts.with_password_hash(_first_signups(batch), hasher))
@@ -55,34 +56,31 @@ def register_users(run: StreamRun, stored: Database, hasher: PasswordHasher = ha
 
     start = _with_copy(stored, users).overwrite(links, stored.role_links)
     requests = run.feed(API_REQUESTS).where(is_operation("register"))
-    job = f"registrations in {users.layout.buckets} and {links.layout.buckets} buckets"
-    return run.keep_current(job, requests, step, start, growing=[users, links]).read(users)
+    return run.keep_current("registrations", requests, step, start, growing=[users, links]).read(users)
 
 
 def apply_user_changes(run: StreamRun, stored: Database) -> DataFrame:
     """Merge accepted edits and deletions into the users table as they arrive, and return it.
 
-    Callers and targets are judged against the stored tables. Only buckets with a change are rewritten.
+    Callers are judged against the stored tables, so the sessions that may change users are found once, at the start.
+    A micro-batch then reads only those and its own requests, and appends its changes (``sources.user_changes``).
     """
-    users = _tracked_users(ByHash("id", bucket_count(stored.users)))
+    policy = gates.policy_for("update_user", "delete_user")
+    privileged = materialize(gates.privileged_sessions(stored, policy))
 
     def step(db: Database, batch: DataFrame) -> Database:
-        calls = materialize(authorize(stored, guarded_requests(batch)).where(F.col("refusal").isNull()))
-        edits = accounts.last_updates(accounts.decide_updates(stored, calls.where(is_operation("update_user"))))
-        gone = accounts.deleted_ids(accounts.decide_deletions(stored, calls.where(is_operation("delete_user"))))
-        changes = materialize(edits.join(gone.withColumn("deleted", F.lit(True)), "id", "full"))
+        calls = gates.with_known_session(guarded_requests(batch), privileged, policy)
+        calls = read_bodies(calls.withColumn("refusal", gates.gate_refusal(gates.is_authenticated())))
+        # A change to a user who does not exist finds no row when it is merged, so targets need no lookup.
+        edited, deleted = accounts.update_outcome(F.lit(True)), accounts.deletion_outcome(F.lit(True))
+        is_deletion = is_operation("delete_user")
+        accepted = calls.where(F.when(is_deletion, deleted).otherwise(edited).isin("updated", "deleted"))
+        changes = accounts.cut_names(accepted.dropna(subset="target_id")).withColumn("deleted", is_deletion)
+        return user_changes.record(db, changes)
 
-        buckets = parts_of(users, changes)
-        applied = F.struct(F.col("date_modification").alias("ts"), "request_id")
-        is_newer = F.col("request_id").isNull() | (F.struct("edit.ts", "edit.request_id") > applied)
-        rows = db.read(users, buckets).join(changes, "id", "left").where(F.col("deleted").isNull())
-        edited = [*accounts.EDITABLE, "date_modification", "request_id"]
-        rows = accounts.taking_from(rows, "edit", F.col("edit").isNotNull() & is_newer, edited)
-        return db.overwrite_parts(users, buckets, rows)
-
-    requests = run.feed(API_REQUESTS).where(is_operation("update_user", "delete_user"))
-    job = f"user changes in {users.layout.buckets} buckets"
-    return run.keep_current(job, requests, step, _with_copy(stored, users)).read(users)
+    requests = run.feed(API_REQUESTS).where(is_operation(*policy))
+    db = run.keep_current("user changes", requests, step, _with_copy(stored, TRACKED_USERS))
+    return user_changes.with_changes_merged(db).users
 
 
 def _first_signups(requests: DataFrame) -> DataFrame:
@@ -92,9 +90,5 @@ def _first_signups(requests: DataFrame) -> DataFrame:
     return valid.groupBy("email").agg(first.alias("first")).select("email", "first.*")
 
 
-def _tracked_users(layout: ByHash) -> Table:
-    return replace(USERS, fields=(*USERS.fields, Field("request_id", BIGINT)), layout=layout)
-
-
 def _with_copy(stored: Database, users: Table) -> Database:
     return stored.overwrite(users, stored.users.withColumn("request_id", F.lit(None).cast(BIGINT)))

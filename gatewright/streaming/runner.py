@@ -8,7 +8,7 @@ opens only the parts that it has rows for. Executors hold nothing between batche
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -42,6 +42,18 @@ class StreamRun:
     files_per_batch: int | None = None
     every: str | None = None
 
+    @cached_property
+    def folder(self) -> str:
+        return files.output_folder(self.spark, self.out_dir)
+
+    def bucket_count(self, name: str, rows: DataFrame) -> int:
+        """Enough buckets for a table like ``rows`` that rewriting one stays cheap. The first start decides for good."""
+        saved = f"{self.folder}/_buckets/{name}"
+        if not files.exists(self.spark, saved):
+            count = max(MIN_BUCKETS, math.ceil(input_bytes(rows) / BUCKET_BYTES))
+            files.write_text_once(self.spark, saved, str(count))
+        return int(files.read_text(self.spark, saved))
+
     def feed(self, table: Table) -> DataFrame:
         return stream_input(self.spark, self.feed_dir or self.data_dir, table, self.files_per_batch)
 
@@ -60,8 +72,7 @@ class StreamRun:
         version was already published, it is passed over: every row takes effect exactly once. The
         ``growing`` tables are compacted as their small appends pile up.
         """
-        spark = self.spark
-        folder = files.output_folder(spark, self.out_dir)
+        spark, folder = self.spark, self.folder
         origin = [job, files.qualified(spark, self.data_dir), files.qualified(spark, self.feed_dir or self.data_dir)]
         progress = f"{folder}/_progress"
 
@@ -88,11 +99,6 @@ class StreamRun:
         return db
 
 
-def bucket_count(rows: DataFrame) -> int:
-    """Enough buckets for a table that rewriting one of them stays cheap."""
-    return max(MIN_BUCKETS, math.ceil(input_bytes(rows) / BUCKET_BYTES))
-
-
 def accumulate(
     db: Database, subtotals: Table, totals: Table, news: DataFrame, sums: list[Column], shown: Column
 ) -> Database:

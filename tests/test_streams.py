@@ -4,6 +4,7 @@ import random
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -11,9 +12,12 @@ import pytest
 from gatewright import latest_snapshot, read_snapshot
 from gatewright.functions.log_events import BAD_PASSWORD
 from gatewright.jobs import changes, streams, streams_sql
-from gatewright.schema import API_REQUESTS, LOGIN_LOG, PERMISSION_CHECKS, SESSIONS, Table
+from gatewright.schema import API_REQUESTS, LOGIN_LOG, PERMISSION_CHECKS, SESSIONS, USERS, Table
+from gatewright.sources import user_changes
+from gatewright.streaming import runner
+from gatewright.streaming.access import SESSION_DECISIONS
 from gatewright.streaming.logins import DAILY_FAILURES, LOGIN_AUDIT
-from tests.made_up import NOW, log_row, request, session, write_table
+from tests.made_up import NOW, log_row, request, session, user, write_table
 from tests.support import assert_matches_sql, by_key, records, rows, stop_after_publishing, stop_before_publishing
 
 FEEDS_OF = {
@@ -94,6 +98,53 @@ def test_an_earlier_signup_that_arrives_late_takes_the_account_over(spark, servi
     assert by_key(changes.login_users(spark, out, feed_dir=attempts), "request_id", "outcome") == {3: "ok"}
 
 
+def test_an_undated_session_opens_only_the_days_on_which_its_token_was_seen(spark, service, tmp_path, out):
+    stored, feed = service(), tmp_path / "feed"
+    deliver(feed, SESSIONS, [])
+    deliver(feed, API_REQUESTS, [request(day, "profile", f"t{day % 2}", minute=-day * 1440) for day in (1, 2, 3)])
+    streams.stream_session_checks(spark, stored, out_dir=out, feed_dir=str(feed))
+    # The damage is made up for the test: reading this day would now fail.
+    (unrelated,) = Path(out).glob("session_decisions/*/day=2024-01-28/*.parquet")
+    unrelated.write_bytes(b"x" * unrelated.stat().st_size)
+
+    deliver(feed, SESSIONS, [session(1, 1, date_creation=None)])
+    streams.stream_session_checks(spark, stored, out_dir=out, feed_dir=str(feed))
+    revised = read_snapshot(spark, out).read(SESSION_DECISIONS, {"2024-01-27", "2024-01-29"})
+    assert by_key(revised, "request_id", "outcome") == {1: "ok", 3: "ok"}
+
+
+@pytest.mark.parametrize(("share", "copies_written"), [(100, 1), (0, 2)])
+def test_edits_rewrite_the_users_only_once_they_are_a_share_of_them(
+    spark, service, tmp_path, out, monkeypatch, share, copies_written
+):
+    monkeypatch.setattr(user_changes, "MAX_WAITING_FOLDERS", 2)
+    monkeypatch.setattr(user_changes, "MAX_WAITING_SHARE", share)
+    deliveries = [
+        [request(9, "update_user", "t1", 2, nom="Last")],
+        [request(7, "delete_user", "t1", 5)],
+        [request(3, "update_user", "t1", 2, nom="Late")],
+        [request(4, "update_user", "t1", 2, nom="Later"), request(8, "update_user", "t1", 5, nom="Ghost")],
+    ]
+    for arriving in deliveries:
+        deliver(tmp_path / "feed", API_REQUESTS, arriving)
+    streams.stream_user_changes(spark, service(), out_dir=out, feed_dir=str(tmp_path / "feed"), files_per_batch=1)
+    users = by_key(read_snapshot(spark, out).users, "id", "nom", "date_modification")
+    assert sorted(users) == [1, 2, 3, 4] and users[2] == ("Last", NOW + timedelta(minutes=9))
+    assert len(list(Path(out, USERS.name).iterdir())) == copies_written
+
+
+def test_a_stream_resumes_after_the_stored_table_has_grown(spark, service, tmp_path, out, monkeypatch):
+    # The passwords are made up for the test.
+    monkeypatch.setattr(runner, "BUCKET_BYTES", 2000)
+    stored, feed = service(), tmp_path / "feed"
+    deliver(feed, API_REQUESTS, [request(n, "register", email=f"new{n}@example.org", password="a") for n in range(5)])
+    streams.stream_registrations(spark, stored, out_dir=out, feed_dir=str(feed))
+    write_table(Path(stored, "utilisateurs.parquet"), USERS, [user(n) for n in range(1, 900)])
+    deliver(feed, API_REQUESTS, [request(n + 9, "register", email=f"new{n}@example.org", password="b") for n in (4, 5)])
+    created = streams.stream_registrations(spark, stored, out_dir=out, feed_dir=str(feed))
+    assert sorted(by_key(created, "request_id", "email")) == [0, 1, 2, 3, 4, 14]
+
+
 def test_a_running_stream_publishes_each_file_as_it_arrives(spark, service, tmp_path, out):
     feed = tmp_path / "feed"
     deliver(feed, LOGIN_LOG, [log_row(1, 1, NOW, BAD_PASSWORD)])
