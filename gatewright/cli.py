@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -51,27 +51,28 @@ OPTION_TYPES = {
     int: {"type": int},
     float: {"type": float},
     tuple[str, ...]: {"nargs": "+"},
+    tuple[int, ...]: {"nargs": "+", "type": int},
     datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM:SS"},
     timedelta: {"type": lambda text: timedelta(seconds=float(text)), "metavar": "SECONDS"},
     Connection: {"type": lambda path: Connection(**json.loads(Path(path).read_text())), "metavar": "JSON_FILE"},
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gatewright", description="Identity and login-audit jobs on Spark.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="gatewright", description="Run one job on Spark.")
     parser.add_argument("--local-cores", type=int, help="run on this machine instead of the submitted cluster")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--result-dir", help="write the result here as Parquet instead of previewing it")
@@ -80,10 +81,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job. A preview of its result leaves out session tokens, since consoles are logged."""
-    options = vars(build_parser().parse_args(arguments))
-    job, result_dir = all_jobs()[options.pop("job")], options.pop("result_dir")
+    options = vars(build_parser(modules).parse_args(arguments))
+    job, result_dir = all_jobs(modules)[options.pop("job")], options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gatewright").setLevel(logging.INFO)
     spark = build_session(options.pop("local_cores"))

@@ -1,6 +1,7 @@
 """What the jobs in ``access`` return, in plain DuckDB SQL."""
 
-from gatewright.jobs.shared_sql import GATED, HELD, NOW, STATUS
+from gatewright.jobs.answers_sql import SERVE_USER_DETAILS, SERVE_USER_PAGES
+from gatewright.jobs.shared_sql import DECISIONS, GATED, HELD, NOW, STATUS
 
 EFFECTIVE_PERMISSIONS = f"""
 WITH {HELD}
@@ -89,3 +90,38 @@ SELECT min(request_id) AS first_request_id, reason, session_id, utilisateur_id,
 FROM judged WHERE reason IS NOT NULL
 GROUP BY token, reason, session_id, utilisateur_id
 """
+
+ADMINISTRATOR_ACTIVITY = f"""
+WITH {DECISIONS},
+acts AS (
+    SELECT caller_id, caller_email, operation = 'update_user' AS edit, outcome IN ('updated', 'deleted') AS made,
+           edit AND verdict = 'ok' AND actif IS NOT TRUE
+                AND target_id IN (SELECT id FROM utilisateurs WHERE actif) AS deactivation
+    FROM gated
+    JOIN (SELECT request_id, outcome FROM updates UNION ALL SELECT request_id, outcome FROM deletions)
+    USING (request_id)
+    WHERE caller_id IS NOT NULL)
+SELECT caller_id AS utilisateur_id, caller_email AS email,
+       count(*) FILTER (edit AND made) AS edits_made,
+       count(*) FILTER (edit AND NOT made) AS edits_refused,
+       count(*) FILTER (deactivation AND made) AS deactivations_made,
+       count(*) FILTER (deactivation AND NOT made) AS deactivations_refused,
+       count(*) FILTER (NOT edit AND made) AS deletions_made,
+       count(*) FILTER (NOT edit AND NOT made) AS deletions_refused
+FROM acts GROUP BY ALL
+"""
+
+DIRECTORY_EXPOSURE = f"""
+WITH answers AS (
+    SELECT request_id, true AS is_page, user_ids FROM ({SERVE_USER_PAGES}) WHERE outcome = 'ok'
+    UNION ALL
+    SELECT request_id, false, [target_id] FROM ({SERVE_USER_DETAILS}) WHERE outcome = 'ok')
+SELECT utilisateur_id, email,
+       count(*) FILTER (is_page) AS page_requests,
+       count(*) FILTER (NOT is_page) AS detail_requests,
+       len(flatten(list(user_ids))) AS records_shown,
+       len(list_distinct(flatten(list(user_ids)))) AS users_seen,
+       users_seen / (SELECT count(*) FROM utilisateurs) AS share_seen
+FROM answers JOIN ({AUTHORIZE_REQUESTS}) USING (request_id)
+GROUP BY utilisateur_id, email
+"""

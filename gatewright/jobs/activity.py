@@ -1,19 +1,25 @@
 """Jobs that report on logins and sessions."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewright.jobs import SNAPSHOT_TIME
 from gatewright.operators import activity, session_load
+from gatewright.operators.access import of_users
+from gatewright.plans.sizes import fits_broadcast
+from gatewright.plans.staging import materialize
 from gatewright.schema import LOGIN_LOG
 from gatewright.sources.snapshots import publish_once, read_snapshot
 
 
-def login_history(spark: SparkSession, data_dir: str, depth: int = activity.HISTORY_DEPTH) -> DataFrame:
-    """The newest log rows of every user, numbered from 1."""
-    return activity.login_history(read_snapshot(spark, data_dir).log, depth)
+def login_history(
+    spark: SparkSession, data_dir: str, depth: int = activity.HISTORY_DEPTH, user_ids: tuple[int, ...] | None = None
+) -> DataFrame:
+    """The newest log rows of every user, or of the given ones, numbered from 1."""
+    return activity.login_history(of_users(read_snapshot(spark, data_dir), user_ids).log, depth)
 
 
 def failed_logins_by_day(
@@ -54,15 +60,18 @@ def deleted_account_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_deleted_account_traces(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the log with the personal data of deleted accounts blanked, and return those rows as they now are.
 
-    Only days with such rows are rewritten. The input still holds the data until its owner retires those days.
+    Every row without a user that carries a deleted account's email is erased, later attempts to log in with it
+    included. Only days with such rows are rewritten. The input holds the data until its owner retires those days.
     """
 
     def build():
         db = read_snapshot(spark, data_dir)
-        return db.revise(LOGIN_LOG, db.log.where(activity.is_trace()), activity.erase_traces, unshuffled=True), {}
+        emails = materialize(activity.deleted_emails(db.log))
+        touched, erase = activity.rows_to_erase(db.log, emails), partial(activity.erase, emails)
+        return db.revise(LOGIN_LOG, touched, erase, unshuffled=fits_broadcast(emails)), {}
 
     published = publish_once(spark, "erase_deleted_account_traces", [data_dir], out_dir, build)
-    return published.database.log.where(activity.is_trace())
+    return published.database.log.where(activity.is_erased())
 
 
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

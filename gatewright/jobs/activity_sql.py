@@ -77,11 +77,10 @@ WHERE utilisateur_id IS NULL
 GROUP BY ALL
 """
 
-ERASE_DELETED_ACCOUNT_TRACES = """
-SELECT * REPLACE ('' AS email_tentative, NULL::VARCHAR AS adresse_ip, NULL::VARCHAR AS user_agent)
+ERASE_DELETED_ACCOUNT_TRACES = f"""
+SELECT * REPLACE ('erased ' || id AS email_tentative, NULL::VARCHAR AS adresse_ip, NULL::VARCHAR AS user_agent)
 FROM logs_connexion
-WHERE utilisateur_id IS NULL
-  AND message IN ('Connexion réussie', 'Déconnexion', 'Mot de passe incorrect', 'Compte désactivé')
+WHERE utilisateur_id IS NULL AND email_tentative IN (SELECT email_tentative FROM ({DELETED_ACCOUNT_TRACES}))
 """
 
 PEAK_CONCURRENT_SESSIONS = f"""

@@ -1,6 +1,6 @@
 """What the jobs in ``answers`` return, in plain DuckDB SQL."""
 
-from gatewright.jobs.shared_sql import GATED, PROFILES, REQUESTS, STATUS, shown_if
+from gatewright.jobs.shared_sql import DECISIONS, GATED, PROFILES, REQUESTS, STATUS, shown_if
 
 _OK = "outcome = 'ok'"
 
@@ -66,3 +66,31 @@ SELECT request_id, {STATUS}, outcome, target_id, if({_OK}, coalesce(names, []),
 FROM (SELECT request_id, target_id, gate AS outcome FROM gated WHERE operation = 'user_permissions')
 LEFT JOIN lists ON utilisateur_id = target_id
 """
+
+SERVE_CHANGE_ANSWERS = f"""
+WITH {DECISIONS},
+changes AS (
+    SELECT request_id, operation, outcome, 0 AS id, email, nom[:100] AS nom, prenom[:100] AS prenom, actif, ts
+    FROM signups
+    UNION ALL SELECT request_id, operation, outcome, target_id, email, nom, prenom, actif, ts FROM updates
+    UNION ALL SELECT request_id, 'delete_user', outcome, target_id, email, nom, prenom, NULL, NULL FROM deletions),
+described AS (
+    SELECT *, struct_pack(id, email, nom, prenom) AS who, strftime(ts, '%Y-%m-%dT%H:%M:%S.%gZ') AS moment FROM changes)
+SELECT request_id, operation, {STATUS},
+       CASE outcome
+           WHEN 'created' THEN json_object('message', 'Utilisateur créé avec succès',
+                                           'user', struct_insert(who, date_creation := moment))
+           WHEN 'updated' THEN json_object('message', 'Utilisateur mis à jour',
+                                           'user', struct_insert(who, actif := actif, date_modification := moment))
+           WHEN 'deleted' THEN json_object('message', 'Utilisateur supprimé', 'user', who)
+           WHEN 'missing_fields' THEN json_object('error', 'Email et mot de passe requis')
+           WHEN 'duplicate_email' THEN json_object('error', 'Email déjà utilisé')
+           WHEN 'missing_token' THEN json_object('error', 'Token manquant')
+           WHEN 'invalid_token' THEN json_object('error', 'Token invalide ou expiré')
+           WHEN 'forbidden' THEN json_object('error', 'Permission refusée')
+           WHEN 'not_found' THEN json_object('error', 'Utilisateur non trouvé')
+           WHEN 'self_delete' THEN json_object('error', 'Vous ne pouvez pas supprimer votre propre compte')
+           WHEN 'invalid' THEN json_object('error', 'Erreur serveur')
+       END::VARCHAR AS answer
+FROM described
+"""

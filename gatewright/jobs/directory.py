@@ -8,9 +8,9 @@ from gatewright.sources.files import output_folder
 from gatewright.sources.snapshots import read_snapshot
 
 
-def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user with the names of all their roles."""
-    return directory.user_profiles(read_snapshot(spark, data_dir))
+def user_profiles(spark: SparkSession, data_dir: str, user_ids: tuple[int, ...] | None = None) -> DataFrame:
+    """Every user, or the given ones, with the names of all their roles."""
+    return directory.user_profiles(access.of_users(read_snapshot(spark, data_dir), user_ids))
 
 
 def permission_lists(spark: SparkSession, data_dir: str) -> DataFrame:

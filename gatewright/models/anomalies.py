@@ -1,9 +1,9 @@
 """How unusual each login is for its user, in bits of surprise."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatewright.functions.clock import is_weekend
+from gatewright.functions.clock import day_of, is_weekend
 from gatewright.functions.log_events import is_login
 from gatewright.models.habits import block_of_day
 from gatewright.operators.activity import LOG_ORDER
@@ -16,10 +16,10 @@ def login_anomaly_scores(log: DataFrame) -> DataFrame:
     """Score every login by its time of week, its address and its client. A higher ``score`` is stranger.
 
     For each trait, the chance of the login's value blends the user's earlier logins with the share that the
-    value has among all logins (Witten-Bell smoothing). The more different values a user has shown, the more
-    weight the common share gets. So a new address surprises little for someone who travels, or if it is a
-    busy office, and much for a creature of habit at an address nobody uses. A trait that is not recorded,
-    or that has no history yet, adds nothing.
+    value had among everyone's logins of earlier days (Witten-Bell smoothing). The more different values a user has
+    shown, the more weight the common share gets. So a new address surprises little for someone who travels, or if
+    it is a busy office, and much for a creature of habit at an address nobody uses. A trait that is not recorded,
+    or that has no history yet, adds nothing. No later login changes a score.
     """
     traits = {
         "time": F.struct(block_of_day(), is_weekend("date_heure")),
@@ -27,15 +27,14 @@ def login_anomaly_scores(log: DataFrame) -> DataFrame:
         "client": F.col("user_agent"),
     }
     codes = [F.when(value.isNotNull(), F.xxhash64(value)).alias(trait) for trait, value in traits.items()]
-    logins = materialize(log.where(is_login()).select("utilisateur_id", *LOG_ORDER, *codes))
+    day = day_of("date_heure").alias("day")
+    scored = materialize(log.where(is_login()).select("utilisateur_id", *LOG_ORDER, day, *codes))
 
-    scored = logins
+    shares = materialize(_earlier_shares(scored.unpivot("day", list(traits), "trait", "value").dropna()))
     for trait in traits:
-        recorded = logins.where(F.col(trait).isNotNull())
-        shares = recorded.groupBy(trait).count()
-        shares = shares.select(trait, (F.col("count") / recorded.agg(F.count("*")).scalar()).alias(f"{trait}_share"))
         scored = with_earlier(scored, ["utilisateur_id", trait], LOG_ORDER, **{f"{trait}_seen": Total(F.lit(1))})
-        scored = lookup(scored, shares, trait, "id")
+        own_shares = shares.where(F.col("trait") == trait).drop("trait").toDF(trait, "day", f"{trait}_share")
+        scored = lookup(scored, own_shares, [trait, "day"], "id")
 
     history = {"earlier_logins": Total(F.lit(1))}
     for trait in traits:
@@ -50,6 +49,22 @@ def login_anomaly_scores(log: DataFrame) -> DataFrame:
     )
 
 
+def _earlier_shares(observed: DataFrame) -> DataFrame:
+    """For each ``trait``, ``value`` and ``day``, the value's share of the days before, by Laplace's rule of succession.
+
+    Each window holds one row per day.
+    """
+
+    def before(*key: str) -> DataFrame:
+        earlier_days = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        daily = observed.groupBy(*key, "day").count()
+        return daily.withColumn("count", F.coalesce(F.sum("count").over(earlier_days), F.lit(0)))
+
+    totals = before("trait").withColumnRenamed("count", "total")
+    shares = lookup(before("trait", "value"), totals, ["trait", "day"], "value")
+    return shares.select("trait", "value", "day", ((F.col("count") + 1) / (F.col("total") + 2)).alias("share"))
+
+
 def _surprise(trait: str) -> Column:
     seen, logins, values, share = (F.col(f"{trait}_{name}") for name in ("seen", "logins", "values", "share"))
     return F.coalesce(F.log2(F.try_divide(logins + values, seen + values * share)), F.lit(0.0))

@@ -3,6 +3,8 @@
 Permissions reach users only through roles. Lists of permissions include inactive users; checks refuse them.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from gatewright.database import Database
 from gatewright.functions.documents import or_empty, ordered_list
 from gatewright.functions.outcomes import first_match
 from gatewright.plans.joins import lookup, lookup_catalog
+from gatewright.schema import USERS, dependants
 
 PERMISSION_KEY = ["ressource", "action"]
 
@@ -24,6 +27,15 @@ def users_by_id(db: Database, *columns: Column | str) -> DataFrame:
     return db.users.select(F.col("id").alias("utilisateur_id"), *columns)
 
 
+def of_users(db: Database, ids: Collection[int] | None) -> Database:
+    """Only the users with these ``ids`` and the rows that point to them, filtered in the scans. None keeps all."""
+    if ids is None:
+        return db
+    for table, column in [(USERS, "id"), *[(child, key.column) for child, key in dependants(USERS)]]:
+        db = db.overwrite(table, db.read(table).where(F.col(column).isin(list(ids))))
+    return db
+
+
 def active_user_ids(db: Database) -> DataFrame:
     return users_by_id(db, "actif").where("actif").drop("actif")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gatewright.functions import log_events as events
 from gatewright.functions.clock import day_of, duration, seconds_between, week_of
 from gatewright.operators.sessions import SESSION_LIFETIME
+from gatewright.plans.joins import lookup
 from gatewright.plans.ordered import Latest, first_rows, with_earlier
 from gatewright.schema import LOGIN_LOG
 
@@ -113,10 +114,27 @@ def is_trace() -> Column:
     return F.col("utilisateur_id").isNull() & F.col("message").isin(of_known_user)
 
 
-def erase_traces(log: DataFrame) -> DataFrame:
-    """The log with the email, address and client of every trace blanked. Daily counts stay as they were."""
-    blanks = {"email_tentative": "", "adresse_ip": None, "user_agent": None}
-    return log.withColumns({name: F.when(is_trace(), blank).otherwise(F.col(name)) for name, blank in blanks.items()})
+def is_erased() -> Column:
+    return F.col("email_tentative") == _placeholder()
+
+
+def deleted_emails(log: DataFrame) -> DataFrame:
+    """The distinct ``email_tentative`` values that traces still show."""
+    return log.where(is_trace() & ~is_erased()).select("email_tentative").distinct()
+
+
+def rows_to_erase(log: DataFrame, emails: DataFrame) -> DataFrame:
+    """The rows without a user that carry one of the ``emails``, whatever their message."""
+    return lookup(log.where(F.col("utilisateur_id").isNull()), emails, "email_tentative", "id", "left_semi")
+
+
+def erase(emails: DataFrame, log: DataFrame) -> DataFrame:
+    """The log without the email, address and client of the ``rows_to_erase``. Daily counts stay as they were."""
+    ownerless = F.col("utilisateur_id").isNull()
+    marked = lookup(log.where(ownerless), emails.withColumn("deleted", F.lit(True)), "email_tentative", "id")
+    blanks = {"email_tentative": _placeholder(), "adresse_ip": None, "user_agent": None}
+    erased = {name: F.when(F.col("deleted"), blank).otherwise(F.col(name)) for name, blank in blanks.items()}
+    return log.where(~ownerless).unionByName(marked.withColumns(erased).drop("deleted"))
 
 
 def deleted_account_traces(users: DataFrame, log: DataFrame) -> DataFrame:
@@ -133,3 +151,8 @@ def deleted_account_traces(users: DataFrame, log: DataFrame) -> DataFrame:
         )
         .join(owners, "email_tentative", "left")
     )
+
+
+def _placeholder() -> Column:
+    """It differs from row to row, so erased rows neither reveal that they belong together nor look like an attack."""
+    return F.concat(F.lit("erased "), "id")

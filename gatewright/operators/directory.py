@@ -10,8 +10,9 @@ from gatewright.functions.documents import or_empty, to_document
 from gatewright.functions.text import ascii_lower
 from gatewright.operators.access import permission_lists, users_and_links
 from gatewright.plans.joins import lookup, lookup_catalog
-from gatewright.plans.ordered import Total, with_earlier
+from gatewright.plans.ordered import Total, value_at, with_earlier
 from gatewright.plans.staging import materialize
+from gatewright.schema import ROLE_LINKS, USERS
 
 PROFILE_COLUMNS = ["id", "email", "nom", "prenom", "actif", "date_creation", "roles"]
 DETAIL_COLUMNS = ["id", "email", "nom", "prenom", "actif", "date_creation", "date_modification", "roles"]
@@ -58,10 +59,15 @@ def user_positions(db: Database) -> DataFrame:
 
 
 def list_users(db: Database, page: int | None = None, limit: int | None = None) -> DataFrame:
-    """One page of profiles in id order. A deep page costs no more than the first."""
+    """One page of profiles in id order. Its ends are found by counting, so only the page itself is sorted."""
     page, limit = _paging(page, limit)
-    on_page = user_positions(db).where(F.col("position").between((page - 1) * limit, page * limit - 1))
-    return user_profiles(db, on_page).orderBy("id")
+    first, beyond = (value_at(db.users, "id", position) for position in ((page - 1) * limit, page * limit))
+
+    def on_page(column: str) -> Column:
+        return (F.col(column) >= F.lit(first)) & F.coalesce(F.col(column) < F.lit(beyond), F.lit(True))
+
+    db = db.overwrite(USERS, db.users.where(on_page("id")))
+    return user_profiles(db.overwrite(ROLE_LINKS, db.role_links.where(on_page("utilisateur_id")))).orderBy("id")
 
 
 def page_info(db: Database, page: int | None = None, limit: int | None = None) -> DataFrame:

@@ -1,4 +1,16 @@
-"""The token check and the permission check as functions that any SQL query can call."""
+"""The token check and the permission check as functions that SQL queries can call.
+
+Both work in SELECT, WHERE, GROUP BY and aggregates, and the permission check also in JOIN ... ON. Spark rules out
+the other places, and each has a rewrite:
+
+- No SQL function may stand in ORDER BY. Select the call under a name and order by that name.
+- The token check compares times inside a subquery, which Spark cannot plan in JOIN ... ON. Put the call in the
+  WHERE of the joined side, which means the same for inner and for outer joins.
+
+A call is a join on its arguments. Where one user or token holds a large share of the rows, group by it in a
+subquery and call the function on the groups, as ``USER_RIGHTS`` does. End that subquery with ``DISTRIBUTE BY`` the
+same key, or the optimizer moves the call below the grouping.
+"""
 
 from datetime import datetime
 
@@ -23,10 +35,9 @@ CREATE OR REPLACE TEMPORARY FUNCTION utilisateur_a_permission(
 )
 RETURNS BOOLEAN
 COMMENT 'Whether the user is active and a role grants them this action on this resource'
-RETURN EXISTS (
-    SELECT 1 FROM usable_permissions
-    WHERE utilisateur_id = asked_user AND ressource = asked_ressource AND action = asked_action
-)
+RETURN (
+    (asked_user, asked_ressource, asked_action) IN (SELECT utilisateur_id, ressource, action FROM usable_permissions)
+) IS TRUE
 """
 
 SESSION_VALIDITY = """
@@ -39,7 +50,7 @@ SELECT utilisateur_id,
        utilisateur_a_permission(utilisateur_id, 'users', 'read') AS can_read,
        utilisateur_a_permission(utilisateur_id, 'users', 'write') AS can_write,
        utilisateur_a_permission(utilisateur_id, 'users', 'delete') AS can_delete
-FROM (SELECT DISTINCT utilisateur_id FROM {sessions})
+FROM (SELECT DISTINCT utilisateur_id FROM {sessions} DISTRIBUTE BY utilisateur_id)
 """
 
 

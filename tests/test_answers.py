@@ -5,11 +5,13 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gatewright.jobs import access, answers, directory
+from gatewright.operators import serving
 from gatewright.schema import LOGIN_LOG, USERS
 from tests.made_up import request, user
-from tests.support import by_key, rows, values
+from tests.support import by_key, physical_plan, records, rows, settings, values
 
 PROFILE = {
     "id": 2,
@@ -53,6 +55,34 @@ def test_a_page_has_its_users_and_its_figures(spark, service, out):
     }
 
 
+def test_a_page_of_everyone_is_expanded_on_many_tasks_and_answered_whole(spark, service, out, monkeypatch):
+    monkeypatch.setattr(serving, "PAGE_CHUNK", 7)
+    everyone = list(range(1, 501))
+    huge = request(1, "list_users", "t1") | {"query_limit": "2147483647"}
+    served = answers.serve_user_pages(spark, service({USERS: [user(n) for n in reversed(everyone)]}, [huge]), out)
+    assert values(served, "user_ids") == [tuple(everyone)]
+    assert [profile["id"] for profile in written_answers(out)[1]["users"]] == everyone
+
+    slots = serving.page_slots(served.select("page", "page_limit", "total"))
+    assert max(values(slots.groupBy(F.spark_partition_id()).count(), "count")) < len(everyone) / 2
+
+
+def test_changes_are_answered_in_the_services_words(spark, service, out):
+    calls = [
+        request(1, "register", email="new@example.org", password="top secret", nom="É"),
+        request(2, "delete_user", "t1", 1),
+        request(3, "update_user", "t1", 2) | {"body": "{"},
+    ]
+    served = by_key(answers.serve_change_answers(spark, service(requests=calls), out), "request_id", "new_id", "answer")
+    assert served[1][1] == (
+        '{"message":"Utilisateur créé avec succès","user":{"id":0,"email":"new@example.org","nom":"É","prenom":null,'
+        '"date_creation":"2024-01-30T12:01:00.000Z"}}'
+    )
+    written = written_answers(out)
+    assert written[1]["user"]["id"] == served[1][0] > 5 and served[3] == (None, None) and 3 not in written
+    assert written[2] == {"error": "Vous ne pouvez pas supprimer votre propre compte"}
+
+
 def test_permission_lists_cover_inactive_and_unknown_users(spark, service, out):
     calls = [request(1, "user_permissions", "t5", 4), request(2, "user_permissions", "t5", 99)]
     answers.serve_permission_lists(spark, service(requests=calls), out)
@@ -116,6 +146,53 @@ def test_the_checks_stay_callable_in_later_sql(spark, service):
     assert by_key(later, "n", "valid", "allowed") == {n: (n == 1, n == 1) for n in range(1, 6)}
 
 
+@pytest.mark.parametrize(
+    "call",
+    ["est_token_valide(token, TIMESTAMP_NTZ '2024-01-30 12:00:00')", "utilisateur_a_permission(who, 'users', 'write')"],
+)
+def test_the_checks_in_every_place_of_a_query(spark, service, large_plans, call):
+    access.sql_access_functions(spark, service())
+    asked = "WITH asked(n, token, who) AS (VALUES (1, 'revoked', 2), (2, 't1', 1), (3, NULL, NULL))"
+    expected = {
+        f"SELECT n FROM asked WHERE {call}": [2],
+        f"SELECT n FROM asked WHERE NOT {call} ORDER BY n": [1, 3],
+        f"SELECT sum(n) AS total FROM asked GROUP BY {call} ORDER BY total": [2, 4],
+        f"SELECT count_if({call}) FROM asked": [1],
+        f"SELECT n, {call} AS passes FROM asked ORDER BY passes, n": [1, 3, 2],
+        f"SELECT n FROM range(1, 3) LEFT JOIN (SELECT n FROM asked WHERE {call}) ON n = id ORDER BY id": [None, 2],
+    }
+    if "permission" in call:
+        expected[f"SELECT n FROM range(9) JOIN asked ON n = id AND {call}"] = [2]
+        expected[f"SELECT n FROM range(1, 3) LEFT JOIN asked ON n = id AND {call} ORDER BY id"] = [None, 2]
+    for query, first_column in expected.items():
+        result = spark.sql(f"{asked} {query}")
+        assert [row[0] for row in result.collect()] == first_column and "NestedLoop" not in physical_plan(result)
+
+
+def test_grouping_first_sends_a_hot_user_to_the_check_once(spark, service, large_plans):
+    own_plan = physical_plan(access.sql_access_functions(spark, service()))
+    assert "first(exists" not in own_plan
+    hot = spark.range(30_000).selectExpr("if(id % 3 = 0, 1, id + 9) AS who")
+    grouped = "SELECT who, count(*) AS n FROM {hot} GROUP BY who DISTRIBUTE BY who"
+    result = spark.sql(f"SELECT n, utilisateur_a_permission(who, 'users', 'write') AS may FROM ({grouped})", hot=hot)
+    plan = physical_plan(result)
+    assert plan.index("ExistenceJoin") < plan.index("partial_count") and rows(result)[10_000, True] == 1
+
+
+def test_the_gates_scan_each_table_once_on_large_data(spark, hostile, large_plans):
+    plan = physical_plan(access.authorize_requests(spark, hostile))
+    assert "_salt" in plan and plan.count("FileScan") == 6
+
+
+def test_a_few_requests_filter_the_large_tables_behind_the_gates(spark, samples, service):
+    stored = samples / "sf0.1"
+    feed = service(requests=records(stored, "api_requests")[:60])
+    expected = rows(access.authorize_requests(spark, stored, feed))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        gated = access.authorize_requests(spark, stored, feed)
+        assert physical_plan(gated).count("LeftSemi, BuildRight") >= 3 and rows(gated) == expected
+
+
 def test_another_policy_guards_other_operations(spark, service):
     calls = [request(1, "remove.post", "t1"), request(2, "remove.post", "t2"), request(3, "profile", "t1")]
     gated = access.authorize_requests(spark, service(requests=calls), policy={"remove.post": ("posts", "delete")})

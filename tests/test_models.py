@@ -165,9 +165,10 @@ def test_anomaly_scores_equal_walking_through_the_log(spark, hostile, large_plan
     expected = {row["id"]: 0.0 for row in logins}
     for trait in ("time", "adresse_ip", "user_agent"):
         recorded = [row for row in logins if row[trait] is not None]
-        everyone, histories = Counter(row[trait] for row in recorded), defaultdict(Counter)
+        histories = defaultdict(Counter)
         for row in recorded:
-            own, share = histories[row["utilisateur_id"]], everyone[row[trait]] / len(recorded)
+            earlier = [other[trait] for other in recorded if other["date_heure"].date() < row["date_heure"].date()]
+            own, share = histories[row["utilisateur_id"]], (earlier.count(row[trait]) + 1) / (len(earlier) + 2)
             if own:
                 expected[row["id"]] -= np.log2((own[row[trait]] + len(own) * share) / (own.total() + len(own)))
             own[row[trait]] += 1

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from gatewright import Database, publish, read_snapshot
 from gatewright.functions.clock import clock_time
-from gatewright.jobs import access, activity, storage, storage_sql
+from gatewright.functions.log_events import BAD_PASSWORD, UNKNOWN_EMAIL
+from gatewright.jobs import access, activity, storage, storage_sql, threats
 from gatewright.operators.profiling import require_equal
 from gatewright.schema import LOGIN_LOG, ROLE_LINKS, STORED_TABLES, USERS
 from gatewright.session import shared_folder
 from gatewright.sources.exports import FORMAT_OPTIONS, read_export, write_exports
 from gatewright.sources.snapshots import latest_snapshot
-from tests.made_up import NOW, links, user
+from tests.made_up import NOW, links, log_row, user, write_table
 from tests.support import assert_matches_sql, by_key, records, rows, settings, stop_before_publishing, values
 
 
@@ -140,6 +141,13 @@ def test_overlapping_deliveries_archive_each_row_once(spark, hostile, service, o
     assert rows(read_snapshot(spark, out).log) == rows(read_snapshot(spark, hostile).log)
 
 
+def test_overlapping_files_of_one_delivery_archive_each_row_once(spark, tmp_path, out):
+    log, files = [log_row(n, 1, NOW) for n in range(10)], tmp_path / "delivery" / "logs_connexion.parquet"
+    write_table(files / "a.parquet", LOGIN_LOG, log[:6])
+    write_table(files / "b.parquet", LOGIN_LOG, log[4:])
+    assert rows(storage.archive_login_log(spark, files.parent, out)) == {("2024-01-30", 10, 0, 0, 9): 1}
+
+
 def test_a_purge_loses_no_row_and_changes_no_token_check(spark, hostile, out):
     storage.purge_dead_sessions(spark, hostile, out)
     purged = latest_snapshot(spark, out)
@@ -156,6 +164,20 @@ def test_erasure_changes_only_the_rows_of_deleted_accounts(spark, hostile, out):
     assert rows(read_snapshot(spark, out).log) == rows(others) + rows(erased)
 
 
+def test_erasure_leaves_no_personal_data_and_invents_no_attack(spark, service, out):
+    # The emails, addresses and clients are made up for the test.
+    personal = {"email_tentative": "gone@example.org", "adresse_ip": "192.0.2.7", "user_agent": "gone-browser"}
+    log = [log_row(n, None, NOW, message, **personal) for n, message in enumerate([BAD_PASSWORD, UNKNOWN_EMAIL, None])]
+    log += [log_row(n, None, NOW, BAD_PASSWORD, email_tentative=f"gone{n}@example.org") for n in range(3, 9)]
+    stranger = log_row(9, None, NOW, UNKNOWN_EMAIL, email_tentative="never@example.org", adresse_ip="192.0.2.9")
+    erased = activity.erase_deleted_account_traces(spark, service({LOGIN_LOG: [*log, stranger]}), out)
+
+    left = str(rows(read_snapshot(spark, out).log))
+    assert values(erased, "id") == list(range(9))
+    assert "gone" not in left and "192.0.2.7" not in left and "never@example.org" in left and "192.0.2.9" in left
+    assert not rows(threats.brute_force_bursts(spark, out))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
