@@ -1,5 +1,6 @@
 """Joins from many rows to few per key, safe when one key holds a large share of the many."""
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
@@ -88,7 +89,7 @@ def _hot_keys(rows: DataFrame, key_hash: Column, spread_by: str) -> pa.Table:
     """The hashes of the hot keys, each with its number of salts.
 
     The probe only chooses how widely to spread each key; every row takes part in the join. It runs once, here,
-    so a plan that nests lookups does not repeat it.
+    so a plan that nests lookups does not repeat it, and on as small a share of the tasks as it counts of the rows.
     """
     max_salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
     salts = F.least(F.ceil(F.col("count") * PROBE_STRIDE / ROWS_PER_SALT), F.lit(max_salts))
@@ -96,6 +97,7 @@ def _hot_keys(rows: DataFrame, key_hash: Column, spread_by: str) -> pa.Table:
         rows.where(F.pmod(F.xxhash64(spread_by), F.lit(PROBE_STRIDE)) == 0)
         .groupBy(key_hash.alias("_hot_key"))
         .count()
+        .coalesce(math.ceil(shuffle_partitions(rows) / PROBE_STRIDE))
         .where(salts > 1)
         .orderBy(F.desc("count"), "_hot_key")
         .limit(MAX_HOT_KEYS)
