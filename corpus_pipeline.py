@@ -2,15 +2,18 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the data folder, which
 also holds the labels and the benchmark. All but the last return documents with the columns that they were given.
+
+A null text is treated as an empty one. A row without an id is scored and encoded, but compared with nothing. Rows
+that repeat an id stay or go together, unless their texts score differently. Empty tables give empty tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatewright.llm.data_folder import MIN_QUALITY, piece_ids, quality_model, read_table
 from gatewright.llm.decontamination import without_contaminated
 from gatewright.llm.jaccard_join import without_near_duplicates
-from gatewright.llm.jobs import MIN_QUALITY, piece_ids, quality_model, read_table
-from gatewright.llm.line_dedup import without_repeated_lines
+from gatewright.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from gatewright.llm.quality import without_low_quality
 from gatewright.plans.staging import materialize
 
@@ -21,8 +24,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each widely repeated line in one document only. Every document stays, with its new length."""
-    return without_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    """Leave each widely repeated line in one document only. A document goes only if it loses every line."""
+    kept = apply_bitmaps(docs, keep_bitmaps(docs), drop_emptied=True)
+    return kept.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -112,8 +112,8 @@ def embedding_components(
         schema = "node long, bucket long, left long, right long, table int, block long"
         close = materialize(tiles.mapInArrow(partial(_screen, hashing), schema))
         wanted = maybe_among(vectors, close, "node").join(distinct, ["node", "version"]).dropDuplicates(["node"])
-        verify = partial(_verify, hashing)
-        found = materialize(_by_tile(close.join(wanted, "node")).mapInArrow(verify, "node long, neighbour long, n long"))
+        tiles = _by_tile(close.join(wanted, "node"))
+        found = materialize(tiles.mapInArrow(partial(_verify, hashing), "node long, neighbour long, n long"))
 
         linked = found.groupBy("node").agg(F.sum("n").alias("n")).join(connected_components(found), "node")
         component = F.coalesce("component", "node")

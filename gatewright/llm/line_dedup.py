@@ -57,20 +57,23 @@ def keep_bitmaps(documents: DataFrame, min_length: int = 20, min_documents: int
     return finished(documents.sparkSession, decide)
 
 
-def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame, with_counts: bool = False) -> DataFrame:
+def apply_bitmaps(
+    documents: DataFrame, bitmaps: DataFrame, with_counts: bool = False, drop_emptied: bool = False
+) -> DataFrame:
     """Every row and column of ``documents``, with only the kept lines in ``text``.
 
-    A text that loses no line is left as it is, even if null; one that loses every line becomes empty.
-    ``with_counts`` adds ``n_lines`` and ``n_dropped``, in place of any columns of those names.
+    A text that loses no line is left as it is, even if null. One that loses every line becomes empty, or with
+    ``drop_emptied`` its row goes. ``with_counts`` adds ``n_lines`` and ``n_dropped``, replacing columns so named.
     """
-    changed = bitmaps.where(F.col("n_dropped") > 0).select("doc_id", "text_hash", "n_dropped", "keep_runs")
     text_hash = F.xxhash64(text_for_python(documents))
     rows = documents.select(F.struct("*").alias("row"), "doc_id", text_hash.alias("text_hash"))
     kept = F.array_join(_kept_lines(F.col("lines"), F.col("keep_runs")), "\n")
     columns = {"text": F.when(F.col("keep_runs").isNull(), F.col("row.text")).otherwise(kept)}
     if with_counts:
         columns |= {"n_lines": F.size("lines").cast("long"), "n_dropped": F.coalesce("n_dropped", F.lit(0))}
-    joined = rows.join(changed, ["doc_id", "text_hash"], "left")
+    joined = rows.join(bitmaps.where(F.col("n_dropped") > 0), ["doc_id", "text_hash"], "left")
+    if drop_emptied:
+        joined = joined.where(F.coalesce(F.col("n_dropped") < F.col("n_lines"), F.lit(True)))
     return unpacked(computed_once(joined, lines=F.split(F.coalesce("row.text", F.lit("")), "\n")), columns)
 
 

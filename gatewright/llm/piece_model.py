@@ -17,6 +17,7 @@ class PieceModel:
     scores: list[float]
     kinds: list[int]
     algorithm: int
+    character_map: bytes
     add_dummy_prefix: bool
     remove_extra_whitespaces: bool
 
@@ -34,6 +35,7 @@ class PieceModel:
             scores=[struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries],
             kinds=[entry.get(3, NORMAL) for entry in entries],
             algorithm=trainer.get(3, UNIGRAM),
+            character_map=normalizer.get(2, b""),
             add_dummy_prefix=bool(normalizer.get(3, True)),
             remove_extra_whitespaces=bool(normalizer.get(4, True)),
         )
@@ -41,7 +43,6 @@ class PieceModel:
             "an algorithm other than unigram or BPE": model.algorithm not in (UNIGRAM, BPE),
             "no byte fallback": model.kinds.count(BYTE) != 256,
             "user-defined or unused pieces": USER_DEFINED in model.kinds or UNUSED in model.kinds,
-            "a character map": bool(normalizer.get(2)),
             "unescaped or trailing white space": not normalizer.get(5, True) or trainer.get(24, False),
         }
         if found := [feature for feature, present in unsupported.items() if present]:

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from gatewright.llm.arrays import run_offsets, segment_sums, spans
+from gatewright.llm.character_map import CharacterMap
 from gatewright.llm.chunk_cache import ChunkCache
 from gatewright.llm.piece_model import BPE, BYTE, NORMAL, UNKNOWN, PieceModel
 from gatewright.llm.texts import Texts, starts_character
@@ -141,6 +142,7 @@ class PieceTransducer:
         # The machines read a plain space wherever the model writes its space mark.
         spelled = [piece.replace(SPACE_MARK, " ") for piece in model.pieces]
         spellings = {spelled[piece]: piece for piece, kind in enumerate(model.kinds) if kind == NORMAL}
+        self._character_map = CharacterMap(model.character_map) if model.character_map else None
         self._dummy_prefix, self._squeeze_spaces = model.add_dummy_prefix, model.remove_extra_whitespaces
         self._lexicon = Lexicon(spellings)
         self._merge_order = MergeOrder(spellings, model.scores) if model.algorithm == BPE else None
@@ -184,13 +186,16 @@ class PieceTransducer:
 
     def _normalise(self, column: pa.Array) -> pa.Array:
         """The normaliser is deterministic and weightless, so composed with a text it is one rewritten text."""
-        column = column.fill_null("")
+        given = column = column.fill_null("")
+        if self._character_map:
+            column = self._character_map.rewrite(Texts.of(column)).to_arrow().cast(pa.large_string())
         if self._squeeze_spaces:
             squeezed = pc.replace_substring_regex(pc.utf8_ltrim(column, " "), "  +", " ")
             column = pc.utf8_rtrim(squeezed, " " + SPACE_MARK)
         column = pc.replace_substring(column, SPACE_MARK, " ")
         if self._dummy_prefix:
-            column = pc.if_else(pc.equal(column, ""), column, pc.utf8_replace_slice(column, 0, 0, " "))
+            is_empty = pc.equal(column if self._squeeze_spaces else given, "")
+            column = pc.if_else(is_empty, column, pc.utf8_replace_slice(column, 0, 0, " "))
         return column
 
     def _shortest_paths(self, chunks: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:

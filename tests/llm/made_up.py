@@ -40,7 +40,8 @@ def table(spark: SparkSession, rows: Iterable[tuple], id_column: str = "doc_id",
     """Ids and texts, spread over a few partitions."""
     rows = list(rows)
     columns = {id_column: pa.array([row[0] for row in rows], pa.int64())}
-    return spark.createDataFrame(pa.table(columns | {column: pa.array([row[1] for row in rows], pa.string())})).coalesce(3)
+    columns[column] = pa.array([row[1] for row in rows], pa.string())
+    return spark.createDataFrame(pa.table(columns)).coalesce(3)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -101,8 +101,8 @@ def test_trees_learn_an_interaction_and_flat_arrays_equal_walking_them():
 
 
 def test_quality_is_learned_from_a_bounded_sample_of_untidy_labels(spark, monkeypatch):
-    draw, sample_sizes = random.Random(2), []
-    monkeypatch.setattr(quality, "grow_forest", lambda *given: sample_sizes.append(len(given[0])) or grow_forest(*given))
+    draw, fitted_to = random.Random(2), []
+    monkeypatch.setattr(quality, "grow_forest", lambda *given: fitted_to.append(len(given[0])) or grow_forest(*given))
     texts = {n: prose(draw, 80) if n % 3 else prose(draw, 80).upper().replace(" ", "!! ") for n in range(300)}
     odd = [*enumerate(ODD_TEXTS, 300), (400, prose(draw, 150_000)), (None, texts[1]), (1, texts[1])]
     labels = [*[(n, int(n % 3 > 0)) for n in texts] * 2, (None, 1), (300, None), (301, 7), (999, 0)]
@@ -111,7 +111,7 @@ def test_quality_is_learned_from_a_bounded_sample_of_untidy_labels(spark, monkey
 
     scored = rows(with_quality(documents, forest), "doc_id", "score")
     scores = dict(scored.keys())
-    assert sample_sizes == [90] and scored.total() == len(texts) + len(odd)
+    assert fitted_to == [90] and scored.total() == len(texts) + len(odd)
     assert all((scores[n] > 0.5) == (n % 3 > 0) for n in texts) and all(0 <= score <= 1 for score in scores.values())
     assert scores[300] == scores[301] and scores[None] == scores[1]
 

@@ -8,7 +8,9 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from gatewright.llm.jobs import read_table, vocabulary_file
+from gatewright import cli
+from gatewright.llm import jobs
+from gatewright.llm.data_folder import read_table, vocabulary_file
 from gatewright.plans.staging import materialize
 from tests.llm.made_up import edited, prose, with_clashing_columns
 from tests.support import rows
@@ -37,7 +39,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     copies = {300: clean[0], 301: " ".join(edited(draw, clean[1].split(" "), 3))}
     leaks = {400: f"{prose(draw, 135)} {item} {prose(draw, 135)}"}
     odd = {500: None, 501: "", 502: prose(draw, 100_000), None: prose(draw, 270)}
-    texts = clean | junk | footed | copies | leaks | odd
+    texts = clean | junk | footed | copies | leaks | odd | {199: FOOTER}
     labels = [*[(n, 1) for n in clean], *[(n, 0) for n in junk]]
     folder = data_folder(tmp_path, documents=[*texts.items(), (5, clean[5])], labels=labels, benchmark=[(1, item)])
 
@@ -49,7 +51,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         removed.append(present - kept.keys() - {500, 501})
         present = set(kept)
         assert docs.dtypes == columns
-    assert removed == [set(junk), set(), set(copies), set(leaks)]
+    assert removed == [set(junk), {199}, set(copies), set(leaks)]
     assert [n for n in footed if FOOTER in kept[n][0]] == [204] and kept[200][1] == len(kept[200][0])
 
     library = SentencePieceProcessor(model_file=str(vocabulary_file("piece_bpe_32k.model")))
@@ -60,3 +62,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 def test_empty_tables_pass_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, data_folder(tmp_path))
     assert result.columns == ["doc_id", "ids", "n_tokens", "round_trip"] and result.count() == 0
+
+
+def test_every_job_has_a_command():
+    options = cli.build_parser([jobs]).parse_args("balanced_shards --data-dir corpus --shards 8".split())
+    assert options.shards == 8 and len(cli.all_jobs([jobs])) == 10

@@ -54,6 +54,7 @@ def test_fewer_documents_than_shards_and_none(spark):
 def test_the_job_places_every_document_of_the_sample(spark, samples):
     found = by_key(jobs.balanced_shards(spark, samples / "sf0.01"), "doc_id", "size", "text_crc32", "shard", "slot")
     texts = {row["doc_id"]: row["text"].encode() for row in records(samples / "sf0.01", "documents")}
-    assert {n: row[:2] for n, row in found.items()} == {n: (len(text) + 16, zlib.crc32(text)) for n, text in texts.items()}
+    expected = {n: (len(text) + 16, zlib.crc32(text)) for n, text in texts.items()}
+    assert {n: row[:2] for n, row in found.items()} == expected
     assert_gapless([row[2:] for row in found.values()])
     assert {row[2] for row in found.values()} == set(range(40))

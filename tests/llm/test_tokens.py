@@ -10,13 +10,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from gatewright.llm import chunk_cache, jobs
 from gatewright.llm.arrays import offsets_of
+from gatewright.llm.data_folder import piece_ids, vocabulary_file
 from gatewright.llm.elias_fano import EliasFano
-from gatewright.llm.jobs import vocabulary_file
 from gatewright.llm.piece_model import PieceModel
 from gatewright.llm.piece_transducer import PieceTransducer
 from gatewright.llm.pieces import PieceCodec
@@ -137,6 +137,17 @@ def test_control_unknown_and_broken_ids_decode_as_in_sentencepiece(codecs):
     assert decoded.to_pylist() == [library.decode(run) for run in runs]
 
 
+@pytest.mark.parametrize("squeeze", [False, True])
+def test_a_character_map_rewrites_as_in_sentencepiece(squeeze):
+    options = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": squeeze}
+    normaliser = SentencePieceNormalizer(rule_name="nmt_nfkc_cf", **options).serialized_model_proto()
+    model, draw = vocabulary_file(PIECE_BPE).read_bytes() + normaliser, random.Random(5)
+    characters = "aE \t\0\x01ﬁ①Ａ㍿ｶﾞ\u0301\u0323\u00a0\u200b\u1100\u1161\u11a8▁🙂"
+    texts = ["".join(draw.choices(characters, k=draw.randrange(9))) for _ in range(3000)]
+    expected = SentencePieceProcessor(model_proto=model).encode(texts, num_threads=1)
+    assert encoded(PieceTransducer(PieceModel.parse(model)), texts) == expected
+
+
 def test_a_unigram_model_takes_the_likeliest_path():
     model = vocabulary_file(PIECE_BPE).read_bytes() + AS_UNIGRAM
     library, draw = SentencePieceProcessor(model_proto=model), random.Random(3)
@@ -163,7 +174,7 @@ def test_bytes_that_are_not_text_are_replaced(spark):
     # The damaged text is made up for the test.
     damaged = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
     library = SentencePieceProcessor(model_file=str(vocabulary_file(PIECE_BPE)))
-    assert by_key(jobs.piece_ids(damaged), "doc_id", "ids") == {1: tuple(library.encode("a�b"))}
+    assert by_key(piece_ids(damaged), "doc_id", "ids") == {1: tuple(library.encode("a�b"))}
 
 
 def test_the_piece_job_equals_sentencepiece(spark, samples):
