@@ -5,7 +5,7 @@
 3. The other sets are planted in trees of bounded size, those that share keys together.
 4. Trees that share a key are traversed against each other (``signature_tree``), which finds the links.
 
-A large group of near copies fills many trees. Each first meets only the lowest tree of its keys, which connects
+A large group of near copies fills many trees. At first each meets only itself and one other, which connects
 the group at linear cost. A second sweep then compares whatever shares a key and is still apart, so no link that
 would join two groups is lost.
 """
@@ -129,9 +129,8 @@ def _candidates(summaries: DataFrame, members: DataFrame) -> DataFrame:
     )
     shared = (
         held.groupBy("key")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("anchor"), F.max("node").alias("last"))
-        .where(F.col("anchor") != F.col("last"))
-        .drop("last")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("anchor"), _several("node").alias("shared"))
+        .where("shared")
     )
     scale = F.col("key").bitwiseAND(SCALE_MASK)
     commonest_first = Window.partitionBy("node", scale).orderBy(F.desc("holders"), "key")
@@ -155,13 +154,13 @@ def _without_lone_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _components(candidates: DataFrame, sets: DataFrame, threshold: Fraction, tree_shingles: int) -> DataFrame:
-    """The ``component`` of each candidate ``node``."""
-    planted = materialize(_plant(candidates, ["anchor"], tree_shingles))
-    found = connected_components(_links(sets, planted, _pairs_with_lowest_tree(planted), threshold))
+    """The ``component`` of every ``node`` that has a link, and of some that have none."""
+    planted = materialize(_plant(materialize(_reanchored(candidates, _several("node"))), ["anchor"], tree_shingles))
+    found = connected_components(_links(sets, planted, _pairs_with_first_tree(planted), threshold))
     planted = materialize(planted.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
     components = planted.select("node", "component")
 
-    unsettled = materialize(_unsettled(planted))
+    unsettled = materialize(_reanchored(planted, _several("tree") & _several("component")))
     if unsettled.isEmpty():
         return components
     replanted = materialize(_plant(_with_grove(unsettled, tree_shingles), ["anchor", "grove"], tree_shingles))
@@ -172,36 +171,41 @@ def _components(candidates: DataFrame, sets: DataFrame, threshold: Fraction, tre
     )
 
 
+def _several(column: str) -> Column:
+    return F.min(column) != F.max(column)
+
+
 def _weight() -> Column:
     return F.sum(F.greatest("n_shingles", F.lit(MIN_SET_WEIGHT)))
 
 
+def _reanchored(candidates: DataFrame, wanted_key: Column) -> DataFrame:
+    """Keep the ``keys`` whose holders meet the aggregate condition, and take the lowest ``anchor`` under any of them.
+
+    Many small trees that would all have to meet each other thus become a few full ones.
+    """
+    held = candidates.withColumn("key", F.explode("keys")).drop("keys")
+    wanted = held.groupBy("key").agg(wanted_key.alias("wanted"), F.min("anchor").alias("anchor")).where("wanted")
+    return (
+        lookup(held.drop("anchor"), wanted, "key", "node", "inner")
+        .groupBy(candidates.drop("anchor", "keys").columns)
+        .agg(F.min("anchor").alias("anchor"), F.collect_list("key").alias("keys"))
+    )
+
+
 def _plant(candidates: DataFrame, by: list[str], tree_shingles: int) -> DataFrame:
-    """Deal each group of sets over as many trees as its weight needs."""
+    """Deal each group of sets over as many trees as its weight needs. Adds ``tree`` and the group's ``first_tree``."""
     rows = candidates.withColumn("plot", F.xxhash64(*by))
     large = rows.groupBy("plot").agg(F.ceil(_weight() / tree_shingles).alias("trees")).where(F.col("trees") > 1)
-    tree = F.xxhash64("plot", F.pmod(F.xxhash64("node"), F.coalesce("trees", F.lit(1))))
-    return lookup(rows, large, "plot", "node").withColumn("tree", tree).drop("plot", "trees")
-
+    numbers = {"tree": F.pmod(F.xxhash64("node"), F.coalesce("trees", F.lit(1))), "first_tree": F.lit(0).cast("long")}
+    trees = {name: F.xxhash64("plot", number) for name, number in numbers.items()}
+    return lookup(rows, large, "plot", "node").withColumns(trees).drop("plot", "trees")
 
-def _pairs_with_lowest_tree(planted: DataFrame) -> DataFrame:
-    """Each tree with itself and with the lowest tree of each of its keys."""
-    held = planted.select(F.explode("keys").alias("key"), "tree").distinct()
-    lowest = F.min("tree").over(Window.partitionBy("key"))
-    with_lowest = held.select(F.array(lowest, "tree").alias("partners"), "tree")
-    return with_lowest.select(F.explode("partners").alias("left"), F.col("tree").alias("right")).distinct()
 
-
-def _unsettled(planted: DataFrame) -> DataFrame:
-    """The sets, with only those ``keys`` that several trees and several components hold."""
-    held = planted.withColumn("key", F.explode("keys")).drop("keys")
-    differ = (F.min("tree") != F.max("tree")) & (F.min("component") != F.max("component"))
-    open_keys = held.groupBy("key").agg(differ.alias("open")).where("open").select("key")
-    return (
-        lookup(held, open_keys, "key", "node", "left_semi")
-        .groupBy("node", "n_shingles", "anchor", "component")
-        .agg(F.collect_list("key").alias("keys"))
-    )
+def _pairs_with_first_tree(planted: DataFrame) -> DataFrame:
+    """Each tree with itself and with the first tree of its group."""
+    partner = F.explode(F.array("first_tree", "tree"))
+    return planted.select(partner.alias("left"), F.col("tree").alias("right")).distinct()
 
 
 def _with_grove(unsettled: DataFrame, tree_shingles: int) -> DataFrame:
