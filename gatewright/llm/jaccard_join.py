@@ -30,9 +30,11 @@ from gatewright.plans.sizes import shuffle_partitions
 from gatewright.plans.staging import materialize
 
 SUMMARIES = "doc_id long, text_hash long, n_shingles long, high long, low long, spare long, keys array<long>"
+VERSION = ["doc_id", "text_hash"]
 SET_DIGEST = ["n_shingles", "high", "low"]
 # A set weighs at least this much, which also bounds the number of leaves in a tree.
 MIN_SET_WEIGHT = 256
+GROVE_SHARE = 1 / 8
 
 
 def jaccard_components(
@@ -55,12 +57,13 @@ def jaccard_components(
     def group() -> DataFrame:
         summaries = materialize(texts.mapInArrow(partial(_summarize, shingling), SUMMARIES))
         members = materialize(_with_representatives(summaries))
-        distinct = members.where(F.col("doc_id") == F.col("node")).select("doc_id", "text_hash")
-        candidates = materialize(_candidates(summaries.join(distinct, ["doc_id", "text_hash"], "left_semi"), members))
+        distinct = members.where(F.col("doc_id") == F.col("node")).select(VERSION)
+        candidates = materialize(_candidates(summaries.join(distinct, VERSION, "left_semi"), members))
         wanted = candidates.select(F.col("node").alias("doc_id"), "text_hash")
         sets = materialize(
             maybe_among(texts, wanted, "doc_id")
-            .join(wanted, ["doc_id", "text_hash"], "left_semi")
+            .join(wanted, VERSION, "left_semi")
+            .dropDuplicates(VERSION)
             .mapInArrow(partial(_shingle, shingling), "node long, shingles array<long>")
         )
         components = _components(candidates, sets, shingling.threshold, tree_shingles)
@@ -155,19 +158,15 @@ def _without_lone_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _components(candidates: DataFrame, sets: DataFrame, threshold: Fraction, tree_shingles: int) -> DataFrame:
     """The ``component`` of every ``node`` that has a link, and of some that have none."""
-    planted = materialize(_plant(materialize(_reanchored(candidates, _several("node"))), ["anchor"], tree_shingles))
-    found = connected_components(_links(sets, planted, _pairs_with_first_tree(planted), threshold))
-    planted = materialize(planted.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    components = planted.select("node", "component")
-
-    unsettled = materialize(_reanchored(planted, _several("tree") & _several("component")))
-    if unsettled.isEmpty():
-        return components
-    replanted = materialize(_plant(_with_grove(unsettled, tree_shingles), ["anchor", "grove"], tree_shingles))
-    links = _links(sets, replanted, _pairs_across_groves(replanted), threshold, linked="component")
-    merged = connected_components(links).toDF("component", "merged")
-    return lookup(components, merged, "component", "node").select(
-        "node", F.coalesce("merged", "component").alias("component")
+    planted = _plant(materialize(_reanchored(candidates, _several("node"))), ["anchor"], tree_shingles)
+    labelled = materialize(_first_sweep(planted.join(sets, "node"), threshold))
+
+    unsettled = materialize(_reanchored(labelled, _several("tree") & _several("label")))
+    replanted = materialize(_plant(unsettled, ["anchor", "grove"], tree_shingles))
+    below_label = labelled.where(F.col("node") < F.col("label")).groupBy("label").agg(F.min("node"))
+    merged = connected_components(_second_sweep(replanted, sets, threshold).union(below_label))
+    return lookup(labelled, merged.toDF("label", "component"), "label", "node").select(
+        "node", F.coalesce("component", "label").alias("component")
     )
 
 
@@ -175,10 +174,6 @@ def _several(column: str) -> Column:
     return F.min(column) != F.max(column)
 
 
-def _weight() -> Column:
-    return F.sum(F.greatest("n_shingles", F.lit(MIN_SET_WEIGHT)))
-
-
 def _reanchored(candidates: DataFrame, wanted_key: Column) -> DataFrame:
     """Keep the ``keys`` whose holders meet the aggregate condition, and take the lowest ``anchor`` under any of them.
 
@@ -194,61 +189,77 @@ def _reanchored(candidates: DataFrame, wanted_key: Column) -> DataFrame:
 
 
 def _plant(candidates: DataFrame, by: list[str], tree_shingles: int) -> DataFrame:
-    """Deal each group of sets over as many trees as its weight needs. Adds ``tree`` and the group's ``first_tree``."""
-    rows = candidates.withColumn("plot", F.xxhash64(*by))
-    large = rows.groupBy("plot").agg(F.ceil(_weight() / tree_shingles).alias("trees")).where(F.col("trees") > 1)
-    numbers = {"tree": F.pmod(F.xxhash64("node"), F.coalesce("trees", F.lit(1))), "first_tree": F.lit(0).cast("long")}
-    trees = {name: F.xxhash64("plot", number) for name, number in numbers.items()}
-    return lookup(rows, large, "plot", "node").withColumns(trees).drop("plot", "trees")
+    """Deal each group of sets, a ``plot``, over as many ``trees`` as its weight needs. ``place`` numbers them."""
+    rows, weight = candidates.withColumn("plot", F.xxhash64(*by)), F.greatest("n_shingles", F.lit(MIN_SET_WEIGHT))
+    large = rows.groupBy("plot").agg(F.ceil(F.sum(weight) / tree_shingles).alias("trees")).where(F.col("trees") > 1)
+    return (
+        lookup(rows, large, "plot", "node")
+        .fillna({"trees": 1})
+        .withColumn("place", F.pmod(F.xxhash64("node"), "trees"))
+        .withColumn("tree", F.xxhash64("plot", "place"))
+    )
 
 
-def _pairs_with_first_tree(planted: DataFrame) -> DataFrame:
-    """Each tree with itself and with the first tree of its group."""
-    partner = F.explode(F.array("first_tree", "tree"))
-    return planted.select(partner.alias("left"), F.col("tree").alias("right")).distinct()
+def _in_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.repartition(shuffle_partitions(rows), *keys).sortWithinPartitions(*keys, "node")
 
 
-def _with_grove(unsettled: DataFrame, tree_shingles: int) -> DataFrame:
-    """A component that fills a tree or more is a ``grove``: it gets trees of its own, which need not meet."""
-    large = unsettled.groupBy("component").agg(_weight().alias("weight")).where(F.col("weight") >= tree_shingles)
-    return lookup(unsettled, large.select("component", F.col("component").alias("grove")), "component", "node")
+def _first_sweep(planted: DataFrame, threshold: Fraction) -> DataFrame:
+    """Traverse each tree together with the first of its plot. Sets that get the same ``label`` are connected."""
+    hosts = F.when(F.col("place") == 0, F.sequence(F.lit(0), F.col("trees") - 1)).otherwise(F.array("place"))
+    schema = "node long, n_shingles long, anchor long, keys array<long>, tree long, label long, grove long"
+    visits = _in_groups(planted.withColumn("host", F.explode(hosts)), ["plot", "host"])
+    return visits.mapInArrow(partial(_label, threshold), schema)
 
 
-def _pairs_across_groves(planted: DataFrame) -> DataFrame:
-    """The trees that share a key, except those of one grove."""
+def _label(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label each set after the largest component of the first tree that it reaches, so that all trees agree.
+
+    A component that takes a good share of the first tree fills many. It is a ``grove``: the second sweep gives it
+    trees of its own, which need not meet.
+    """
+    for batch, groups in whole_groups(batches, ["plot", "host"]):
+        tokens, offsets = list_parts(batch["shingles"])
+        node, place, host, trees = (batch[name].to_numpy() for name in ("node", "place", "host", "trees"))
+        label, is_grove = node.copy(), np.zeros(len(node), bool)
+        for rows in groups:
+            own, sizes = tokens[offsets[rows.start] : offsets[rows.stop]], np.diff(offsets[rows.start : rows.stop + 1])
+            root = connect(own, sizes, threshold)
+            if trees[rows.start] > 1 and (first := place[rows] == 0).any():
+                first_roots = np.flatnonzero(first)[connect(own[np.repeat(first, sizes)], sizes[first], threshold)]
+                share = np.bincount(first_roots, minlength=len(sizes)) / len(first_roots)
+                best_first = np.lexsort((-share, root))
+                root = best_first[np.searchsorted(root[best_first], root)]
+                is_grove[rows] = share[root] >= GROVE_SHARE
+            label[rows] = node[rows][root]
+        kept = {name: batch[name] for name in ("node", "n_shingles", "anchor", "keys", "tree")}
+        yield pa.record_batch(kept | {"label": label, "grove": pa.array(label, mask=~is_grove)}).filter(place == host)
+
+
+def _second_sweep(planted: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Traverse the trees that share a key, except those of one grove. Gives edges between labels."""
     held = planted.select(F.explode("keys").alias("key"), "tree", "grove").distinct()
     held = held.withColumn("main", F.mode("grove", deterministic=True).over(Window.partitionBy("key")))
     outsiders = held.where(F.coalesce(F.col("grove") != F.col("main"), F.lit(True)))
-    return (
+    visits = (
         outsiders.select("key", F.col("tree").alias("other_tree"), F.col("grove").alias("other_grove"))
         .join(held, "key")
         .where(F.coalesce(F.col("grove") != F.col("other_grove"), F.lit(True)))
         .select(F.least("tree", "other_tree").alias("left"), F.greatest("tree", "other_tree").alias("right"))
         .distinct()
+        .withColumn("tree", F.explode(F.array_distinct(F.array("left", "right"))))
     )
+    leaves = planted.select("node", "tree", "label").join(sets, "node").join(visits, "tree")
+    return _in_groups(leaves, ["left", "right"]).mapInArrow(partial(_link, threshold), "node long, neighbour long")
 
 
-def _links(
-    sets: DataFrame, planted: DataFrame, pairs: DataFrame, threshold: Fraction, linked: str = "node"
-) -> DataFrame:
-    """Traverse each pair of trees. Gives edges between values of ``linked``, at most one per set and pair."""
-    visits = pairs.withColumn("tree", F.explode(F.array_distinct(F.array("left", "right"))))
-    leaves = planted.select("node", "tree", F.col(linked).alias("vertex")).join(sets, "node")
-    return (
-        leaves.join(visits, "tree")
-        .repartition(shuffle_partitions(sets), "left", "right")
-        .sortWithinPartitions("left", "right", "vertex")
-        .mapInArrow(partial(_traverse, threshold), "node long, neighbour long")
-    )
-
-
-def _traverse(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, pairs in whole_groups(batches, ["left", "right"]):
         tokens, offsets = list_parts(batch["shingles"])
-        sizes, vertex = np.diff(offsets), batch["vertex"].to_numpy()
+        sizes, label = np.diff(offsets), batch["label"].to_numpy()
         on_right = batch["tree"].to_numpy() != batch["left"].to_numpy()
-        lowest = vertex.copy()
+        reached = label.copy()
         for rows in pairs:
             own = tokens[offsets[rows.start] : offsets[rows.stop]]
-            lowest[rows] = vertex[rows][connect(own, sizes[rows], on_right[rows], threshold)]
-        yield pa.record_batch({"node": vertex, "neighbour": lowest}).filter(vertex != lowest)
+            reached[rows] = label[rows][connect(own, sizes[rows], threshold, on_right[rows])]
+        yield pa.record_batch({"node": label, "neighbour": reached}).filter(label != reached)

@@ -50,7 +50,9 @@ class SignatureTree:
         return np.where(lowest == np.maximum.reduceat(own, firsts), lowest, -1)
 
 
-def connect(tokens: np.ndarray, sizes: np.ndarray, on_right: np.ndarray, threshold: Fraction) -> np.ndarray:
+def connect(
+    tokens: np.ndarray, sizes: np.ndarray, threshold: Fraction, on_right: np.ndarray | None = None
+) -> np.ndarray:
     """Label each set with the first set that links connect it to.
 
     ``tokens`` holds the distinct tokens of one set after the other. The sets ``on_right`` are compared with the
@@ -58,6 +60,7 @@ def connect(tokens: np.ndarray, sizes: np.ndarray, on_right: np.ndarray, thresho
     skipped, so a group of near copies does not cost a comparison for every pair.
     """
     bitmaps = _shared_token_bitmaps(tokens, sizes)
+    on_right = np.zeros(len(sizes), bool) if on_right is None else on_right
     across = bool(on_right.any())
     height = 0
     while FANOUT**height < max(on_right.sum(), (~on_right).sum()):

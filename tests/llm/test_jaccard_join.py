@@ -68,7 +68,7 @@ def test_a_traversal_connects_what_all_pairs_would(across):
     sets, on_right = [shingles(text, 3) for text in texts], across & (np.arange(len(texts)) % 3 == 0)
     pairs = [pair for pair in combinations(range(len(texts)), 2) if not across or on_right[list(pair)].sum() == 1]
     expected = components(range(len(texts)), [(a, b) for a, b in pairs if linked(sets[a], sets[b], threshold)])
-    assert signature_tree.connect(hashes, np.diff(offsets), on_right, threshold).tolist() == list(expected.values())
+    assert signature_tree.connect(hashes, np.diff(offsets), threshold, on_right).tolist() == list(expected.values())
 
 
 @pytest.mark.parametrize("changes", [1, 500])
@@ -78,7 +78,7 @@ def test_a_traversal_looks_at_few_of_the_pairs(monkeypatch, changes):
     texts = pa.array([" ".join(edited(draw, original, changes)) for _ in range(1000)])
     hashes, offsets = Shingling(3, Fraction(9, 10)).sets(texts)
     monkeypatch.setattr(signature_tree, "_may_link", lambda *nodes: looked_at.append(len(nodes[1])) or may_link(*nodes))
-    labels = signature_tree.connect(hashes, np.diff(offsets), np.zeros(1000, bool), Fraction(9, 10))
+    labels = signature_tree.connect(hashes, np.diff(offsets), Fraction(9, 10))
     assert len(set(labels)) == (1 if changes == 1 else 1000) and sum(looked_at) < 1000**2 / 2 / 10
 
 
