@@ -143,7 +143,7 @@ class Database:
         earlier, issued = self._version(table).unwritten, self.issued_ids(table)
         return self._changed(
             table,
-            unwritten=rows if earlier is None else earlier.unionByName(rows),
+            unwritten=rows if earlier is None else earlier.select(table.columns).union(rows),
             issued_ids=None if issued is None else issued.union(rows.select("id")),
         )
 

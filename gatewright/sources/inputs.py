@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from gatewright.schema import Table
 from gatewright.sources import files
 
+INPUT_FORMATS = ("parquet", "json")
 _FEED_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
 
 
@@ -53,5 +54,5 @@ def constant_rows(spark: SparkSession, columns: Sequence[str], rows: Sequence[tu
 
 
 def _format_of(spark: SparkSession, folder: str, table: Table) -> str:
-    present = (name for name in ("parquet", "json") if files.exists(spark, input_path(folder, table, name)))
+    present = (name for name in INPUT_FORMATS if files.exists(spark, input_path(folder, table, name)))
     return next(present, "parquet")

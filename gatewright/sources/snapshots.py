@@ -24,7 +24,7 @@ from gatewright.database import Database, TableVersion
 from gatewright.plans.staging import run_together
 from gatewright.schema import FEEDS, STORED_TABLES, Layout, Table
 from gatewright.sources import files
-from gatewright.sources.inputs import input_path, read_parquet
+from gatewright.sources.inputs import INPUT_FORMATS, input_path, read_parquet
 from gatewright.sources.user_changes import with_changes_merged
 
 logger = logging.getLogger(__name__)
@@ -163,10 +163,11 @@ def laid_out(rows: DataFrame, layout: Layout | None, grouped: bool = False) -> D
 
 
 def _state_of(spark: SparkSession, folder: str) -> str:
-    """An input folder as it is now: its manifests, and the files of its plain tables and feeds."""
-    known = {"_manifests", *(table.name for table in (*STORED_TABLES, *FEEDS))}
-    paths = [f"{folder}/{name}" for name in files.child_names(spark, folder) if name.partition(".")[0] in known]
-    return f"{files.qualified(spark, folder)}: {files.listing_digest(spark, paths)}"
+    """An input folder as it is now: its published version, and the files of its plain tables and feeds."""
+    known = {f"{table.name}.{file_format}" for table in (*STORED_TABLES, *FEEDS) for file_format in INPUT_FORMATS}
+    listing = files.listing_digest(spark, [f"{folder}/{name}" for name in known & {*files.child_names(spark, folder)}])
+    published = latest_snapshot(spark, folder)
+    return f"{files.qualified(spark, folder)}: {listing}" + (f", version {published.version}" if published else "")
 
 
 def _write_table(version: TableVersion, folder: str, path: str) -> list[str]:

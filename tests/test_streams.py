@@ -132,6 +132,11 @@ def test_edits_rewrite_the_users_only_once_they_are_a_share_of_them(
     assert sorted(users) == [1, 2, 3, 4] and users[2] == ("Last", NOW + timedelta(minutes=9))
     assert len(list(Path(out, USERS.name).iterdir())) == copies_written
 
+    # The password is made up for the test.
+    signup = service(requests=[request(10, "register", email="u5@example.org", password="pw")])
+    changes.register_users(spark, out, tmp_path / "next", signup)
+    assert len(by_key(read_snapshot(spark, tmp_path / "next").users, "email", "nom")) == 5
+
 
 def test_a_stream_resumes_after_the_stored_table_has_grown(spark, service, tmp_path, out, monkeypatch):
     # The passwords are made up for the test.
