@@ -271,6 +271,13 @@ def test_reports_on_chosen_users(spark, service, gives):
     assert set(rows(profiles, "id", "roles")) == {(4, ("moderator",)), (5, ())}
 
 
+def test_a_typed_email_finds_its_account_only_as_written(gives):
+    typed = ["u2@example.org", "u2@example.org", "u4@example.org", "U2@example.org", "u2@example.org "]
+    expected = [(typed[0], True, 2, "Two", "Bo", True), (typed[2], True, 4, None, None, None)]
+    expected += [(email, False, None, None, None, None) for email in typed[3:]]
+    gives(directory.find_users, expected, {LOGIN_LOG: [event(None, 0, email_tentative=email) for email in typed]})
+
+
 def test_case_variants_fold_ascii_only_and_the_oldest_has_a_date(gives):
     made = [(1, "A@x.org", None), (3, "a@X.org", NOW), (2, "a@x.org", NOW), (4, "É@x.org", NOW), (5, "é@x.org", NOW)]
     users = [user(n, email=email, date_creation=created) for n, email, created in [*made, (6, " a@x.org", NOW)]]
