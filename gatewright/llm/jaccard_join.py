@@ -7,7 +7,7 @@
 
 A large group of near copies fills many trees. At first each meets only itself and one other, which connects
 the group at linear cost. A second sweep then compares whatever shares a key and is still apart, so no link that
-would join two groups is lost.
+would join two groups is lost. Counting every document's links is a sweep of its own, in which nothing is skipped.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gatewright.llm.arrays import list_array, list_parts, mix, run_starts, segment_sums, whole_groups
 from gatewright.llm.frames import finished, identified_texts, maybe_among
 from gatewright.llm.shingles import SCALE_MASK, Shingling
-from gatewright.llm.signature_tree import connect
+from gatewright.llm.signature_tree import connect, count_links
 from gatewright.llm.texts import small_batches
 from gatewright.plans.graph import connected_components
 from gatewright.plans.joins import lookup
@@ -38,7 +38,11 @@ GROVE_SHARE = 1 / 8
 
 
 def jaccard_components(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tree_shingles: int = 1 << 18
+    documents: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    tree_shingles: int = 1 << 18,
+    with_link_counts: bool = False,
 ) -> DataFrame:
     """One row per ``doc_id``, with ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -47,6 +51,9 @@ def jaccard_components(
     intersection over union is ``threshold`` or more, in exact arithmetic on 64-bit hashes of the shingles.
     ``tree_shingles`` sizes the unit of work and does not change the result.
 
+    ``with_link_counts`` adds ``n_links``, the number of other documents linked directly. Exact copies are counted
+    for free, but near copies are compared pair by pair, in even units of work.
+
     A null text, or one without words, has an empty set and links to nothing. Rows without an id are left out.
     Rows that share an id are one document; if their texts differ, that with the most shingles stands for it.
     Other columns are ignored.
@@ -57,7 +64,7 @@ def jaccard_components(
     def group() -> DataFrame:
         summaries = materialize(texts.mapInArrow(partial(_summarize, shingling), SUMMARIES))
         members = materialize(_with_representatives(summaries))
-        distinct = members.where(F.col("doc_id") == F.col("node")).select(VERSION)
+        distinct = members.where(F.col("doc_id") == F.col("node"))
         candidates = materialize(_candidates(summaries.join(distinct, VERSION, "left_semi"), members))
         wanted = candidates.select(F.col("node").alias("doc_id"), "text_hash")
         sets = materialize(
@@ -66,10 +73,14 @@ def jaccard_components(
             .dropDuplicates(VERSION)
             .mapInArrow(partial(_shingle, shingling), "node long, shingles array<long>")
         )
-        components = _components(candidates, sets, shingling.threshold, tree_shingles)
-        return lookup(members, components, "node", "doc_id").select(
-            "doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id")
-        )
+        planted = _plant(materialize(_reanchored(candidates, _several("node"))), ["anchor"], tree_shingles)
+        grouped = lookup(members, _components(planted, sets, shingling.threshold, tree_shingles), "node", "doc_id")
+        columns = ["doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id")]
+        if not with_link_counts:
+            return grouped.select(columns)
+        weighted = materialize(planted.join(distinct.select("node", "copies"), "node"))
+        counted = lookup(grouped, _counting_sweep(weighted, sets, shingling.threshold), "node", "doc_id")
+        return counted.select(*columns, (F.coalesce("reached", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
 
     return finished(documents.sparkSession, group)
 
@@ -105,7 +116,10 @@ def _shingle(shingling: Shingling, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _with_representatives(summaries: DataFrame) -> DataFrame:
-    """One row per document, with the smallest id of an equal set as its ``node``. Empty sets are not equal."""
+    """One row per document, with the smallest id of an equal set as ``node`` and the number of such ``copies``.
+
+    Empty sets are not equal.
+    """
     fullest = F.max(F.struct(*SET_DIGEST, "text_hash", "spare"))
     members = summaries.groupBy("doc_id").agg(fullest.alias("set")).select("doc_id", "set.*")
     copied = (
@@ -114,9 +128,8 @@ def _with_representatives(summaries: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return lookup(members, copied, SET_DIGEST, "doc_id").select(
-        "doc_id", "text_hash", "n_shingles", "spare", F.coalesce("node", "doc_id").alias("node")
-    )
+    alone = {"node": F.coalesce("node", "doc_id"), "copies": F.coalesce("copies", F.lit(1))}
+    return lookup(members, copied, SET_DIGEST, "doc_id").withColumns(alone).drop("high", "low")
 
 
 def _candidates(summaries: DataFrame, members: DataFrame) -> DataFrame:
@@ -156,9 +169,8 @@ def _without_lone_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield batch.filter(~lone)
 
 
-def _components(candidates: DataFrame, sets: DataFrame, threshold: Fraction, tree_shingles: int) -> DataFrame:
+def _components(planted: DataFrame, sets: DataFrame, threshold: Fraction, tree_shingles: int) -> DataFrame:
     """The ``component`` of every ``node`` that has a link, and of some that have none."""
-    planted = _plant(materialize(_reanchored(candidates, _several("node"))), ["anchor"], tree_shingles)
     labelled = materialize(_first_sweep(planted.join(sets, "node"), threshold))
 
     unsettled = materialize(_reanchored(labelled, _several("tree") & _several("label")))
@@ -238,6 +250,18 @@ def _label(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def _second_sweep(planted: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Traverse the trees that share a key, except those of one grove. Gives edges between labels."""
+    return _tree_pairs(planted, sets, "label").mapInArrow(partial(_link, threshold), "node long, neighbour long")
+
+
+def _counting_sweep(planted: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Traverse all trees that share a key. Gives the number of documents that each linked ``node`` has ``reached``."""
+    pairs = _tree_pairs(planted.withColumn("grove", F.lit(None).cast("long")), sets, "copies")
+    counts = pairs.mapInArrow(partial(_count, threshold), "node long, reached long")
+    return counts.groupBy("node").agg(F.sum("reached").alias("reached"))
+
+
+def _tree_pairs(planted: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """The sets, with ``column``, of every ``left`` and ``right`` tree that share a key and are not of one grove."""
     held = planted.select(F.explode("keys").alias("key"), "tree", "grove").distinct()
     held = held.withColumn("main", F.mode("grove", deterministic=True).over(Window.partitionBy("key")))
     outsiders = held.where(F.coalesce(F.col("grove") != F.col("main"), F.lit(True)))
@@ -249,8 +273,8 @@ def _second_sweep(planted: DataFrame, sets: DataFrame, threshold: Fraction) -> D
         .distinct()
         .withColumn("tree", F.explode(F.array_distinct(F.array("left", "right"))))
     )
-    leaves = planted.select("node", "tree", "label").join(sets, "node").join(visits, "tree")
-    return _in_groups(leaves, ["left", "right"]).mapInArrow(partial(_link, threshold), "node long, neighbour long")
+    leaves = planted.select("node", "tree", column).join(sets, "node").join(visits, "tree")
+    return _in_groups(leaves, ["left", "right"])
 
 
 def _link(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,3 +287,15 @@ def _link(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             own = tokens[offsets[rows.start] : offsets[rows.stop]]
             reached[rows] = label[rows][connect(own, sizes[rows], threshold, on_right[rows])]
         yield pa.record_batch({"node": label, "neighbour": reached}).filter(label != reached)
+
+
+def _count(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, pairs in whole_groups(batches, ["left", "right"]):
+        tokens, offsets = list_parts(batch["shingles"])
+        sizes, copies = np.diff(offsets), batch["copies"].to_numpy()
+        on_right = batch["tree"].to_numpy() != batch["left"].to_numpy()
+        reached = np.zeros(len(sizes), np.int64)
+        for rows in pairs:
+            own = tokens[offsets[rows.start] : offsets[rows.stop]]
+            reached[rows] = count_links(own, sizes[rows], copies[rows], threshold, on_right[rows])
+        yield pa.record_batch({"node": batch["node"], "reached": reached}).filter(reached > 0)

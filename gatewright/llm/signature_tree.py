@@ -5,6 +5,7 @@ sizes. No two sets below two nodes share more tokens than the nodes' bitmaps do,
 ruled out at once. At the leaves that bound is the exact overlap.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -59,6 +60,27 @@ def connect(
     rest; if there are none, all sets are compared with each other. Node pairs whose sets are connected already are
     skipped, so a group of near copies does not cost a comparison for every pair.
     """
+    labels = np.arange(len(sizes))
+    for ours, theirs in _links(tokens, sizes, threshold, on_right, labels):
+        labels[:] = merge_labels(labels, ours, theirs)
+    return labels
+
+
+def count_links(
+    tokens: np.ndarray, sizes: np.ndarray, copies: np.ndarray, threshold: Fraction, on_right: np.ndarray | None = None
+) -> np.ndarray:
+    """For each set, the sum of the ``copies`` of the sets that it links to. They are compared as in ``connect``."""
+    counts = np.zeros(len(sizes), np.int64)
+    for ours, theirs in _links(tokens, sizes, threshold, on_right, np.arange(len(sizes))):
+        np.add.at(counts, ours, copies[theirs])
+        np.add.at(counts, theirs, copies[ours])
+    return counts
+
+
+def _links(
+    tokens: np.ndarray, sizes: np.ndarray, threshold: Fraction, on_right: np.ndarray | None, labels: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The two ends of the links between sets of different ``labels``, which the caller may merge between steps."""
     bitmaps = _shared_token_bitmaps(tokens, sizes)
     on_right = np.zeros(len(sizes), bool) if on_right is None else on_right
     across = bool(on_right.any())
@@ -68,7 +90,6 @@ def connect(
     left = SignatureTree(np.flatnonzero(~on_right), bitmaps, sizes, height)
     right = SignatureTree(np.flatnonzero(on_right), bitmaps, sizes, height) if across else left
 
-    labels = np.arange(len(sizes))
     step = min(STEP_PAIRS, max(STEP_WORDS // bitmaps.shape[1], 1))
     pending = [(height, np.zeros(1, int), np.zeros(1, int))]
     while pending:
@@ -79,7 +100,7 @@ def connect(
         close = _may_link(left.levels[height], ours, right.levels[height], theirs, threshold)
         ours, theirs = ours[close], theirs[close]
         if height == 0:
-            labels = merge_labels(labels, left.rows[ours], right.rows[theirs])
+            yield left.rows[ours], right.rows[theirs]
             continue
         our_child, their_child = np.divmod(np.arange(FANOUT**2), FANOUT)
         ours, theirs = (ours[:, None] * FANOUT + our_child).ravel(), (theirs[:, None] * FANOUT + their_child).ravel()
@@ -87,7 +108,6 @@ def connect(
         wanted = exist & (across | (ours <= theirs))
         ours, theirs = ours[wanted], theirs[wanted]
         pending += [(height - 1, ours[at : at + step], theirs[at : at + step]) for at in range(0, len(ours), step)]
-    return labels
 
 
 def _may_link(left: Level, ours: np.ndarray, right: Level, theirs: np.ndarray, threshold: Fraction) -> np.ndarray:

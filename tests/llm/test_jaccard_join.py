@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -96,8 +97,21 @@ def test_equals_brute_force_when_groups_fill_many_trees(spark, large_plans, n, t
     assert by_key(found, "doc_id", "n_shingles", "component_id") == {at: (len(sets[at]), lowest[at]) for at in sets}
 
 
-def test_without_documents(spark):
-    assert jaccard_components(table(spark, [])).count() == 0
+def test_link_counts_equal_brute_force(spark, large_plans):
+    texts, threshold = families(random.Random(6)), Fraction(9, 10)
+    documents = dict(enumerate([*texts, *ODD_TEXTS * 2, *texts[:40] * 3]))
+    sets = {doc_id: shingles(text, 3) for doc_id, text in documents.items()}
+    links = [(a, b) for a, b in combinations(sets, 2) if linked(sets[a], sets[b], threshold)]
+    lowest, degree = components(sets, links), Counter(end for link in links for end in link)
+
+    given_rows = table(spark, [*documents.items(), (0, texts[0]), (None, texts[0])])
+    found = jaccard_components(given_rows, 3, 0.9, tree_shingles=2000, with_link_counts=True)
+    assert by_key(found, "doc_id", "component_id", "n_links") == {at: (lowest[at], degree[at]) for at in sets}
+
+
+@pytest.mark.parametrize("with_link_counts", [False, True])
+def test_without_documents(spark, with_link_counts):
+    assert jaccard_components(table(spark, []), with_link_counts=with_link_counts).count() == 0
 
 
 def test_the_job_equals_its_sql(spark, samples):
