@@ -262,12 +262,13 @@ def _counting_sweep(planted: DataFrame, sets: DataFrame, threshold: Fraction) ->
 
 def _tree_pairs(planted: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     """The sets, with ``column``, of every ``left`` and ``right`` tree that share a key and are not of one grove."""
-    held = planted.select(F.explode("keys").alias("key"), "tree", "grove").distinct()
-    held = held.withColumn("main", F.mode("grove", deterministic=True).over(Window.partitionBy("key")))
-    outsiders = held.where(F.coalesce(F.col("grove") != F.col("main"), F.lit(True)))
+    held = materialize(planted.select(F.explode("keys").alias("key"), "tree", "grove").distinct())
+    mains = held.dropna().groupBy("key").agg(F.mode("grove", deterministic=True).alias("grove"))
+    outsiders = lookup(held, mains, ["key", "grove"], "tree", "left_anti").withColumnsRenamed(
+        {"tree": "other_tree", "grove": "other_grove"}
+    )
     visits = (
-        outsiders.select("key", F.col("tree").alias("other_tree"), F.col("grove").alias("other_grove"))
-        .join(held, "key")
+        lookup(held, outsiders, "key", "tree", "inner")
         .where(F.coalesce(F.col("grove") != F.col("other_grove"), F.lit(True)))
         .select(F.least("tree", "other_tree").alias("left"), F.greatest("tree", "other_tree").alias("right"))
         .distinct()
