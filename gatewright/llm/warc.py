@@ -75,7 +75,7 @@ def resolve_revisits(records: DataFrame, with_payload: bool = False) -> DataFram
     responses, revisits = (stored.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
     original = F.max(F.struct(F.col("page_id").alias("refers_to"), *inherited))
     originals = (
-        responses.join(revisits.select("payload_digest").distinct(), "payload_digest", "left_semi")
+        lookup(responses, revisits.select("payload_digest").distinct(), "payload_digest", "record_id", "left_semi")
         .groupBy("payload_digest")
         .agg(original.alias("original"))
         .select("payload_digest", "original.*")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gatewright.llm import jobs, jobs_sql, warc
 from gatewright.llm.task_files import create_whole
 from tests.llm.made_up import table, with_clashing_columns
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, physical_plan, rows
 
 LARGE = "é" * 500
 SMALL = "x" * 999
@@ -66,6 +66,13 @@ def test_archives_are_merged_with_one_from_another_tool(spark, tmp_path):
         warc.read_records(spark, str(tmp_path)).count()
 
 
+def test_a_common_payload_that_is_too_small_to_revisit_is_spread_over_tasks(spark, large_plans):
+    folder = warc.write_pages(pages(spark, [*[(n, "Not found") for n in range(200)], (300, LARGE), (301, LARGE)]))
+    found = warc.resolve_revisits(warc.read_records(spark, folder))
+    assert re.search(r"SortMergeJoin .*_salt.*LeftSemi", physical_plan(found))
+    assert rows(found, "record_type", "refers_to") == {("response", None): 201, ("revisit", 301): 1}
+
+
 def test_a_task_that_dies_leaves_no_file_to_read(spark, out):
     with pytest.raises(OSError, match="lost"), create_whole(f"file:{out}", "part.warc") as file:
         file.write(b"WARC/1.1\r\n")
