@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-Duser.timezone=Europe/Paris -XX:+UseParallelGC",
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.sql.shuffle.partitions": "4",
+            "spark.stage.maxConsecutiveAttempts": "50",
+            "spark.ui.liveUpdate.period": "0",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -1,8 +1,10 @@
 """Reading and comparing results, and stopping jobs half way."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Event
 from unittest import mock
 
 import duckdb
@@ -85,6 +87,41 @@ def plans_for_large_data(spark: SparkSession):
         yield
 
 
+@contextmanager
+def losing_executors(spark: SparkSession):
+    """Take all shuffle output away in the middle of each job, as the loss of its executors would.
+
+    The tasks that have finished stand, and the others read output that was computed a second time. A step that
+    does not repeat itself exactly then loses or doubles rows. Fails if no stage had to be run again.
+    """
+    status, done = spark.sparkContext.statusTracker(), Event()
+    shuffles = spark._jsc.sc().env().mapOutputTracker()
+    struck: set[int] = set()
+
+    def stages_of(job: int) -> list:
+        return [stage for stage in map(status.getStageInfo, status.getJobInfo(job).stageIds) if stage]
+
+    def strike() -> None:
+        while not done.wait(0.005):
+            for job in set(status.getActiveJobsIds()) - struck:
+                if any(stage.numCompletedTasks for stage in stages_of(job)):
+                    shuffles.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+                    struck.add(job)
+
+    in_waves = {
+        "spark.sql.shuffle.partitions": str(3 * spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, in_waves), ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            done.set()
+        striking.result()
+    assert any(stage.numFailedTasks or stage.currentAttemptId for job in struck for stage in stages_of(job))
+
+
 def stop_before_publishing():
     """The job inside dies after writing its tables and before making them visible."""
     return _power_cut(published=False)

@@ -11,7 +11,7 @@ from gatewright.plans.graph import connected_components, nearest_sources
 from gatewright.plans.ids import STRIPES, with_ids_above
 from gatewright.plans.joins import lookup, lookup_catalog
 from gatewright.plans.ordered import Latest, Total, first_rows, value_at, with_earlier
-from tests.support import by_key, physical_plan, rows, settings, values
+from tests.support import by_key, losing_executors, physical_plan, rows, settings, values
 
 
 @pytest.fixture
@@ -74,6 +74,17 @@ def test_running_values_spread_the_hot_key(spark, skewed, large_plans):
     assert max(rows_per_task) < 0.1 * sum(rows_per_task)
 
 
+def test_salts_ids_and_running_values_survive_lost_executors(spark, skewed, large_plans):
+    def work() -> Counter:
+        joined = lookup(skewed, spark.range(97).selectExpr("id AS key", "id AS value"), "key", "id")
+        numbered = with_earlier(joined, ["key"], ["id"], total=Total(F.col("value"))).withColumnRenamed("id", "row")
+        return rows(with_ids_above(numbered, F.lit(0), "row"))
+
+    with losing_executors(spark):
+        disturbed = work()
+    assert disturbed == work()
+
+
 def test_the_value_at_a_position_is_found_however_values_are_spread(spark):
     ordered = [-(2**63), -7, *range(0, 90_000, 9), 2**40, 2**40, 2**63 - 1]
     numbers = spark.createDataFrame([(number,) for number in reversed(ordered)], "id long")
