@@ -28,19 +28,24 @@ def login_anomaly_scores(log: DataFrame) -> DataFrame:
     }
     codes = [F.when(value.isNotNull(), F.xxhash64(value)).alias(trait) for trait, value in traits.items()]
     day = day_of("date_heure").alias("day")
-    scored = materialize(log.where(is_login()).select("utilisateur_id", *LOG_ORDER, day, *codes))
+    login = ["utilisateur_id", *LOG_ORDER]
+    logins = materialize(log.where(is_login()).select(*login, day, *codes))
 
-    shares = materialize(_earlier_shares(scored.unpivot("day", list(traits), "trait", "value").dropna()))
-    for trait in traits:
-        scored = with_earlier(scored, ["utilisateur_id", trait], LOG_ORDER, **{f"{trait}_seen": Total(F.lit(1))})
-        own_shares = shares.where(F.col("trait") == trait).drop("trait").toDF(trait, "day", f"{trait}_share")
-        scored = lookup(scored, own_shares, [trait, "day"], "id")
+    # With a row for each recorded trait, one ordered scan and one join serve all traits. Every login has a time.
+    observed = logins.unpivot([*login, "day"], list(traits), "trait", "value").dropna(subset="value")
+    counted = with_earlier(observed, ["utilisateur_id", "trait", "value"], LOG_ORDER, seen=Total(F.lit(1)))
+    counted = lookup(counted, materialize(_earlier_shares(observed)), ["trait", "value", "day"], "id")
+    figures = [
+        F.max(F.when(F.col("trait") == trait, F.col(figure))).alias(f"{trait}_{figure}")
+        for trait in traits
+        for figure in ("seen", "share")
+    ]
+    scored = materialize(counted.groupBy(login).agg(*figures))
 
     history = {"earlier_logins": Total(F.lit(1))}
     for trait in traits:
-        recorded = F.col(trait).isNotNull()
-        history[f"{trait}_logins"] = Total(recorded.cast("int"))
-        history[f"{trait}_values"] = Total((recorded & (F.col(f"{trait}_seen") == 0)).cast("int"))
+        history[f"{trait}_logins"] = Total(F.col(f"{trait}_seen").isNotNull().cast("int"))
+        history[f"{trait}_values"] = Total((F.col(f"{trait}_seen") == 0).cast("int"))
     scored = with_earlier(scored, ["utilisateur_id"], LOG_ORDER, **history)
 
     surprises = {f"{trait}_surprise": _surprise(trait) for trait in traits}
