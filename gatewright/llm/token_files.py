@@ -11,6 +11,7 @@ written last. It lists them, each with the number of ids in the files before it.
 import json
 import struct
 from bisect import bisect_left
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -40,15 +41,18 @@ FOOTER_BYTES = struct.calcsize(FOOTER)
 MARK = b"EFTOKEN1"
 READ_DOCUMENTS = 4096
 READ_IDS = 1 << 20
-CHUNKS_PER_CALL = 2048
 SENTENCE_MARKS = ".,"
+# A byte-level vocabulary spells bytes in Latin-1, and those that print nothing as the characters from U+0100 on.
+UNPRINTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SYMBOLS = "".join(chr(0x100 + UNPRINTED.index(byte) if byte in UNPRINTED else byte) for byte in range(256))
 
 
 class ChunkTokenizer:
     """A tokenizer of the ``tokenizers`` library that is asked about each distinct word only once.
 
-    A byte-level tokenizer always splits before white space that follows something else, and between a word and a
-    full stop or comma. Texts are cut there. Any other kind of tokenizer is given whole texts.
+    A byte-level tokenizer always splits before white space that follows something else, between a lone line break
+    and a word, and between a word and a full stop or comma. Texts are cut there. It never splits a run of letters, so
+    such a chunk goes straight to its model, at half the cost. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, tokenizer_file: str | Path) -> None:
@@ -64,19 +68,22 @@ class ChunkTokenizer:
         texts = Texts.of(column)
         cut_before = np.zeros(len(texts.data), bool)
         if self._splits_words:
-            before, byte = byte_classes(texts.data)[:-1], texts.data[1:]
+            classes = byte_classes(texts.data)
+            before, byte = classes[:-1], texts.data[1:]
             is_mark = np.logical_or.reduce([byte == ord(mark) for mark in SENTENCE_MARKS])
             cut_before[1:] = (is_ascii_space(byte) & (before != SPACE)) | (is_mark & (before >= DIGIT))
+            cut_before[1:] |= cut_before[:-1] & (texts.data[:-1] == ord("\n")) & (classes[1:] >= DIGIT)
         return self._cache.encode(texts, cut_before)
 
     def _encode_chunks(self, chunks: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], []
-        for rows in bounded_slices(Texts.of(chunks).offsets, 1 << 16, CHUNKS_PER_CALL):
-            words = chunks[rows].cast(pa.large_string()).to_pylist()
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
-        return np.concatenate(ids), np.concatenate(counts)
+        model, ids = self._tokenizer.model, []
+        for chunk in chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False):
+            if self._splits_words and chunk.removeprefix(" ").isalpha():
+                spelled, _ = charmap_decode(chunk.encode(), "strict", BYTE_SYMBOLS)
+                ids.append([token.id for token in model.tokenize(spelled)])
+            else:
+                ids.append(self._tokenizer.encode(chunk, add_special_tokens=False).ids)
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
 
 
 class TokenFile:
@@ -141,6 +148,7 @@ def _splits_like_gpt2(settings: dict) -> bool:
         token["lstrip"]
         or token["rstrip"]
         or token["single_word"]
+        or token["content"].isalpha()
         or any(character.isspace() or character in SENTENCE_MARKS for character in token["content"])
         for token in settings["added_tokens"]
     )

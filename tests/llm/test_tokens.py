@@ -75,6 +75,19 @@ def test_chunks_encode_as_whole_texts_do(tokenizers, texts):
     assert encoded(ours, texts) == [library.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def test_every_letter_encodes_inside_a_word_as_in_the_library():
+    file = vocabulary_file(BYTE_BPE)
+    text = "\n".join(f"the{letter}s" for letter in map(chr, range(0x110000)) if letter.isalpha())
+    assert encoded(ChunkTokenizer(file), [text]) == [Tokenizer.from_file(str(file)).encode(text).ids]
+
+
+def test_an_added_token_is_found_inside_a_word(tmp_path):
+    library, text = Tokenizer.from_file(str(vocabulary_file(BYTE_BPE))), "two gatewrights"
+    library.add_tokens(["wright"])
+    library.save(str(tmp_path / "tokenizer.json"))
+    assert encoded(ChunkTokenizer(tmp_path / "tokenizer.json"), [text]) == [library.encode(text).ids]
+
+
 def test_a_full_cache_changes_no_id(tokenizers, monkeypatch):
     monkeypatch.setattr(chunk_cache, "CACHED_CHUNKS", 20)
     for text in [prose(random.Random(seed), 100) for seed in range(20)]:
