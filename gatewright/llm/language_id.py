@@ -6,6 +6,7 @@ log probabilities has a fixed number of rows and is broadcast. Scoring multiplie
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -61,17 +62,19 @@ def fit_languages(labelled: DataFrame, smoothing: float = 0.1) -> LanguageModel:
         rows.mapInArrow(_count_ngrams, "lang string, bucket long, count long")
         .groupBy("lang", "bucket")
         .agg(F.sum("count").alias("count"))
+        .groupBy("lang")
+        .applyInArrow(_dense_row, "lang string, documents long, counts array<float>")
         .toArrow()
+        .sort_by("lang")
     )
-    languages = pc.unique(totals["lang"]).sort()
-    counts = np.zeros((len(languages), BUCKETS + 1))
-    counts[pc.index_in(totals["lang"], languages).to_numpy(), totals["bucket"].to_numpy()] = totals["count"].to_numpy()
-    documents, seen = counts[:, BUCKETS], counts[:, :BUCKETS].any(axis=0)
-    smoothed = counts[:, :BUCKETS][:, seen] + smoothing
+    documents, counts = totals["documents"].to_numpy(), [row.values.to_numpy() for row in totals["counts"]]
+    seen = reduce(np.logical_or, counts, np.zeros(BUCKETS, bool))
     # An n-gram that no language has shown is no evidence, rather than evidence for the language with least text.
-    log_probabilities = np.zeros((len(languages), BUCKETS), np.float32)
-    log_probabilities[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    return LanguageModel(languages.to_pylist(), np.log(documents / documents.sum()), log_probabilities)
+    log_probabilities = np.zeros((len(counts), BUCKETS), np.float32)
+    for row, counted in zip(log_probabilities, counts):
+        smoothed = counted[seen].astype(np.float64) + smoothing
+        row[seen] = np.log(smoothed / smoothed.sum())
+    return LanguageModel(totals["lang"].to_pylist(), np.log(documents / documents.sum()), log_probabilities)
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -137,3 +140,11 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             np.add.at(totals[language], buckets, counts.astype(np.int64))
             totals[language][BUCKETS] += np.count_nonzero(np.diff(offsets))
     yield from flush()
+
+
+def _dense_row(totals: pa.Table) -> pa.Table:
+    """One language's counts, one per bucket at most, as its row of the matrix. Nothing larger is ever collected."""
+    counts = np.zeros(BUCKETS + 1, np.int64)
+    counts[totals["bucket"].to_numpy()] = totals["count"].to_numpy()
+    row = pa.array([counts[:BUCKETS].astype(np.float32)])
+    return pa.table({"lang": totals["lang"][:1], "documents": counts[BUCKETS:], "counts": row})
