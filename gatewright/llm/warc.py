@@ -67,9 +67,9 @@ def resolve_revisits(records: DataFrame, with_payload: bool = False) -> DataFram
     """Add ``payload_bytes``, and to each revisit the page that it ``refers_to`` and, on request, its ``payload``.
 
     A revisit is joined by digest to the response with the largest ``page_id``. If the archives hold no such
-    response, those columns are null.
+    response, those columns are null. Columns of those names are replaced, and all others are kept.
     """
-    sized = records.withColumn("payload_bytes", F.length("payload").cast("long"))
+    sized = records.drop("refers_to").withColumn("payload_bytes", F.length("payload").cast("long"))
     stored = materialize(sized if with_payload else sized.drop("payload"))
     inherited = ["payload_bytes", "payload"] if with_payload else ["payload_bytes"]
     responses, revisits = (stored.where(F.col("record_type") == kind) for kind in ("response", "revisit"))

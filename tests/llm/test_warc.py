@@ -73,6 +73,13 @@ def test_a_common_payload_that_is_too_small_to_revisit_is_spread_over_tasks(spar
     assert rows(found, "record_type", "refers_to") == {("response", None): 201, ("revisit", 301): 1}
 
 
+def test_resolving_replaces_columns_that_have_the_names_of_its_own(spark, large_plans):
+    records = warc.read_records(spark, warc.write_pages(pages(spark, [(1, LARGE), (2, LARGE)])))
+    clashing = with_clashing_columns(records).withColumns({name: F.lit("?") for name in ("refers_to", "payload_bytes")})
+    found = rows(warc.resolve_revisits(clashing), "page_id", "refers_to", "payload_bytes", "key")
+    assert set(found) == {(1, 2, 1000, "key"), (2, None, 1000, "key")}
+
+
 def test_a_task_that_dies_leaves_no_file_to_read(spark, out):
     with pytest.raises(OSError, match="lost"), create_whole(f"file:{out}", "part.warc") as file:
         file.write(b"WARC/1.1\r\n")
