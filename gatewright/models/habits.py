@@ -1,5 +1,6 @@
 """Segments of users who log in at similar times."""
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gatewright.functions.clock import is_weekend
 from gatewright.functions.log_events import is_login
-from gatewright.plans.staging import materialize, run_together
+from gatewright.plans.staging import computed_once, materialize, run_together
 
 BLOCK_HOURS = 4
 BLOCK_SHARES = [f"share_{hour:02d}h" for hour in range(0, 24, BLOCK_HOURS)]
@@ -17,6 +18,12 @@ HABIT = [*BLOCK_SHARES, "weekend_share"]
 MIN_LOGINS = 5
 SEGMENTS = 4
 RESTARTS = 8
+TRIAL_HABITS = 50_000
+# The fit ends with the first step that lowers its cost by less than this share.
+MIN_GAIN = 0.001
+HASH_RANGE = 1 << 40
+
+Centres = list[list[float]]
 
 
 def block_of_day() -> Column:
@@ -32,18 +39,66 @@ def login_habits(log: DataFrame, min_logins: int = MIN_LOGINS) -> DataFrame:
     return habits.where(F.col("logins") >= min_logins)
 
 
-def assign_segments(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Add each user's ``segment`` by k-means. One start can end badly, so the best of several is kept."""
-    points = materialize(habits).withColumn("features", array_to_vector(F.array(*HABIT)))
-    if points.select(HABIT).distinct().count() < 2:
-        return habits.withColumn("segment", F.lit(0))
-    starts = {seed: KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(RESTARTS)}
-    models = run_together(habits.sparkSession, {seed: partial(start.fit, points) for seed, start in starts.items()})
-    best = min(models.values(), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+def assign_segments(habits: DataFrame, segments: int = SEGMENTS, trial_habits: int = TRIAL_HABITS) -> DataFrame:
+    """Add each user's ``segment`` by k-means, in which users with equal habits are one weighted point.
+
+    One start can end badly, so several are tried, each on a sample of about ``trial_habits`` points at most. The
+    trial that suits all users best is where the one fit over all of them begins.
+    """
+    users = materialize(habits)
+    points = materialize(users.groupBy(HABIT).agg(F.count("*").alias("weight")))
+    total_weight, count = points.agg(F.sum("weight"), F.count("*")).first()
+    if count < 2:
+        return users.withColumn("segment", F.lit(0))
+    # Half of the sample is drawn by weight and half evenly, so that neither common nor rare habits are missed.
+    chance = F.least(F.lit(1.0), trial_habits * (F.col("weight") / total_weight + 1 / count) / 2)
+    centres = _refined(points, _cheapest(points, _trial_fits(_samples(points, chance), segments)))
+    return users.withColumn("segment", _nearest(centres)["segment"])
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:
     """Each segment's number of ``users`` and mean habit."""
     means = [F.avg(name).alias(name) for name in HABIT]
     return segmented.groupBy("segment").agg(F.count("*").alias("users"), *means)
+
+
+def _samples(points: DataFrame, chance: Column) -> DataFrame:
+    """Each ``trial`` draws for itself, so that they do not share an error. Weights stand for the points left out."""
+    luck = F.pmod(F.xxhash64("trial", *HABIT), F.lit(HASH_RANGE)) / HASH_RANGE
+    drawn = points.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(RESTARTS - 1)))).where(luck < chance)
+    return materialize(drawn.withColumn("weight", F.col("weight") / chance).hint("rebalance"))
+
+
+def _trial_fits(samples: DataFrame, segments: int) -> list[Centres]:
+    def fit(trial: int) -> Centres:
+        points = samples.where(F.col("trial") == trial).withColumn("features", array_to_vector(F.array(*HABIT)))
+        model = KMeans(k=segments, seed=trial, weightCol="weight").fit(points)
+        return [centre.tolist() for centre in model.clusterCenters()]
+
+    return list(run_together(samples.sparkSession, {trial: partial(fit, trial) for trial in range(RESTARTS)}).values())
+
+
+def _cheapest(points: DataFrame, trials: list[Centres]) -> Centres:
+    """The trial with the lowest cost over all points. One pass prices them all."""
+    costs = points.agg(*[F.sum(F.col("weight") * _nearest(centres)["distance"]) for centres in trials]).first()
+    return min(zip(costs, trials, strict=True))[1]
+
+
+def _refined(points: DataFrame, centres: Centres) -> Centres:
+    """Lloyd's steps. Each is one pass over the points, and collects one row per segment."""
+    weight, before = F.col("weight"), math.inf
+    mean = F.array(*[F.sum(weight * F.col(name)) / F.sum(weight) for name in HABIT])
+    while True:
+        segments = computed_once(points, nearest=_nearest(centres)).groupBy("nearest.segment")
+        moved = segments.agg(mean.alias("centre"), F.sum(weight * F.col("nearest.distance")).alias("cost")).collect()
+        centres, cost = [row.centre for row in sorted(moved)], sum(row.cost for row in moved)
+        if cost >= (1 - MIN_GAIN) * before:
+            return centres
+        before = cost
+
+
+def _nearest(centres: Centres) -> Column:
+    """The squared ``distance`` from a habit to the nearest centre, and that centre's number as ``segment``."""
+    distances = [sum((F.col(name) - at) ** 2 for name, at in zip(HABIT, centre, strict=True)) for centre in centres]
+    options = [F.struct(away.alias("distance"), F.lit(n).alias("segment")) for n, away in enumerate(distances)]
+    return F.array_min(F.array(*options))

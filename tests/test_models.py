@@ -11,7 +11,7 @@ from gatewright import read_snapshot
 from gatewright.functions.log_events import BAD_PASSWORD, LOGGED_IN
 from gatewright.jobs import predictions
 from gatewright.jobs.shared_sql import LOGINS
-from gatewright.models.habits import HABIT
+from gatewright.models.habits import HABIT, assign_segments
 from gatewright.operators.access import effective_permissions
 from gatewright.schema import GRANTS, LOGIN_LOG, ROLE_LINKS, ROLES
 from gatewright.sources.snapshots import latest_snapshot
@@ -139,6 +139,23 @@ def test_habit_segments_come_close_to_the_best_split(spark, samples, out, scale)
     assert np.allclose(written[HABIT], habits[HABIT].groupby(found.segment).mean())
 
 
+def segments_of(spark, points: np.ndarray, trial_habits: int) -> np.ndarray:
+    habits = spark.createDataFrame(pd.DataFrame(points, columns=HABIT).reset_index())
+    return assign_segments(habits, trial_habits=trial_habits).orderBy("index").toPandas().segment.to_numpy()
+
+
+def test_a_small_sample_only_chooses_where_the_fit_over_all_users_begins(spark):
+    draw = np.random.default_rng(1)
+    blocks = np.concatenate([draw.dirichlet(1 + 6 * np.eye(6)[peak], 200 * (peak + 1)) for peak in range(6)])
+    points = np.column_stack([blocks, draw.beta(2, 5, len(blocks))])
+    assert segment_cost(points, segments_of(spark, points, trial_habits=150)) <= 1.05 * lowest_cost(points)
+
+
+def test_rare_habits_get_segments_beside_one_that_nearly_all_users_have(spark):
+    found = segments_of(spark, np.eye(7)[[0] * 5000 + [1, 2, 3]], trial_habits=10)
+    assert sorted(Counter(found).values()) == [1, 1, 1, 5000]
+
+
 def test_users_with_one_and_the_same_habit_share_a_segment(spark, service):
     log = [log_row(n, n % 3, datetime(2024, 1, 8, 9)) for n in range(15)]
     assert rows(predictions.login_habit_segments(spark, service({LOGIN_LOG: log})), "segment") == {(0,): 3}
