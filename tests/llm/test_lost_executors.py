@@ -1,12 +1,24 @@
-"""The jobs that sample range boundaries or write their own files give the same rows when tasks are run again."""
+"""The jobs that shuffle give the same rows when tasks are run again."""
 
 import pytest
 
 from gatewright.llm import jobs
 from tests.support import losing_executors, rows
 
+SHUFFLING_JOBS = [
+    jobs.line_dedup,
+    jobs.benchmark_decontamination,
+    jobs.embedding_near_dedup,
+    jobs.language_id,
+    jobs.quality_classifier,
+    jobs.token_files,
+    jobs.warc_revisits,
+    jobs.balanced_shards,
+    jobs.ngram_jaccard_join,
+]
 
-@pytest.mark.parametrize("job", [jobs.line_dedup, jobs.token_files, jobs.warc_revisits, jobs.balanced_shards])
+
+@pytest.mark.parametrize("job", SHUFFLING_JOBS)
 def test_a_job_survives_lost_executors(spark, samples, large_plans, job):
     with losing_executors(spark):
         disturbed = rows(job(spark, samples / "sf0.001"))
