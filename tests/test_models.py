@@ -201,6 +201,22 @@ def test_a_proposed_catalog_is_smaller_and_changes_nobodys_permissions(spark, sa
     assert proposal.count() < current.roles.count()
 
 
+def test_no_catalog_for_the_sample_has_fewer_roles_than_the_proposal(spark, samples):
+    """One role can meet two users' needs only if each holds the other's permission. Other needs take a role each."""
+    sql = """
+        SELECT DISTINCT list_sort(list(DISTINCT permission_id)) AS held
+        FROM utilisateur_roles JOIN role_permissions USING (role_id) JOIN permissions ON id = permission_id
+        GROUP BY utilisateur_id ORDER BY len(held), held"""
+    holdings = run_sql(samples / "sf0.1", sql)["held"].to_pylist()
+    holders = Counter(permission for held in holdings for permission in held)
+    apart = []
+    for held in holdings:
+        for permission in sorted(held, key=holders.get):
+            if not any(permission in theirs and other in held for theirs, other in apart):
+                apart.append((held, permission))
+    assert predictions.propose_smaller_role_catalog(spark, samples / "sf0.1").count() == len(apart)
+
+
 def test_a_proposal_merges_inseparable_roles_and_retires_covered_ones(spark, service, out, large_plans):
     names = ["reader", "writer", "reader and writer", "left", "right", "unused", "hollow"]
     tables = {
