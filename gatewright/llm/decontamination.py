@@ -1,11 +1,11 @@
 """Find passages of training documents that copy benchmark items, word for word or edited.
 
 1. One pass over the corpus keeps the places whose word n-gram may be in the benchmark, by a Bloom filter.
-2. Those n-grams are counted over the whole corpus. The rarest three quarters of each item's are its seeds.
-3. Seeds join places to items. Two seeds at about the same distance as in the item mark a passage.
+2. Every n-gram of an item is a seed. Seeds join places to items, and the join is salted for the frequent ones.
+3. Each seed found marks a passage: all the words around it that a copy of its item could cover.
 4. Smith-Waterman aligns each marked passage with its item, so changed, added and missing words only lower the score.
 
-Rarity is relative to the item. An item that has leaked into a third of the corpus keeps as many seeds as any other.
+A copy that earns the needed score is found if it keeps one n-gram intact, whatever else the corpus holds.
 """
 
 import math
@@ -20,14 +20,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatewright.llm.alignment import MATCH, align
+from gatewright.llm.alignment import GAP, MATCH, MISMATCH, align
 from gatewright.llm.arrays import list_array, list_parts
 from gatewright.llm.frames import finished, identified_texts, maybe_among
 from gatewright.llm.texts import DIGIT, Texts, Words, byte_classes, find_words, small_batches, word_ngrams
 from gatewright.plans.joins import lookup
 from gatewright.plans.staging import materialize
 
-SEED_SHARE = 0.75
+# An alignment covers at most this many words of a document per word of the item: an equal one and those it pays for.
+STRETCH = 1 + math.ceil(MATCH / -max(MISMATCH, GAP))
 # The filter has a 64-bit word or more for each n-gram of the benchmark, up to 32 MB. Beyond that it lets more through.
 MAX_FILTER_WORDS = 1 << 22
 DOCUMENT = ["doc_id", "text_hash"]
@@ -70,7 +71,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, evidence: Evid
         items = materialize(distinct.mapInArrow(split, "item long, words array<long>, grams array<long>"))
         screen = partial(_screen, evidence.seed_words, _bloom_filter(items))
         places = materialize(texts.mapInArrow(screen, "doc_id long, text_hash long, position long, gram long"))
-        passages = materialize(_passages(places, materialize(_seeds(items, places))))
+        passages = materialize(_passages(places, materialize(_seeds(items))))
 
         wanted = F.collect_list(F.struct("item", "start", "end", "words")).alias("passages")
         by_document = lookup(passages, items.drop("grams"), "item", "doc_id", "inner").groupBy(DOCUMENT).agg(wanted)
@@ -140,41 +141,34 @@ def _screen(seed_words: int, bloom: Broadcast, batches: Iterator[pa.RecordBatch]
         yield pa.record_batch(document | {"position": passed - offsets[row], "gram": grams[passed]})
 
 
-def _seeds(items: DataFrame, places: DataFrame) -> DataFrame:
-    """The seeds that occur in the corpus: ``gram``, ``item``, ``item_words``, ``n_seeds`` and ``item_position``."""
-    grams = (
+def _seeds(items: DataFrame) -> DataFrame:
+    """Each ``gram`` of each ``item``, with how many words ``before`` and ``after`` its start a copy can reach."""
+    return (
         items.select("item", F.size("words").alias("item_words"), F.posexplode("grams").alias("position", "gram"))
-        .groupBy("item", "item_words", "gram")
-        .agg(F.min("position").alias("item_position"))
+        .groupBy("item", "gram")
+        .agg(
+            (STRETCH * F.max("position")).alias("before"),
+            (STRETCH * F.max(F.col("item_words") - F.col("position"))).alias("after"),
+        )
     )
-    counted = grams.join(places.groupBy("gram").count(), "gram", "left")
-    of_item = Window.partitionBy("item")
-    rank = F.row_number().over(of_item.orderBy(F.asc_nulls_first("count"), "gram"))
-    ranked = counted.withColumns({"rank": rank, "n_seeds": F.ceil(F.count("*").over(of_item) * SEED_SHARE)})
-    return ranked.where((F.col("rank") <= F.col("n_seeds")) & F.col("count").isNotNull()).drop("rank", "count")
 
 
 def _passages(places: DataFrame, seeds: DataFrame) -> DataFrame:
     """The words ``start`` to ``end`` of a document that are worth aligning with an ``item``.
 
-    Each seed found says where the item would begin. Seeds that agree on that to within the item's length form a
-    passage, which reaches one length further on both sides, as far as added words can stretch a copy.
+    Seeds whose reaches overlap form one passage, so no word is aligned twice with the same item.
     """
-    begins, length = F.col("begins"), F.col("item_words")
-    in_order = Window.partitionBy(*DOCUMENT, "item").orderBy("begins")
+    position = F.col("position")
+    in_order = Window.partitionBy(*DOCUMENT, "item").orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         lookup(places, seeds, "gram", "doc_id", "inner")
-        .withColumn("begins", F.col("position") - F.col("item_position"))
-        .withColumn("after_gap", begins - F.lag(begins).over(in_order) > length)
+        .withColumns({"start": F.greatest(position - F.col("before"), F.lit(0)), "end": position + F.col("after")})
+        .withColumn("after_gap", F.col("start") >= reached)
         .withColumn("passage", F.count_if("after_gap").over(in_order))
-        .groupBy(*DOCUMENT, "item", "item_words", "n_seeds", "passage")
-        .agg(
-            (F.min("gram") != F.max("gram")).alias("two_seeds"),
-            F.greatest(F.min(begins) - length, F.lit(0)).alias("start"),
-            (F.max(begins) + 2 * length).alias("end"),
-        )
-        .where(F.col("two_seeds") | (F.col("n_seeds") == 1))
-        .select(*DOCUMENT, "item", "start", "end")
+        .groupBy(*DOCUMENT, "item", "passage")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("passage")
     )
 
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -60,6 +61,39 @@ def test_edited_copies_are_found_and_chance_phrases_are_not(spark, large_plans):
     assert {(1, 1, 80, 1.0, 30, 70), (3, 1, 56, 0.7, 30, 70), (8, 1, 80, 1.0, 200_030, 200_070)} < set(found)
 
 
+@pytest.mark.parametrize("times", [1, 100])
+def test_dense_edits_and_short_excerpts_are_found_however_often_they_leak(spark, either_plans, times):
+    # The items and their altered copies are made up for the test.
+    draw, leaks = random.Random(2), []
+    for length in (60, 200):
+        reworded, quoted = words(draw, length), words(draw, length)
+        leaks.append((reworded, ["changed" if at % 4 == 3 else word for at, word in enumerate(reworded)]))
+        leaks.append((quoted, quoted[20:33]))
+
+    documents, expected = [], []
+    for item_id, (item, copy) in enumerate(leaks):
+        score = textbook_score(item, copy)
+        for n in range(times):
+            expected.append((len(documents), item_id, score, n))
+            documents.append((len(documents), " ".join([*["before"] * n, *copy, "after"])))
+    benchmark = table(spark, enumerate(" ".join(item) for item, _ in leaks), "item_id")
+    found = rows(benchmark_matches(table(spark, documents), benchmark), "doc_id", "item_id", "score", "start_word")
+    assert sorted(found.elements()) == expected
+
+
+def test_one_intact_seed_finds_a_whole_copy_however_far_it_is_stretched(spark, large_plans):
+    # The item and its altered copies are made up for the test. It ends with the three words that it begins with.
+    item = [f"word{at % 57}" for at in range(60)]
+    stretched = [word + " added" * (1 + at % 2) for at, word in enumerate(item)]
+    copies = [[*stretched[:at], *item[at : at + 2], *stretched[at + 2 :]] for at in (0, 2, 30, 54, 57)]
+    copies.append(["changed" if at and at % 3 == 0 else word for at, word in enumerate(item)])
+    texts = [" ".join([*["before"] * 200, *copy, *["after"] * 200]) for copy in copies]
+
+    found = benchmark_matches(table(spark, enumerate(texts)), table(spark, [(1, " ".join(item))], "item_id"))
+    expected = [(n, textbook_score(item, text.split())) for n, text in enumerate(texts)]
+    assert sorted(rows(found, "doc_id", "score").elements()) == expected
+
+
 def test_with_no_documents_or_no_benchmark(spark):
     some = [(1, "three words here")]
     assert benchmark_matches(table(spark, []), table(spark, some, "item_id")).count() == 0
