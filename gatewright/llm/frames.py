@@ -48,7 +48,9 @@ def unpacked(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     Operators carry a caller's columns in that struct, where no name can clash with their own.
     """
     own = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
-    return rows.select(*(own | {name: value.alias(name) for name, value in columns.items()}).values())
+    # Within a lambda, Spark would take a name for that of an unpacked field in the same select.
+    computed = rows.select("row", *[value.alias(name) for name, value in columns.items()])
+    return computed.select(*(own | {name: F.col(name) for name in columns}).values())
 
 
 def fold(id_column: str, folds: int) -> Column:

@@ -1,15 +1,18 @@
 """Each corpus operator applied to a whole table of a data folder, with a row of figures or digests as its result."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewright.llm import warc
+from gatewright.llm import spelling, warc
+from gatewright.llm.collocations import top_collocations
 from gatewright.llm.data_folder import MIN_QUALITY, piece_ids, quality_model, read_table, vocabulary_file
 from gatewright.llm.decontamination import benchmark_matches
 from gatewright.llm.embedding_dedup import embedding_components
 from gatewright.llm.frames import fold
 from gatewright.llm.jaccard_join import jaccard_components
 from gatewright.llm.language_id import fit_languages, with_language
+from gatewright.llm.license_templates import FAMILY
+from gatewright.llm.licenses import with_licenses
 from gatewright.llm.line_dedup import without_repeated_lines
 from gatewright.llm.quality import with_quality
 from gatewright.llm.sharding import write_shards
@@ -92,3 +95,37 @@ def sentencepiece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of three-word shingles have a Jaccard similarity of 0.9 or more."""
     return jaccard_components(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2000 phrases whose words occur together most often beyond chance."""
+    return top_collocations(read_table(spark, data_dir, "documents"), top=2000, min_count=100, max_words=5)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every word of seven letters or more the far commoner word, one edit away, that it probably stands for."""
+    return spelling.spelling_variants(read_table(spark, data_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licences that it states.
+
+    The ``base`` figures and the first and last word are about the places that name one of the four big families.
+    ``labels`` has those and all others, and ``score`` is that of the best match, or 0.
+    """
+
+    def labels_of(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    scanned = with_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    base = F.filter("licenses", lambda match: match["kind"] == FAMILY)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start_word"]).alias("first_word"),
+        F.array_max(base["start_word"]).alias("last_word"),
+        labels_of(base).alias("base_labels"),
+        labels_of(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max("licenses.score"), F.lit(0.0)).alias("score"),
+    )

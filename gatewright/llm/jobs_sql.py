@@ -59,3 +59,61 @@ reached AS (
 )
 SELECT doc_id, n_shingles, min(target) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS words
+    FROM documents
+),
+tails AS (SELECT lang, unnest(list_transform(words, lambda word, place: words[place : place + 4])) AS tail FROM pieces),
+counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest(list_transform(tail, lambda word, size: tail[:size])) AS words FROM tails)
+    GROUP BY ALL HAVING f >= 100
+),
+sizes AS (SELECT lang, count(*) AS n FROM tails GROUP BY lang),
+contained AS (
+    SELECT lang, words[first:last] AS words, f
+    FROM counts, range(1, 6) a(first), range(1, 6) b(last)
+    WHERE first < last AND last <= len(words) AND last - first + 1 < len(words)
+),
+cuts AS (
+    SELECT lang, words, f AS a, unnest(range(1, len(words))) AS k
+    FROM counts ANTI JOIN contained USING (lang, words, f)
+),
+scored AS (
+    SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, a, head.f AS l, rest.f AS r, n,
+           (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts JOIN sizes USING (lang)
+    JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+    JOIN counts rest ON rest.lang = cuts.lang AND rest.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
+
+# The columns of the licence scan that are about the four families.
+LICENSE_FAMILIES = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM documents
+),
+places AS (
+    SELECT doc_id, generate_subscripts(words, 1) - 1 AS place, unnest(list_transform(words, lambda word, first:
+        CASE WHEN words[first : first + 3] = ['gnu', 'general', 'public', 'license'] THEN 'gpl'
+             WHEN words[first : first + 1] = ['apache', 'license'] THEN 'apache'
+             WHEN words[first : first + 1] = ['cc', 'by'] THEN 'cc-by'
+             WHEN words[first : first + 1] = ['mit', 'license'] THEN 'mit' END)) AS label
+    FROM split
+)
+SELECT doc_id, len(any_value(words)) AS n_words, count(label) AS n_base, min(place) AS first_word,
+       max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN (FROM places WHERE label IS NOT NULL) USING (doc_id) GROUP BY doc_id
+"""

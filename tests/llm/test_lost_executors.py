@@ -15,6 +15,9 @@ SHUFFLING_JOBS = [
     jobs.warc_revisits,
     jobs.balanced_shards,
     jobs.ngram_jaccard_join,
+    jobs.phrase_collocations,
+    jobs.spelling_variants,
+    jobs.license_scan,
 ]
 
 

@@ -66,4 +66,4 @@ def test_empty_tables_pass_through(spark, tmp_path):
 
 def test_every_job_has_a_command():
     options = cli.build_parser([jobs]).parse_args("balanced_shards --data-dir corpus --shards 8".split())
-    assert options.shards == 8 and len(cli.all_jobs([jobs])) == 10
+    assert options.shards == 8 and len(cli.all_jobs([jobs])) == 13
