@@ -49,6 +49,22 @@ SELECT request_id, {STATUS}, outcome, page, page_limit, total, ceil(total / page
 FROM pages
 """
 
+# The whole JSON answer to each accepted request for a page, which the written parts add up to.
+USER_PAGE_ANSWERS = f"""
+WITH {PROFILES},
+accepted AS (FROM ({SERVE_USER_PAGES}) WHERE {_OK}),
+listed AS (
+    SELECT request_id, list(struct_pack(id, email, nom, prenom, actif,
+                                        date_creation := strftime(date_creation, '%Y-%m-%dT%H:%M:%S.%gZ'),
+                                        roles := roles) ORDER BY id) AS users
+    FROM (SELECT request_id, unnest(user_ids) AS id FROM accepted) JOIN profiles USING (id) GROUP BY ALL)
+SELECT request_id,
+       json_object('users', coalesce(users, []), 'pagination',
+                   json_object('page', page, 'limit', page_limit, 'total', total, 'totalPages', total_pages))::VARCHAR
+           AS answer
+FROM accepted LEFT JOIN listed USING (request_id)
+"""
+
 SERVE_USER_DETAILS = f"""
 WITH {GATED}, {PROFILES},
 decided AS (

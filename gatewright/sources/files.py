@@ -82,14 +82,22 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text_once(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all. An existing file is never replaced."""
+    with appearing_whole(spark, path) as draft:
+        system, location = _resolve(spark, draft)
+        stream = system.create(location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+
+@contextmanager
+def appearing_whole(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new path to write a file or folder to. Once that is done it is renamed to ``path``, which must be free."""
     system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if system.exists(location) or not system.rename(draft, location):
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    yield draft
+    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
         raise FileExistsError(f"{path} was written by another job.")
 
 

@@ -1,17 +1,18 @@
 """The files and functions through which clients get their answers. Credentials are made up for the tests."""
 
 import json
+from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from gatewright.jobs import access, answers, directory
+from gatewright.jobs import access, answers, answers_sql, directory
 from gatewright.operators import serving
 from gatewright.schema import LOGIN_LOG, USERS
 from tests.made_up import request, user
-from tests.support import by_key, physical_plan, records, rows, settings, values
+from tests.support import by_key, physical_plan, records, rows, run_sql, settings, values
 
 PROFILE = {
     "id": 2,
@@ -25,11 +26,22 @@ PROFILE = {
 
 
 def written_lines(folder: str) -> list[str]:
-    return [line for path in Path(folder).glob("part-*") for line in path.read_text("utf-8").splitlines()]
+    return [line for path in Path(folder).glob("part-*") for line in path.read_text("utf-8").split("\n")[:-1]]
 
 
 def written_answers(out: str) -> dict[int, dict]:
-    return {line["request_id"]: line["answer"] for line in map(json.loads, written_lines(f"{out}/answers"))}
+    """Each request's answer, with the users of its parts joined in order."""
+    lines = sorted(map(json.loads, written_lines(f"{out}/answers")), key=lambda line: line.get("part", 0))
+    parts = defaultdict(list)
+    for line in lines:
+        assert line.get("part", 0) == len(parts[line["request_id"]])
+        parts[line["request_id"]].append(line["answer"])
+    assert all(line.get("parts", 1) == len(parts[line["request_id"]]) for line in lines)
+    for first, *others in parts.values():
+        for other in others:
+            assert other["pagination"] == first["pagination"]
+            first["users"] += other["users"]
+    return {request_id: first for request_id, (first, *_) in parts.items()}
 
 
 def test_a_profile_keeps_null_fields_and_refused_calls_get_no_answer(spark, service, out):
@@ -55,18 +67,29 @@ def test_a_page_has_its_users_and_its_figures(spark, service, out):
     }
 
 
-def test_a_page_of_everyone_is_expanded_on_many_tasks_and_answered_whole(spark, service, out, monkeypatch):
-    monkeypatch.setattr(serving, "PAGE_CHUNK", 7)
+def test_a_page_of_everyone_is_written_in_short_lines_by_many_tasks(spark, service, out, monkeypatch, either_plans):
+    monkeypatch.setattr(serving, "USERS_PER_PART", 7)
     everyone = list(range(1, 501))
     huge = request(1, "list_users", "t1") | {"query_limit": "2147483647"}
     served = answers.serve_user_pages(spark, service({USERS: [user(n) for n in reversed(everyone)]}, [huge]), out)
     assert values(served, "user_ids") == [tuple(everyone)]
     assert [profile["id"] for profile in written_answers(out)[1]["users"]] == everyone
+    assert max(line.count('"email"') for line in written_lines(f"{out}/answers")) == 7
+    assert max(path.read_text().count('"email"') for path in Path(out, "answers").glob("part-*")) < len(everyone) / 2
+    assert "collect_list" not in physical_plan(served.drop("user_ids"))
 
     slots = serving.page_slots(served.select("page", "page_limit", "total"))
     assert max(values(slots.groupBy(F.spark_partition_id()).count(), "count")) < len(everyone) / 2
 
 
+def test_the_joined_parts_of_every_page_are_its_whole_answer(spark, hostile, out, monkeypatch, large_plans):
+    monkeypatch.setattr(serving, "USERS_PER_PART", 2)
+    answers.serve_user_pages(spark, hostile, out)
+    whole = run_sql(hostile, answers_sql.USER_PAGE_ANSWERS).to_pylist()
+    assert written_answers(out) == {row["request_id"]: json.loads(row["answer"]) for row in whole}
+    assert len(written_lines(f"{out}/answers")) > len(whole) > 0
+
+
 def test_changes_are_answered_in_the_services_words(spark, service, out):
     calls = [
         request(1, "register", email="new@example.org", password="top secret", nom="É"),
