@@ -1,12 +1,12 @@
 """How many sessions are open at once, and whether sessions and logins agree."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewright.functions.clock import hour_of
 from gatewright.functions.log_events import is_login
 from gatewright.functions.outcomes import first_match
-from gatewright.plans.ordered import Total, with_earlier
+from gatewright.plans.ordered import Total, in_blocks, with_earlier
 
 
 def open_sessions(sessions: DataFrame, keys: list[str]) -> DataFrame:
@@ -15,8 +15,7 @@ def open_sessions(sessions: DataFrame, keys: list[str]) -> DataFrame:
     A session is open from its creation, included, to its expiry, excluded. No logout time is stored, so
     revoked sessions count in full.
     """
-    lasting = sessions.where(F.col("date_expiration") > F.col("date_creation"))
-    edges = lasting.select(*keys, F.posexplode(F.array("date_expiration", "date_creation")).alias("starts", "instant"))
+    edges = _starts_and_ends(sessions, keys)
     instants = edges.groupBy(*keys, "instant").agg(
         F.sum("starts").alias("started"), F.sum(2 * F.col("starts") - 1).alias("change")
     )
@@ -25,17 +24,28 @@ def open_sessions(sessions: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
-    """The most sessions that each user had open at once, and when that was first reached."""
-    highest_then_earliest = F.struct(-F.col("open_after"), "instant")
-    return (
-        open_sessions(sessions, ["utilisateur_id"])
-        .groupBy("utilisateur_id")
-        .agg(
-            F.sum("started").alias("session_count"),
-            F.max("open_after").alias("peak"),
-            F.min_by("instant", highest_then_earliest).alias("peak_at"),
-        )
-    )
+    """The most sessions that each user had open at once, and when that was first reached.
+
+    Starts and ends are cut into even blocks, so a hot user spans many tasks. Each block passes on only its total and
+    its highest running sum for each user. Ends come before starts of the same instant, so no sum overshoots.
+    """
+    user, order = "utilisateur_id", ["instant", "starts", "id"]
+    change = 2 * F.col("starts") - 1
+
+    def running(value: Column, keys: list[str], by: list[str]) -> Column:
+        return F.sum(value).over(Window.partitionBy(keys).orderBy(by).rowsBetween(Window.unboundedPreceding, 0))
+
+    def summed(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+        first_highest = F.min_by("instant", F.struct(-F.col("open"), "instant")).alias("instant")
+        figures = [F.sum("starts").alias("starts"), F.max("open").alias("open"), first_highest]
+        return rows.groupBy(keys).agg(*figures, *more)
+
+    edges = in_blocks(_starts_and_ends(sessions, [user, "id"]), [user, *order], "block")
+    edges = edges.withColumn("open", running(change, ["block", user], order))
+    blocks = summed(edges, ["block", user], F.sum(change).alias("change"))
+    carried = running(F.col("change"), [user], ["block"]) - F.col("change")
+    peaks = summed(blocks.withColumn("open", F.col("open") + carried), [user])
+    return peaks.toDF(user, "session_count", "peak", "peak_at")
 
 
 def hourly_session_load(sessions: DataFrame) -> DataFrame:
@@ -72,3 +82,10 @@ def reconcile_with_log(sessions: DataFrame, log: DataFrame) -> DataFrame:
         .where(F.col("session_count") != F.col("login_count"))
         .withColumn("problem", problem)
     )
+
+
+def _starts_and_ends(sessions: DataFrame, columns: list[str]) -> DataFrame:
+    """Two rows per session that lasts: each an ``instant``, with ``starts`` 1 at its creation and 0 at its expiry."""
+    lasting = sessions.where(F.col("date_expiration") > F.col("date_creation"))
+    both = F.posexplode(F.array("date_expiration", "date_creation"))
+    return lasting.select(*columns, both.alias("starts", "instant"))
