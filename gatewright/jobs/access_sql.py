@@ -52,6 +52,22 @@ SELECT request_id, operation, {STATUS}, outcome, caller_id AS utilisateur_id, ca
 FROM (SELECT *, gate AS outcome FROM gated)
 """
 
+SQL_REQUEST_GRANTS = """
+WITH guarded AS (
+    SELECT DISTINCT request_id, ts, operation, token,
+           CASE WHEN operation IN ('list_users', 'get_user') THEN 'read'
+                WHEN operation = 'update_user' THEN 'write' WHEN operation = 'delete_user' THEN 'delete' END AS action
+    FROM api_requests WHERE coalesce(operation, '') NOT IN ('register', 'login'))
+SELECT request_id, operation, if(action IS NULL, NULL, 'users') AS ressource, action,
+       s.id AS session_id, utilisateur_id,
+       (SELECT list(DISTINCT role_id ORDER BY role_id)
+        FROM utilisateur_roles l JOIN role_permissions USING (role_id) JOIN permissions p ON p.id = permission_id
+        WHERE l.utilisateur_id = s.utilisateur_id AND p.ressource = 'users' AND p.action = r.action) AS role_ids
+FROM guarded r
+LEFT JOIN (FROM sessions WHERE actif AND utilisateur_id IN (SELECT id FROM utilisateurs WHERE actif)) s
+  ON s.token = r.token AND date_expiration > ts
+"""
+
 SQL_ACCESS_FUNCTIONS = f"""
 WITH {HELD},
 rights AS (SELECT utilisateur_id, list(action) AS actions FROM held WHERE actif AND ressource = 'users' GROUP BY ALL)

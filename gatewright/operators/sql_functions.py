@@ -4,8 +4,9 @@ Both work in SELECT, WHERE, GROUP BY and aggregates, and the permission check al
 the other places, and each has a rewrite:
 
 - No SQL function may stand in ORDER BY. Select the call under a name and order by that name.
-- The token check compares times inside a subquery, which Spark cannot plan in JOIN ... ON. Put the call in the
-  WHERE of the joined side, which means the same for inner and for outer joins.
+- The token check compares times inside a subquery, which Spark cannot plan in JOIN ... ON. Join the table function
+  instead: ``JOIN LATERAL session_du_token(token, time)`` keeps the rows whose token is valid and adds the session and
+  its user, and ``LEFT JOIN LATERAL`` keeps the others too. ``permissions_de_utilisateur(user)`` is joined likewise.
 
 A call is a join on its arguments. Where one user or token holds a large share of the rows, group by it in a
 subquery and call the function on the groups, as ``USER_RIGHTS`` does. End that subquery with ``DISTRIBUTE BY`` the
@@ -17,8 +18,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from gatewright.database import Database
-from gatewright.operators.access import active_user_ids, granted_permissions
+from gatewright.functions.outcomes import recode
+from gatewright.operators.access import PERMISSION_KEY, active_user_ids, granted_permissions
+from gatewright.operators.gates import DEFAULT_POLICY
+from gatewright.operators.requests import needs_session
 from gatewright.plans.joins import lookup, lookup_catalog
+from gatewright.plans.staging import materialize
 
 TOKEN_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION est_token_valide(asked_token STRING, asked_at TIMESTAMP_NTZ)
@@ -40,6 +45,35 @@ RETURN (
 ) IS TRUE
 """
 
+SESSION_TABLE_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION session_du_token(asked_token STRING, asked_at TIMESTAMP_NTZ)
+RETURNS TABLE (session_id BIGINT, utilisateur_id BIGINT, date_expiration TIMESTAMP_NTZ)
+COMMENT 'The session that the token opens at this time; no row if the token is not valid'
+RETURN SELECT id, utilisateur_id, date_expiration FROM usable_sessions
+       WHERE token = asked_token AND date_expiration > asked_at
+"""
+
+PERMISSION_TABLE_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION permissions_de_utilisateur(asked_user BIGINT)
+RETURNS TABLE (ressource STRING, action STRING, role_ids ARRAY<BIGINT>)
+COMMENT 'What an active user may do, each pair once, with the roles that grant it'
+RETURN SELECT ressource, action, role_ids
+       FROM (SELECT utilisateur_id, ressource, action, sort_array(collect_set(role_id)) AS role_ids
+             FROM usable_permissions GROUP BY utilisateur_id, ressource, action)
+       WHERE utilisateur_id = asked_user
+"""
+
+REQUEST_CALLERS = """
+SELECT r.request_id, r.operation, r.ressource, r.action, s.session_id, s.utilisateur_id
+FROM {requests} r LEFT JOIN LATERAL session_du_token(r.token, r.ts) s
+"""
+
+GRANTING_ROLES = """
+SELECT c.utilisateur_id, c.ressource, c.action, p.role_ids
+FROM (SELECT DISTINCT utilisateur_id, ressource, action FROM {callers}) c
+JOIN LATERAL permissions_de_utilisateur(c.utilisateur_id) p ON p.ressource = c.ressource AND p.action = c.action
+"""
+
 SESSION_VALIDITY = """
 SELECT id AS session_id, utilisateur_id, est_token_valide(token, CAST(:now AS TIMESTAMP_NTZ)) AS valide
 FROM {sessions}
@@ -58,16 +92,17 @@ def register_access_functions(db: Database) -> None:
     """Define ``est_token_valide(token, time)`` and ``utilisateur_a_permission(user, ressource, action)``.
 
     The names are those that analysts know from the service's database. They are SQL functions over two views,
-    so Spark plans each call as a join and no row enters Python. Null or unknown arguments give false.
+    so Spark plans each call as a join and no row enters Python. Null or unknown arguments give false, and no row from
+    the table functions ``session_du_token(token, time)`` and ``permissions_de_utilisateur(user)``.
     """
     active = active_user_ids(db)
     sessions = lookup(db.sessions.where("actif"), active, "utilisateur_id", "id", "left_semi")
-    sessions.select("token", "date_expiration").createOrReplaceTempView("usable_sessions")
+    sessions.select("id", "utilisateur_id", "token", "date_expiration").createOrReplaceTempView("usable_sessions")
     permissions = lookup_catalog(db.role_links, granted_permissions(db), "role_id", "utilisateur_id")
     permissions = permissions.join(active, "utilisateur_id")
-    permissions.select("utilisateur_id", "ressource", "action").createOrReplaceTempView("usable_permissions")
-    db.spark.sql(TOKEN_FUNCTION)
-    db.spark.sql(PERMISSION_FUNCTION)
+    permissions.select("utilisateur_id", "ressource", "action", "role_id").createOrReplaceTempView("usable_permissions")
+    for definition in (TOKEN_FUNCTION, PERMISSION_FUNCTION, SESSION_TABLE_FUNCTION, PERMISSION_TABLE_FUNCTION):
+        db.spark.sql(definition)
 
 
 def session_rights(db: Database, now: datetime) -> DataFrame:
@@ -79,3 +114,23 @@ def session_rights(db: Database, now: datetime) -> DataFrame:
     sessions = db.spark.sql(SESSION_VALIDITY, args={"now": now.isoformat()}, sessions=db.sessions)
     rights = db.spark.sql(USER_RIGHTS, sessions=db.sessions)
     return lookup(sessions, rights, "utilisateur_id", "session_id").select(*sessions.columns, *rights.columns[1:])
+
+
+def request_grants(db: Database, requests: DataFrame) -> DataFrame:
+    """For every distinct request that needs a session: the valid session, and the roles that let its user through.
+
+    ``ressource`` and ``action`` are what the operation needs, if anything, and ``role_ids`` is null unless a role of
+    the caller grants that. The first lateral join is written out by itself, so that Spark can split a hot token's rows
+    among tasks. The second is made once per caller.
+    """
+    register_access_functions(db)
+    needs = {operation: need for operation, need in DEFAULT_POLICY.items() if need}
+    needed = {
+        column: recode("operation", {operation: need[place] for operation, need in needs.items()})
+        for place, column in enumerate(PERMISSION_KEY)
+    }
+    guarded = requests.where(needs_session()).select("request_id", "ts", "operation", "token").distinct()
+    callers = materialize(db.spark.sql(REQUEST_CALLERS, requests=guarded.withColumns(needed)))
+    roles = db.spark.sql(GRANTING_ROLES, callers=callers)
+    granted = lookup(callers, roles, ["utilisateur_id", *PERMISSION_KEY], "request_id")
+    return granted.select(*callers.columns, "role_ids")
