@@ -24,6 +24,20 @@ def duration(length: timedelta) -> Column:
     return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")
 
 
+def microseconds(column: str) -> Column:
+    """Microseconds since the clock time 1970-01-01 00:00."""
+    return F.call_function("div", F.col(column) - clock_time(datetime(1970, 1, 1)), duration(timedelta(microseconds=1)))
+
+
+def event_time(column: str) -> Column:
+    """The time read as UTC, which a watermark needs.
+
+    A time more than a day ahead of the real clock gives null, so that one misdated row cannot make all others late.
+    """
+    instant = F.timestamp_micros(microseconds(column))
+    return F.when(instant <= F.current_timestamp() + duration(timedelta(days=1)), instant)
+
+
 def day_of(column: str) -> Column:
     return F.col(column).cast(DATE)
 

@@ -13,7 +13,7 @@ from gatewright.functions.credentials import PasswordCheck, PasswordHasher, hash
 from gatewright.operators.threats import MIN_FAILURES
 from gatewright.schema import LOGIN_LOG
 from gatewright.sources.snapshots import read_snapshot
-from gatewright.streaming import access, accounts, logins
+from gatewright.streaming import access, accounts, daily_failures, logins, session_checks
 from gatewright.streaming.runner import StreamRun
 
 
@@ -26,9 +26,15 @@ def stream_login_audit(
     return audit.select("request_id", "utilisateur_id", "email_tentative", "date_heure", "succes", "message")
 
 
-def stream_failed_logins(spark: SparkSession, data_dir: str, **run) -> DataFrame:
-    """Keep the daily count of failed logins current as log rows arrive, correcting past days."""
-    return logins.count_daily_failures(StreamRun(spark, data_dir, **run))
+def stream_failed_logins(
+    spark: SparkSession, data_dir: str, *, lateness: timedelta = daily_failures.LATENESS, **run
+) -> DataFrame:
+    """Keep the daily count of failed logins current as log rows arrive, correcting past days.
+
+    Beside it, ``failure_bulletins`` announces each day once, ``lateness`` after its end, and lists later corrections.
+    """
+    tables = daily_failures.count_daily_failures(StreamRun(spark, data_dir, **run), lateness)
+    return tables.read(daily_failures.DAILY_FAILURES)
 
 
 def stream_failure_alerts(
@@ -44,10 +50,15 @@ def stream_failure_alerts(
     return logins.raise_failure_alerts(StreamRun(spark, data_dir, **run), period, slide, min_failures)
 
 
-def stream_session_checks(spark: SparkSession, data_dir: str, **run) -> DataFrame:
-    """Check each arriving request against live session state: tokens are issued, logged out and expire."""
-    decisions = access.check_sessions(StreamRun(spark, data_dir, **run), read_snapshot(spark, data_dir))
-    return decisions.select("request_id", "outcome", "utilisateur_id")
+def stream_session_checks(
+    spark: SparkSession, data_dir: str, *, lateness: timedelta = session_checks.LATENESS, **run
+) -> DataFrame:
+    """Check each arriving request against live session state: tokens are issued, logged out and expire.
+
+    A token's state is kept for ``lateness`` after it last mattered. Rows that come later still are decided rightly too.
+    """
+    tables = session_checks.check_sessions(StreamRun(spark, data_dir, **run), read_snapshot(spark, data_dir), lateness)
+    return session_checks.session_decisions(tables).select("request_id", "outcome", "utilisateur_id")
 
 
 def stream_access_denials(spark: SparkSession, data_dir: str, **run) -> DataFrame:

@@ -1,65 +1,16 @@
-"""Streams at the gates: session checks against live state, and denied permission checks."""
+"""Denied permission checks, counted as they arrive."""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewright.database import Database, first_day, parts_of
-from gatewright.functions.clock import day_of, hour_of
-from gatewright.functions.outcomes import first_match, has_outcome
-from gatewright.functions.text import is_blank
-from gatewright.operators.access import active_user_ids, has_permission
-from gatewright.operators.requests import is_operation, needs_session, request_order, with_earlier_claim
-from gatewright.plans.joins import lookup, union_all
-from gatewright.plans.staging import materialize
-from gatewright.schema import (
-    API_REQUESTS,
-    BIGINT,
-    FLAG,
-    PERMISSION_CHECKS,
-    SESSIONS,
-    TEXT,
-    TIME,
-    ByDay,
-    ByHash,
-    Field,
-    Table,
-)
+from gatewright.database import Database
+from gatewright.functions.clock import hour_of
+from gatewright.operators.access import has_permission
+from gatewright.schema import BIGINT, PERMISSION_CHECKS, TIME, ByDay, Field, Table
 from gatewright.streaming.runner import StreamRun, accumulate
 
-SESSION_FACTS = ["token_digest", "owner_id", "valid_from", "valid_until"]
-
-# One row when a token is issued, and one more for each logout that was at some time its first.
-# Laid out by expiry, so that tokens which ran out before a request was made are never read for it.
-TOKEN_EVENTS = Table(
-    "token_events",
-    (
-        Field("token_digest", TEXT),
-        Field("owner_id", BIGINT),
-        Field("valid_from", TIME),
-        Field("valid_until", TIME),
-        Field("ts", TIME),
-        Field("request_id", BIGINT),
-    ),
-    layout=ByDay("valid_until"),
-)
-SESSION_DECISIONS = Table(
-    "session_decisions",
-    (
-        Field("request_id", BIGINT),
-        Field("ts", TIME),
-        Field("token_digest", TEXT),
-        Field("is_logout", FLAG),
-        Field("outcome", TEXT),
-        Field("utilisateur_id", BIGINT),
-    ),
-    unique_keys=(("request_id",),),
-    layout=ByDay("ts"),
-)
-# The days, as midnight in ts, on which a token was presented that no session was known for.
-UNKNOWN_TOKENS = Table("unknown_tokens", (Field("token_digest", TEXT), Field("ts", TIME)))
-
 SEEN_CHECKS = Table(
     "seen_checks", (Field("check_id", BIGINT), Field("ts", TIME)), unique_keys=(("check_id",),), layout=ByDay("ts")
 )
@@ -72,35 +23,6 @@ HOURLY_DENIALS = Table(
 CHECK_SUBTOTALS = replace(HOURLY_DENIALS, name="check_subtotals", unique_keys=())
 
 
-def check_sessions(run: StreamRun, stored: Database) -> DataFrame:
-    """Keep ``SESSION_DECISIONS`` current from the streams of issued sessions and of requests.
-
-    A request is decided when it arrives. If its session, or an earlier logout of its token, arrives after
-    it, the decision is revised. Tokens are stored only as digests.
-    """
-    digest = F.when(~is_blank("token"), F.sha2("token", 256)).alias("token_digest")
-    issued = run.feed(SESSIONS).where("actif").select(digest, "utilisateur_id", "date_creation", "date_expiration")
-    requests = run.feed(API_REQUESTS).where(needs_session())
-    requests = requests.select("request_id", "ts", digest, is_operation("logout").alias("is_logout"))
-    strangers = replace(UNKNOWN_TOKENS, layout=ByHash("token_digest", run.bucket_count("tokens", stored.users)))
-
-    def step(db: Database, batch: DataFrame) -> Database:
-        tokens = batch.where(F.col("request_id").isNull()).select(SESSION_FACTS)
-        tokens = lookup(tokens, active_user_ids(stored).toDF("owner_id"), "owner_id", "token_digest", "left_semi")
-        arrived = batch.where(F.col("request_id").isNotNull()).select(requests.columns).distinct()
-        in_doubt = _decisions_in_doubt(db, strangers, tokens, arrived)
-        pending = union_all([db.unseen(SESSION_DECISIONS, arrived), in_doubt])
-        db = db.append(TOKEN_EVENTS, tokens)
-        revised = materialize(_decide_sessions(db, materialize(pending)))
-        unknown = revised.where(has_outcome("invalid_token") & F.col("owner_id").isNull())
-        db = db.append(strangers, unknown.select("token_digest", day_of("ts").alias("ts")).distinct())
-        return db.append(TOKEN_EVENTS, revised.where(has_outcome("logged_out"))).upsert(SESSION_DECISIONS, revised)
-
-    events = union_all([issued.toDF(*SESSION_FACTS), requests])
-    db = run.keep_current("session checks", events, step, growing=[TOKEN_EVENTS, SESSION_DECISIONS, strangers])
-    return db.read(SESSION_DECISIONS)
-
-
 def count_denials(run: StreamRun, stored: Database) -> DataFrame:
     """Keep ``HOURLY_DENIALS`` current: the checks of each user and clock hour in which one was denied."""
 
@@ -118,43 +40,3 @@ def count_denials(run: StreamRun, stored: Database) -> DataFrame:
     checks = run.feed(PERMISSION_CHECKS).where(F.col("utilisateur_id").isNotNull())
     db = run.keep_current("denials", checks, step, growing=[SEEN_CHECKS, CHECK_SUBTOTALS, HOURLY_DENIALS])
     return db.read(HOURLY_DENIALS)
-
-
-def _decisions_in_doubt(db: Database, strangers: Table, new_tokens: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored decisions on tokens for which a session or a logout has just arrived.
-
-    A logout bears on the days from its own on. A session, however old or undated, bears only on the days on which
-    its token was presented while still unknown.
-    """
-    if not db.holds(SESSION_DECISIONS):
-        return db.read(SESSION_DECISIONS)
-    awaited = db.read(strangers, parts_of(strangers, new_tokens)).join(new_tokens, "token_digest", "left_semi")
-    news = materialize(awaited.union(arrived.where("is_logout").select(strangers.columns)))
-    since_logouts = db.read_since(SESSION_DECISIONS, first_day(arrived.where("is_logout")))
-    decisions = since_logouts.union(db.read(SESSION_DECISIONS, parts_of(SESSION_DECISIONS, awaited)))
-    in_doubt = lookup(decisions, news.select("token_digest").distinct(), "token_digest", "request_id", "left_semi")
-    return in_doubt.distinct()
-
-
-def _decide_sessions(db: Database, pending: DataFrame) -> DataFrame:
-    """Decide the ``pending`` requests, and keep those whose outcome is new or differs from the stored one."""
-    logout = F.when(F.col("request_id").isNotNull(), request_order())
-    tokens = db.read_since(TOKEN_EVENTS, first_day(pending)).groupBy(SESSION_FACTS)
-    tokens = tokens.agg(F.min(logout).alias("logout"))
-
-    unexpired = F.coalesce(F.col("ts") < F.col("valid_until"), F.lit(False))
-    too_early_or_ended = (F.col("ts") < F.col("valid_from")) | (F.col("logout") < request_order())
-    in_force = unexpired & ~F.coalesce(too_early_or_ended, F.lit(False))
-    requests = lookup(pending, tokens, "token_digest", "request_id")
-    requests = with_earlier_claim(requests, "token_digest", F.col("is_logout") & in_force)
-    outcome = first_match(
-        (F.col("token_digest").isNull(), "missing_token"),
-        (~in_force | F.col("claimed"), "invalid_token"),
-        (F.col("is_logout"), "logged_out"),
-        otherwise="ok",
-    )
-    return (
-        requests.where(~outcome.eqNullSafe(F.col("outcome")))
-        .withColumn("outcome", outcome)
-        .withColumn("utilisateur_id", F.when(has_outcome("ok", "logged_out"), F.col("owner_id")))
-    )

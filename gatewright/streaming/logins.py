@@ -1,4 +1,4 @@
-"""Streams about logging in: the audit trail, daily failures and alerts."""
+"""Streams about logging in: the audit trail and alerts."""
 
 from dataclasses import replace
 from datetime import timedelta
@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from gatewright.database import Database, TableVersion
 from gatewright.functions.credentials import PasswordCheck, password_matches
 from gatewright.functions.log_events import is_dated, is_failure
-from gatewright.operators.activity import daily_failures
 from gatewright.operators.requests import requests_for
 from gatewright.operators.sessions import audit_rows, classify_logins
 from gatewright.operators.threats import MIN_FAILURES
 from gatewright.plans.staging import materialize
-from gatewright.schema import API_REQUESTS, BIGINT, DATE, LOGIN_LOG, TEXT, TIME, ByDay, Field, Table
+from gatewright.schema import API_REQUESTS, BIGINT, LOGIN_LOG, TEXT, TIME, ByDay, Field, Table
 from gatewright.streaming.runner import StreamRun, accumulate
 
 ALERT_PERIOD = timedelta(minutes=10)
@@ -26,7 +25,6 @@ LOGIN_AUDIT = Table(
     unique_keys=(("request_id",), ("id",)),
     layout=LOGIN_LOG.layout,
 )
-DAILY_FAILURES = Table("daily_failures", (Field("jour", DATE), Field("tentatives_echouees", BIGINT)))
 FAILURE_ALERTS = Table(
     "failure_alerts",
     (
@@ -57,16 +55,6 @@ def audit_logins(run: StreamRun, stored: Database, check: PasswordCheck = passwo
     return run.keep_current("login audit", attempts, step, start, growing=[LOGIN_AUDIT]).read(LOGIN_AUDIT)
 
 
-def count_daily_failures(run: StreamRun) -> DataFrame:
-    """Keep ``DAILY_FAILURES`` current. The state is one counter per day, so Spark itself holds it."""
-
-    def step(db: Database, counts: DataFrame) -> Database:
-        return db.overwrite(DAILY_FAILURES, counts)
-
-    counts = daily_failures(run.feed(LOGIN_LOG))
-    return run.keep_current("daily failures", counts, step, output_mode="complete").read(DAILY_FAILURES)
-
-
 def raise_failure_alerts(
     run: StreamRun,
     period: timedelta = ALERT_PERIOD,

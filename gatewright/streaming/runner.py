@@ -1,8 +1,8 @@
 """The loop that all streams share: one published snapshot version per micro-batch.
 
-No row may be dropped as late and no repeat may be counted, so a watermark could never release any state.
-What a stream must remember is therefore kept in its own tables, laid out by day or by key, and a micro-batch
-opens only the parts that it has rows for. Executors hold nothing between batches.
+No row may be dropped as late and no repeat may be counted. What a stream must remember for good is therefore kept in
+its own tables, laid out by day or by key, and a micro-batch opens only the parts that it has rows for. Where a stream
+also has Spark keep state, a watermark bounds that state and never decides which rows count.
 """
 
 import math
@@ -46,11 +46,11 @@ class StreamRun:
     def folder(self) -> str:
         return files.output_folder(self.spark, self.out_dir)
 
-    def bucket_count(self, name: str, rows: DataFrame) -> int:
+    def bucket_count(self, name: str, rows: DataFrame, bucket_bytes: int | None = None) -> int:
         """Enough buckets for a table like ``rows`` that rewriting one stays cheap. The first start decides for good."""
         saved = f"{self.folder}/_buckets/{name}"
         if not files.exists(self.spark, saved):
-            count = max(MIN_BUCKETS, math.ceil(input_bytes(rows) / BUCKET_BYTES))
+            count = max(MIN_BUCKETS, math.ceil(input_bytes(rows) / (bucket_bytes or BUCKET_BYTES)))
             files.write_text_once(self.spark, saved, str(count))
         return int(files.read_text(self.spark, saved))
 
@@ -64,7 +64,6 @@ class StreamRun:
         step: Step,
         start: Database | None = None,
         growing: Sequence[Table] = (),
-        output_mode: str = "append",
     ) -> Database:
         """Fold each micro-batch into the tables with ``step``, beginning with ``start``.
 
@@ -94,7 +93,7 @@ class StreamRun:
                 db = publish(changed, folder, origin=origin, version=number).database
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress)
+        writer = stream.writeStream.option("checkpointLocation", progress)
         writer.foreachBatch(handle).trigger(**trigger).start().awaitTermination()
         return db
 
