@@ -17,6 +17,7 @@ from gatewright.jobs import (
     activity,
     answers,
     changes,
+    copies,
     directory,
     estimates,
     imports,
@@ -38,6 +39,7 @@ JOB_MODULES = (
     roles,
     imports,
     storage,
+    copies,
     activity,
     threats,
     streams,
@@ -92,7 +94,7 @@ def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] =
     if result_dir:
         result.write.parquet(result_dir)
     else:
-        result.drop("token").show(truncate=40)
+        result.drop("token", "new_token").show(truncate=40)
 
 
 def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:

@@ -11,13 +11,21 @@ from pyspark.sql import functions as F
 from gatewright import schema
 from gatewright.plans.ids import with_ids_above
 from gatewright.plans.joins import narrowed_to, union_all
+from gatewright.plans.sizes import input_bytes
 from gatewright.schema import Default, Field, Layout, OnDelete, Table
+from gatewright.sources.arrangement import Arrangement
 from gatewright.sources.files import exists
 from gatewright.sources.inputs import read_parquet
 
 RowChange = Callable[[DataFrame], DataFrame]
 
 MAX_FOLDERS_PER_PART = 32
+# A scan is handed this many lookup keys at most, and they are looked for only in an input of at most this size.
+MAX_LOOKUP_KEYS = 1000
+MAX_LOOKUP_INPUT = 16 * 1024**2
+
+# The flags with which ``merge`` is told what became of a row.
+EFFECTS = ("inserted", "updated", "deleted")
 
 
 @dataclass(frozen=True)
@@ -29,6 +37,8 @@ class TableVersion:
 
     ``last_id`` is the highest id ever handed out when the table was last published, and ``issued_ids``
     takes over from it once the table changes. Both remember the ids of deleted rows.
+
+    After a ``merge``, ``marked`` holds the unwritten rows with their ``EFFECTS``, and the deleted rows too.
     """
 
     folders: tuple[str, ...] = ()
@@ -37,6 +47,8 @@ class TableVersion:
     grouped: bool = False
     last_id: int | None = None
     issued_ids: DataFrame | None = None
+    arrangement: Arrangement = Arrangement()
+    marked: DataFrame | None = None
 
 
 class Database:
@@ -101,6 +113,20 @@ class Database:
         version = self._version(table)
         return bool(version.folders) or version.unwritten is not None
 
+    def arrangement(self, table: Table) -> Arrangement:
+        return self._version(table).arrangement
+
+    def seeking(self, table: Table, key: str, wanted: DataFrame) -> Column:
+        """A condition that keeps at least the rows of ``table`` whose ``key`` is in ``wanted``.
+
+        If that is the table's lookup key and few values are wanted, the condition lists them, and the scan skips the
+        row groups that hold none. Otherwise it keeps every row.
+        """
+        if self.arrangement(table).lookup_key != key or input_bytes(wanted) > MAX_LOOKUP_INPUT:
+            return F.lit(True)
+        values = [row[key] for row in wanted.select(key).dropna().distinct().limit(MAX_LOOKUP_KEYS + 1).collect()]
+        return F.col(key).isin(values) if len(values) <= MAX_LOOKUP_KEYS else F.lit(True)
+
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose primary key is not in ``table`` yet. Repeats among the ``rows`` themselves stay.
 
@@ -152,6 +178,22 @@ class Database:
         rows = rows.select(table.columns)
         return self._changed(table, folders=(), unwritten=rows, grouped=False, issued_ids=self.issued_ids(table))
 
+    def merge(self, table: Table, marked: DataFrame) -> "Database":
+        """Put ``marked`` in place of the table: all its rows, new and deleted ones too, with flags for ``EFFECTS``.
+
+        A flag that is null or absent is false. The flags are counted while the table is written, at no further cost.
+        """
+        flags = [F.coalesce(name, F.lit(False)) if name in marked.columns else F.lit(False) for name in EFFECTS]
+        marked = marked.select(*table.columns, *flags).toDF(*table.columns, *EFFECTS)
+        issued = self.issued_ids(table)
+        issued = None if issued is None else issued.union(marked.where("inserted").select("id"))
+        return self.overwrite(table, marked.where("NOT deleted"))._changed(table, marked=marked, issued_ids=issued)
+
+    def arrange(self, table: Table, **settings) -> "Database":
+        """Have the table written afresh, with these ``settings`` of its ``Arrangement`` changed."""
+        arrangement = replace(self.arrangement(table), **settings)
+        return self.overwrite(table, self.read(table))._changed(table, arrangement=arrangement)
+
     def revise(self, table: Table, touched: DataFrame, change: RowChange, unshuffled: bool) -> "Database":
         """Pass the table through ``change``, which alters or drops the ``touched`` rows and no others.
 
@@ -209,17 +251,21 @@ class Database:
         if parts is not None:
             opened = {None, *parts}
             folders = [folder for folder in folders if _part_of(folder, table) in opened]
-        if version.unwritten is None:
-            return read_parquet(self.spark, table.schema, folders)
-        if not folders:
+        if not folders and version.unwritten is not None:
             return version.unwritten.select(table.columns)
-        return read_parquet(self.spark, table.schema, folders).union(version.unwritten.select(table.columns))
+        if folders and version.arrangement.bucketed_by:
+            stored = version.arrangement.read_buckets(self.spark, table, tuple(folders))
+        else:
+            stored = read_parquet(self.spark, table.schema, folders)
+        return stored if version.unwritten is None else stored.union(version.unwritten.select(table.columns))
 
     def _version(self, table: Table) -> TableVersion:
         return self.versions.get(table.name, TableVersion())
 
     def _changed(self, table: Table, **changes) -> "Database":
-        version = replace(self._version(table), layout=table.layout, **changes)
+        version = replace(self._version(table), **{"layout": table.layout, "marked": None, **changes})
+        if table.layout:
+            version = replace(version, arrangement=replace(version.arrangement, bucketed_by=None, buckets=0))
         return Database(self.spark, self.versions | {table.name: version})
 
     def _is_laid_out(self, table: Table) -> bool:

@@ -72,7 +72,7 @@ DELETED_ACCOUNT_TRACES = """
 SELECT email_tentative, count(*) AS traces, count(DISTINCT adresse_ip) AS addresses,
        min(date_heure) AS first_seen, max(date_heure) AS last_seen, u.id AS current_user_id
 FROM logs_connexion LEFT JOIN utilisateurs u ON u.email = email_tentative
-WHERE utilisateur_id IS NULL
+WHERE utilisateur_id IS NULL AND email_tentative <> 'erased ' || logs_connexion.id
   AND message IN ('Connexion réussie', 'Déconnexion', 'Mot de passe incorrect', 'Compte désactivé')
 GROUP BY ALL
 """

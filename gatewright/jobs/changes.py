@@ -2,29 +2,31 @@
 
 All changed tables become visible together. Each request's outcome is published with them, and a request
 that a snapshot already lists is not applied again, so feeds may overlap from one batch to the next. In a job's
-result such a request has its recorded status and outcome, and nothing else: tokens and names are not kept.
+result such a request has its recorded status, outcome and ids, and nothing else: tokens and names are not kept.
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatewright.database import Database
 from gatewright.functions.credentials import PasswordCheck, PasswordHasher, hash_password, password_matches
-from gatewright.operators import accounts, batch, cascades, differences, replay, sessions
+from gatewright.operators import access_answers, accounts, batch, cascades, differences, replay, sessions
 from gatewright.operators.gates import calls_for
-from gatewright.operators.requests import is_operation, requests_for
+from gatewright.operators.requests import is_operation, outcomes_to_record, requests_for
 from gatewright.plans.joins import union_all
 from gatewright.plans.staging import materialize, materialize_together
-from gatewright.schema import API_REQUESTS, REQUEST_OUTCOMES, STORED_TABLES, USERS
+from gatewright.schema import API_REQUESTS, REQUEST_OUTCOMES, USERS
+from gatewright.sources import files
+from gatewright.sources.answers import write_answers
 from gatewright.sources.inputs import read_input
 from gatewright.sources.snapshots import Snapshot, publish_once, read_snapshot
 
-# From the stored tables and the delivered requests to the next tables and the job's result.
-Work = Callable[[Database, DataFrame], tuple[Database, DataFrame]]
-# From the stored tables and the new requests to the next tables, the decided requests and the job's result.
-Change = Callable[[Database, DataFrame], tuple[Database, DataFrame, DataFrame]]
+# From the stored tables and the delivered requests to the next tables and the rows of the job's result, if any.
+Work = Callable[[Database, DataFrame], tuple[Database, DataFrame | None]]
+# From the stored tables and the new requests to the next tables, the decided requests and those rows.
+Change = Callable[[Database, DataFrame], tuple[Database, DataFrame, DataFrame | None]]
 
 DECISION = ["request_id", "status", "outcome"]
 
@@ -61,7 +63,7 @@ def login_users(
 
     def change(db: Database, requests: DataFrame):
         decided = materialize(sessions.decide_logins(db, requests_for(requests, "login"), check))
-        answer = sessions.login_answer().alias("answer")
+        answer = access_answers.answer(F.col("token")).alias("answer")
         result = decided.select(*DECISION, "utilisateur_id", "token", "date_expiration", answer)
         return sessions.apply_logins(db, decided), decided, result
 
@@ -82,6 +84,39 @@ def logout_sessions(
     return _publish(spark, "logout_sessions", data_dir, out_dir, feed_dir, work).report("result")
 
 
+def serve_access_answers(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    feed_dir: str | None = None,
+    check: PasswordCheck = password_matches,
+) -> DataFrame:
+    """Apply logins and logouts, and give them and every refused read the JSON answer that the service sends.
+
+    The folder ``answers`` appears only after the sessions and log rows are published, so no client is handed a token
+    that does not work. A returned answer has an empty token, so that runs can be compared, and the real one beside it
+    in ``new_token``. A token is given out once: a successful login that an earlier batch applied gets no answer.
+    """
+
+    def work(db: Database, requests: DataFrame):
+        after, decided = access_answers.admit_and_dismiss(db, _not_applied(db, requests), check)
+        fresh = decided.withColumns(
+            {"sent": access_answers.answer(F.col("token")), "answer": access_answers.answer(F.lit(""))}
+        )
+        if db.holds(REQUEST_OUTCOMES):
+            again = dict.fromkeys(["sent", "answer"], access_answers.tokenless_answer())
+            fresh = union_all([fresh, db.recorded(REQUEST_OUTCOMES, requests).withColumns(again)])
+        shown = ["request_id", "operation", "status", F.col("token").alias("new_token"), "answer", "sent"]
+        result = fresh.where(access_answers.is_answered()).select(shown)
+        return after.append(REQUEST_OUTCOMES, outcomes_to_record(decided)), result
+
+    published = _publish(spark, _named("serve_access_answers", check), data_dir, out_dir, feed_dir, work)
+    result = published.report("result")
+    if not files.exists(spark, f"{published.folder}/answers"):
+        write_answers(result.withColumn("answer", F.col("sent")), published.folder)
+    return result.drop("sent")
+
+
 def update_users(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
@@ -150,12 +185,10 @@ def apply_request_batch(
 
     def change(db: Database, requests: DataFrame):
         decided = batch.decide_batch(db, requests, check=check, hasher=hasher)
-        after = reduce(Database.rewrite, STORED_TABLES, batch.apply_batch(db, decided))
-        return after, decided.outcomes, batch.count_changes(db, decided)
+        return batch.apply_batch(db, decided), decided.outcomes, None
 
     job = _named("apply_request_batch", check, hasher)
-    published = _publish(spark, job, data_dir, out_dir, feed_dir, _applied_once(change))
-    return batch.summarize_batch(published.report("result"), published.database)
+    return _publish(spark, job, data_dir, out_dir, feed_dir, _applied_once(change)).merge_counts()
 
 
 def replay_requests_in_order(
@@ -181,8 +214,7 @@ def replay_to_snapshot(
 
     def change(db: Database, requests: DataFrame):
         decided = replay.decide_in_order(db, requests, check=check, hasher=hasher)
-        after = reduce(Database.rewrite, STORED_TABLES, batch.apply_batch(db, decided))
-        return after, decided.outcomes, differences.changed_rows(db, decided)
+        return batch.apply_batch(db, decided), decided.outcomes, differences.changed_rows(db, decided)
 
     job = _named("replay_to_snapshot", check, hasher)
     return _publish(spark, job, data_dir, out_dir, feed_dir, _applied_once(change)).report("result")
@@ -218,9 +250,11 @@ def _applied_once(change: Change, answered: str | None = None) -> Work:
     def work(db: Database, requests: DataFrame):
         after, decided, result = change(db, _not_applied(db, requests))
         if answered and db.holds(REQUEST_OUTCOMES):
-            recorded = db.recorded(REQUEST_OUTCOMES, requests.where(is_operation(answered)))
-            result = union_all([result, recorded.select(DECISION)])
-        return after.append(REQUEST_OUTCOMES, decided), result
+            asked = requests.where(is_operation(answered)).select("request_id", "ts", "target_id").distinct()
+            recorded = db.recorded(REQUEST_OUTCOMES, asked).join(asked.drop("ts"), "request_id")
+            recorded = recorded.withColumn("id", F.col("utilisateur_id"))
+            result = union_all([result, recorded.select([name for name in result.columns if name in recorded.columns])])
+        return after.append(REQUEST_OUTCOMES, outcomes_to_record(decided)), result
 
     return work
 
@@ -235,6 +269,6 @@ def _publish(
 ) -> Snapshot:
     def build():
         after, result = work(read_snapshot(spark, data_dir), read_input(spark, feed_dir or data_dir, API_REQUESTS))
-        return after, {"result": result}
+        return after, {} if result is None else {"result": result}
 
     return publish_once(spark, job, [data_dir, feed_dir or data_dir], out_dir, build)

@@ -1,5 +1,6 @@
 """What the jobs in ``changes`` return, in plain DuckDB SQL. New ids and tokens are left out."""
 
+from gatewright.jobs.answers_sql import SERVE_USER_DETAILS, SERVE_USER_PAGES
 from gatewright.jobs.shared_sql import DECISIONS, STATUS, shown_if
 
 REGISTER_USERS = f"""
@@ -24,6 +25,37 @@ SELECT request_id, {STATUS}, outcome,
 FROM logouts
 """
 
+SERVE_ACCESS_ANSWERS = f"""
+WITH {DECISIONS},
+reads AS (
+    SELECT request_id, gate AS outcome FROM gated WHERE operation IN ('profile', 'logs', 'user_permissions')
+    UNION ALL SELECT request_id, outcome FROM ({SERVE_USER_PAGES})
+    UNION ALL SELECT request_id, outcome FROM ({SERVE_USER_DETAILS})),
+answered AS (
+    SELECT request_id, outcome, utilisateur_id FROM attempts
+    UNION ALL SELECT request_id, outcome, NULL FROM logouts
+    UNION ALL SELECT request_id, outcome, NULL FROM reads WHERE outcome <> 'ok')
+SELECT request_id, operation, {STATUS},
+       CASE outcome
+           WHEN 'ok' THEN json_object('message', 'Connexion réussie', 'token', '',
+                                      'user', struct_pack(id, email, nom, prenom),
+                                      'expiresAt', strftime(ts + INTERVAL 24 HOUR, '%Y-%m-%dT%H:%M:%S.%gZ'))
+           WHEN 'logged_out' THEN json_object('message', 'Déconnexion réussie')
+           WHEN 'missing_fields' THEN json_object('error', 'Email et mot de passe requis')
+           WHEN 'unknown_email' THEN json_object('error', 'Email ou mot de passe incorrect')
+           WHEN 'bad_password' THEN json_object('error', 'Email ou mot de passe incorrect')
+           WHEN 'inactive' THEN json_object('error', 'Compte désactivé')
+           WHEN 'missing_token' THEN json_object('error', 'Token manquant')
+           WHEN 'invalid_token' THEN json_object('error', 'Token invalide ou expiré')
+           WHEN 'forbidden' THEN json_object('error', 'Permission refusée')
+           WHEN 'not_found' THEN json_object('error', 'Utilisateur non trouvé')
+           WHEN 'invalid' THEN json_object('error', 'Erreur serveur')
+       END::VARCHAR AS answer
+FROM answered
+JOIN (SELECT DISTINCT request_id, operation, ts FROM api_requests) USING (request_id)
+LEFT JOIN utilisateurs ON id = utilisateur_id
+"""
+
 UPDATE_USERS = f"""
 WITH {DECISIONS}
 SELECT request_id, {STATUS}, outcome, target_id,

@@ -29,10 +29,13 @@ def page_info(spark: SparkSession, data_dir: str, page: int | None = None, limit
     return directory.page_info(read_snapshot(spark, data_dir), page, limit)
 
 
-def find_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every email that was ever typed at a login, the account that has exactly that email today."""
+def find_users(spark: SparkSession, data_dir: str, emails: tuple[str, ...] | None = None) -> DataFrame:
+    """For the given emails, or every one ever typed at a login, the account that has exactly that email today."""
     db = read_snapshot(spark, data_dir)
-    return directory.find_users(db, db.log.select(F.col("email_tentative").alias("email")))
+    if emails is None:
+        return directory.find_users(db, db.log.select(F.col("email_tentative").alias("email")))
+    asked = spark.range(1).select(F.explode(F.lit(list(emails)).cast("array<string>")).alias("email"))
+    return directory.find_users(db, asked)
 
 
 def users_per_role(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,20 @@ CHECK_SNAPSHOT = " UNION ALL ".join(
 
 SNAPSHOT_ROUND_TRIP = f"SELECT unnest(['parquet', 'csv', 'json']) AS format, * FROM ({_COLUMN_PROFILES})"
 
+BUCKET_USER_TABLES = """
+SELECT id IN (SELECT id FROM utilisateurs) AS stored,
+       (SELECT count(*) FROM utilisateur_roles WHERE utilisateur_id = id) AS role_links, count(*) AS users
+FROM (SELECT id FROM utilisateurs UNION SELECT utilisateur_id FROM utilisateur_roles)
+GROUP BY 1, 2
+"""
+
+INDEX_LOOKUP_KEYS = """
+SELECT table_name, lookup_key, part, count(*) AS row_count, count(DISTINCT value) AS distinct_keys
+FROM (SELECT 'utilisateurs' AS table_name, 'email' AS lookup_key, 'all' AS part, email AS value FROM utilisateurs
+      UNION ALL SELECT 'sessions', 'token', strftime(date_expiration, '%Y-%m-%d'), token FROM sessions)
+GROUP BY ALL
+"""
+
 ARCHIVE_LOGIN_LOG = """
 SELECT coalesce(strftime(date_heure, '%Y-%m-%d'), 'undated') AS jour, count(*) AS row_count,
        count(*) FILTER (NOT succes) AS failures, min(id) AS first_id, max(id) AS last_id

@@ -12,7 +12,7 @@ from gatewright.database import Database
 from gatewright.functions.documents import or_empty, ordered_list
 from gatewright.functions.outcomes import first_match
 from gatewright.plans.joins import lookup, lookup_catalog
-from gatewright.schema import USERS, dependants
+from gatewright.schema import ROLE_LINKS, USERS, dependants
 
 PERMISSION_KEY = ["ressource", "action"]
 
@@ -60,7 +60,9 @@ def links_with_grants(links: DataFrame, grants: DataFrame, how: str = "inner") -
 
 def held_permissions(db: Database, links: DataFrame) -> DataFrame:
     """One row per user of ``links`` and permission that any of their roles grants."""
-    held = links_with_grants(links, db.grants).select("utilisateur_id", "permission_id").distinct()
+    by_user = links if db.arrangement(ROLE_LINKS).bucketed_by else links.repartition("utilisateur_id")
+    granted = lookup_catalog(by_user, db.grants, "role_id", "utilisateur_id")
+    held = granted.select("utilisateur_id", "permission_id").distinct()
     permissions = db.permissions.withColumnRenamed("id", "permission_id")
     return lookup_catalog(held, permissions, "permission_id", "utilisateur_id")
 

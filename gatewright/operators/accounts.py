@@ -120,18 +120,17 @@ def last_updates(decisions: DataFrame) -> DataFrame:
     return decisions.where(has_outcome("updated")).groupBy(F.col("target_id").alias("id")).agg(edit.alias("edit"))
 
 
-def changed_users(db: Database, decisions: DataFrame) -> DataFrame:
-    """The stored users whom their last accepted ``edit`` leaves different in any column."""
-    edited = [*EDITABLE, "date_modification"]
-    differs = F.struct(*edited) != F.struct(*[F.col("edit")[name].alias(name) for name in edited])
-    return db.users.join(last_updates(decisions), "id").where(differs)
+def edited_users(db: Database, decisions: DataFrame) -> DataFrame:
+    """All stored users as their last accepted edit leaves them, and whether it has ``updated`` any column."""
+    columns, is_edited = [*EDITABLE, "date_modification"], F.col("edit").isNotNull()
+    differs = F.struct(*columns) != F.struct(*[F.col("edit")[name].alias(name) for name in columns])
+    users = db.users.join(last_updates(decisions), "id", "left").withColumn("updated", is_edited & differs)
+    return taking_from(users, "edit", is_edited, columns).drop("edit")
 
 
 def apply_updates(db: Database, decisions: DataFrame) -> Database:
     """Overwrite each edited user with their last accepted edit."""
-    edited = F.col("edit").isNotNull()
-    users = db.users.join(last_updates(decisions), "id", "left")
-    return db.overwrite(USERS, taking_from(users, "edit", edited, [*EDITABLE, "date_modification"]))
+    return db.overwrite(USERS, edited_users(db, decisions))
 
 
 def accidental_lockouts(db: Database, calls: DataFrame) -> DataFrame:

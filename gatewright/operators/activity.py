@@ -25,7 +25,7 @@ def login_history(log: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:
 
 
 def daily_failures(log: DataFrame) -> DataFrame:
-    """The number of failed attempts on each day that has any. Works on a stream too."""
+    """The number of failed attempts on each day that has any."""
     failures = log.where(events.is_failure() & events.is_dated())
     return failures.groupBy(day_of("date_heure").alias("jour")).agg(F.count("*").alias("tentatives_echouees"))
 
@@ -138,10 +138,10 @@ def erase(emails: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def deleted_account_traces(users: DataFrame, log: DataFrame) -> DataFrame:
-    """What deleted accounts left in the log, by email, and who has that email now."""
+    """What deleted accounts left in the log, by email, and who has that email now. Erased rows are left out."""
     owners = users.select(F.col("email").alias("email_tentative"), F.col("id").alias("current_user_id"))
     return (
-        log.where(is_trace())
+        log.where(is_trace() & ~is_erased())
         .groupBy("email_tentative")
         .agg(
             F.count("*").alias("traces"),

@@ -9,18 +9,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewright.database import Database
+from gatewright.database import Database, conform
 from gatewright.functions.credentials import PasswordCheck, PasswordHasher, hash_password, password_matches
 from gatewright.functions.outcomes import has_outcome, with_outcome
 from gatewright.operators import accounts, sessions
 from gatewright.operators.gates import DEFAULT_POLICY, Policy, authorize
-from gatewright.operators.requests import OUTCOME_COLUMNS, guarded_requests, is_operation, requests_for
+from gatewright.operators.requests import guarded_requests, is_operation, outcomes_to_record, requests_for
 from gatewright.operators.serving import read_outcome, with_target
 from gatewright.plans.joins import lookup, union_all
 from gatewright.plans.staging import materialize_together
-from gatewright.schema import LOGIN_LOG, ROLE_LINKS, SESSIONS, USERS
-
-CHANGED_TABLES = (USERS, ROLE_LINKS, SESSIONS, LOGIN_LOG)
+from gatewright.schema import LOGIN_LOG, ROLE_LINKS, SESSIONS, STORED_TABLES, USERS, Table
 
 
 @dataclass(frozen=True)
@@ -36,7 +34,7 @@ class BatchDecisions:
 
     @property
     def outcomes(self) -> DataFrame:
-        return union_all(decided.select(OUTCOME_COLUMNS) for decided in vars(self).values())
+        return union_all(map(outcomes_to_record, vars(self).values()))
 
     @property
     def visits(self) -> DataFrame:
@@ -68,51 +66,37 @@ def decide_batch(
 
 
 def apply_batch(db: Database, decided: BatchDecisions) -> Database:
-    """The tables after the batch. A deleted user also loses the sessions that the batch opened."""
-    db = accounts.apply_updates(db, decided.updates)
-    db = accounts.apply_signups(db, decided.signups)
-    db = sessions.revoke_sessions(db, decided.logouts)
-    db = sessions.issue_sessions(db, decided.logins)
-    db = sessions.log_decisions(db, decided.visits)
-    return accounts.apply_deletions(db, decided.deletions)
-
+    """The tables after the batch, each to be written afresh. A deleted user also loses the sessions that it opened.
 
-def count_changes(db: Database, decided: BatchDecisions) -> DataFrame:
-    """For each table that a batch can change: ``rows_before``, ``inserted`` and ``updated``.
-
-    The figures follow from the decisions, which spares comparing two whole snapshots row by row. A row
-    counts as updated only if it stays and differs.
+    The four tables that can change are merged with a flag on every changed row, so the figures of the batch are counted
+    as they are written. A row is updated only if it was stored, stays and differs.
     """
-    gone = accounts.deleted_ids(decided.deletions)
     created = decided.signups.where(has_outcome("created"))
-    revoked = decided.logouts.where(has_outcome("logged_out"))
-    counted = {
-        "rows_before": {table: db.read(table) for table in CHANGED_TABLES},
-        "inserted": {
-            USERS: created,
-            ROLE_LINKS: accounts.default_role_links(db, created),
-            SESSIONS: decided.logins.where(has_outcome("ok")),
-            LOGIN_LOG: sessions.yet_to_log(db, decided.visits),
-        },
-        "updated": {
-            USERS: accounts.changed_users(db, decided.updates).join(gone, "id", "left_anti"),
-            SESSIONS: lookup(revoked, gone.toDF("utilisateur_id"), "utilisateur_id", "session_id", "left_anti"),
-            LOGIN_LOG: lookup(db.log, gone.toDF("utilisateur_id"), "utilisateur_id", "id", "left_semi"),
-        },
+    gone = accounts.deleted_ids(decided.deletions).toDF("utilisateur_id").withColumn("gone", F.lit(True))
+    ended = decided.logouts.where(has_outcome("logged_out"))
+    ended = ended.select(F.col("session_id").alias("id"), F.lit(True).alias("updated"))
+    is_gone = F.col("gone").isNotNull()
+    removal = {"deleted": is_gone, "updated": F.col("updated") & ~is_gone}
+
+    def grown(table: Table, stored: DataFrame, new: DataFrame) -> DataFrame:
+        return union_all([stored, conform(table, new, now=F.col("ts")).withColumn("inserted", F.lit(True))])
+
+    users = grown(USERS, accounts.edited_users(db, decided.updates), created)
+    links = grown(ROLE_LINKS, db.role_links, accounts.default_role_links(db, created))
+    revoked = db.sessions.join(ended, "id", "left").withColumn("actif", F.coalesce(~F.col("updated"), "actif"))
+    opened = grown(SESSIONS, revoked, sessions.new_sessions(db, decided.logins))
+    logged = sessions.audit_rows(db, sessions.yet_to_log(db, decided.visits))
+    log = grown(LOGIN_LOG, db.log, logged)
+    detachment = {
+        "utilisateur_id": F.when(~is_gone, F.col("utilisateur_id")),
+        "updated": is_gone & F.col("inserted").isNull(),
     }
-    marks = union_all(
-        rows.select(F.lit(table.name).alias("table_name"), F.lit(True).alias(figure))
-        for figure, tables in counted.items()
-        for table, rows in tables.items()
-    )
-    return marks.groupBy("table_name").agg(*[F.count(figure).alias(figure) for figure in counted])
-
-
-def summarize_batch(counts: DataFrame, after: Database) -> DataFrame:
-    """Complete ``count_changes`` with ``deleted`` and with ``rows_after``, counted in the written tables."""
-    written = union_all(
-        after.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("rows_after"))
-        for table in CHANGED_TABLES
-    )
-    deleted = (F.col("rows_before") + F.col("inserted") - F.col("rows_after")).alias("deleted")
-    return written.join(counts, "table_name", "left").fillna(0).select(*counts.columns, deleted, "rows_after")
+    merged = {
+        USERS: users.join(gone.toDF("id", "gone"), "id", "left").withColumns(removal),
+        ROLE_LINKS: links.join(gone, "utilisateur_id", "left").withColumn("deleted", is_gone),
+        SESSIONS: lookup(opened, gone, "utilisateur_id", "id").withColumns(removal),
+        LOGIN_LOG: lookup(log, gone, "utilisateur_id", "id").withColumns(detachment),
+    }
+    for table in STORED_TABLES:
+        db = db.merge(table, merged[table]) if table in merged else db.rewrite(table)
+    return sessions.note_logged(db, logged)

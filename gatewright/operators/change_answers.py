@@ -22,6 +22,9 @@ CONFIRMATIONS = {
 ERRORS = {
     "missing_fields": "Email et mot de passe requis",
     "duplicate_email": "Email déjà utilisé",
+    "unknown_email": "Email ou mot de passe incorrect",
+    "bad_password": "Email ou mot de passe incorrect",
+    "inactive": "Compte désactivé",
     "missing_token": "Token manquant",
     "invalid_token": "Token invalide ou expiré",
     "forbidden": "Permission refusée",
@@ -43,10 +46,15 @@ def decide_changes(db: Database, requests: DataFrame) -> DataFrame:
 
 
 def answer(created_id: Column) -> Column:
-    """The JSON for a decided change. An unreadable body never reaches the service's handlers, and gets null."""
+    """The JSON for a decided change."""
     user_id = F.when(has_outcome("created"), created_id).otherwise(F.col("target_id")).alias("id")
     confirmations = [
         (has_outcome(outcome), to_document(F.lit(message).alias("message"), F.struct(user_id, *fields).alias("user")))
         for outcome, (message, fields) in CONFIRMATIONS.items()
     ]
-    return first_match(*confirmations, (has_outcome(*ERRORS), to_document(recode("outcome", ERRORS).alias("error"))))
+    return first_match(*confirmations, otherwise=refusal())
+
+
+def refusal() -> Column:
+    """The JSON for any refused request. An unreadable body never reaches the service's handlers, and gets null."""
+    return F.when(has_outcome(*ERRORS), to_document(recode("outcome", ERRORS).alias("error")))

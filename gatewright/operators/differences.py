@@ -29,7 +29,8 @@ def changed_rows(db: Database, decided: BatchDecisions) -> DataFrame:
 
     created = decided.signups.where(has_outcome("created"))
     linked = created.join(accounts.default_role_links(db, created), F.col("id") == F.col("utilisateur_id"), "left_semi")
-    edited = accounts.changed_users(db, decided.updates).join(gone, "id", "left_anti").select("id", "email", "edit.*")
+    edited = accounts.edited_users(db, decided.updates).where("updated").join(gone, "id", "left_anti")
+    edited = edited.withColumnRenamed("date_modification", "ts")
     opened = of_deleted(decided.logins.where(has_outcome("ok")), "request_id", "left_anti")
     ended = of_deleted(decided.logouts.where(has_outcome("logged_out")), "request_id", "left_anti")
     revoked = ended.select(F.col("session_id").alias("id"), "email").join(db.sessions, "id")

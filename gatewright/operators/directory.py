@@ -48,7 +48,7 @@ def find_users(db: Database, emails: DataFrame) -> DataFrame:
     return (
         emails.select("email")
         .distinct()
-        .join(db.users, "email", "left")
+        .join(db.users.where(db.seeking(USERS, "email", emails)), "email", "left")
         .select("email", F.col("id").isNotNull().alias("found"), "id", "nom", "prenom", "actif")
     )
 

@@ -40,7 +40,8 @@ def with_session(db: Database, requests: DataFrame, policy: Policy | None = None
     session. ``permitted`` tells whether the caller's roles meet the ``policy``; without one, they all do.
     """
     # The service never purges sessions, so most of them expired before the first request and are not read.
-    sessions = narrowed_to(db.read_since(SESSIONS, first_day(requests)), requests, ["token"])
+    sessions = db.read_since(SESSIONS, first_day(requests)).where(db.seeking(SESSIONS, "token", requests))
+    sessions = narrowed_to(sessions, requests, ["token"])
     # A token opens one session at most, so the callers are never more than the tokens presented.
     sessions = sessions_with_callers(db, sessions, policy or {}, at_most=requests.select("token"))
     return with_known_session(requests, sessions, policy)

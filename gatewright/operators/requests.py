@@ -5,12 +5,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewright.functions.outcomes import first_match
+from gatewright.functions.outcomes import first_match, has_outcome, only_when
 from gatewright.functions.strict_json import json_field, parse_objects, typed_value
 from gatewright.functions.text import is_blank
 from gatewright.plans.joins import lookup, narrowed_to
 from gatewright.plans.staging import computed_once
-from gatewright.schema import FLAG, REQUEST_OUTCOMES, TEXT
+from gatewright.schema import FLAG, TEXT
 
 # The service's ten operations, each with the parts of a request that it reads.
 OPERATION_INPUTS = {
@@ -31,7 +31,7 @@ BODY_FIELDS = {"email": TEXT, "password": TEXT, "nom": TEXT, "prenom": TEXT, "ac
 
 # Requests take effect in this order, which is not the order of their arrival.
 REQUEST_ORDER = ["ts", "request_id"]
-OUTCOME_COLUMNS = REQUEST_OUTCOMES.columns
+OUTCOME_COLUMNS = ["request_id", "ts", "operation", "status", "outcome"]
 
 
 def request_order() -> Column:
@@ -94,6 +94,14 @@ def typed_requests(requests: DataFrame) -> DataFrame:
     return read_bodies(requests.distinct()).withColumn("has_password", ~is_blank("password")).drop("password")
 
 
+def outcomes_to_record(decided: DataFrame) -> DataFrame:
+    """What ``REQUEST_OUTCOMES`` keeps of decided requests: ids, but no token, email or name."""
+    decided = decided.withColumnRenamed("id", "utilisateur_id")
+    has_ids = is_operation(*OPEN_OPERATIONS) | has_outcome("logged_out")
+    ids = [name for name in ("utilisateur_id", "session_id") if name in decided.columns]
+    return decided.select(*OUTCOME_COLUMNS, *only_when(has_ids, *ids))
+
+
 def with_earlier_claim(
     requests: DataFrame, key: str, claims: Column, details: DataFrame | None = None
 ) -> DataFrame:

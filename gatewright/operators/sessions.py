@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from gatewright.database import Database, first_day, parts_of
 from gatewright.functions.clock import clock_time, duration
 from gatewright.functions.credentials import PasswordCheck, password_matches, random_secret
-from gatewright.functions.documents import to_document
 from gatewright.functions.log_events import LOGGED_OUTCOMES
 from gatewright.functions.outcomes import first_match, has_outcome, only_when, recode, with_outcome
 from gatewright.operators.access import is_active, users_by_id
@@ -67,16 +66,14 @@ def with_new_token(logins: DataFrame) -> DataFrame:
     )
 
 
-def login_answer() -> Column:
-    """The JSON that a client gets for a decided login; null if it was refused."""
-    user = F.struct(F.col("utilisateur_id").alias("id"), "email", "nom", "prenom").alias("user")
-    return F.when(has_outcome("ok"), to_document("token", user, F.col("date_expiration").alias("expiresAt")))
+def new_sessions(db: Database, logins: DataFrame) -> DataFrame:
+    """The successful logins, each with the ``id`` of its session."""
+    return db.with_new_ids(SESSIONS, logins.where(has_outcome("ok")), "request_id")
 
 
 def issue_sessions(db: Database, logins: DataFrame) -> Database:
     """Open a session for each successful login. The user's older sessions stay valid."""
-    opened = db.with_new_ids(SESSIONS, logins.where(has_outcome("ok")), "request_id")
-    return db.append(SESSIONS, opened, now=F.col("ts"))
+    return db.append(SESSIONS, new_sessions(db, logins), now=F.col("ts"))
 
 
 def apply_logins(db: Database, logins: DataFrame) -> Database:
@@ -118,8 +115,12 @@ def yet_to_log(db: Database, decisions: DataFrame) -> DataFrame:
 def log_decisions(db: Database, decisions: DataFrame) -> Database:
     """Log decided logins and logouts, each once however many jobs decide it."""
     rows = audit_rows(db, yet_to_log(db, decisions))
-    ledger = rows.withColumnsRenamed({"date_heure": "ts", "id": "log_id"})
-    return db.append(LOGIN_LOG, rows).append(LOGGED_REQUESTS, ledger)
+    return note_logged(db.append(LOGIN_LOG, rows), rows)
+
+
+def note_logged(db: Database, rows: DataFrame) -> Database:
+    """Remember which request has left each of the ``audit_rows``."""
+    return db.append(LOGGED_REQUESTS, rows.withColumnsRenamed({"date_heure": "ts", "id": "log_id"}))
 
 
 def logged_rows(db: Database, requests: DataFrame) -> DataFrame:

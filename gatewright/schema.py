@@ -213,6 +213,7 @@ def dependants(parent: Table) -> list[tuple[Table, ForeignKey]]:
 
 
 # Kept beside the stored tables: how every request ended. A request listed here is never applied again.
+# A sign-up, login or logout has the user whom it created, matched or logged out, and a logout its session.
 REQUEST_OUTCOMES = Table(
     "request_outcomes",
     (
@@ -221,6 +222,8 @@ REQUEST_OUTCOMES = Table(
         Field("operation", TEXT),
         Field("status", INT, required=True),
         Field("outcome", TEXT, required=True),
+        Field("utilisateur_id", BIGINT),
+        Field("session_id", BIGINT),
     ),
     unique_keys=(("request_id",),),
     layout=ByDay("ts"),

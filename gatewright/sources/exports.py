@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gatewright.database import Database
 from gatewright.plans.staging import run_together
 from gatewright.schema import LOGIN_LOG, STORED_TABLES, TEXT, Table
-from gatewright.sources.snapshots import laid_out
+from gatewright.sources.arrangement import Arrangement
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _ESCAPES = {"\n": r"\n", "\r": r"\r", "\0": r"\0"}
@@ -39,7 +39,9 @@ def write_exports(db: Database, folder: str, formats: Iterable[str] = tuple(FORM
 
     def write(file_format: str, table: Table) -> None:
         rows = _on_texts(table, db.read(table), _escape) if file_format == "csv" else db.read(table)
-        writer = laid_out(rows, table.layout) if table is LOGIN_LOG else rows.write
+        writer = rows.write
+        if table is LOGIN_LOG:
+            writer = Arrangement().distribute(rows, table.layout, grouped=False).write.partitionBy(table.layout.label)
         writer.format(file_format).options(**FORMAT_OPTIONS[file_format]).save(f"{folder}/{file_format}/{table.name}")
 
     largest_first = reversed(STORED_TABLES)

@@ -13,24 +13,28 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gatewright.database import Database, TableVersion
+from gatewright.database import EFFECTS, Database, TableVersion
 from gatewright.plans.staging import run_together
-from gatewright.schema import FEEDS, STORED_TABLES, Layout, Table
+from gatewright.schema import FEEDS, STORED_TABLES, Table
 from gatewright.sources import files
-from gatewright.sources.inputs import INPUT_FORMATS, input_path, read_parquet
+from gatewright.sources.arrangement import Arrangement
+from gatewright.sources.inputs import INPUT_FORMATS, constant_rows, input_path, read_parquet
 from gatewright.sources.user_changes import with_changes_merged
 
 logger = logging.getLogger(__name__)
 
 Reports = Mapping[str, DataFrame]
 
+# A plain data folder may hold a second, later export of a table under the table's name with this ending.
+LATER = "_later"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -47,7 +51,11 @@ class Snapshot:
     @property
     def database(self) -> Database:
         versions = {
-            name: TableVersion(self._paths(entry["folders"]), last_id=entry["last_id"])
+            name: TableVersion(
+                self._paths(entry["folders"]),
+                last_id=entry["last_id"],
+                arrangement=Arrangement(**entry.get("arrangement", {})),
+            )
             for name, entry in self.manifest["tables"].items()
         }
         return Database(self.spark, versions)
@@ -57,6 +65,13 @@ class Snapshot:
         entry = self.manifest["reports"][name]
         return read_parquet(self.spark, StructType.fromJson(entry["schema"]), self._paths(entry["folders"]))
 
+    def merge_counts(self) -> DataFrame:
+        """For each table that this version merged: its rows before and after, and how many had each of ``EFFECTS``."""
+        counted = {name: entry["counts"] for name, entry in self.manifest["tables"].items() if entry.get("counts")}
+        figures = ["rows_before", *EFFECTS, "rows_after"]
+        rows = [(name, *[counts[figure] for figure in figures]) for name, counts in counted.items()]
+        return constant_rows(self.spark, ["table_name", *figures], rows)
+
     def require_origin(self, origin: list[str]) -> None:
         """Refuse to take over a folder that another job, or the same job on other inputs, has written."""
         if self.manifest["origin"] != origin:
@@ -80,6 +95,12 @@ def read_snapshot(spark: SparkSession, folder: str, optional: Iterable[Table] =
     return Database(spark, {table.name: TableVersion((input_path(folder, table),)) for table in tables})
 
 
+def read_later_tables(spark: SparkSession, folder: str) -> Database:
+    """Open the ``LATER`` exports in a plain data folder."""
+    folder = files.qualified(spark, folder)
+    return Database(spark, {t.name: TableVersion((f"{folder}/{t.name}{LATER}.parquet",)) for t in STORED_TABLES})
+
+
 def latest_snapshot(spark: SparkSession, folder: str) -> Snapshot | None:
     """The newest version published in ``folder``, if there is one."""
     names = [name for name in files.child_names(spark, f"{folder}/_manifests") if name.endswith(".json")]
@@ -109,9 +130,12 @@ def publish(
 
     def entry(name: str, table: TableVersion) -> dict:
         kept = [f".{path[len(folder):]}" if path.startswith(f"{folder}/") else path for path in table.folders]
+        written, counts = done.get(("table", name), ([], None))
         return {
-            "folders": kept + done.get(("table", name), []),
+            "folders": kept + written,
             "last_id": done.get(("last_id", name), table.last_id),
+            "arrangement": asdict(table.arrangement),
+            "counts": counts,
         }
 
     manifest = {
@@ -150,33 +174,37 @@ def publish_once(
         return publish(db, folder, reports, origin)
 
 
-def laid_out(rows: DataFrame, layout: Layout | None, grouped: bool = False) -> DataFrameWriter:
-    """A writer that follows ``layout``.
-
-    Unless the rows are ``grouped`` by part already they are rebalanced, which gathers each part into few
-    files, yet splits a part that is too large for one task.
-    """
-    if layout is None:
-        return rows.write
-    rows = rows.withColumn(layout.label, layout.part())
-    return (rows if grouped else rows.hint("rebalance", layout.label)).write.partitionBy(layout.label)
-
-
 def _state_of(spark: SparkSession, folder: str) -> str:
     """An input folder as it is now: its published version, and the files of its plain tables and feeds."""
     known = {f"{table.name}.{file_format}" for table in (*STORED_TABLES, *FEEDS) for file_format in INPUT_FORMATS}
+    known |= {f"{table.name}{LATER}.parquet" for table in STORED_TABLES}
     listing = files.listing_digest(spark, [f"{folder}/{name}" for name in known & {*files.child_names(spark, folder)}])
     published = latest_snapshot(spark, folder)
     return f"{files.qualified(spark, folder)}: {listing}" + (f", version {published.version}" if published else "")
 
 
-def _write_table(version: TableVersion, folder: str, path: str) -> list[str]:
-    rows, layout = version.unwritten, version.layout
-    laid_out(rows, layout, version.grouped).parquet(f"{folder}/{path}")
-    if layout is None:
-        return [f"./{path}"]
-    names = files.child_names(rows.sparkSession, f"{folder}/{path}")
-    return [f"./{path}/{name}" for name in names if name.startswith(f"{layout.label}=")]
+def _write_table(version: TableVersion, folder: str, path: str) -> tuple[list[str], dict[str, int] | None]:
+    """Write the unwritten rows. Gives their folders and, after a merge, its counts."""
+    layout, arrangement, is_merged = version.layout, version.arrangement, version.marked is not None
+    rows = arrangement.distribute(version.marked if is_merged else version.unwritten, layout, version.grouped)
+    counts = Observation()
+    arrangement.write(_counted(rows, counts) if is_merged else rows, layout, f"{folder}/{path}")
+    written = [f"./{path}"]
+    if layout:
+        names = files.child_names(rows.sparkSession, f"{folder}/{path}")
+        written = [f"./{path}/{name}" for name in names if name.startswith(f"{layout.label}=")]
+    return written, counts.get if is_merged else None
+
+
+def _counted(marked: DataFrame, counts: Observation) -> DataFrame:
+    """The rows that stay, without their flags, which are counted on the way into the files.
+
+    No shuffle may follow. Spark adds up what a writing task saw just once, however often it is tried, whereas a task
+    that is run again to replace lost shuffle output would be counted again.
+    """
+    figures = {"rows_before": ~F.col("inserted"), **{name: name for name in EFFECTS}, "rows_after": ~F.col("deleted")}
+    observed = marked.observe(counts, *[F.count_if(flag).alias(name) for name, flag in figures.items()])
+    return observed.where("NOT deleted").drop(*EFFECTS)
 
 
 def _write_report(rows: DataFrame, folder: str, path: str) -> dict:

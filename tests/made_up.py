@@ -3,6 +3,7 @@
 import hashlib
 import json
 import random
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from gatewright import schema
 from gatewright.functions import log_events as events
+from gatewright.operators.comparison import ACCESS_TABLES
 from gatewright.operators.requests import OPERATION_INPUTS
 from gatewright.schema import Table
 
@@ -19,7 +21,8 @@ NOW = datetime(2024, 1, 30, 12)
 # A clock time that does not exist in the time zone of the test session.
 SKIPPED_HOUR = datetime(2023, 3, 26, 2, 30, 0, 123456)
 
-ALL_TABLES = (*schema.STORED_TABLES, *schema.FEEDS)
+LATER = {table: replace(table, name=f"{table.name}_later") for table in ACCESS_TABLES}
+ALL_TABLES = (*schema.STORED_TABLES, *schema.FEEDS, *LATER.values())
 
 ODD_TEXTS = [None, "", " ", "NULL", r"\N", "\\", r"\\n", '"', '""', 'a,"b"', "x\ny", "x\r\ny\r", "\t padded ", "#"]
 ODD_TEXTS += ["é", "🙂" * 100, "﻿Zoë", " ", "nul\0", "\x01"]
@@ -44,6 +47,13 @@ def write_folder(folder: Path, tables: Tables) -> str:
     return str(folder)
 
 
+def deliver(feed: Path, table: Table, arriving: list[dict]) -> None:
+    """Add a file to a feed. It is hidden until it is whole, as a running stream requires."""
+    draft = feed / f"{table.name}.parquet" / ".draft"
+    write_table(draft, table, arriving)
+    draft.rename(draft.with_name(f"{len(list(draft.parent.iterdir()))}.parquet"))
+
+
 def user(number: int, actif: bool | None = True, **fields) -> dict:
     """User n has the email un@example.org and the password pwn."""
     defaults = {"id": number, "email": f"u{number}@example.org", "password_hash": stored_hash(f"pw{number}")}
@@ -128,7 +138,7 @@ def hostile_service(seed: int) -> Tables:
         tables[table] = rows + draw.choices(rows, k=len(rows) // 10)
     for rows in tables.values():
         draw.shuffle(rows)
-    return tables
+    return tables | _later_tables(draw, tables)
 
 
 _USER_IDS = [-3, *range(1, 31), 2**53 + 1]
@@ -188,6 +198,28 @@ def _stored_tables(draw: random.Random) -> Tables:
     }
 
 
+def _later_tables(draw: random.Random, stored: Tables) -> Tables:
+    """The access tables after rows have come, gone and changed in ways that are easy to overlook."""
+
+    def edit(row: dict) -> dict:
+        swapped = {"nom": row["prenom"], "prenom": row["nom"]}
+        nudged = {"date_creation": (row["date_creation"] or NOW) + timedelta(microseconds=1)}
+        others = [{"nom": draw.choice(ODD_TEXTS)}, {"email": row["email"] + " "}, {"password_hash": stored_hash("new")}]
+        return row | draw.choice([{}, {}, {}, swapped, nudged, {"actif": _flag(draw)}, *others])
+
+    def most(table: Table) -> list[dict]:
+        return [row for row in stored[table] if draw.random() < 0.85]
+
+    remade = {2: {"id": 20}, 3: {"nom": "renamed"}, 7: {"ressource": "Posts"}}
+    later = {
+        schema.USERS: [*map(edit, most(schema.USERS)), user(99), user(2**62)],
+        schema.PERMISSIONS: [row | remade.get(row["id"], {}) for row in stored[schema.PERMISSIONS] if row["id"] != 9],
+        schema.ROLE_LINKS: most(schema.ROLE_LINKS) + links({n: [8, 9] for n in (2, 3, 98, 2**62)}),
+        schema.GRANTS: most(schema.GRANTS) + grants({1: [20], 9: [1, 7, 7, 20, 88]}),
+    }
+    return {LATER[table]: rows for table, rows in later.items()}
+
+
 def _log_row(draw: random.Random, number: int) -> dict:
     owner = _some_user(draw)
     message = draw.choice([None, *[text for _, text in events.LOGGED_OUTCOMES.values()]])

@@ -8,11 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from gatewright.jobs import access, answers, answers_sql, directory
+from gatewright import read_snapshot
+from gatewright.jobs import access, answers, answers_sql, changes, directory
 from gatewright.operators import serving
 from gatewright.schema import LOGIN_LOG, USERS
 from tests.made_up import request, user
-from tests.support import by_key, physical_plan, records, rows, run_sql, settings, values
+from tests.support import by_key, physical_plan, records, rows, run_sql, settings, stop_after_publishing, values
 
 PROFILE = {
     "id": 2,
@@ -192,6 +193,47 @@ def test_the_checks_in_every_place_of_a_query(spark, service, large_plans, call)
         assert [row[0] for row in result.collect()] == first_column and "NestedLoop" not in physical_plan(result)
 
 
+def test_a_lateral_join_checks_tokens_and_names_their_users(spark, service, large_plans):
+    access.sql_access_functions(spark, service())
+    asked = """WITH asked(n, token, at) AS (
+        SELECT col1, col2, TIMESTAMP_NTZ '2024-01-30 12:00:00' - make_dt_interval(col3) FROM
+        VALUES (1, 't1', 0), (2, 'expires-now', 0), (3, 'expires-now', 1), (4, 't3', 0), (5, NULL, 0), (6, 't5', NULL)
+    )"""
+    opened = "JOIN LATERAL session_du_token(token, at) s"
+    reader = "JOIN LATERAL permissions_de_utilisateur(s.utilisateur_id) ON ressource = 'users' AND action = 'read'"
+    expected = {
+        f"SELECT n, utilisateur_id FROM asked {opened}": {1: 1, 3: 2},
+        f"SELECT n, session_id FROM asked LEFT {opened} WHERE n < 4": {1: 1, 2: None, 3: 6},
+        f"SELECT n, role_ids FROM asked {opened} {reader}": {1: (1, 2, 3), 3: (3,)},
+    }
+    for query, by_number in expected.items():
+        result = spark.sql(f"{asked} {query}")
+        assert by_key(result, *result.columns) == by_number
+        assert "NestedLoop" not in physical_plan(result) and "Cartesian" not in physical_plan(result)
+
+
+def test_logins_are_answered_only_once_their_sessions_are_published(spark, service, out, tmp_path):
+    attempts = [request(n, "login", email=f"u{n}@example.org", password="pw2") for n in (1, 2, 3, 9)]
+    calls = [request(4, "logout", "t1"), request(5, "get_user", "t2", 99), request(6, "profile", "t2")]
+    folder = service(requests=[*attempts, *calls, request(7, "login") | {"body": "{"}])
+    with stop_after_publishing():
+        changes.serve_access_answers(spark, folder, out)
+    assert not Path(out, "answers").exists()
+    changes.serve_access_answers(spark, folder, out)
+    served = by_key(changes.serve_access_answers(spark, folder, out), "request_id", "new_token", "answer")
+
+    written, wrong = written_answers(out), {"error": "Email ou mot de passe incorrect"}
+    welcome = written.pop(2)
+    assert welcome == json.loads(served[2][1]) | {"token": served[2][0]} and served[7] == (None, None)
+    assert values(read_snapshot(spark, out).sessions.where("id > 7"), "token") == [welcome["token"]]
+    others = {3: {"error": "Compte désactivé"}, 4: {"message": "Déconnexion réussie"}}
+    assert written == {1: wrong, 9: wrong, 5: {"error": "Utilisateur non trouvé"}, **others}
+
+    changes.serve_access_answers(spark, out, tmp_path / "again", folder)
+    assert written_answers(tmp_path / "again") == written
+    assert rows(read_snapshot(spark, tmp_path / "again").log) == rows(read_snapshot(spark, out).log)
+
+
 def test_grouping_first_sends_a_hot_user_to_the_check_once(spark, service, large_plans):
     own_plan = physical_plan(access.sql_access_functions(spark, service()))
     assert "first(exists" not in own_plan

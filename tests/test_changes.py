@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatewright import publish, read_snapshot
-from gatewright.jobs import changes, storage
+from gatewright.jobs import changes, changes_sql, storage
 from gatewright.schema import API_REQUESTS, LOGIN_LOG, REQUEST_OUTCOMES, ROLES, SESSIONS, STORED_TABLES
 from gatewright.sources.snapshots import latest_snapshot
 from tests.made_up import NOW, request, write_table
-from tests.support import by_key, records, rows, stop_before_publishing, values
+from tests.support import assert_matches_sql, by_key, losing_executors, records, rows, stop_before_publishing, values
 
 
 def after(minutes: int):
@@ -77,7 +77,8 @@ def test_a_login_is_answered_with_its_token_and_leaves_no_secret_in_scratch(spar
 
     (answer,) = values(latest_snapshot(spark, out).report("result"), "answer")
     user = {"id": 2, "email": "u2@example.org", "nom": "Two", "prenom": "Bo"}
-    assert json.loads(answer) == {"token": token, "user": user, "expiresAt": "2024-01-31T12:01:00.000Z"}
+    session = {"token": token, "user": user, "expiresAt": "2024-01-31T12:01:00.000Z"}
+    assert json.loads(answer) == {"message": "Connexion réussie", **session}
     assert set(shared.iterdir()) == scratch
 
 
@@ -234,3 +235,27 @@ def test_a_batch_breaks_no_rule_of_the_schema_and_answers_every_request(spark, s
     assert set(values(storage.check_snapshot(spark, out), "violations")) == {0}
     answered = values(read_snapshot(spark, out).read(REQUEST_OUTCOMES), "request_id")
     assert answered == sorted({row["request_id"] for row in records(folder, "api_requests")})
+
+
+def test_a_batch_is_counted_as_it_is_written_and_once_although_tasks_run_again(spark, hostile, out):
+    with losing_executors(spark):
+        counts = changes.apply_request_batch(spark, hostile, out)
+    assert_matches_sql(counts, hostile, changes_sql.APPLY_REQUEST_BATCH)
+    assert not counts.inputFiles() and not latest_snapshot(spark, out).manifest["reports"]
+    written = {table.name: read_snapshot(spark, out).read(table).count() for table in STORED_TABLES}
+    assert by_key(counts, "table_name", "rows_after").items() <= written.items()
+
+
+@pytest.mark.parametrize(
+    ("job", "ids"),
+    [
+        (changes.register_users, ["id"]),
+        (changes.login_users, ["utilisateur_id"]),
+        (changes.logout_sessions, ["session_id", "utilisateur_id"]),
+        (changes.update_users, ["target_id"]),
+        (changes.delete_users, ["target_id"]),
+    ],
+)
+def test_a_request_that_comes_again_keeps_its_ids(spark, hostile, out, job, ids):
+    first = rows(job(spark, hostile, out), *changes.DECISION, *ids)
+    assert rows(job(spark, out, feed_dir=hostile), *changes.DECISION, *ids) == first

@@ -175,7 +175,7 @@ def test_erasure_leaves_no_personal_data_and_invents_no_attack(spark, service, o
     left = str(rows(read_snapshot(spark, out).log))
     assert values(erased, "id") == list(range(9))
     assert "gone" not in left and "192.0.2.7" not in left and "never@example.org" in left and "192.0.2.9" in left
-    assert not rows(threats.brute_force_bursts(spark, out))
+    assert not rows(threats.brute_force_bursts(spark, out)) and not rows(activity.deleted_account_traces(spark, out))
 
 
 def test_a_cluster_must_name_its_shared_folder():

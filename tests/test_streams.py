@@ -12,12 +12,12 @@ import pytest
 from gatewright import latest_snapshot, read_snapshot
 from gatewright.functions.log_events import BAD_PASSWORD
 from gatewright.jobs import changes, streams, streams_sql
-from gatewright.schema import API_REQUESTS, LOGIN_LOG, PERMISSION_CHECKS, SESSIONS, USERS, Table
+from gatewright.schema import API_REQUESTS, LOGIN_LOG, PERMISSION_CHECKS, SESSIONS, USERS
 from gatewright.sources import user_changes
 from gatewright.streaming import runner
-from gatewright.streaming.access import SESSION_DECISIONS
-from gatewright.streaming.logins import DAILY_FAILURES, LOGIN_AUDIT
-from tests.made_up import NOW, log_row, request, session, user, write_table
+from gatewright.streaming.daily_failures import DAILY_FAILURES
+from gatewright.streaming.logins import LOGIN_AUDIT
+from tests.made_up import NOW, deliver, log_row, request, session, user, write_table
 from tests.support import assert_matches_sql, by_key, records, rows, stop_after_publishing, stop_before_publishing
 
 FEEDS_OF = {
@@ -31,13 +31,6 @@ FEEDS_OF = {
 }
 
 
-def deliver(feed: Path, table: Table, arriving: list[dict]) -> None:
-    """Add a file to a feed. It is hidden until it is whole, as a running stream requires."""
-    draft = feed / f"{table.name}.parquet" / ".draft"
-    write_table(draft, table, arriving)
-    draft.rename(draft.with_name(f"{len(list(draft.parent.iterdir()))}.parquet"))
-
-
 @pytest.mark.parametrize("job", FEEDS_OF, ids=lambda job: job.__name__)
 def test_three_shuffled_deliveries_and_two_stops(spark, hostile, tmp_path, out, job):
     feed = tmp_path / "feed"
@@ -98,21 +91,6 @@ def test_an_earlier_signup_that_arrives_late_takes_the_account_over(spark, servi
     assert by_key(changes.login_users(spark, out, feed_dir=attempts), "request_id", "outcome") == {3: "ok"}
 
 
-def test_an_undated_session_opens_only_the_days_on_which_its_token_was_seen(spark, service, tmp_path, out):
-    stored, feed = service(), tmp_path / "feed"
-    deliver(feed, SESSIONS, [])
-    deliver(feed, API_REQUESTS, [request(day, "profile", f"t{day % 2}", minute=-day * 1440) for day in (1, 2, 3)])
-    streams.stream_session_checks(spark, stored, out_dir=out, feed_dir=str(feed))
-    # The damage is made up for the test: reading this day would now fail.
-    (unrelated,) = Path(out).glob("session_decisions/*/day=2024-01-28/*.parquet")
-    unrelated.write_bytes(b"x" * unrelated.stat().st_size)
-
-    deliver(feed, SESSIONS, [session(1, 1, date_creation=None)])
-    streams.stream_session_checks(spark, stored, out_dir=out, feed_dir=str(feed))
-    revised = read_snapshot(spark, out).read(SESSION_DECISIONS, {"2024-01-27", "2024-01-29"})
-    assert by_key(revised, "request_id", "outcome") == {1: "ok", 3: "ok"}
-
-
 @pytest.mark.parametrize(("share", "copies_written"), [(100, 1), (0, 2)])
 def test_edits_rewrite_the_users_only_once_they_are_a_share_of_them(
     spark, service, tmp_path, out, monkeypatch, share, copies_written
@@ -165,9 +143,10 @@ def test_a_running_stream_publishes_each_file_as_it_arrives(spark, service, tmp_
         options = {"out_dir": out, "feed_dir": str(feed), "every": "200 milliseconds"}
         running = pool.submit(streams.stream_failed_logins, spark, service(), **options)
         try:
-            assert counts_in(0) == {NOW.date(): 1}
+            # Version 1 is the empty batch with which Spark acts on the new watermark.
+            assert counts_in(0) == counts_in(1) == {NOW.date(): 1}
             deliver(feed, LOGIN_LOG, [log_row(2, 1, NOW, BAD_PASSWORD)])
-            assert counts_in(1) == {NOW.date(): 2}
+            assert counts_in(2) == {NOW.date(): 2}
         finally:
             for query in spark.streams.active:
                 query.processAllAvailable()
