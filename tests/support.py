@@ -66,6 +66,13 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the session's tasks have written to shuffles so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary(spark.conf.get("spark.executor.id")).totalShuffleWrite()
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]):
     """Change session settings for a while."""
