@@ -1,8 +1,9 @@
 """Deal documents into shards of nearly equal bytes, by sampled splitters.
 
-A document's key is a hash of its text. Keys are sampled in proportion to size, and quantiles of the sample cut the
-key space into many small ranges. Every range is then measured exactly, and the overfull ones are sampled and cut
-again. Consecutive ranges make up a shard. Only the splitters and the sizes of ranges are ever collected.
+A document's key is the hash of its text, its group, and then its id. Keys are sampled in proportion to size, and
+quantiles of the sample cut the key space into many small ranges. Every range is then measured exactly, and the overfull
+ones are sampled and cut again: between groups, and only when one group is left, between its ids. Consecutive ranges
+make up a shard. Only the splitters and the sizes of ranges are ever collected.
 """
 
 import json
@@ -24,25 +25,40 @@ RECORD_OVERHEAD = 16
 RANGES_PER_SHARD = 64
 RANGES_PER_TASK = 4
 SAMPLES_PER_RANGE = 8
+KEY = ["group", "id"]
+LOWEST_ID = -(2**63)
+# How a range is to be cut.
+NOT_AT_ALL, BETWEEN_GROUPS, BETWEEN_IDS = range(3)
+
+Key = tuple[int, int]
 
 
 @dataclass(frozen=True)
 class Ranges:
     """Range ``i`` holds the keys from splitter ``i - 1`` up to splitter ``i``. The rest is known of each range."""
 
-    splitters: np.ndarray
+    splitters: list[Key]
     sizes: np.ndarray
     rows: np.ndarray
-    lowest_keys: np.ndarray
-    highest_keys: np.ndarray
+    lowest_groups: np.ndarray
+    highest_groups: np.ndarray
+    lowest_ids: np.ndarray
+    highest_ids: np.ndarray
+
+    def cuts(self, max_range: float, max_group: float) -> np.ndarray:
+        """How each range is to be cut. One that is small enough, or holds a single key, is not."""
+        has_groups = (self.sizes > max_range) & (self.lowest_groups < self.highest_groups)
+        has_ids = (self.sizes > max_group) & (self.lowest_ids < self.highest_ids)
+        return np.select([has_groups, has_ids], [BETWEEN_GROUPS, BETWEEN_IDS], NOT_AT_ALL)
 
 
 def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
     """Every row with its ``size``, its ``shard`` below ``shards`` and its ``slot``, gapless from 0 in each shard.
 
-    Size is the UTF-8 bytes of ``text``, none for null, plus 16. Equal texts stay together, unless together they
-    outweigh both a quarter of a shard and twice the largest document: such a group is spread by ``doc_id``. A shard
-    misses the mean size by at most the heaviest group that stays together, or 1/32 of the mean if that is more.
+    Size is the UTF-8 bytes of ``text``, none for null, plus 16. Shard by shard and slot by slot the rows are in the
+    order of their keys, so equal texts are always adjacent. They share one shard if they weigh 1/32 of the mean size or
+    less, and may else run on into the next shards. A shard misses the mean by that much at most, or by the size of one
+    document, with its repeated rows, if that is more.
 
     Shards and slots do not depend on the order of the input. Repeated rows and rows without an id get a slot each.
     With few rows some shards are empty. Columns of those three names are replaced, and all others are kept.
@@ -51,14 +67,13 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
         raise ValueError("There must be at least one shard.")
     text = F.col("text").cast("string")
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + RECORD_OVERHEAD
-    described = [size.alias("size"), F.xxhash64(text).alias("group"), F.xxhash64(text, "doc_id").alias("own")]
+    own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST_ID))
+    described = [size.alias("size"), F.xxhash64(text).alias("group"), own_id.alias("id")]
     with scratch_scope(documents.sparkSession):
         records = materialize(documents.select(described))
-        total, largest = (value or 1 for value in records.agg(F.sum("size"), F.max("size")).first())
-        key = _key(records, max(total / shards / 4, 2 * largest))
+        total = records.agg(F.sum("size")).first()[0] or 1
         tasks_per_shard = math.ceil(shuffle_partitions(documents) / shards)
-        range_size = total / shards / max(RANGES_PER_SHARD, RANGES_PER_TASK * tasks_per_shard)
-        ranges = _even_ranges(records.withColumn("key", key), range_size)
+        ranges = _even_ranges(records, total / shards, tasks_per_shard)
 
     task_of_range = _tasks(ranges.sizes, shards * tasks_per_shard)
     first_ranges = np.flatnonzero(run_starts(task_of_range))
@@ -67,11 +82,10 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
     first_slots = rows_before - rows_before[np.searchsorted(shard_of_task, shard_of_task)]
 
     task = F.col("task")
-    rank = F.row_number().over(Window.partitionBy("shard", "task").orderBy("key", "own")) - 1
+    rank = F.row_number().over(Window.partitionBy("shard", "task").orderBy(KEY)) - 1
     placed = (
         documents.select(F.struct("*").alias("row"), *described)
-        .withColumn("key", key)
-        .withColumn("task", _range_of(F.col("key"), ranges.splitters[first_ranges[1:] - 1]))
+        .withColumn("task", _range_of([ranges.splitters[first - 1] for first in first_ranges[1:]]))
         .withColumn("shard", F.get(_constant(shard_of_task), task).cast("int"))
         .repartitionById(len(tasks), task)
         .withColumn("slot", F.get(_constant(first_slots), task) + rank)
@@ -87,47 +101,42 @@ def write_shards(documents: DataFrame, shards: int, out_dir: str | None = None)
     return spark.read.schema(placed.schema).parquet(folder)
 
 
-def _key(records: DataFrame, heaviest_group: float) -> Column:
-    """The sort key. The limit is a quarter of a shard or more, so at most four groups per shard are collected."""
-    heavy = records.groupBy("group").agg(F.sum("size").alias("size")).where(F.col("size") > heaviest_group)
-    spread = F.col("group").isin([row.group for row in heavy.collect()])
-    return F.when(spread, F.col("own")).otherwise(F.col("group"))
-
-
-def _even_ranges(records: DataFrame, range_size: float) -> Ranges:
-    """Subdivide until every range holds at most twice ``range_size``, or one key only."""
-    ranges = _measure(records, np.zeros(0, np.int64))
-    while len(overfull := np.flatnonzero((ranges.sizes > 2 * range_size) & (ranges.lowest_keys < ranges.highest_keys))):
-        sampled = _sample(records, ranges.splitters, overfull, range_size / SAMPLES_PER_RANGE)
-        keys, weights = sampled["key"].to_numpy(), sampled["weight"].to_numpy()
-        reached = offsets_of(weights) // range_size
+def _even_ranges(records: DataFrame, shard_size: float, tasks_per_shard: int) -> Ranges:
+    """Subdivide until no range is overfull. More tasks make the ranges smaller, but do not split more groups."""
+    range_size = shard_size / max(RANGES_PER_SHARD, RANGES_PER_TASK * tasks_per_shard)
+    ranges = _measure(records, [])
+    while (cuts := ranges.cuts(2 * range_size, 2 * shard_size / RANGES_PER_SHARD)).any():
+        sampled = _sample(records, ranges.splitters, cuts, range_size / SAMPLES_PER_RANGE)
+        weights = sampled["weight"].to_numpy()
         # A heavy key gets a range of its own, and a range that the sample missed is still cut, before its last key.
-        opens = run_starts(reached[:-1]) | (weights > range_size)
-        ranges = _measure(records, np.unique(np.r_[ranges.splitters, keys[opens], ranges.highest_keys[overfull]]))
+        quantiles = sampled.filter(run_starts(offsets_of(weights)[:-1] // range_size) | (weights > range_size))
+        last_keys = np.c_[ranges.highest_groups, np.where(cuts == BETWEEN_IDS, ranges.highest_ids, LOWEST_ID)]
+        new = [*zip(*quantiles.select(KEY).to_pydict().values()), *map(tuple, last_keys[cuts != NOT_AT_ALL].tolist())]
+        ranges = _measure(records, sorted({*ranges.splitters, *new}))
     return ranges
 
 
-def _sample(records: DataFrame, splitters: np.ndarray, wanted: np.ndarray, stride: float) -> pa.Table:
-    """Keys of the ``wanted`` ranges in order, about one per ``stride`` bytes, with the bytes that each stands for."""
-    chosen = np.isin(np.arange(len(splitters) + 1), wanted).astype(int)
-    luck = F.pmod(F.xxhash64("own", F.lit(len(splitters))), F.lit(1 << 40)) / (1 << 40)
+def _sample(records: DataFrame, splitters: list[Key], cuts: np.ndarray, stride: float) -> pa.Table:
+    """Keys at which ranges may be cut, in order, about one per ``stride`` bytes, with the bytes each stands for."""
+    luck = F.pmod(F.xxhash64(*KEY, F.lit(len(splitters))), F.lit(1 << 40)) / (1 << 40)
     return (
         records.where(luck * stride < F.col("size"))
-        .where(F.get(_constant(chosen), _range_of(F.col("key"), splitters)) == 1)
-        .groupBy("key")
+        .withColumn("cut", F.get(_constant(cuts), _range_of(splitters)))
+        .where(F.col("cut") != NOT_AT_ALL)
+        .groupBy("group", F.when(F.col("cut") == BETWEEN_IDS, F.col("id")).otherwise(LOWEST_ID).alias("id"))
         .agg(F.ceil(F.sum(F.greatest(F.col("size").cast("double"), F.lit(stride)))).alias("weight"))
         .toArrow()
-        .sort_by("key")
+        .sort_by([(name, "ascending") for name in KEY])
     )
 
 
-def _measure(records: DataFrame, splitters: np.ndarray) -> Ranges:
+def _measure(records: DataFrame, splitters: list[Key]) -> Ranges:
     measured = (
-        records.groupBy(_range_of(F.col("key"), splitters).alias("range"))
-        .agg(F.sum("size"), F.count("*"), F.min("key"), F.max("key"))
+        records.groupBy(_range_of(splitters).alias("range"))
+        .agg(F.sum("size"), F.count("*"), F.min("group"), F.max("group"), F.min("id"), F.max("id"))
         .toArrow()
     )
-    columns = np.zeros((4, len(splitters) + 1), np.int64)
+    columns = np.zeros((measured.num_columns - 1, len(splitters) + 1), np.int64)
     columns[:, measured["range"].to_numpy()] = [column.to_numpy() for column in measured.columns[1:]]
     return Ranges(splitters, *columns)
 
@@ -138,13 +147,15 @@ def _tasks(sizes: np.ndarray, count: int) -> np.ndarray:
     return np.minimum(middles / max(sizes.sum(), 1) * count, count - 1).astype(np.int64)
 
 
-def _range_of(key: Column, splitters: np.ndarray) -> Column:
-    """How many of the ascending splitters are at most ``key``, by binary search."""
+def _range_of(splitters: list[Key]) -> Column:
+    """How many of the ascending splitters are at most a row's key, by binary search."""
     steps = 1 << np.arange(len(splitters).bit_length())[::-1]
+    listed = F.lit(json.dumps([dict(zip(KEY, splitter)) for splitter in splitters]))
+    keys = F.from_json(listed, "array<struct<group long, id long>>")
 
     def advance(found: Column, step: Column) -> Column:
         ahead = (found + step).cast("int")
-        return F.when(F.get(_constant(splitters), ahead - 1) <= key, ahead).otherwise(found)
+        return F.when(F.get(keys, ahead - 1) <= F.struct(KEY), ahead).otherwise(found)
 
     return F.aggregate(_constant(steps), F.lit(0), advance)
 

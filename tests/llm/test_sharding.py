@@ -4,6 +4,8 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from gatewright.llm import jobs
@@ -17,6 +19,32 @@ def assert_gapless(places: list[tuple[int, int]]) -> None:
     assert sorted(places) == [(shard, slot) for shard in sorted(counts) for slot in range(counts[shard])]
 
 
+def assert_like_sort_and_cut(placed: list[tuple], shards: int) -> None:
+    """Compare rows of id, text, size, shard and slot with sorting all rows by key and cutting at equal bytes."""
+
+    def key(row: tuple) -> tuple:
+        group = 42 if row[1] is None else xxhash.xxh64_intdigest(row[1], seed=42)
+        return (group + 2**63) % 2**64, row[0] is not None, row[0]
+
+    in_order = sorted(placed, key=lambda row: row[3:])
+    assert [row[:2] for row in in_order] == [row[:2] for row in sorted(placed, key=key)]
+    sizes, found = (np.array([row[column] for row in in_order]) for column in (2, 3))
+    mean, middles = sizes.sum() / shards, np.cumsum(sizes) - sizes / 2
+    leeway = max(mean / 32, sizes.max())
+    assert all((middles - leeway / 2) // mean <= found) and all(found <= (middles + leeway / 2) // mean)
+    assert all(abs(np.bincount(found, sizes, shards) - mean) <= leeway)
+
+
+def test_equal_texts_stay_adjacent_however_many_they_are(spark):
+    copies = {f"copied {count:03} times" + "." * 84: count for count in (2, 5, 46, 61, 150)}
+    texts = [*[f"{n:0100}" for n in range(7736)], *Counter(copies).elements()]
+    random.Random(2).shuffle(texts)
+    placed = list(rows(assign_shards(table(spark, enumerate(texts)), 40)))
+    assert_like_sort_and_cut(placed, 40)
+    spread = {count: len({row[3] for row in placed if row[1] == text}) for text, count in copies.items()}
+    assert spread[2] == spread[5] == 1 and max(spread.values()) <= 2
+
+
 def test_shards_are_even_although_one_text_is_a_third_of_the_rows(spark):
     draw = random.Random(1)
     distinct = [f"{n} " + "é" * int(20 * draw.paretovariate(2)) for n in range(6000)]
@@ -35,6 +63,7 @@ def test_shards_are_even_although_one_text_is_a_third_of_the_rows(spark):
         shards_of[text].add(shard)
     assert all(abs(sizes[shard] * 7 / sizes.total() - 1) <= 1 / 32 for shard in range(7))
     assert [text for text, shards in shards_of.items() if len(shards) > 1] == ["hot" * 40]
+    assert_like_sort_and_cut(found, 7)
     assert rows(assign_shards(table(spark, documents[::-1]).repartition(5), 7)) == Counter(found)
 
 
@@ -58,3 +87,4 @@ def test_the_job_places_every_document_of_the_sample(spark, samples):
     assert {n: row[:2] for n, row in found.items()} == expected
     assert_gapless([row[2:] for row in found.values()])
     assert {row[2] for row in found.values()} == set(range(40))
+    assert_like_sort_and_cut([(n, texts[n].decode(), size, *place) for n, (size, _, *place) in found.items()], 40)
