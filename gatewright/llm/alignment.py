@@ -4,6 +4,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+from gatewright.llm.arrays import GOLDEN, owners, segment_sums
+from gatewright.llm.texts import Words, word_ngrams
+
 MATCH, MISMATCH, GAP = 2, -1, -1
 # The pairs that are aligned together have at most this many cells in one row of their tables.
 ROW_CELLS = 1 << 17
@@ -32,6 +35,23 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> Alignments:
     return Alignments(*found)
 
 
+def best_possible(items: Words, passages: Words) -> np.ndarray:
+    """A score that no alignment of each item with its passage exceeds.
+
+    Equal words come in runs, and every break between two runs costs. A run holds one word more than it holds pairs of
+    words, so there are at least as many runs as there are equal words beyond the equal pairs.
+    """
+
+    def found(n: int) -> np.ndarray:
+        (ours, offsets), (theirs, their_offsets) = word_ngrams(items, n), word_ngrams(passages, n)
+        ours = ours + owners(np.diff(offsets)).astype(np.uint64) * GOLDEN
+        theirs = np.sort(theirs + owners(np.diff(their_offsets)).astype(np.uint64) * GOLDEN)
+        return segment_sums(np.append(theirs, GOLDEN)[np.searchsorted(theirs, ours)] == ours, offsets, np.int64)
+
+    words, pairs = found(1), found(2)
+    return MATCH * words + max(MISMATCH, GAP) * np.maximum(words - pairs - 1, 0)
+
+
 def _pad(sequences: list[np.ndarray], filler: int) -> np.ndarray:
     padded = np.full((len(sequences), max(map(len, sequences))), filler, np.int64)
     for row, sequence in zip(padded, sequences):

@@ -1,37 +1,37 @@
 """Find passages of training documents that copy benchmark items, word for word or edited.
 
-1. One pass over the corpus keeps the places whose word n-gram may be in the benchmark, by a Bloom filter.
-2. Every n-gram of an item is a seed. Seeds join places to items, and the join is salted for the frequent ones.
+1. An item's seeds are its n-grams that few items hold; frequent ones are lengthened until they are rare (``seeds``).
+2. One pass over the corpus finds the places that hold a seed, and the seeds join them to those few items.
 3. Each seed found marks a passage: all the words around it that a copy of its item could cover.
 4. Smith-Waterman aligns each marked passage with its item, so changed, added and missing words only lower the score.
+   A count of their common words and word pairs first rules out those that cannot earn enough.
 
-A copy that earns the needed score is found if it keeps one n-gram intact, whatever else the corpus holds.
+A copy that earns the needed score is found if it keeps one seed intact, whatever else the corpus holds. A place meets
+``max_items`` items at most, so a stock phrase does not cost documents times items.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatewright.llm.alignment import GAP, MATCH, MISMATCH, align
-from gatewright.llm.arrays import list_array, list_parts
+from gatewright.llm.alignment import GAP, MATCH, MISMATCH, align, best_possible
+from gatewright.llm.arrays import list_parts
 from gatewright.llm.frames import finished, identified_texts, maybe_among
-from gatewright.llm.texts import DIGIT, Texts, Words, byte_classes, find_words, small_batches, word_ngrams
+from gatewright.llm.seeds import DOCUMENT, find_ngrams, item_ngrams, lowered_words
+from gatewright.llm.texts import small_batches
 from gatewright.plans.joins import lookup
 from gatewright.plans.staging import materialize
 
 # An alignment covers at most this many words of a document per word of the item: an equal one and those it pays for.
 STRETCH = 1 + math.ceil(MATCH / -max(MISMATCH, GAP))
-# The filter has a 64-bit word or more for each n-gram of the benchmark, up to 32 MB. Beyond that it lets more through.
-MAX_FILTER_WORDS = 1 << 22
-DOCUMENT = ["doc_id", "text_hash"]
+PASSAGES_PER_BATCH = 1024
+ALIGNED = "doc_id long, item long, item_words long, score long, start_word long, end_word long"
 
 
 @dataclass(frozen=True)
@@ -41,46 +41,54 @@ class Evidence:
     An alignment earns 2 for an equal word and loses 1 for each changed, added or missing one. It must earn
     ``min_share`` of what the whole item would. It need never earn more than ``enough_words`` equal words would, and
     must earn what ``least_words`` would, or the whole item if that is shorter.
+
+    An n-gram of ``seed_words`` or more is a seed if at most ``max_items`` items hold it. An item that has none is found
+    by its least held n-gram. ``least_words`` words in a row that more items hold are shared wording, such as an
+    instruction. They add to a score but do not make a copy: the aligned words must include ``min_share`` of the item's
+    others, or ``enough_words`` of them. With ``max_items=None`` no wording is shared and every n-gram is a seed. That
+    misses no copy with ``seed_words`` words intact, at the cost of an alignment for each document and item that share
+    those.
     """
 
     seed_words: int = 3
     min_share: float = 0.5
     least_words: int = 8
     enough_words: int = 13
+    max_items: int | None = 8
 
     def needed_score(self, item_words: Column) -> Column:
-        words = F.least(item_words * self.min_share, F.lit(self.enough_words))
-        return MATCH * F.greatest(words, F.least(item_words, F.lit(self.least_words)))
+        return MATCH * F.greatest(self.needed_words(item_words), F.least(item_words, F.lit(self.least_words)))
+
+    def needed_words(self, words: Column) -> Column:
+        return F.least(words * self.min_share, F.lit(self.enough_words))
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """One row for each ``doc_id`` and each ``item_id`` that it copies, with the best alignment of the two.
 
     That is its ``score``, its ``similarity`` (the share of the score of a whole, exact copy), and ``start_word`` and
-    ``end_word`` in the document. Words are runs of letters and digits, compared without case.
+    ``end_word`` in the document. Of two equal copies the later is given. Words are runs of letters and digits, compared
+    without case.
 
     Texts that are null or shorter than a seed match nothing, on either side, and so do rows without an id. Rows that
     repeat an id give one row, the best. Other columns are ignored.
     """
-    texts = identified_texts(documents, "doc_id").withColumn("text_hash", F.xxhash64("text"))
-    item_texts = identified_texts(benchmark, "item_id").withColumn("item", F.xxhash64("text"))
+    texts, item_texts = _documents(documents), _items(benchmark)
 
     def search() -> DataFrame:
-        distinct = item_texts.select("item", "text").distinct()
-        split = partial(_split_items, evidence.seed_words)
-        items = materialize(distinct.mapInArrow(split, "item long, words array<long>, grams array<long>"))
-        screen = partial(_screen, evidence.seed_words, _bloom_filter(items))
-        places = materialize(texts.mapInArrow(screen, "doc_id long, text_hash long, position long, gram long"))
-        passages = materialize(_passages(places, materialize(_seeds(items))))
-
-        wanted = F.collect_list(F.struct("item", "start", "end", "words")).alias("passages")
-        by_document = lookup(passages, items.drop("grams"), "item", "doc_id", "inner").groupBy(DOCUMENT).agg(wanted)
-        aligned = materialize(
-            maybe_among(texts, passages, "doc_id")
+        items = materialize(item_texts.select("item", "text").distinct())
+        grams = item_ngrams(items, evidence.seed_words, evidence.max_items)
+        seeds = materialize(_seeds(grams))
+        marked = materialize(_passages(find_ngrams(texts, grams, seeds, evidence.seed_words), seeds))
+
+        by_document = marked.groupBy(DOCUMENT).agg(F.collect_list(F.struct("item", "start", "end")).alias("passages"))
+        passages = materialize(
+            maybe_among(texts, marked, "doc_id")
             .join(by_document, DOCUMENT)
-            .mapInArrow(_align, "doc_id long, item long, item_words long, score long, start_word long, end_word long")
-            .where(F.col("score") >= evidence.needed_score(F.col("item_words")))
+            .mapInArrow(_cut_out, "doc_id long, item long, start long, text string")
         )
+        pairs = lookup(passages, materialize(_demands(items, grams, evidence)), "item", "doc_id", "inner")
+        aligned = materialize(pairs.mapInArrow(_align, ALIGNED))
         similarity = (F.col("score") / (MATCH * F.col("item_words"))).alias("similarity")
         return (
             lookup(aligned, item_texts.select("item", "item_id"), "item", "doc_id", "inner")
@@ -92,59 +100,61 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, evidence: Evid
     return finished(documents.sparkSession, search)
 
 
-def without_contaminated(documents: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
-    """The rows of ``documents`` whose id is in none of the ``benchmark_matches``, with all their columns."""
-    matched = benchmark_matches(documents, benchmark, evidence).select("doc_id")
-    return documents.join(matched, documents["doc_id"] == matched["doc_id"], "left_anti")
+def shared_wording(documents: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
+    """One row for each ``doc_id`` that holds wording which many items share, such as an instruction or a reading text.
 
+    It gives the longest such n-gram, and of those the most held and then the last: its ``start_word``, ``end_word`` and
+    the ``n_items`` different texts that hold it. The wording may run on a little further. Odd rows are treated as in
+    ``benchmark_matches``.
+    """
 
-def _words(column: pa.Array) -> Words:
-    texts = Texts.of(pc.utf8_lower(column))
-    return find_words(texts, byte_classes(texts.data) >= DIGIT)
+    def search() -> DataFrame:
+        items = materialize(_items(benchmark).select("item", "text").distinct())
+        grams = item_ngrams(items, evidence.seed_words, evidence.max_items)
+        shared = materialize(_shared(grams, evidence).select("gram", "length", "holders").distinct())
+        places = find_ngrams(_documents(documents), grams, shared, evidence.seed_words)
+        span = [F.col("position").alias("start_word"), (F.col("position") + F.col("length")).alias("end_word")]
+        return (
+            lookup(places, shared, "gram", "doc_id", "inner")
+            .groupBy("doc_id")
+            .agg(F.max(F.struct("length", F.col("holders").alias("n_items"), *span)).alias("best"))
+            .select("doc_id", "best.start_word", "best.end_word", "best.n_items")
+        )
 
+    return finished(documents.sparkSession, search)
 
-def _split_items(seed_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        words = _words(batch["text"])
-        grams, offsets = word_ngrams(words, seed_words)
-        yield pa.record_batch(
-            {
-                "item": batch["item"],
-                "words": list_array(words.hashes.view(np.int64), words.offsets),
-                "grams": list_array(grams.view(np.int64), offsets),
-            }
-        )
 
+def without_contaminated(
+    documents: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence(), shared_wording_counts: bool = False
+) -> DataFrame:
+    """The rows, with all columns, whose id has no ``benchmark_matches`` and, on request, no ``shared_wording``."""
+    matched = benchmark_matches(documents, benchmark, evidence).select("doc_id")
+    if shared_wording_counts:
+        matched = matched.union(shared_wording(documents, benchmark, evidence).select("doc_id"))
+    return documents.join(matched, documents["doc_id"] == matched["doc_id"], "left_anti")
 
-def _bloom_filter(items: DataFrame) -> Broadcast:
-    """The low twelve bits of an n-gram's hash choose two bits, and the bits above them a word of the filter."""
-    grams = items.select(F.explode("grams").alias("gram"))
-    size = min(1 << math.ceil(math.log2(4 * grams.count() + 1)), MAX_FILTER_WORDS)
-    filled = (
-        grams.groupBy(F.shiftright("gram", 12).bitwiseAND(size - 1).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(gram & 63)) | shiftleft(1L, int(shiftright(gram, 6) & 63))) AS bits"))
-        .toArrow()
-    )
-    words = np.zeros(size, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return items.sparkSession.sparkContext.broadcast(words)
 
+def _documents(documents: DataFrame) -> DataFrame:
+    return identified_texts(documents, "doc_id").withColumn("text_hash", F.xxhash64("text"))
 
-def _screen(seed_words: int, bloom: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        grams, offsets = word_ngrams(_words(batch["text"]), seed_words)
-        grams = grams.view(np.int64)
-        bits = bloom.value[(grams >> 12) & (len(bloom.value) - 1)]
-        passed = np.flatnonzero((bits >> (grams & 63)) & (bits >> ((grams >> 6) & 63)) & 1)
-        row = np.searchsorted(offsets, passed, "right") - 1
-        document = {name: batch[name].take(row) for name in DOCUMENT}
-        yield pa.record_batch(document | {"position": passed - offsets[row], "gram": grams[passed]})
 
+def _items(benchmark: DataFrame) -> DataFrame:
+    return identified_texts(benchmark, "item_id").withColumn("item", F.xxhash64("text"))
 
-def _seeds(items: DataFrame) -> DataFrame:
-    """Each ``gram`` of each ``item``, with how many words ``before`` and ``after`` its start a copy can reach."""
+
+def _shared(grams: DataFrame, evidence: Evidence) -> DataFrame:
+    return grams.where(F.col("frequent") & (F.col("length") >= evidence.least_words))
+
+
+def _seeds(grams: DataFrame) -> DataFrame:
+    """Each seed ``gram`` of each ``item``, with how many words ``before`` and ``after`` its start a copy can reach."""
+    of_item = Window.partitionBy("item")
+    shortest_rare = F.min(F.when(~F.col("frequent"), F.col("length"))).over(Window.partitionBy("item", "position"))
+    least_held = F.min_by("gram", F.struct("holders", "length", "gram")).over(of_item)
+    is_last_resort = F.min("frequent").over(of_item) & (F.col("gram") == least_held)
     return (
-        items.select("item", F.size("words").alias("item_words"), F.posexplode("grams").alias("position", "gram"))
+        grams.withColumn("is_seed", is_last_resort | (F.col("length") == shortest_rare))
+        .where("is_seed")
         .groupBy("item", "gram")
         .agg(
             (STRETCH * F.max("position")).alias("before"),
@@ -153,6 +163,31 @@ def _seeds(items: DataFrame) -> DataFrame:
     )
 
 
+def _demands(items: DataFrame, grams: DataFrame, evidence: Evidence) -> DataFrame:
+    """Each ``item_text``, the positions of its ``shared`` words, and the score and other words that a copy needs."""
+    covered = F.explode(F.sequence("position", F.col("position") + F.col("length") - 1)).alias("position")
+    shared = (
+        _shared(grams, evidence)
+        .groupBy("item", "position")
+        .agg(F.min("length").alias("length"))
+        .select("item", covered)
+        .groupBy("item")
+        .agg(F.collect_set("position").alias("shared"))
+    )
+    own_words = F.col("item_words") - F.coalesce(F.array_size("shared"), F.lit(0))
+    return (
+        items.join(grams.select("item", "item_words").distinct(), "item")
+        .join(shared, "item", "left")
+        .select(
+            "item",
+            F.col("text").alias("item_text"),
+            "shared",
+            evidence.needed_score(F.col("item_words")).alias("needed_score"),
+            evidence.needed_words(own_words).alias("needed_own"),
+        )
+    )
+
+
 def _passages(places: DataFrame, seeds: DataFrame) -> DataFrame:
     """The words ``start`` to ``end`` of a document that are worth aligning with an ``item``.
 
@@ -172,22 +207,36 @@ def _passages(places: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        words, wanted = _words(batch["text"]), batch["passages"].flatten()
+        (texts, words), wanted = lowered_words(batch["text"]), batch["passages"].flatten()
         row = pc.list_parent_indices(batch["passages"]).to_numpy()
-        start = wanted.field("start").to_numpy()
-        end = np.minimum(words.offsets[row] + wanted.field("end").to_numpy(), words.offsets[row + 1])
-        item_words, item_offsets = list_parts(wanted.field("words"))
-        passages = [words.hashes[first:last].view(np.int64) for first, last in zip(words.offsets[row] + start, end)]
-        best = align(np.split(item_words, item_offsets[1:-1]), passages)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(row),
-                "item": wanted.field("item"),
-                "item_words": np.diff(item_offsets),
-                "score": best.score,
-                "start_word": start + best.start,
-                "end_word": start + best.end,
-            }
+        first = words.starts[words.offsets[row] + wanted.field("start").to_numpy()]
+        last = words.ends[np.minimum(words.offsets[row] + wanted.field("end").to_numpy(), words.offsets[row + 1]) - 1]
+        named = {"doc_id": batch["doc_id"].take(row), "item": wanted.field("item"), "start": wanted.field("start")}
+        for some in (slice(at, at + PASSAGES_PER_BATCH) for at in range(0, len(row), PASSAGES_PER_BATCH)):
+            cut = [texts.data[start:end].tobytes() for start, end in zip(first[some], last[some])]
+            yield pa.record_batch(named)[some].append_column("text", pa.array(cut, pa.string()))
+
+
+def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        (_, passages), (_, items) = lowered_words(batch["text"]), lowered_words(batch["item_text"])
+        hopeful = np.flatnonzero(best_possible(items, passages) >= batch["needed_score"].to_numpy())
+        batch = batch.take(hopeful)
+        ours, theirs = (
+            [words.hashes[words.offsets[row] : words.offsets[row + 1]].view(np.int64) for row in hopeful]
+            for words in (items, passages)
         )
+        best = align(ours, theirs)
+        is_copy = best.score >= batch["needed_score"].to_numpy()
+
+        (shared, offsets), needed_own = list_parts(batch["shared"]), batch["needed_own"].to_numpy()
+        for row in np.flatnonzero(is_copy & (np.diff(offsets) > 0)):
+            own = np.delete(ours[row], shared[offsets[row] : offsets[row + 1]])
+            is_copy[row] = np.isin(own, theirs[row][best.start[row] : best.end[row]]).sum() >= needed_own[row]
+
+        start = batch["start"].to_numpy()
+        pair = {"doc_id": batch["doc_id"], "item": batch["item"], "item_words": np.diff(items.offsets)[hopeful]}
+        found = {"score": best.score, "start_word": start + best.start, "end_word": start + best.end}
+        yield pa.record_batch(pair | found).filter(is_copy)

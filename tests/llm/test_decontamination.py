@@ -3,15 +3,17 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gatewright.llm import jobs
-from gatewright.llm.alignment import GAP, MATCH, MISMATCH, align
-from gatewright.llm.decontamination import benchmark_matches, without_contaminated
+from gatewright.llm import decontamination, jobs
+from gatewright.llm.alignment import GAP, MATCH, MISMATCH, align, best_possible
+from gatewright.llm.decontamination import Evidence, benchmark_matches, shared_wording, without_contaminated
+from gatewright.llm.seeds import lowered_words
 from tests.llm.made_up import ODD_TEXTS, prose, table, with_clashing_columns, words
-from tests.support import records, rows
+from tests.support import records, rows, values
 
 sequences = st.lists(st.integers(1, 4), min_size=1, max_size=20)
 
@@ -33,6 +35,64 @@ def test_alignments_equal_the_textbook_and_their_spans_earn_the_score(pairs):
         assert score == textbook_score(item, passage) == textbook_score(item, passage[start:end])
 
 
+@given(st.lists(st.tuples(sequences, sequences), min_size=1, max_size=6))
+@settings(deadline=None)
+def test_no_alignment_exceeds_the_bound(pairs):
+    items, passages = (lowered_words(pa.array([str(sequence) for sequence in side]))[1] for side in zip(*pairs))
+    assert all(best_possible(items, passages) >= [textbook_score(*pair) for pair in pairs])
+
+
+def test_wording_that_many_items_share_is_reported_once_and_aligned_with_none(spark, monkeypatch, large_plans):
+    # The instruction, the items and their copies are made up for the test.
+    draw, marked, passages = random.Random(3), [], decontamination._passages
+
+    def counted(places, seeds):
+        marked.append(passages(places, seeds).count())
+        return passages(places, seeds)
+
+    monkeypatch.setattr(decontamination, "_passages", counted)
+    instruction = "read the text with care and then say which of the following answers is right"
+    items = {n: f"{instruction} start{n} " + " ".join(words(draw, 20)) for n in range(100)} | {100: "say which of the"}
+    quoting = {n: f"so {instruction[:-9]} he said" for n in range(200)} | {200: f"{instruction} start7 and no more"}
+    copying = {300: f"{items[5]} and again {items[5]}", 301: items[6].removeprefix(instruction)}
+    documents = table(spark, (quoting | copying | {n: "which of the following" for n in range(400, 900)}).items())
+    benchmark, questions = (table(spark, list(items.items())[:count], "item_id") for count in (101, 100))
+
+    found = benchmark_matches(documents, benchmark)
+    assert set(rows(found.where("item_id < 100"), "doc_id", "item_id", "start_word")) == {(300, 5, 38), (301, 6, 0)}
+    assert values(found.where("item_id = 100"), "doc_id") == [*quoting, 300] and marked[0] < len(quoting) + 10
+
+    shared = rows(shared_wording(documents, questions))
+    assert sorted(row[0] for row in shared) == [*quoting, 300] and (0, 1, 14, 100) in shared
+    kept = without_contaminated(documents, questions, shared_wording_counts=True)
+    assert values(kept, "doc_id") == list(range(400, 900))
+
+
+def test_recall_against_aligning_every_document_with_every_item(spark):
+    # The items and their altered copies are made up for the test, from so few words that most trigrams are frequent.
+    draw, vocabulary = random.Random(4), [f"w{n}" for n in range(40)]
+
+    def sentence(count: int) -> list[str]:
+        return draw.choices(vocabulary, [0.78**rank for rank in range(40)], k=count)
+
+    def altered(item: list[str], rate: float) -> list[str]:
+        edits = [draw.choice([[], ["x"], [word, "x"]]) if draw.random() < rate else [word] for word in item]
+        return [word for edit in edits for word in edit]
+
+    items = [sentence(40) for _ in range(400)]
+    copies = [["before", *altered(item, draw.uniform(0, 0.3)), "after"] for item in items[:120]]
+    pairs = [(doc_id, item_id) for doc_id in range(len(copies)) for item_id in range(len(items))]
+    ours, theirs = ([np.array([hash(word) for word in text]) for text in side] for side in (items, copies))
+    scores = align([ours[item_id] for _, item_id in pairs], [theirs[doc_id] for doc_id, _ in pairs]).score
+    expected = {(*pair, score) for pair, score in zip(pairs, scores) if score >= 40}
+
+    documents = table(spark, enumerate(map(" ".join, copies)))
+    benchmark = table(spark, enumerate(map(" ".join, items)), "item_id")
+    found = [benchmark_matches(documents, benchmark, Evidence(enough_words=20, max_items=most)) for most in (8, None)]
+    rare, every = (set(rows(matches, "doc_id", "item_id", "score")) for matches in found)
+    assert rare <= every <= expected and len(rare) >= 0.95 * len(expected) > 90
+
+
 def test_edited_copies_are_found_and_chance_phrases_are_not(spark, large_plans):
     draw = random.Random(1)
     item, popular, short = words(draw, 40), words(draw, 20), ["où", "est", "passée", "l", "été"]
