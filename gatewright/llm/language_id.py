@@ -25,6 +25,8 @@ BUCKETS = 1 << BUCKET_BITS
 # Bounds the matrix at 256 MB, and the dense counts that one task holds at 64 MB.
 MAX_LANGUAGES = 256
 LANGUAGES_PER_FLUSH = 32
+# A text's n-grams overlap and repeat. Taken as independent they would make every score 1, so they count as this many.
+INDEPENDENT_NGRAMS = 4
 MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -44,7 +46,8 @@ class LanguageModel:
             lettered = np.diff(offsets) > 0
             joint = (np.stack(evidence, axis=1) + self.log_priors)[lettered]
             best[lettered] = joint.argmax(axis=1)
-            score[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            worth = np.minimum(INDEPENDENT_NGRAMS / segment_sums(counts, offsets, np.float64)[lettered], 1)[:, None]
+            score[lettered] = 1 / np.exp(worth * (joint - joint.max(axis=1, keepdims=True))).sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, score], ["lang_pred", "score"])
 
@@ -53,7 +56,7 @@ def fit_languages(labelled: DataFrame, smoothing: float = 0.1) -> LanguageModel:
     """Learn from every whole ``text`` that has a ``lang``.
 
     Texts that are null or have no letter teach nothing, and a repeated row counts again. Without any usable row
-    the model knows no language.
+    the model knows no language. More than 256 languages raise ``ValueError``, since they bound the broadcast matrix.
     """
     rows = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text_for_python(labelled))
     if rows.select("lang").distinct().count() > MAX_LANGUAGES:
@@ -78,7 +81,10 @@ def fit_languages(labelled: DataFrame, smoothing: float = 0.1) -> LanguageModel:
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, the likeliest language of the whole ``text``, and its posterior probability ``score``.
+    """Add ``lang_pred``, the likeliest language of the whole ``text``, and a ``score`` from 0 to 1.
+
+    The score is the posterior probability, tempered to the evidence of a few average n-grams. A mixed text, or one in
+    no learned language, thus scores lower however long it is.
 
     A text that is null or has no letter gets ``und`` and 0, as do all if the model knows no language. A tie goes to
     the first language in order. Only the text is looked at, and columns of those two names are replaced.

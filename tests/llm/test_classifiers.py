@@ -1,18 +1,21 @@
 """The language and quality models."""
 
+import math
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from pyspark.sql import functions as F
 
 from gatewright.llm import jobs, quality
 from gatewright.llm.boosted_trees import Boosting, grow_forest
-from gatewright.llm.language_id import fit_languages, ngram_counts, with_language
+from gatewright.llm.language_id import INDEPENDENT_NGRAMS, fit_languages, ngram_counts, with_language
 from gatewright.llm.quality import fit_quality, with_quality
 from gatewright.llm.text_statistics import STATISTICS, text_statistics
 from tests.llm.made_up import ODD_TEXTS, prose, table, tricky_texts, with_clashing_columns
@@ -67,6 +70,70 @@ def test_languages_of_odd_and_long_texts(spark):
     assert [found[len(ODD_TEXTS) + n][1] for n in (0, 1)] == ["east", "south"]
 
 
+def test_languages_and_scores_equal_a_plain_naive_bayes(spark):
+    def ngrams(text: str) -> Counter:
+        letters = re.sub(r"[\W\d_]+", " ", text.lower()).lstrip()
+        return Counter(letters[at : at + n] for n in (1, 2, 3) for at in range(len(letters) - n + 1))
+
+    draw, styles = random.Random(3), {"a": "ba ke di", "b": "ba ke lu", "c": "ke di é"}
+    labelled = [(prose(draw, 20, syllables=styles[lang]), lang) for lang in "aaaabbc"]
+    counts = {lang: sum((ngrams(text) for text, own in labelled if own == lang), Counter()) for lang in styles}
+    seen, documents = set().union(*counts.values()), Counter(lang for _, lang in labelled)
+
+    def predicted(text: str) -> tuple:
+        found, joint = ngrams(text), {}
+        for lang, own in counts.items():
+            chances = {gram: (own[gram] + 0.1) / (own.total() + 0.1 * len(seen)) for gram in seen & found.keys()}
+            evidence = sum(found[gram] * math.log(chance) for gram, chance in chances.items())
+            joint[lang] = (math.log(documents[lang]) + evidence) * min(INDEPENDENT_NGRAMS / found.total(), 1)
+        best = max(joint, key=joint.get)
+        return best, pytest.approx(1 / sum(math.exp(value - joint[best]) for value in joint.values()), rel=1e-4)
+
+    texts = [prose(draw, draw.randint(1, 30), syllables="ba ke di lu é x") for _ in range(60)]
+    model = fit_languages(spark.createDataFrame(labelled, "text string, lang string"))
+    found = by_key(with_language(table(spark, enumerate(texts)), model), "doc_id", "lang_pred", "score")
+    assert found == dict(enumerate(map(predicted, texts)))
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "column", "folds", "held_out", "wrong"),
+    [(jobs.language_id, "documents", "lang", 4, 2, "xx"), (jobs.quality_classifier, "labels", "quality", 5, 0, 0)],
+)
+def test_held_out_labels_change_no_prediction(spark, samples, tmp_path, job, name, column, folds, held_out, wrong):
+    for copied in ("documents", "labels"):
+        given = pq.read_table(samples / "sf0.001" / f"{copied}.parquet")
+        changes = {column: wrong} if copied == name else {}
+        altered = [row | changes if remainder(row["doc_id"], folds) == held_out else row for row in given.to_pylist()]
+        pq.write_table(pa.Table.from_pylist(altered, given.schema), tmp_path / f"{copied}.parquet")
+    assert rows(job(spark, tmp_path)) == rows(job(spark, samples / "sf0.001"))
+
+
+def test_histograms_find_the_splits_of_an_exhaustive_search():
+    draw, boosting = np.random.default_rng(2), Boosting(trees=4, depth=3)
+    points = draw.integers(0, 12, (600, 4)).astype(np.float32)
+    labels = (draw.random(600) < (points[:, 0] * points[:, 2] + 3 * points[:, 1]) / 150).astype(int)
+    margins = np.full(600, np.log((labels.sum() + 1) / (600 - labels.sum() + 1)))
+
+    def purity(inside: np.ndarray) -> float:
+        return gradients[inside].sum() ** 2 / (hessians[inside].sum() + boosting.l2)
+
+    def grow(inside: np.ndarray, depth: int) -> None:
+        sides = [(inside & (column <= value), inside & (column > value)) for column in points.T for value in range(12)]
+        sides = [pair for pair in sides if min(map(np.sum, pair)) >= boosting.min_leaf_rows]
+        best = max(sides, key=lambda pair: sum(map(purity, pair)), default=())
+        if depth and sum(map(purity, best)) > purity(inside) + 1e-9:
+            for side in best:
+                grow(side, depth - 1)
+        else:
+            margins[inside] -= boosting.learning_rate * gradients[inside].sum() / (hessians[inside].sum() + boosting.l2)
+
+    for _ in range(boosting.trees):
+        chances = 1 / (1 + np.exp(-margins))
+        gradients, hessians = chances - labels, chances * (1 - chances)
+        grow(np.ones(600, bool), boosting.depth)
+    assert grow_forest(points, labels, boosting).probability(points) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
 def test_languages_that_tie_and_none_at_all(spark):
     twins = spark.createDataFrame([("same text", "b"), ("same text", "a")], "text string, lang string")
     assert rows(with_language(twins, fit_languages(twins)), "lang_pred", "score") == {("a", 0.5): 2}
