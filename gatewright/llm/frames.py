@@ -15,8 +15,9 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# The filter of ``maybe_among`` has 64 bits in each of this many rows at most, whatever it is built from.
-ID_FILTER_WORDS = 1 << 19
+# The filter of ``maybe_among`` has 64 bits in each of this many rows at most, whatever it is built from. Holding ten
+# million ids it lets 7% of the others through, and holding a hundred million, half.
+ID_FILTER_WORDS = 1 << 21
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -73,11 +74,20 @@ class _WithCode:
 
 def maybe_among(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
     """The ``rows`` whose id is in ``wanted``, and some others: a Bloom filter to put before a join's shuffle."""
+    return _screened(rows, wanted, id_column, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """The ``rows`` that ``maybe_among`` leaves out. They can go round the join."""
+    return _screened(rows, wanted, id_column, "left_anti")
+
+
+def _screened(rows: DataFrame, wanted: DataFrame, id_column: str, how: str) -> DataFrame:
     hashed = F.xxhash64(id_column)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(ID_FILTER_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
     bits = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bits), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+    return rows.join(F.broadcast(bits), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), how)
 
 
 def finished(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:

@@ -1,8 +1,11 @@
 """Remove lines that many documents repeat, such as menus, notices and signatures.
 
-Only 128-bit hashes of lines are shuffled. They are range-partitioned by hash and document, so a line that is
+The decisions shuffle only 128-bit hashes of lines. They are range-partitioned by hash and document, so a line that is
 everywhere spans many tasks, and sorted by position too. One pass over the sorted stream tells each hash's first
 document from the rest. The decisions come back as one run-coded bitmap per document.
+
+Applying the bitmaps is a join, which shuffles the texts that lose a line. The others go round it, as far as a filter
+of bounded size can tell them apart.
 """
 
 from collections.abc import Iterator
@@ -16,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewright.llm.arrays import offsets_of, run_starts, spans
-from gatewright.llm.frames import finished, identified_texts, text_for_python, unpacked
+from gatewright.llm.frames import finished, identified_texts, maybe_among, surely_not_among, text_for_python, unpacked
 from gatewright.llm.texts import small_batches
+from gatewright.plans.joins import union_all
 from gatewright.plans.staging import computed_once, materialize
 
 HASHED_LINES = "doc_id long, text_hash long, n_lines int, lines array<struct<high long, low long, line int>>"
@@ -62,19 +66,23 @@ def apply_bitmaps(
 ) -> DataFrame:
     """Every row and column of ``documents``, with only the kept lines in ``text``.
 
-    A text that loses no line is left as it is, even if null. One that loses every line becomes empty, or with
-    ``drop_emptied`` its row goes. ``with_counts`` adds ``n_lines`` and ``n_dropped``, replacing columns so named.
+    A text that loses no line is left as it is, even if null. With ``drop_emptied``, one that loses lines and keeps only
+    white space goes with its row. ``with_counts`` adds ``n_lines`` and ``n_dropped``, replacing columns so named.
     """
-    text_hash = F.xxhash64(text_for_python(documents))
-    rows = documents.select(F.struct("*").alias("row"), "doc_id", text_hash.alias("text_hash"))
+    version = [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_for_python(documents)).alias("text_hash")]
+    rows, losses = documents.select(F.struct("*").alias("row"), *version), bitmaps.where(F.col("n_dropped") > 0)
+    lines = F.split(F.coalesce("row.text", F.lit("")), "\n")
+
+    joined = maybe_among(rows, losses, "doc_id").join(losses, ["doc_id", "text_hash"], "left")
     kept = F.array_join(_kept_lines(F.col("lines"), F.col("keep_runs")), "\n")
-    columns = {"text": F.when(F.col("keep_runs").isNull(), F.col("row.text")).otherwise(kept)}
-    if with_counts:
-        columns |= {"n_lines": F.size("lines").cast("long"), "n_dropped": F.coalesce("n_dropped", F.lit(0))}
-    joined = rows.join(bitmaps.where(F.col("n_dropped") > 0), ["doc_id", "text_hash"], "left")
+    shortened = computed_once(computed_once(joined, lines=lines), kept=kept)
     if drop_emptied:
-        joined = joined.where(F.coalesce(F.col("n_dropped") < F.col("n_lines"), F.lit(True)))
-    return unpacked(computed_once(joined, lines=F.split(F.coalesce("row.text", F.lit("")), "\n")), columns)
+        shortened = shortened.where(F.col("kept").isNull() | F.col("kept").rlike(r"(?U)\S"))
+
+    columns = {"text": F.coalesce("kept", "row.text")}
+    if with_counts:
+        columns |= {"n_lines": F.coalesce("n_lines", F.size(lines)), "n_dropped": F.coalesce("n_dropped", F.lit(0))}
+    return unpacked(union_all([shortened, surely_not_among(rows, losses, "doc_id")]), columns)
 
 
 def without_repeated_lines(

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from gatewright.llm import jobs, jobs_sql
 from gatewright.llm.line_dedup import keep_bitmaps, without_repeated_lines
 from tests.llm.made_up import CLASHING, ODD_TEXTS, prose, table, with_clashing_columns
-from tests.support import assert_matches_sql, by_key, rows, settings
+from tests.support import assert_matches_sql, by_key, rows, settings, shuffled_bytes
 
 NOTICE = "Twenty characters: é"
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -52,6 +52,13 @@ def test_equals_brute_force_when_lines_span_batches_and_tasks(spark, large_plans
     assert kept.columns == ["doc_id", "text", *CLASHING, "n_lines", "n_dropped"]
 
 
+def test_texts_that_lose_no_line_are_not_shuffled(spark, large_plans):
+    texts = [random.Random(n).randbytes(10_000).hex() + f"\n{NOTICE}" * (n < 25) for n in range(500)]
+    before = shuffled_bytes(spark)
+    kept = rows(without_repeated_lines(table(spark, enumerate(texts))), "text")
+    assert sum(NOTICE in text for (text,) in kept) == 1 and shuffled_bytes(spark) - before < 0.1 * 500 * 20_000
+
+
 def test_without_documents(spark):
     assert without_repeated_lines(table(spark, [])).count() == 0
 
