@@ -1,18 +1,16 @@
 """Group embeddings that point in nearly the same direction.
 
 1. Equal vectors are reduced to one, which remembers how many it stands for.
-2. A vector's sketch says on which side of many random hyperplanes it lies (Charikar, "Similarity Estimation
-   Techniques from Rounding Algorithms", 2002). Each hash table takes its own bits of the sketch as the key.
-3. Only sketches go to the buckets. A vector follows where a neighbour's whole sketch is close to its own.
+2. A vector has a key in each of several hash tables, and a sketch of 32 bytes (``sign_hashing``). A bounded sample
+   shows how crowded the vectors are, which sets the length of the keys and the number of tables.
+3. Only sketches go to the buckets. A vector follows where a neighbour's sketch is close to its own.
 4. There the cosine is computed exactly. A pair is judged only in the first table in which it meets.
 5. Tasks return counts and a spanning forest, never the pairs, and connected components join the forests.
 
 A crowded bucket is dealt into blocks, and each pair of blocks, a tile, is a unit of work of its own.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -23,65 +21,19 @@ from pyspark.sql import functions as F
 
 from gatewright.llm.arrays import list_array, list_parts, merge_labels, spans, whole_groups
 from gatewright.llm.frames import bound_batches, finished, maybe_among
+from gatewright.llm.sign_hashing import SKETCH_BYTES, SignHashing
+from gatewright.llm.texts import Texts
 from gatewright.plans.graph import connected_components
 from gatewright.plans.joins import lookup
 from gatewright.plans.sizes import shuffle_partitions
 from gatewright.plans.staging import materialize
 
-MEAN_BUCKET_ROWS = 64
-MIN_KEY_BITS, MAX_KEY_BITS = 8, 31
-MIN_SKETCH_BITS = 192
-# A sketch is close up to this many standard deviations above the distance expected at the threshold.
-SKETCH_DEVIATIONS = 7
+SAMPLE_ROWS = 1024
 DIGEST = ["high", "low"]
-TILE = ["bucket", "left", "right"]
-
-
-@dataclass(frozen=True)
-class SignHashing:
-    """``tables`` hash tables with keys of ``key_bits`` bits, for pairs whose cosine is ``threshold`` or more."""
-
-    threshold: float
-    key_bits: int
-    tables: int
-    seed: int
-
-    @classmethod
-    def for_recall(cls, rows: int, threshold: float, recall: float, seed: int) -> "SignHashing":
-        """Longer keys keep buckets small as the rows grow, and more tables keep the recall the same."""
-        if not (0 < threshold < 1 and 0 < recall < 1):
-            raise ValueError("The threshold and the recall must lie between 0 and 1.")
-        key_bits = min(max((rows // MEAN_BUCKET_ROWS).bit_length(), MIN_KEY_BITS), MAX_KEY_BITS)
-        meets = (1 - math.acos(threshold) / math.pi) ** key_bits
-        return cls(threshold, key_bits, math.ceil(math.log1p(-recall) / math.log1p(-meets)), seed)
-
-    @property
-    def keys(self) -> int:
-        """A sketch is the keys of the tables, and further keys if those are too few bits to judge by."""
-        return max(self.tables, math.ceil(MIN_SKETCH_BITS / self.key_bits))
-
-    def sketch(self, vectors: np.ndarray) -> np.ndarray:
-        planes = np.random.default_rng(self.seed).standard_normal((vectors.shape[1], self.keys * self.key_bits))
-        sides = (vectors @ planes > 0).reshape(len(vectors), self.keys, self.key_bits)
-        return (sides @ (1 << np.arange(self.key_bits))).astype(np.int32)
-
-    def first_meetings(self, sketches: np.ndarray, on_right: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a tile's rows whose sketches are close, and that met in no earlier table."""
-        bits, differs = self.keys * self.key_bits, math.acos(self.threshold) / math.pi
-        farthest = bits * differs + SKETCH_DEVIATIONS * (math.sqrt(bits * differs * (1 - differs)) + 1)
-        signs = ((sketches[:, :, None] >> np.arange(self.key_bits, dtype=np.int32)) & 1).astype(np.float32) * 2 - 1
-        signs = signs.reshape(len(sketches), bits)
-        left = np.flatnonzero(~on_right)
-        right = np.flatnonzero(on_right) if on_right.any() else left
-        close = signs[left] @ signs[right].T >= bits - 2 * farthest
-        ours, theirs = np.nonzero(close if on_right.any() else np.triu(close, 1))
-        ours, theirs = left[ours], right[theirs]
-        for keys in sketches.T[:table]:
-            if not len(ours):
-                break
-            strangers = keys[ours] != keys[theirs]
-            ours, theirs = ours[strangers], theirs[strangers]
-        return ours, theirs
+BUCKET = ["length", "table", "key"]
+TILE = [*BUCKET, "left", "right"]
+SKETCHED = "node long, version long, length int, high long, low long, keys array<long>, sketch binary"
+PLACED = "node long, length int, table int, key long, left long, right long, block long"
 
 
 def embedding_components(
@@ -91,7 +43,8 @@ def embedding_components(
 
     No pair below ``threshold`` links, by the cosine of ``embedding`` in double precision. A pair right at it is
     found with probability ``recall``, and closer pairs more surely. ``kept`` marks each component's smallest id.
-    ``block_rows`` sizes the unit of work and does not change the result.
+    ``block_rows`` sizes the unit of work and does not change the result. The tables are fitted to a sample of at most
+    1,024 vectors, which bears on the work and not on the recall.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links to nothing. Vectors of unequal
     length never link. Rows without an id are left out. Rows that share an id are one vector; if they differ, the
@@ -103,16 +56,16 @@ def embedding_components(
     )
 
     def group() -> DataFrame:
-        hashing = SignHashing.for_recall(vectors.count(), threshold, recall, seed)
-        schema = "node long, version long, length int, high long, low long, sketch array<int>"
-        members = materialize(_with_representatives(materialize(vectors.mapInArrow(partial(_sketch, hashing), schema))))
+        rows = vectors.count()
+        hashing = SignHashing.for_recall(rows, threshold, recall, seed, _sampled_cosines(vectors, rows))
+        sketched = materialize(vectors.mapInArrow(partial(_sketch, hashing), SKETCHED))
+        members = materialize(_with_representatives(sketched))
         distinct = members.where((F.col("vec_id") == F.col("node")) & (F.col("length") > 0)).drop("vec_id")
 
         tiles = _by_tile(_tiles(distinct, hashing, block_rows))
-        schema = "node long, bucket long, left long, right long, table int, block long"
-        close = materialize(tiles.mapInArrow(partial(_screen, hashing), schema))
+        close = materialize(tiles.mapInArrow(partial(_screen, hashing), PLACED))
         wanted = maybe_among(vectors, close, "node").join(distinct, ["node", "version"]).dropDuplicates(["node"])
-        tiles = _by_tile(close.join(wanted, "node"))
+        tiles = _by_tile(close.join(wanted.drop("keys", "length"), "node"))
         found = materialize(tiles.mapInArrow(partial(_verify, hashing), "node long, neighbour long, n long"))
 
         linked = found.groupBy("node").agg(F.sum("n").alias("n")).join(connected_components(found), "node")
@@ -133,35 +86,56 @@ def _rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _usable(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the rows whose vectors can link, and those vectors ``_rescaled``."""
+    values, offsets = list_parts(column)
+    lengths = np.diff(offsets)
+    for length in np.unique(lengths[lengths > 0]):
+        rows = np.flatnonzero(lengths == length)
+        vectors = values[spans(offsets[rows], lengths[rows])].reshape(-1, length)
+        usable = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
+        yield rows[usable], _rescaled(vectors[usable])
+
+
+def _cosines(vectors: np.ndarray) -> np.ndarray:
+    products = vectors @ vectors.T
+    norms = np.sqrt(products.diagonal())
+    return products / np.outer(norms, norms)
+
+
+def _sampled_cosines(vectors: DataFrame, rows: int) -> np.ndarray:
+    """The cosines between the vectors of a sample that their ids choose."""
+    luck = F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / (1 << 40)
+    sample = vectors.where(luck * rows < 2 * SAMPLE_ROWS).orderBy(luck, "version").limit(SAMPLE_ROWS).toArrow()
+    usable = _usable(sample["embedding"].combine_chunks())
+    return np.concatenate([[], *[_cosines(some)[np.triu_indices(len(some), 1)] for _, some in usable]])
+
+
 def _sketch(hashing: SignHashing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each vector's 128-bit digest and sketch. One that can link to nothing gets the ``length`` 0."""
+    """Each vector's 128-bit digest, keys and sketch. One that can link to nothing gets the ``length`` 0."""
     for batch in batches:
-        values, offsets = list_parts(batch["embedding"])
-        lengths = np.diff(offsets)
-        usable_length = np.zeros(len(lengths), np.int32)
-        digests, sketches = np.zeros((len(lengths), 2), np.int64), np.zeros((len(lengths), hashing.keys), np.int32)
-        for length in np.unique(lengths[lengths > 0]):
-            rows = np.flatnonzero(lengths == length)
-            vectors = values[spans(offsets[rows], lengths[rows])].reshape(-1, length)
-            usable = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
-            rows, vectors = rows[usable], _rescaled(vectors[usable])
+        count = batch.num_rows
+        length, digests = np.zeros(count, np.int32), np.zeros((count, 2), np.int64)
+        keys, sketches = np.zeros((count, hashing.tables), np.int64), np.zeros((count, SKETCH_BYTES), np.uint8)
+        for rows, vectors in _usable(batch["embedding"]):
             digests[rows] = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, vectors)), np.int64).reshape(-1, 2)
-            usable_length[rows], sketches[rows] = length, hashing.sketch(vectors)
+            length[rows], keys[rows], sketches[rows] = vectors.shape[1], *hashing.keys_and_sketches(vectors)
         yield pa.record_batch(
             {
                 "node": batch["node"],
                 "version": batch["version"],
-                "length": usable_length,
+                "length": length,
                 "high": digests[:, 0],
                 "low": digests[:, 1],
-                "sketch": list_array(sketches.ravel(), np.arange(len(lengths) + 1) * hashing.keys),
+                "keys": list_array(keys.ravel(), np.arange(count + 1) * hashing.tables),
+                "sketch": Texts(sketches.ravel(), np.arange(count + 1) * SKETCH_BYTES).to_arrow().cast(pa.binary()),
             }
         )
 
 
 def _with_representatives(sketched: DataFrame) -> DataFrame:
     """One row per ``vec_id``, with the smallest id of an equal vector as ``node`` and the number of such ``copies``."""
-    chosen = F.max(F.struct("length", *DIGEST, "version", "sketch")).alias("vector")
+    chosen = F.max(F.struct("length", *DIGEST, "version", "keys", "sketch")).alias("vector")
     members = sketched.groupBy(F.col("node").alias("vec_id")).agg(chosen).select("vec_id", "vector.*")
     copied = (
         members.where(F.col("length") > 0)
@@ -175,15 +149,13 @@ def _with_representatives(sketched: DataFrame) -> DataFrame:
 
 def _tiles(distinct: DataFrame, hashing: SignHashing, block_rows: int) -> DataFrame:
     """Each sketch once per table and, in a crowded bucket, once for each block that its own must meet."""
-    keyed = distinct.select("*", F.posexplode(F.slice("sketch", 1, hashing.tables)).alias("table", "key"))
-    bucket = F.shiftleft(F.col("length").cast("long") * hashing.tables + F.col("table"), MAX_KEY_BITS) + F.col("key")
-    entries = keyed.select("node", "sketch", "table", bucket.alias("bucket"))
+    entries = distinct.select("node", "sketch", "length", F.posexplode("keys").alias("table", "key"))
     crowded = materialize(
-        entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where(F.col("blocks") > 1)
+        entries.groupBy(BUCKET).agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where(F.col("blocks") > 1)
     )
     blocks = F.coalesce("blocks", F.lit(1))
     return (
-        lookup(entries, crowded, "bucket", "node")
+        lookup(entries, crowded, BUCKET, "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
@@ -196,13 +168,13 @@ def _by_tile(rows: DataFrame) -> DataFrame:
 
 
 def _meetings(hashing: SignHashing, batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[tuple]:
-    """The rows of each tile in which pairs meet for the first time, and the two ends of those pairs within it."""
-    sketches = list_parts(batch["sketch"])[0].reshape(-1, hashing.keys)
+    """The rows of each tile in which close pairs may meet for the first time, and those pairs' ends within it."""
+    sketches = Texts.of(batch["sketch"]).data.reshape(-1, SKETCH_BYTES)
     table, block, left, right = (batch[name].to_numpy() for name in ("table", "block", "left", "right"))
     for rows in tiles:
         on_right = block[rows] != left[rows]
         if len(on_right) > 1 and (left[rows.start] == right[rows.start] or on_right.any()):
-            ours, theirs = hashing.first_meetings(sketches[rows], on_right, table[rows.start])
+            ours, theirs = hashing.close_pairs(sketches[rows], on_right, table[rows.start])
             if len(ours):
                 yield rows, ours, theirs
 
@@ -212,21 +184,19 @@ def _screen(hashing: SignHashing, batches: Iterator[pa.RecordBatch]) -> Iterator
         needed = np.zeros(batch.num_rows, bool)
         for rows, ours, theirs in _meetings(hashing, batch, tiles):
             needed[rows.start + ours] = needed[rows.start + theirs] = True
-        yield batch.select(["node", *TILE, "table", "block"]).filter(needed)
+        yield batch.select(["node", *TILE, "block"]).filter(needed)
 
 
 def _verify(hashing: SignHashing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each vector with links in a tile: the lowest vector that they lead to, and how many rows they reach."""
     for batch, tiles in whole_groups(batches, TILE):
         values, offsets = list_parts(batch["embedding"])
-        node, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
+        node, copies, table = (batch[name].to_numpy() for name in ("node", "copies", "table"))
         lowest, reached = node.copy(), np.zeros(len(node), np.int64)
         for rows, ours, theirs in _meetings(hashing, batch, tiles):
             vectors = _rescaled(values[offsets[rows.start] : offsets[rows.stop]].reshape(rows.stop - rows.start, -1))
-            products = vectors @ vectors.T
-            norms = np.sqrt(products.diagonal())
-            linked = products[ours, theirs] / (norms[ours] * norms[theirs]) >= hashing.threshold
-            ours, theirs = ours[linked], theirs[linked]
+            linked = _cosines(vectors)[ours, theirs] >= hashing.threshold
+            ours, theirs = hashing.first_meetings(vectors, ours[linked], theirs[linked], table[rows.start])
             np.add.at(reached[rows], ours, copies[rows][theirs])
             np.add.at(reached[rows], theirs, copies[rows][ours])
             lowest[rows] = node[rows][merge_labels(np.arange(len(vectors)), ours, theirs)]

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 
 from gatewright.llm import jobs
-from gatewright.llm.embedding_dedup import SignHashing, embedding_components
+from gatewright.llm.embedding_dedup import embedding_components
+from gatewright.llm.sign_hashing import SignHashing
 from tests.llm.made_up import components, with_clashing_columns
 from tests.support import by_key, records
 
@@ -38,7 +39,7 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised_at_any_size(rows):
     draw, hashing = np.random.default_rng(1), SignHashing.for_recall(rows, 0.95, 0.99, seed=0)
     ours = draw.standard_normal((3000, 64))
     theirs = np.array([turned(draw, vector, 0.95) for vector in ours])
-    meet = (hashing.sketch(ours) == hashing.sketch(theirs))[:, : hashing.tables].any(axis=1)
+    meet = (hashing.keys_and_sketches(ours)[0] == hashing.keys_and_sketches(theirs)[0]).any(axis=1)
     assert meet.mean() > 0.98
 
 
@@ -63,6 +64,30 @@ def test_equals_brute_force_when_buckets_fill_many_tiles(spark, large_plans):
     assert by_key(found, "vec_id", "n_links", "component_id", "kept") == expected
 
 
+def test_vectors_that_share_a_direction_get_longer_keys_and_the_same_sketch():
+    draw = np.random.default_rng(3)
+    crowded = np.array([turned(draw, np.ones(64), math.sqrt(0.5)) for _ in range(3000)])
+    cosines = (crowded @ crowded.T)[np.triu_indices(1000, 1)]
+    naive, fitted = (SignHashing.for_recall(10**6, 0.95, 0.9999, 0, *seen) for seen in ([], [cosines]))
+
+    def meetings(hashing: SignHashing) -> int:
+        keys, sketches = hashing.keys_and_sketches(crowded)
+        assert sketches.nbytes == 32 * len(crowded)
+        return sum(math.comb(size, 2) for table in keys.T for size in np.unique_counts(table).counts)
+
+    assert fitted.key_bits > naive.key_bits and meetings(fitted) < meetings(naive) / 5
+
+
+def test_a_pair_is_counted_once_when_the_keys_outgrow_the_sketch(spark, monkeypatch):
+    monkeypatch.setattr(SignHashing, "for_recall", lambda *_: SignHashing(0.95, key_bits=24, tables=200, seed=0))
+    draw = np.random.default_rng(4)
+    crowded = [turned(draw, np.ones(32), math.sqrt(0.5)) for _ in range(100)]
+    near = [turned(draw, vector, cosine) for vector in crowded for cosine in (0.9501, 0.99)]
+    vectors = {n: vector.tolist() for n, vector in enumerate([*crowded, *near])}
+    found = embedding_components(embeddings(spark, list(vectors.items())))
+    assert by_key(found, "vec_id", "n_links", "component_id", "kept") == brute_force(vectors)
+
+
 def test_without_vectors(spark):
     assert embedding_components(embeddings(spark, [])).count() == 0
 
