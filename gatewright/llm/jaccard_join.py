@@ -8,6 +8,9 @@
 A large group of near copies fills many trees. At first each meets only itself and one other, which connects
 the group at linear cost. A second sweep then compares whatever shares a key and is still apart, so no link that
 would join two groups is lost. Counting every document's links is a sweep of its own, in which nothing is skipped.
+
+Before any leaf is sent to another tree, the two roots are compared by how many shingles their sets share with any set
+at all. That keeps pages apart that fill one template with enough words of their own, at linear cost.
 """
 
 from collections.abc import Iterator
@@ -35,6 +38,8 @@ SET_DIGEST = ["n_shingles", "high", "low"]
 # A set weighs at least this much, which also bounds the number of leaves in a tree.
 MIN_SET_WEIGHT = 256
 GROVE_SHARE = 1 / 8
+# The trees under one key are paired in squares of about this many on a side.
+TREES_PER_BLOCK = 128
 
 
 def jaccard_components(
@@ -250,32 +255,87 @@ def _label(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def _second_sweep(planted: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Traverse the trees that share a key, except those of one grove. Gives edges between labels."""
-    return _tree_pairs(planted, sets, "label").mapInArrow(partial(_link, threshold), "node long, neighbour long")
+    pairs = _tree_pairs(planted, sets, "label", threshold)
+    return pairs.mapInArrow(partial(_link, threshold), "node long, neighbour long")
 
 
 def _counting_sweep(planted: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Traverse all trees that share a key. Gives the number of documents that each linked ``node`` has ``reached``."""
-    pairs = _tree_pairs(planted.withColumn("grove", F.lit(None).cast("long")), sets, "copies")
+    pairs = _tree_pairs(planted.withColumn("grove", F.lit(None).cast("long")), sets, "copies", threshold)
     counts = pairs.mapInArrow(partial(_count, threshold), "node long, reached long")
     return counts.groupBy("node").agg(F.sum("reached").alias("reached"))
 
 
-def _tree_pairs(planted: DataFrame, sets: DataFrame, column: str) -> DataFrame:
-    """The sets, with ``column``, of every ``left`` and ``right`` tree that share a key and are not of one grove."""
-    held = materialize(planted.select(F.explode("keys").alias("key"), "tree", "grove").distinct())
-    mains = held.dropna().groupBy("key").agg(F.mode("grove", deterministic=True).alias("grove"))
-    outsiders = lookup(held, mains, ["key", "grove"], "tree", "left_anti").withColumnsRenamed(
-        {"tree": "other_tree", "grove": "other_grove"}
+def _tree_pairs(planted: DataFrame, sets: DataFrame, column: str, threshold: Fraction) -> DataFrame:
+    """The sets, with ``column``, of every ``left`` and ``right`` tree that may hold the two ends of a link."""
+    visits = _meeting_trees(materialize(_roots(planted, sets)), threshold)
+    visits = visits.withColumn("tree", F.explode(F.array_distinct(F.array("left", "right"))))
+    leaves = planted.select("node", "tree", column).join(sets, "node").join(visits, "tree")
+    return _in_groups(leaves, ["left", "right"])
+
+
+def _roots(planted: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each ``key`` and ``tree``: the fewest shingles that a set there has ``alone``, and the most ``shared``."""
+    alone = (
+        sets.join(planted, "node", "left_semi")
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("node")
+        .agg(F.count("*").alias("alone"))
     )
-    visits = (
-        lookup(held, outsiders, "key", "tree", "inner")
-        .where(F.coalesce(F.col("grove") != F.col("other_grove"), F.lit(True)))
-        .select(F.least("tree", "other_tree").alias("left"), F.greatest("tree", "other_tree").alias("right"))
+    return (
+        planted.join(alone, "node", "left")
+        .fillna({"alone": 0})
+        .withColumn("key", F.explode("keys"))
+        .groupBy("key", "tree", "grove")
+        .agg(F.min("alone").alias("alone"), F.max(F.col("n_shingles") - F.col("alone")).alias("shared"))
+    )
+
+
+def _meeting_trees(roots: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``left`` and ``right`` tree that share a key, are not of one grove, and whose roots allow a link.
+
+    Under each key, all trees meet the outsiders, those not of its largest grove. Both are dealt into blocks and each
+    two blocks are joined by themselves, so no task makes more pairs for a key that many trees hold.
+    """
+
+    def may_link(overlap: Column, apart: Column) -> Column:
+        return overlap * threshold.denominator >= (overlap + apart) * threshold.numerator
+
+    def in_squares(trees: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = F.pmod(F.xxhash64("tree"), F.col(own)).alias(own)
+        copied = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+        squares = trees.select("key", dealt, copied, F.struct("tree", "grove", "alone", "shared").alias(f"{own}_tree"))
+        return squares.repartition(shuffle_partitions(trees), *square)
+
+    square, grove_trees = ["key", "row", "column"], F.when(F.col("grove").isNotNull(), F.col("trees"))
+    by_key = (
+        roots.groupBy("key", "grove")
+        .agg(F.count("*").alias("trees"), F.min("alone").alias("alone"))
+        .groupBy("key")
+        .agg(
+            F.max(F.struct(grove_trees, "grove"))["grove"].alias("largest"),
+            F.min("alone").alias("least_alone"),
+            F.ceil(F.sum("trees") / TREES_PER_BLOCK).alias("row"),
+            F.ceil((F.sum("trees") - F.coalesce(F.max(grove_trees), F.lit(0))) / TREES_PER_BLOCK).alias("column"),
+        )
+        .where(F.col("column") > 0)
+    )
+    hopeful = lookup(roots, by_key, "key", "tree", "inner")
+    hopeful = materialize(hopeful.where(may_link(F.col("shared"), F.col("alone") + F.col("least_alone"))))
+    outsiders = hopeful.where(F.coalesce(F.col("grove") != F.col("largest"), F.lit(True)))
+    one, other = F.col("row_tree"), F.col("column_tree")
+    both = one["tree"], other["tree"]
+    return (
+        in_squares(hopeful, "row", "column")
+        .join(in_squares(outsiders, "column", "row").hint("merge"), square)
+        .where(F.coalesce(one["grove"] != other["grove"], F.lit(True)))
+        .where(may_link(F.least(one["shared"], other["shared"]), one["alone"] + other["alone"]))
+        .select(F.least(*both).alias("left"), F.greatest(*both).alias("right"))
         .distinct()
-        .withColumn("tree", F.explode(F.array_distinct(F.array("left", "right"))))
     )
-    leaves = planted.select("node", "tree", column).join(sets, "node").join(visits, "tree")
-    return _in_groups(leaves, ["left", "right"])
 
 
 def _link(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 
-from gatewright.llm import jobs, jobs_sql, signature_tree
+from gatewright.llm import jaccard_join, jobs, jobs_sql, signature_tree
 from gatewright.llm.jaccard_join import jaccard_components
 from gatewright.llm.shingles import SCALE_MASK, Shingling
 from tests.llm.made_up import ODD_TEXTS, components, edited, table, tricky_texts, with_clashing_columns, words
@@ -84,7 +84,8 @@ def test_a_traversal_looks_at_few_of_the_pairs(monkeypatch, changes):
 
 
 @pytest.mark.parametrize(("n", "threshold"), [(3, Fraction(9, 10)), (5, Fraction(4, 5))])
-def test_equals_brute_force_when_groups_fill_many_trees(spark, large_plans, n, threshold):
+def test_equals_brute_force_when_groups_fill_many_trees(spark, monkeypatch, large_plans, n, threshold):
+    monkeypatch.setattr(jaccard_join, "TREES_PER_BLOCK", n)
     draw = random.Random(n)
     long = words(draw, 150_000)
     texts = [*families(draw), *ODD_TEXTS * 2, "ONE\ttwo", " ".join(long), " ".join(edited(draw, long, 900))]
@@ -109,6 +110,23 @@ def test_link_counts_equal_brute_force(spark, large_plans):
     assert by_key(found, "doc_id", "component_id", "n_links") == {at: (lowest[at], degree[at]) for at in sets}
 
 
+def test_pages_of_one_template_are_not_sent_to_each_others_trees(spark, monkeypatch):
+    draw, shipped, tree_pairs = random.Random(7), [], jaccard_join._tree_pairs
+
+    def counted(*given):
+        shipped.append(tree_pairs(*given).count())
+        return tree_pairs(*given)
+
+    monkeypatch.setattr(jaccard_join, "_tree_pairs", counted)
+    template = words(draw, 250)
+    pages = [[*template, *[f"own{page}-{n}" for n in range(18)]] for page in range(1500)]
+    pages += [pages[0][:-1], pages[1][1:]]
+    found = jaccard_components(table(spark, enumerate(map(" ".join, pages))), 3, 0.9, tree_shingles=8000)
+    assert by_key(found.where("doc_id != component_id"), "doc_id", "component_id") == {1500: 0, 1501: 1}
+    # Each of the 50 trees would otherwise meet all 50. Now only the four that hold a linked page do.
+    assert shipped[0] < 10 * len(pages)
+
+
 @pytest.mark.parametrize("with_link_counts", [False, True])
 def test_without_documents(spark, with_link_counts):
     assert jaccard_components(table(spark, []), with_link_counts=with_link_counts).count() == 0
