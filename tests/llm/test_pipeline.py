@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -59,6 +60,24 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert {n: library.decode(list(ids)) for n, ids in encoded} == {n: text or "" for n, (text, _) in kept.items()}
 
 
+@pytest.mark.parametrize("n_chars", [None, "a word", 0], ids=["absent", "clashing", "integer"])
+def test_groups_of_copies_leave_one_whole_document_each_and_no_scraps(spark, tmp_path, n_chars):
+    draw = random.Random(2)
+    exact, near = (prose(draw, 540).replace("\n", "\n\n") for _ in range(2))
+    texts = [*[exact] * 5, *[" ".join(edited(draw, near.split(" "), 2)) for _ in range(5)], prose(draw, 50)]
+    folder = data_folder(tmp_path, documents=list(enumerate(texts)))
+    docs = read_table(spark, folder, "documents").drop("n_chars")
+    docs = docs if n_chars is None else docs.withColumn("n_chars", F.lit(n_chars))
+
+    stripped = materialize(corpus_pipeline.dedup_lines(spark, docs, folder))
+    assert stripped.dtypes == docs.dtypes and all(text.strip() for (text,) in rows(stripped, "text"))
+    if n_chars is None:
+        kept = corpus_pipeline.dedup_documents(spark, stripped, folder)
+        assert set(rows(kept, "doc_id", "text")) == {(n, texts[n]) for n in (4, 9, 10)}
+    else:
+        assert all(found == (n_chars or len(text)) for text, found in rows(stripped, "text", "n_chars"))
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, data_folder(tmp_path))
     assert result.columns == ["doc_id", "ids", "n_tokens", "round_trip"] and result.count() == 0
