@@ -7,15 +7,19 @@ A null text is treated as an empty one. A row without an id is scored and encode
 that repeat an id stay or go together, unless their texts score differently. Empty tables give empty tables.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewright.llm.data_folder import MIN_QUALITY, piece_ids, quality_model, read_table
 from gatewright.llm.decontamination import without_contaminated
-from gatewright.llm.jaccard_join import without_near_duplicates
+from gatewright.llm.frames import finished
 from gatewright.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from gatewright.llm.quality import without_low_quality
-from gatewright.plans.staging import materialize
+from gatewright.llm.remains import without_duplicates_or_remains
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,14 +28,22 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each widely repeated line in one document only. A document goes only if it loses every line."""
+    """Leave each widely repeated line in one document only. A document goes if that leaves it nothing but white space.
+
+    An integer column ``n_chars`` is set to the length of the new text. None is added, and one of another type is kept.
+    """
     kept = apply_bitmaps(docs, keep_bitmaps(docs), drop_emptied=True)
-    return kept.withColumn("n_chars", F.char_length("text").cast("long"))
+    if (kind := dict(docs.dtypes).get("n_chars")) not in ("int", "bigint"):
+        return kept
+    return kept.withColumn("n_chars", F.char_length("text").cast(kind))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates."""
-    return without_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    """Keep one document of each group of near duplicates: the most nearly whole, and of those the smallest id.
+
+    Line dedup strips all but one of a group of copies, so what it leaves of them is also compared as it was before.
+    """
+    return without_duplicates_or_remains(docs, read_table(spark, sf_dir, "documents"), shingle_words=5, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +56,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return piece_ids(docs)
 
 
-STAGES = [
+STAGES: list[tuple[str, Stage]] = [
     ("quality_classifier", filter_quality),
     ("line_dedup", dedup_lines),
     ("ngram_jaccard_join", dedup_documents),
@@ -54,8 +66,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder and read again, and is removed once the next one is written.
+    """
+
+    def after(stages: list[tuple[str, Stage]]) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return finished(spark, lambda: last(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
