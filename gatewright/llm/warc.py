@@ -1,11 +1,14 @@
 """Web archives that store each payload once.
 
-Writing shuffles only headers by payload digest to choose each payload's response, and gives the other captures a
-revisit record. Reading joins the revisits to those responses again.
+Writing shuffles headers by payload digest to choose each payload's response. Responses are written where they are read:
+two filters of bounded size tell them from the other captures, and only a payload that both are unsure of is shuffled.
+The others' headers are then joined to the written responses and become revisit records, in files of their own. Reading
+joins the revisits to those responses again.
 """
 
 import hashlib
 import io
+from collections import Counter
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
@@ -17,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gatewright.llm import warc_records
-from gatewright.llm.frames import bound_batches, finished
+from gatewright.llm.frames import bound_batches, maybe_among, surely_not_among
 from gatewright.llm.task_files import create_whole, new_folder, open_file, partition_file_name
 from gatewright.plans.joins import lookup
 from gatewright.plans.staging import materialize
+from gatewright.sources.files import scratch_scope
 
 RECORDS = pa.schema(
     {
@@ -34,6 +38,9 @@ RECORDS = pa.schema(
         "payload": pa.binary(),
     }
 )
+# What is listed of every written record, in ``_index`` beside the archives.
+INDEX = "page_id long, url string, date string, digest string, record_id string, file string"
+CAPTURE = ["page_id", "digest"]
 READ_BYTES = 4 << 20
 READ_RECORDS = 4096
 
@@ -44,8 +51,9 @@ def write_pages(
     """Archive the ``page_id``, ``url`` and ``html`` of every row, as ``captured`` then or now. Returns the folder.
 
     The payload is the html in UTF-8, and empty for null. Of equal payloads of ``min_bytes`` or more, the largest
-    ``page_id`` is a response and the others revisit it. Every row gets a record, a repeated row again. A row without
-    an id is a response that nothing refers to, a missing URL reads ``about:blank``, and other columns are ignored.
+    ``page_id`` is a response and the others revisit it. Every row gets a record with an id of its own, a repeated row
+    again. A row without an id is a response that nothing refers to, a missing URL reads ``about:blank``, and other
+    columns are ignored.
     """
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
@@ -101,69 +109,80 @@ def _write_captures(captures: DataFrame, out_dir: str | None, min_bytes: int) ->
     spark = captures.sparkSession
     folder = new_folder(spark, out_dir)
     bound_batches(spark)
-    captures = captures.withColumn("digest", F.sha1("payload"))
-    revisits = finished(spark, partial(_revisits, captures, min_bytes))
-    files = captures.join(revisits, ["page_id", "digest"], "left").mapInArrow(
-        partial(_write_file, folder), "file string, n_records long"
-    )
-    files.write.parquet(f"{folder}/_manifest")
+    captures = captures.withColumns({"digest": F.sha1("payload"), "size": F.length("payload")})
+
+    def write(records: DataFrame, kind: str) -> DataFrame:
+        return materialize(records.mapInArrow(partial(_write_file, folder, kind), INDEX), f"{folder}/_index/{kind}")
+
+    with scratch_scope(spark):
+        headers = materialize(_with_revisits_marked(materialize(captures.drop("payload")), min_bytes))
+        revisits = headers.where("is_revisit").drop("is_revisit")
+        mistaken = maybe_among(headers.where("NOT is_revisit"), revisits, "page_id")
+        unsure = maybe_among(maybe_among(captures, revisits, "page_id"), mistaken, "page_id")
+        responses = surely_not_among(captures, revisits, "page_id")
+        written = write(responses.unionByName(unsure.join(revisits, CAPTURE, "left_anti")), "responses")
+
+        original = F.max(F.struct("page_id", "url", "date", "record_id")).alias("original")
+        originals = maybe_among(written, revisits, "digest").groupBy("digest").agg(original)
+        write(lookup(revisits, originals, "digest", "page_id", "inner"), "revisits")
     return folder
 
 
-def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
-    """The ``page_id`` and ``digest`` of each capture that need not be stored, with the headers of its ``original``."""
-    eligible = F.col("page_id").isNotNull() & (F.length("payload") >= min_bytes)
-    headers = materialize(captures.where(eligible).drop("payload"))
-    originals = (
-        headers.groupBy("digest")
-        .agg(F.max(F.struct("page_id", "url", "date")).alias("original"), F.min("page_id").alias("lowest"))
-        .where(F.col("lowest") != F.col("original.page_id"))
+def _with_revisits_marked(headers: DataFrame, min_bytes: int) -> DataFrame:
+    """Add ``is_revisit``: whether a capture's payload is large enough, and a page with a larger id has it too."""
+    repeated = (
+        headers.where(F.col("size") >= min_bytes)
+        .groupBy("digest")
+        .agg(F.min("page_id").alias("lowest"), F.max("page_id").alias("highest"))
+        .where("lowest < highest")
     )
-    captured_again = lookup(headers, originals, "digest", "page_id", "inner").where("page_id != original.page_id")
-    return captured_again.select("page_id", "digest", "original").distinct()
+    is_revisit = F.coalesce(F.col("page_id") < F.col("highest"), F.lit(False))
+    return lookup(headers, repeated, "digest", "page_id").select(*headers.columns, is_revisit.alias("is_revisit"))
 
 
-def _write_file(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    captures = chain.from_iterable(batch.to_pylist() for batch in batches)
-    if (first := next(captures, None)) is None:
+def _write_file(folder: str, kind: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write a task's captures and list them. Ids follow from the rows and not their order, so a retry repeats them."""
+    batches = filter(len, batches)
+    if (first := next(batches, None)) is None:
         return
-    name, count = partition_file_name(".warc.gz"), 0
+    name, copies = partition_file_name(f".{kind}.warc.gz"), Counter()
     info = {
         "WARC-Type": "warcinfo",
         "WARC-Record-ID": warc_records.record_id(f"{folder}/{name}"),
-        "WARC-Date": first["date"],
+        "WARC-Date": first["date"][0].as_py(),
         "WARC-Filename": name,
         "Content-Type": "application/warc-fields",
     }
     with create_whole(folder, name) as file:
         file.write(warc_records.pack_record(info, b"software: gatewright\r\nformat: WARC File Format 1.1\r\n"))
-        for capture in chain([first], captures):
-            file.write(_capture_record(folder, **capture))
-            count += 1
-    yield pa.record_batch({"file": [name], "n_records": [count]})
-
-
-def _capture_record(
-    folder: str, page_id: int | None, url: str | None, date: str, digest: str, payload: bytes, original: dict | None
-) -> bytes:
-    def record_id(page_id: int | None, url: str | None, date: str) -> str:
-        return warc_records.record_id(f"{folder}#{page_id} {url} {date} {digest}")
-
+        for batch in chain([first], batches):
+            listed, ids = batch.select(["page_id", "url", "date", "digest"]), []
+            for capture in batch.to_pylist():
+                alike = hashlib.sha1(repr([capture[column] for column in listed.column_names]).encode()).digest()
+                copies[alike] += 1
+                ids.append(warc_records.record_id(f"{folder}/{name}#{alike.hex()} {copies[alike]}"))
+                file.write(_capture_record(ids[-1], capture))
+            yield listed.append_column("record_id", pa.array(ids)).append_column("file", pa.repeat(name, len(ids)))
+
+
+def _capture_record(record_id: str, capture: dict) -> bytes:
+    """A response if the capture comes with its ``payload``, and a revisit if it comes with its ``original``."""
+    original = capture.get("original")
     headers = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": record_id(page_id, url, date),
-        "WARC-Date": date,
-        "WARC-Target-URI": warc_records.target_uri(url),
-        "WARC-Payload-Digest": warc_records.labelled_digest(digest),
-        "WARC-Page-ID": page_id,
+        "WARC-Record-ID": record_id,
+        "WARC-Date": capture["date"],
+        "WARC-Target-URI": warc_records.target_uri(capture["url"]),
+        "WARC-Payload-Digest": warc_records.labelled_digest(capture["digest"]),
+        "WARC-Page-ID": capture["page_id"],
         "Content-Type": "application/http; msgtype=response",
     }
-    head = warc_records.http_head(len(payload))
+    head = warc_records.http_head(capture["size"])
     if not original:
-        return warc_records.pack_record(headers, head + payload)
+        return warc_records.pack_record(headers, head + capture["payload"])
     headers |= {
         "WARC-Profile": warc_records.IDENTICAL_PAYLOAD_PROFILE,
-        "WARC-Refers-To": record_id(**original),
+        "WARC-Refers-To": original["record_id"],
         "WARC-Refers-To-Target-URI": warc_records.target_uri(original["url"]),
         "WARC-Refers-To-Date": original["date"],
         "WARC-Truncated": "length",

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import re
 from collections import Counter
 from datetime import UTC, datetime
@@ -10,10 +11,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from gatewright.llm import jobs, jobs_sql, warc
+from gatewright.llm import frames, jobs, jobs_sql, warc
 from gatewright.llm.task_files import create_whole
 from tests.llm.made_up import table, with_clashing_columns
-from tests.support import assert_matches_sql, physical_plan, rows
+from tests.support import assert_matches_sql, by_key, physical_plan, rows, shuffled_bytes
 
 LARGE = "é" * 500
 SMALL = "x" * 999
@@ -37,6 +38,19 @@ def test_payloads_and_references_come_back(spark, tmp_path, large_plans):
         kind = ("response", None) if original is None or page_id in (None, original) else ("revisit", original)
         expected[page_id, payload, len(payload), hashlib.sha1(payload).hexdigest(), *kind] += 1
     assert rows(found, "page_id", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to") == expected
+    records = by_key(found, "record_id", "page_id", "refers_to", "refers_to_record")
+    assert all(records[named][0] == page_id for _, page_id, named in records.values() if page_id is not None)
+
+
+@pytest.mark.parametrize("filter_words", [1, frames.ID_FILTER_WORDS], ids=["filters overfull", "as they are"])
+def test_payloads_stay_where_they_are_read(spark, monkeypatch, large_plans, filter_words):
+    monkeypatch.setattr(frames, "ID_FILTER_WORDS", filter_words)
+    html = [(n, random.Random(n % 450).randbytes(10_000).hex()) for n in range(500)]
+    before = shuffled_bytes(spark)
+    folder = warc.write_pages(pages(spark, html))
+    assert filter_words == 1 or shuffled_bytes(spark) - before < 0.03 * 500 * 20_000
+    found = warc.resolve_revisits(warc.read_records(spark, folder))
+    assert by_key(found, "page_id", "refers_to") == {n: n + 450 if n < 50 else None for n in range(500)}
 
 
 def test_a_payload_is_stored_once_and_a_revisit_names_its_record(spark, out):
