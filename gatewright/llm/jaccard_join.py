@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatewright.llm.arrays import list_array, list_parts, mix, run_starts, segment_sums, whole_groups
+from gatewright.llm.arrays import list_array, list_parts, mix, run_offsets, run_starts, segment_sums, whole_groups
 from gatewright.llm.frames import finished, identified_texts, maybe_among
 from gatewright.llm.shingles import SCALE_MASK, Shingling
 from gatewright.llm.signature_tree import connect, count_links
@@ -40,6 +40,7 @@ MIN_SET_WEIGHT = 256
 GROVE_SHARE = 1 / 8
 # The trees under one key are paired in squares of about this many on a side.
 TREES_PER_BLOCK = 128
+SHINGLES_PER_BIN = 1 << 20
 
 
 def jaccard_components(
@@ -276,14 +277,16 @@ def _tree_pairs(planted: DataFrame, sets: DataFrame, column: str, threshold: Fra
 
 def _roots(planted: DataFrame, sets: DataFrame) -> DataFrame:
     """For each ``key`` and ``tree``: the fewest shingles that a set there has ``alone``, and the most ``shared``."""
+    shingles = planted.agg(F.sum("n_shingles")).first()[0] or 0
+    bins = max(shuffle_partitions(sets), shingles // SHINGLES_PER_BIN)
     alone = (
         sets.join(planted, "node", "left_semi")
-        .select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
+        .mapInArrow(partial(_bin_shingles, bins), "bin long, shingles array<long>, nodes array<long>")
+        .repartition(shuffle_partitions(sets), "bin")
+        .sortWithinPartitions("bin")
+        .mapInArrow(_count_lone_shingles, "node long, alone long")
         .groupBy("node")
-        .agg(F.count("*").alias("alone"))
+        .agg(F.sum("alone").alias("alone"))
     )
     return (
         planted.join(alone, "node", "left")
@@ -294,6 +297,25 @@ def _roots(planted: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _bin_shingles(bins: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct shingle of a batch once, in its hash ``bin``, with the node that has it or null if several do."""
+    for batch in filter(len, batches):
+        tokens, offsets = list_parts(batch["shingles"])
+        shingles, first, holders = np.unique(tokens, return_index=True, return_counts=True)
+        by_bin = np.argsort(shingles % bins)
+        shingles, holder = shingles[by_bin], np.searchsorted(offsets, first[by_bin], "right") - 1
+        nodes, cuts = batch["node"].take(pa.array(holder, mask=holders[by_bin] > 1)), run_offsets(shingles % bins)
+        binned = {"shingles": list_array(shingles, cuts), "nodes": list_array(nodes, cuts)}
+        yield pa.record_batch({"bin": shingles[cuts[:-1]] % bins} | binned)
+
+
+def _count_lone_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, _ in whole_groups(batches, ["bin"]):
+        _, first, mentions = np.unique(list_parts(batch["shingles"])[0], return_index=True, return_counts=True)
+        node, alone = batch["nodes"].flatten().take(first[mentions == 1]).drop_null().value_counts().flatten()
+        yield pa.record_batch({"node": node, "alone": alone})
+
+
 def _meeting_trees(roots: DataFrame, threshold: Fraction) -> DataFrame:
     """Each ``left`` and ``right`` tree that share a key, are not of one grove, and whose roots allow a link.
 
