@@ -44,10 +44,9 @@ class Evidence:
 
     An n-gram of ``seed_words`` or more is a seed if at most ``max_items`` items hold it. An item that has none is found
     by its least held n-gram. ``least_words`` words in a row that more items hold are shared wording, such as an
-    instruction. They add to a score but do not make a copy: the aligned words must include ``min_share`` of the item's
-    others, or ``enough_words`` of them. With ``max_items=None`` no wording is shared and every n-gram is a seed. That
-    misses no copy with ``seed_words`` words intact, at the cost of an alignment for each document and item that share
-    those.
+    instruction. They add to a score but do not make a copy: the item's other words must add what ``min_share`` of them
+    would earn, or ``enough_words``. With ``max_items=None`` no wording is shared and every n-gram is a seed. That
+    misses no copy with ``seed_words`` words intact, but aligns every document and item that have those in common.
     """
 
     seed_words: int = 3
@@ -164,7 +163,7 @@ def _seeds(grams: DataFrame) -> DataFrame:
 
 
 def _demands(items: DataFrame, grams: DataFrame, evidence: Evidence) -> DataFrame:
-    """Each ``item_text``, the positions of its ``shared`` words, and the score and other words that a copy needs."""
+    """Each ``item_text``, the positions of its ``shared`` words, and what a copy must earn in all and by others."""
     covered = F.explode(F.sequence("position", F.col("position") + F.col("length") - 1)).alias("position")
     shared = (
         _shared(grams, evidence)
@@ -183,7 +182,7 @@ def _demands(items: DataFrame, grams: DataFrame, evidence: Evidence) -> DataFram
             F.col("text").alias("item_text"),
             "shared",
             evidence.needed_score(F.col("item_words")).alias("needed_score"),
-            evidence.needed_words(own_words).alias("needed_own"),
+            (MATCH * evidence.needed_words(own_words)).alias("needed_own"),
         )
     )
 
@@ -231,12 +230,18 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = align(ours, theirs)
         is_copy = best.score >= batch["needed_score"].to_numpy()
 
-        (shared, offsets), needed_own = list_parts(batch["shared"]), batch["needed_own"].to_numpy()
-        for row in np.flatnonzero(is_copy & (np.diff(offsets) > 0)):
-            own = np.delete(ours[row], shared[offsets[row] : offsets[row + 1]])
-            is_copy[row] = np.isin(own, theirs[row][best.start[row] : best.end[row]]).sum() >= needed_own[row]
+        shared, offsets = list_parts(batch["shared"])
+        doubtful = np.flatnonzero(is_copy & (np.diff(offsets) > 0))
+        stock = [_only(ours[row], shared[offsets[row] : offsets[row + 1]]) for row in doubtful]
+        added = best.score[doubtful] - align(stock, [theirs[row] for row in doubtful]).score
+        is_copy[doubtful] = added >= batch["needed_own"].to_numpy()[doubtful]
 
         start = batch["start"].to_numpy()
         pair = {"doc_id": batch["doc_id"], "item": batch["item"], "item_words": np.diff(items.offsets)[hopeful]}
         found = {"score": best.score, "start_word": start + best.start, "end_word": start + best.end}
         yield pa.record_batch(pair | found).filter(is_copy)
+
+
+def _only(words: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The words at ``positions``, and in place of the others one that equals nothing."""
+    return np.where(np.isin(np.arange(len(words)), positions), words, 0)
