@@ -7,10 +7,9 @@ import pytest
 from gatewright import read_input, read_snapshot
 from gatewright.jobs.changes import login_users, replay_requests_in_order, replay_to_snapshot
 from gatewright.jobs.storage import check_snapshot
-from gatewright.operators.batch import CHANGED_TABLES
 from gatewright.operators.replay import replay_requests
 from gatewright.operators.standing import with_circle
-from gatewright.schema import API_REQUESTS, REQUEST_OUTCOMES, ROLE_LINKS, SESSIONS, USERS
+from gatewright.schema import API_REQUESTS, LOGIN_LOG, REQUEST_OUTCOMES, ROLE_LINKS, SESSIONS, USERS
 from tests.made_up import links, request, session, user
 from tests.one_by_one import changed_rows, request_outcomes
 from tests.support import by_key, rows, stop_before_publishing, values
@@ -82,7 +81,7 @@ def test_the_rebuilt_sample_differs_from_the_stored_one_by_the_listed_rows(spark
     assert listed == Counter(changed_rows(folder))
 
     before, after, effects = read_snapshot(spark, folder), read_snapshot(spark, out), Counter(row[:2] for row in listed)
-    for table in CHANGED_TABLES:
+    for table in (USERS, ROLE_LINKS, SESSIONS, LOGIN_LOG):
         old, new = rows(before.read(table)), rows(after.read(table))
         assert (new - old).total() == effects[table.name, "inserted"] + effects[table.name, "updated"]
         assert (old - new).total() == effects[table.name, "deleted"] + effects[table.name, "updated"]
