@@ -12,6 +12,7 @@ The search ends with the frontier. In a large corpus the bar rises so high that
 Hashes only choose what a pass counts. Phrases are counted and compared as text, so the result is exact.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gatewright.llm.frames import finished, text_for_python
 from gatewright.llm.hash_filter import broadcast_filter
-from gatewright.llm.phrases import ALL_WORDS, COUNTS, count_answers, count_words, questions
+from gatewright.llm.phrases import ALL_WORDS, COUNTS, KEY_BREAK, count_answers, count_words, questions
 from gatewright.plans.joins import lookup
 from gatewright.plans.ordered import first_rows
 from gatewright.plans.staging import materialize
@@ -27,7 +28,7 @@ from gatewright.plans.staging import materialize
 SCALE = 1000
 UNKNOWN_LANGUAGE = "und"
 # Each step admits nodes whose bound is this many times lower, so that the passes over the corpus stay few.
-ADMISSION_FACTOR = 64
+ADMISSION_FACTOR = 256
 NODE = ["lang", "phrase"]
 RANKED = "lang string, phrase string, a long, l long, r long, n long, score long, position int"
 
@@ -54,13 +55,14 @@ def top_collocations(
     language = F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit(UNKNOWN_LANGUAGE))
     texts = documents.select(language.alias("lang"), text_for_python(documents))
 
-    def frequent(counter) -> DataFrame:
-        counts = texts.mapInArrow(counter, COUNTS).groupBy(NODE).agg(F.sum("count").alias("count"))
-        return materialize(counts.where(F.col("count") >= min_count))
+    def frequent(counter: Callable) -> DataFrame:
+        counts = texts.mapInArrow(counter, COUNTS).groupBy("key").agg(F.sum("count").alias("count"))
+        named = [F.split("key", KEY_BREAK, 2)[at].alias(name) for at, name in enumerate(["phrase", "lang"])]
+        return materialize(counts.where(F.col("count") >= min_count).select(*named, "count"))
 
     def search() -> DataFrame:
-        frontier, best = materialize(_roots(frequent(count_words))), spark.createDataFrame([], RANKED).limit(0)
-        admitted = 0
+        words = frequent(count_words)
+        frontier, best, admitted = materialize(_roots(words)), spark.createDataFrame([], RANKED).limit(0), 0
         while rarest := frontier.agg(F.min(_first_word_count())).first()[0]:
             admitted = min(max(admitted, rarest) * ADMISSION_FACTOR, 2**63 - 1)
             is_due = _first_word_count() <= admitted
@@ -70,7 +72,7 @@ def top_collocations(
             counts = frequent(partial(count_answers, max_words, asked))
             asked.unpersist()
 
-            contenders = best.drop("position").unionByName(_settled(due, counts, contained_percent))
+            contenders = best.drop("position").unionByName(_settled(due, counts.union(words), contained_percent))
             best = materialize(first_rows(contenders, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], top))
             bars = best.where(F.col("position") == top).select("lang", F.col("score").alias("bar"))
             frontier = materialize(_within_reach(frontier.where(~is_due).unionByName(_children(due, counts)), bars))

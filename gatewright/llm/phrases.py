@@ -1,6 +1,6 @@
 """Counting phrases inside tasks: all single words, or only what a search has asked about."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +8,13 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 
-from gatewright.llm.arrays import mix
+from gatewright.llm.arrays import GOLDEN, mix
 from gatewright.llm.texts import Texts, find_words, small_batches
 
-COUNTS = "lang string, phrase string, count long"
-# Stands in ``phrase`` for the count of all words.
+# A key is a phrase, then ``KEY_BREAK``, which no phrase holds, and its language. One column sums faster than two.
+COUNTS = "key string, count long"
+KEY_BREAK = " \n"
+# Stands for the phrase in the key of the count of all words.
 ALL_WORDS = ""
 
 # No phrase reaches across the first characters. The second only part words.
@@ -22,6 +24,8 @@ IN_WORD, BETWEEN_WORDS, BETWEEN_PIECES = range(3)
 BYTE_ROLES = bytes(
     BETWEEN_PIECES if byte in PIECE_BREAKS else BETWEEN_WORDS if byte in WORD_BREAKS else IN_WORD for byte in range(256)
 )
+# The bits of a phrase's hash that are flipped to ask for its extensions, or for its own count.
+GROW, COUNT = ~np.uint64(0), GOLDEN
 # Phrases are summed within this much text before they leave the task.
 SUMMED_BYTES = 1 << 21
 
@@ -33,8 +37,9 @@ class Passages:
         texts = Texts.of(pc.ascii_lower(batch["text"]))
         roles = np.frombuffer(texts.data.tobytes().translate(BYTE_ROLES), np.uint8)
         self.words = words = find_words(texts, roles == IN_WORD)
-        self.languages = batch["lang"].dictionary_encode()
-        self.language = np.repeat(self.languages.indices.to_numpy(), np.diff(words.offsets))
+        languages = batch["lang"].dictionary_encode()
+        self.languages = languages.dictionary.to_pylist()
+        self.language = np.repeat(languages.indices.to_numpy(), np.diff(words.offsets))
 
         opens = np.zeros(len(words.starts) + 1, bool)
         opens[np.searchsorted(words.starts, np.flatnonzero(roles == BETWEEN_PIECES))] = opens[words.offsets] = True
@@ -45,55 +50,63 @@ class Passages:
         cuts = np.append(np.column_stack([words.starts, words.ends]), len(texts.data))
         self._words_and_gaps = Texts(texts.data, cuts).to_arrow()
 
-    def hashes(self, longest: int) -> Iterator[tuple[int, np.ndarray]]:
-        """For each length, the hash of the language and the phrase that starts at each word, if it has ``room``."""
-        seeds = [xxhash.xxh3_64_intdigest(language) for language in self.languages.dictionary.to_pylist()]
-        rolled = np.array(seeds, np.uint64)[self.language]
-        for length in range(1, longest + 1):
-            rolled = mix(rolled + np.roll(self.words.hashes, 1 - length))
-            yield length, rolled
+    def phrases(self, longest: int, follow: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[tuple]:
+        """Each length, with the starts of its phrases and their hashes, which take in the language.
 
-    def count(self, starts: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
+        Given ``follow``, only the phrases whose hashes it accepts are listed and lengthened.
+        """
+        starts = np.arange(len(self.room))
+        hashes = np.array(list(map(xxhash.xxh3_64_intdigest, self.languages)), np.uint64)[self.language]
+        for length in range(1, longest + 1):
+            hashes = mix(hashes + self.words.hashes[length - 1 :][starts])
+            if follow:
+                accepted = np.flatnonzero(follow(hashes))
+                starts, hashes = starts[accepted], hashes[accepted]
+            yield length, starts, hashes
+            roomy = np.flatnonzero(self.room[starts] > length)
+            starts, hashes = starts[roomy], hashes[roomy]
+
+    def count(self, starts: np.ndarray, length: int) -> pa.RecordBatch:
         """The ``COUNTS`` of the phrases of ``length`` words at ``starts``."""
         words = [self._words_and_gaps.take(2 * (starts + at)) for at in range(length)]
-        phrases = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary()))
-        found = pa.table({"language": self.language[starts], "phrase": phrases.cast(pa.string(), safe=False)})
-        summed = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
-        languages = self.languages.dictionary.take(summed["language"])
-        return pa.table({"lang": languages, "phrase": summed["phrase"], "count": summed["count_all"]}).to_batches()
+        endings = pa.array([KEY_BREAK.removeprefix(" ") + language for language in self.languages], pa.large_binary())
+        keys = pc.binary_join_element_wise(*words, endings.take(self.language[starts]), pa.scalar(b" ", endings.type))
+        keys, counts = pc.value_counts(keys).flatten()
+        return pa.record_batch({"key": keys.cast(pa.string(), safe=False), "count": counts})
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial ``COUNTS`` of every word, and of ``ALL_WORDS``."""
     for batch in small_batches(batches, SUMMED_BYTES):
         passages = Passages(batch)
-        yield from passages.count(np.arange(len(passages.room)), 1)
-        languages = passages.languages.dictionary
-        totals = np.bincount(passages.language, minlength=len(languages))
-        yield pa.record_batch({"lang": languages, "phrase": [ALL_WORDS] * len(languages), "count": totals})
+        yield passages.count(np.arange(len(passages.room)), 1)
+        keys = [ALL_WORDS + KEY_BREAK + language for language in passages.languages]
+        yield pa.record_batch({"key": keys, "count": np.bincount(passages.language, minlength=len(keys))})
 
 
 def questions(max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What to ask about each phrase in ``text``: the hash of each of its endings, and its own hash inverted."""
+    """What to ask about each phrase in ``text``: to grow it, to count its endings, and to follow the way to each."""
     for batch in small_batches(batches):
-        phrases = Passages(batch)
-        for length, hashes in phrases.hashes(max_words - 1):
-            asked = np.where(phrases.opens_piece, ~hashes, hashes)[phrases.room == length]
-            yield pa.record_batch({"question": asked.view(np.int64)})
+        asked = Passages(batch)
+        for length, starts, hashes in asked.phrases(max_words - 1):
+            is_whole, room = asked.opens_piece[starts], asked.room[starts]
+            matters = is_whole | (room > 1)
+            wishes = (hashes ^ np.where(is_whole, GROW, COUNT))[matters & (room == length)]
+            yield pa.record_batch({"question": np.append(hashes[matters], wishes).view(np.int64)})
 
 
 def count_answers(max_words: int, asked: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial ``COUNTS`` of the endings that were ``asked`` for, and of the phrases with one more word on either side.
+    """Partial ``COUNTS`` of the ``asked`` endings of two words or more, and of the phrases grown on either side.
 
     A phrase that the filter lets through by mistake does so everywhere, so every count that is made is whole.
     """
     for batch in small_batches(batches, SUMMED_BYTES):
-        passages = Passages(batch)
+        passages, may_hold = Passages(batch), asked.value.may_hold
         wanted = np.zeros((max_words + 1, len(passages.room)), bool)
-        for length, hashes in passages.hashes(max_words - 1):
-            wanted[length] |= asked.value.may_hold(hashes)
-            grown = asked.value.may_hold(~hashes)
-            wanted[length + 1] = grown
-            wanted[length + 1, :-1] |= grown[1:]
-        for length in range(1, max_words + 1):
-            yield from passages.count(np.flatnonzero(wanted[length] & (passages.room >= length)), length)
+        for length, starts, hashes in passages.phrases(max_words - 1, may_hold):
+            grown = starts[may_hold(hashes ^ GROW)]
+            wanted[length + 1, grown] = wanted[length + 1, np.maximum(grown - 1, 0)] = True
+            wanted[length, starts[may_hold(hashes ^ COUNT)]] = True
+        for length in range(2, max_words + 1):
+            starts = np.flatnonzero(wanted[length])
+            yield passages.count(starts[passages.room[starts] >= length], length)
