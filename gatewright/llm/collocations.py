@@ -12,23 +12,26 @@ The search ends with the frontier. In a large corpus the bar rises so high that
 Hashes only choose what a pass counts. Phrases are counted and compared as text, so the result is exact.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatewright.llm import phrases
 from gatewright.llm.frames import finished, text_for_python
 from gatewright.llm.hash_filter import broadcast_filter
-from gatewright.llm.phrases import ALL_WORDS, COUNTS, KEY_BREAK, count_answers, count_words, questions
+from gatewright.llm.phrases import ALL_WORDS, BINNED_COUNTS, COUNTS, KEY_BREAK
 from gatewright.plans.joins import lookup
 from gatewright.plans.ordered import first_rows
+from gatewright.plans.sizes import shuffle_partitions
 from gatewright.plans.staging import materialize
 
 SCALE = 1000
 UNKNOWN_LANGUAGE = "und"
 # Each step admits nodes whose bound is this many times lower, so that the passes over the corpus stay few.
 ADMISSION_FACTOR = 256
+# An occurrence of a node has two extensions, so this bounds the distinct phrases that a task adds up at a time.
+OCCURRENCES_PER_BIN = 1 << 20
 NODE = ["lang", "phrase"]
 RANKED = "lang string, phrase string, a long, l long, r long, n long, score long, position int"
 
@@ -55,23 +58,25 @@ def top_collocations(
     language = F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit(UNKNOWN_LANGUAGE))
     texts = documents.select(language.alias("lang"), text_for_python(documents))
 
-    def frequent(counter: Callable) -> DataFrame:
-        counts = texts.mapInArrow(counter, COUNTS).groupBy("key").agg(F.sum("count").alias("count"))
-        named = [F.split("key", KEY_BREAK, 2)[at].alias(name) for at, name in enumerate(["phrase", "lang"])]
-        return materialize(counts.where(F.col("count") >= min_count).select(*named, "count"))
+    def count_around(nodes: DataFrame) -> DataFrame:
+        asked = nodes.select("lang", F.col("phrase").alias("text"))
+        asked = broadcast_filter(asked.mapInArrow(partial(phrases.questions, max_words), "question long"), "question")
+        occurrences, tasks = nodes.agg(F.sum(F.element_at("prefixes", -1))).first()[0] or 0, shuffle_partitions(nodes)
+        counter = partial(phrases.count_answers, max_words, asked, max(occurrences // OCCURRENCES_PER_BIN, tasks))
+        binned = texts.mapInArrow(counter, BINNED_COUNTS).repartition(tasks, "bin").sortWithinPartitions("bin")
+        counts = _by_node(binned.mapInArrow(partial(phrases.frequent_in_bins, min_count), COUNTS))
+        asked.unpersist()
+        return counts
 
     def search() -> DataFrame:
-        words = frequent(count_words)
+        words = texts.mapInArrow(phrases.count_words, COUNTS).groupBy("key").agg(F.sum("count").alias("count"))
+        words = _by_node(words.where(F.col("count") >= min_count))
         frontier, best, admitted = materialize(_roots(words)), spark.createDataFrame([], RANKED).limit(0), 0
         while rarest := frontier.agg(F.min(_first_word_count())).first()[0]:
             admitted = min(max(admitted, rarest) * ADMISSION_FACTOR, 2**63 - 1)
             is_due = _first_word_count() <= admitted
             due = frontier.where(is_due)
-            asked = due.select("lang", F.col("phrase").alias("text"))
-            asked = broadcast_filter(asked.mapInArrow(partial(questions, max_words), "question long"), "question")
-            counts = frequent(partial(count_answers, max_words, asked))
-            asked.unpersist()
-
+            counts = count_around(due)
             contenders = best.drop("position").unionByName(_settled(due, counts.union(words), contained_percent))
             best = materialize(first_rows(contenders, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], top))
             bars = best.where(F.col("position") == top).select("lang", F.col("score").alias("bar"))
@@ -81,6 +86,11 @@ def top_collocations(
     return finished(spark, search)
 
 
+def _by_node(counts: DataFrame) -> DataFrame:
+    named = [F.split("key", KEY_BREAK, 2)[at].alias(name) for at, name in enumerate(["phrase", "lang"])]
+    return materialize(counts.select(*named, "count"))
+
+
 def _roots(words: DataFrame) -> DataFrame:
     """The nodes of one word. A node holds ``n`` and the counts of all its ``prefixes``, itself last."""
     sizes = words.where(F.col("phrase") == ALL_WORDS).select("lang", F.col("count").alias("n"))
