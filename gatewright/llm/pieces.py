@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewright.llm.arrays import list_array, list_parts
-from gatewright.llm.chunk_cache import ENCODE_BYTES
 from gatewright.llm.frames import bound_batches, broadcast_object, text_for_python, with_fields
 from gatewright.llm.piece_model import PieceModel
 from gatewright.llm.piece_transducer import PieceTransducer
@@ -37,7 +36,7 @@ class PieceCodec:
         @F.arrow_udf("struct<ids array<int>, round_trip boolean>")
         def encoded(column: pa.Array) -> pa.Array:
             parts = []
-            for rows in text_slices(column, ENCODE_BYTES):
+            for rows in text_slices(column):
                 ids, offsets = transducer.value.encode(column[rows])
                 same = pc.equal(transducer.value.decode(ids, offsets), column[rows].fill_null(""))
                 parts.append(pa.StructArray.from_arrays([list_array(ids, offsets), same], ["ids", "round_trip"]))
