@@ -78,7 +78,7 @@ def maybe_among(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame
 
 
 def surely_not_among(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
-    """The ``rows`` that ``maybe_among`` leaves out. They can go round the join."""
+    """The ``rows`` that ``maybe_among`` leaves out. They can go around the join."""
     return _screened(rows, wanted, id_column, "left_anti")
 
 

@@ -4,7 +4,7 @@ The decisions shuffle only 128-bit hashes of lines. They are range-partitioned b
 everywhere spans many tasks, and sorted by position too. One pass over the sorted stream tells each hash's first
 document from the rest. The decisions come back as one run-coded bitmap per document.
 
-Applying the bitmaps is a join, which shuffles the texts that lose a line. The others go round it, as far as a filter
+Applying the bitmaps is a join, which shuffles the texts that lose a line. The others go around it, as far as a filter
 of bounded size can tell them apart.
 """
 
