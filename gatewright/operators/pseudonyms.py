@@ -29,7 +29,7 @@ LOCKED_HASH = "!"
 PSEUDONYM_DIGITS = 32
 
 # Stretching makes each guess at a weak secret cost this many hashes.
-STRETCHING_ROUNDS = 200_000
+STRETCHING_STEPS = 200_000
 # The block size of SHA-256, and the bytes with which HMAC pads its inner and outer key (RFC 2104).
 BLOCK_BYTES, INNER_PAD, OUTER_PAD = 64, 0x36, 0x5C
 
@@ -41,7 +41,7 @@ class Pseudonyms:
         if not secret:
             raise ValueError("The secret must not be empty.")
         secret = secret.encode() if isinstance(secret, str) else secret
-        key = hashlib.pbkdf2_hmac("sha256", secret, b"gatewright pseudonyms", STRETCHING_ROUNDS)
+        key = hashlib.pbkdf2_hmac("sha256", secret, b"gatewright pseudonyms", STRETCHING_STEPS)
         self.key_label = hmac.digest(key, b"label", "sha256").hex()[:16]
         padded = [bytes(byte ^ pad for byte in key.ljust(BLOCK_BYTES, b"\0")) for pad in (INNER_PAD, OUTER_PAD)]
         # A literal would show in plans and event logs. The one row of a subquery does not.

@@ -4,7 +4,7 @@ Readers that want the present figure take ``DAILY_FAILURES``. Those that must no
 that is sent out, follow ``FAILURE_BULLETINS``, which is only ever appended to.
 
 A day is closed by an event-time window, once the watermark has passed it. Spark leaves later rows out of the window,
-so the same rows also go round it, into the running counts. Whatever those have beyond what a day's bulletins add up to
+so the same rows also go around it, into the running counts. Whatever those have beyond what a day's bulletins add up to
 is issued as a correction. No row is dropped, and the state is one counter for each open day.
 """
 

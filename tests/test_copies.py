@@ -92,7 +92,7 @@ def test_pseudonyms_are_equal_exactly_when_their_originals_are(spark, hostile, o
     joins = result.select("table_name", "id", "utilisateur_id", "email_user_id")
     assert_matches_sql(joins, hostile, copies_sql.KEPT_JOINS)
     stored, copy = read_snapshot(spark, hostile), read_snapshot(spark, out)
-    key = hashlib.pbkdf2_hmac("sha256", SECRET.encode(), b"gatewright pseudonyms", pseudonyms.STRETCHING_ROUNDS)
+    key = hashlib.pbkdf2_hmac("sha256", SECRET.encode(), b"gatewright pseudonyms", pseudonyms.STRETCHING_STEPS)
 
     def pseudonym(value: str | None, kind: str) -> str | None:
         digits = hmac.digest(key, f"{kind}:{value}".encode(), "sha256").hex()[:32]
