@@ -18,20 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewright.llm import phrases
+from gatewright.llm.binned_counts import BINNED_COUNTS, COUNTS, frequent_keys
 from gatewright.llm.frames import finished, text_for_python
 from gatewright.llm.hash_filter import broadcast_filter
-from gatewright.llm.phrases import ALL_WORDS, BINNED_COUNTS, COUNTS, KEY_BREAK
+from gatewright.llm.phrases import ALL_WORDS, KEY_BREAK
 from gatewright.plans.joins import lookup
 from gatewright.plans.ordered import first_rows
-from gatewright.plans.sizes import shuffle_partitions
 from gatewright.plans.staging import materialize
 
 SCALE = 1000
 UNKNOWN_LANGUAGE = "und"
 # Each step admits nodes whose bound is this many times lower, so that the passes over the corpus stay few.
 ADMISSION_FACTOR = 256
-# An occurrence of a node has two extensions, so this bounds the distinct phrases that a task adds up at a time.
-OCCURRENCES_PER_BIN = 1 << 20
 NODE = ["lang", "phrase"]
 RANKED = "lang string, phrase string, a long, l long, r long, n long, score long, position int"
 
@@ -61,10 +59,10 @@ def top_collocations(
     def count_around(nodes: DataFrame) -> DataFrame:
         asked = nodes.select("lang", F.col("phrase").alias("text"))
         asked = broadcast_filter(asked.mapInArrow(partial(phrases.questions, max_words), "question long"), "question")
-        occurrences, tasks = nodes.agg(F.sum(F.element_at("prefixes", -1))).first()[0] or 0, shuffle_partitions(nodes)
-        counter = partial(phrases.count_answers, max_words, asked, max(occurrences // OCCURRENCES_PER_BIN, tasks))
-        binned = texts.mapInArrow(counter, BINNED_COUNTS).repartition(tasks, "bin").sortWithinPartitions("bin")
-        counts = _by_node(binned.mapInArrow(partial(phrases.frequent_in_bins, min_count), COUNTS))
+        # An occurrence of a node has an extension on either side, and those are nearly all that is counted.
+        extensions = 2 * (nodes.agg(F.sum(F.element_at("prefixes", -1))).first()[0] or 0)
+        binned = texts.mapInArrow(partial(phrases.count_answers, max_words, asked), BINNED_COUNTS)
+        counts = _by_node(frequent_keys(binned, extensions, min_count))
         asked.unpersist()
         return counts
 

@@ -1,7 +1,6 @@
 """Counting phrases inside tasks: all single words, or only what a search has asked about."""
 
 from collections.abc import Callable, Iterator
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,16 +8,12 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 
-from gatewright.llm.arrays import GOLDEN, list_array, mix, run_offsets
+from gatewright.llm.arrays import GOLDEN, mix
+from gatewright.llm.binned_counts import deal
 from gatewright.llm.texts import Texts, find_words, small_batches
 
 # A key is a phrase, then ``KEY_BREAK``, which no phrase holds, and its language. One column sums faster than two.
-COUNTS = "key string, count long"
 KEY_BREAK = " \n"
-# Nearly all extensions occur once, and a row for each costs more than counting them. They travel in bins by their hash.
-BINNED_COUNTS = "bin long, keys array<string>, counts array<long>"
-# A bin's counts are added up whenever this many are waiting.
-WAITING_COUNTS = 1 << 19
 # Stands for the phrase in the key of the count of all words.
 ALL_WORDS = ""
 
@@ -82,18 +77,13 @@ class Passages:
         distinct = keys.dictionary.cast(pa.string(), safe=False)
         return pa.record_batch({"key": distinct, "count": np.bincount(which)}), examples
 
-    def count_in_bins(self, starts: np.ndarray, length: int, bins: int) -> pa.RecordBatch:
-        """The same as ``BINNED_COUNTS``."""
+    def count_with_hashes(self, starts: np.ndarray, length: int) -> tuple[pa.RecordBatch, np.ndarray]:
+        """The same ``COUNTS``, and the hash of each phrase."""
         counts, examples = self.count(starts, length)
         hashes = np.zeros(len(examples), np.uint64)
         for at in range(length):
             hashes = mix(hashes + self.words.hashes[examples + at])
-        chosen = (hashes % np.uint64(bins)).astype(np.min_scalar_type(bins))
-        order = np.argsort(chosen, kind="stable")
-        chosen, counts = chosen[order].astype(np.int64), counts.take(order)
-        cuts = run_offsets(chosen)
-        lists = {"keys": list_array(counts["key"], cuts), "counts": list_array(counts["count"], cuts)}
-        return pa.record_batch({"bin": chosen[cuts[:-1]]} | lists)
+        return counts, hashes
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,9 +106,7 @@ def questions(max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             yield pa.record_batch({"question": np.append(hashes[matters], wishes).view(np.int64)})
 
 
-def count_answers(
-    max_words: int, asked: Broadcast, bins: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def count_answers(max_words: int, asked: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial ``BINNED_COUNTS`` of the ``asked`` endings of two words or more, and of phrases grown on either side.
 
     A phrase that the filter lets through by mistake does so everywhere, so every count that is made is whole.
@@ -130,25 +118,11 @@ def count_answers(
             grown = starts[may_hold(hashes ^ GROW)]
             wanted[length + 1, grown] = wanted[length + 1, np.maximum(grown - 1, 0)] = True
             wanted[length, starts[may_hold(hashes ^ COUNT)]] = True
+        counted = []
         for length in range(2, max_words + 1):
             starts = np.flatnonzero(wanted[length])
             if len(starts := starts[passages.room[starts] >= length]):
-                yield passages.count_in_bins(starts, length, bins)
-
-
-def frequent_in_bins(min_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The whole ``COUNTS`` that reach ``min_count``, from ``BINNED_COUNTS`` in the order of their bins."""
-
-    def added_up(parts: list[pa.Table]) -> pa.Table:
-        sums = pa.concat_tables(parts).group_by("key", use_threads=False).aggregate([("count", "sum")])
-        return pa.table({"key": sums["key"], "count": sums["count_sum"]})
-
-    runs = (batch[start:end] for batch in batches for start, end in pairwise(run_offsets(batch["bin"].to_numpy())))
-    for _, of_bin in groupby(runs, lambda rows: rows["bin"][0].as_py()):
-        parts = []
-        for rows in of_bin:
-            parts.append(pa.table({"key": rows["keys"].flatten(), "count": rows["counts"].flatten()}))
-            if sum(map(len, parts[1:])) > WAITING_COUNTS:
-                parts = [added_up(parts)]
-        totals = added_up(parts)
-        yield from totals.filter(pc.greater_equal(totals["count"], min_count)).to_batches()
+                counted.append(passages.count_with_hashes(starts, length))
+        if counted:
+            counts, hashes = zip(*counted)
+            yield deal(pa.concat_batches(counts), np.concatenate(hashes))

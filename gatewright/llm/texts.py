@@ -100,6 +100,11 @@ def find_words(texts: Texts, in_word: np.ndarray) -> Words:
     return Words(starts, ends, _hash_spans(texts.data, starts, ends - starts), np.searchsorted(starts, texts.offsets))
 
 
+def text_hashes(texts: Texts) -> np.ndarray:
+    """The hash of each whole text. None may be empty."""
+    return _hash_spans(texts.data, texts.offsets[:-1], np.diff(texts.offsets))
+
+
 def word_ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's runs of ``n`` words in order, and their offsets by text."""
     rolled = words.hashes

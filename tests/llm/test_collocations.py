@@ -5,11 +5,10 @@ import re
 import string
 from collections import Counter, defaultdict
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gatewright.llm import collocations, jobs, jobs_sql, phrases
+from gatewright.llm import binned_counts, collocations, jobs, jobs_sql
 from gatewright.llm.collocations import top_collocations
 from tests.llm.made_up import ODD_TEXTS, table, with_clashing_columns
 from tests.support import assert_matches_sql, rows
@@ -80,11 +79,11 @@ def test_a_bound_that_equals_the_bar_is_searched_and_a_lower_one_is_not(spark, m
     assert "rare z" in expanded and not {"the", "a", "b"} & expanded
 
 
-def test_a_bin_that_spans_many_batches_is_added_up_on_the_way(monkeypatch):
-    monkeypatch.setattr(phrases, "WAITING_COUNTS", 5)
-    binned = [{"bin": n // 40, "keys": [f"hot {n // 40}", f"once {n}"], "counts": [2, 1]} for n in range(100)]
-    found = pa.Table.from_batches(phrases.frequent_in_bins(2, pa.Table.from_pylist(binned).to_batches(3)))
-    assert found.to_pydict() == {"key": ["hot 0", "hot 1", "hot 2"], "count": [80, 80, 40]}
+def test_counts_that_are_dealt_several_times_give_the_same_phrases(spark, monkeypatch):
+    monkeypatch.setattr(binned_counts, "FAN_OUT", 8)
+    monkeypatch.setattr(binned_counts, "KEYS_PER_BIN", 64)
+    documents = babble(random.Random(3), 100)
+    assert rows(top_collocations(corpus(spark, documents), 50, 5, 3)) == brute_force(documents, 50, 5, 3)
 
 
 def test_scores_are_exact_when_products_pass_64_bits(spark):
