@@ -1,9 +1,10 @@
 """An immutable set of tables. Every change returns a new ``Database`` and writes nothing."""
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,13 @@ from gatewright.plans.joins import narrowed_to, union_all
 from gatewright.plans.sizes import input_bytes
 from gatewright.schema import Default, Field, Layout, OnDelete, Table
 from gatewright.sources.arrangement import Arrangement
-from gatewright.sources.files import exists
+from gatewright.sources.files import exists, folder_bytes
 from gatewright.sources.inputs import read_parquet
 
 RowChange = Callable[[DataFrame], DataFrame]
 
-MAX_FOLDERS_PER_PART = 32
+MAX_SMALL_FOLDERS = 32
+FULL_FOLDER_BYTES = 64 * 1024**2
 # A scan is handed this many lookup keys at most, and they are looked for only in an input of at most this size.
 MAX_LOOKUP_KEYS = 1000
 MAX_LOOKUP_INPUT = 16 * 1024**2
@@ -239,11 +241,29 @@ class Database:
         staying = self.read(table, parts).join(rows, key, "left_anti")
         return self.overwrite_parts(table, parts, staying).append(table, rows)
 
-    def compact(self, table: Table, max_folders: int = MAX_FOLDERS_PER_PART) -> "Database":
-        """Rewrite the parts that repeated appends have spread over more than ``max_folders`` folders."""
-        folders = Counter(_part_of(folder, table) for folder in self._version(table).folders)
-        crowded = {part for part, count in folders.items() if count > max_folders}
-        return self.overwrite_parts(table, crowded, self.read(table, crowded)) if crowded else self
+    def compact(self, table: Table, max_folders: int = MAX_SMALL_FOLDERS) -> "Database":
+        """Merge the newest folders of a part once repeated appends have left more than ``max_folders`` small ones.
+
+        A folder of ``FULL_FOLDER_BYTES`` is never read again, nor is any before it. What a merge reads of a part
+        therefore has a bound, however large the part has grown.
+        """
+        version, newest_first, merged = self._version(table), defaultdict(list), set()
+        for folder in reversed(version.folders):
+            newest_first[_part_of(folder, table)].append(folder)
+        for folders in newest_first.values():
+            if len(folders) > max_folders:
+                small = list(takewhile(lambda folder: folder_bytes(self.spark, folder) < FULL_FOLDER_BYTES, folders))
+                merged.update(small if len(small) > max_folders else ())
+        if not merged:
+            return self
+        rows = read_parquet(self.spark, table.schema, sorted(merged))
+        return self._changed(
+            table,
+            folders=tuple(folder for folder in version.folders if folder not in merged),
+            unwritten=rows if version.unwritten is None else rows.union(version.unwritten.select(table.columns)),
+            grouped=False,
+            issued_ids=self.issued_ids(table),
+        )
 
     def _scan(self, table: Table, parts: Collection[str] | None) -> DataFrame:
         version = self._version(table)

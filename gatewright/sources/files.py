@@ -61,6 +61,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder. No file is opened."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def listing_digest(spark: SparkSession, paths: list[str]) -> str:
     """A text that changes when a file under the ``paths`` is added, removed or rewritten. No file is opened."""
     if not paths:

@@ -69,7 +69,7 @@ class StreamRun:
 
         A version carries the number of its micro-batch. If Spark offers a batch again after a stop, and its
         version was already published, it is passed over: every row takes effect exactly once. The
-        ``growing`` tables are compacted as their small appends pile up.
+        ``growing`` tables are compacted as their small appends pile up, which rereads only the newest of those.
         """
         spark, folder = self.spark, self.folder
         origin = [job, files.qualified(spark, self.data_dir), files.qualified(spark, self.feed_dir or self.data_dir)]

@@ -16,6 +16,7 @@ from gatewright.operators.profiling import require_equal
 from gatewright.schema import LOGIN_LOG, ROLE_LINKS, STORED_TABLES, USERS
 from gatewright.session import shared_folder
 from gatewright.sources.exports import FORMAT_OPTIONS, read_export, write_exports
+from gatewright.sources.files import folder_bytes
 from gatewright.sources.snapshots import latest_snapshot
 from tests.made_up import NOW, links, log_row, user, write_table
 from tests.support import assert_matches_sql, by_key, records, rows, settings, stop_before_publishing, values
@@ -80,6 +81,26 @@ def test_compaction_merges_a_crowded_day_and_keeps_every_row(spark, service, out
     assert rows(db.log) == rows(log) and len(db.read(LOGIN_LOG, {"2024-01-30"}).inputFiles()) == 1
 
 
+def test_compaction_rereads_no_more_as_a_day_grows(spark, out, monkeypatch):
+    def attempts(start: int, end: int):
+        columns = {"email_tentative": F.sha2(F.col("id").cast("string"), 256), "succes": F.lit(False)}
+        return spark.range(1000 * start, 1000 * end, numPartitions=1).withColumns(columns)
+
+    db, reread = Database(spark), []
+    for version in range(10):
+        earlier = set(db.log.inputFiles())
+        grown = db.append(LOGIN_LOG, attempts(version, version + 1), clock_time(NOW)).compact(LOGIN_LOG, max_folders=2)
+        reread.append(len(earlier & set(grown.versions[LOGIN_LOG.name].unwritten.inputFiles())))
+        db = publish(grown, out, version=version).database
+        if version == 0:
+            (first,) = db.versions[LOGIN_LOG.name].folders
+            monkeypatch.setattr("gatewright.database.FULL_FOLDER_BYTES", 2 * folder_bytes(spark, first))
+
+    assert reread == [0, 0, 0, 3, 0, 0, 0, 3, 0, 0] and len(db.log.inputFiles()) == 4
+    assert rows(db.log, "id", "email_tentative", "succes") == rows(attempts(0, 10))
+    assert db.versions[LOGIN_LOG.name].last_id == 9999
+
+
 def test_every_export_format_keeps_odd_texts_and_times(spark, hostile, out):
     db = read_snapshot(spark, hostile)
     write_exports(db, out)
