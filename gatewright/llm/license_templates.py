@@ -59,19 +59,25 @@ FAMILIES = {
 
 # The usual names of single licences and terms.
 NAMES = {
-    "agpl": ["GNU Affero General Public License"],
+    "agpl": ["GNU Affero General Public License", "AGPLv3"],
     "all-rights-reserved": ["All rights reserved"],
     "apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0"],
     "bsd-2-clause": ["BSD 2-Clause"],
     "bsd-3-clause": ["BSD 3-Clause"],
+    "bsl-1.0": ["Boost Software License"],
     "cc-by-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0"],
     "cc-by-nc": ["CC BY-NC", "Creative Commons Attribution-NonCommercial"],
-    "cc-by-nd": ["CC BY-ND", "Creative Commons Attribution-NoDerivatives"],
+    "cc-by-nc-nd": ["CC BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"],
+    "cc-by-nc-sa": ["CC BY-NC-SA", "Attribution-NonCommercial-ShareAlike"],
+    "cc-by-nd": ["CC BY-ND", "Creative Commons Attribution-NoDerivatives", "Creative Commons Attribution-NoDerivs"],
     "cc-by-sa": ["CC BY-SA", "Creative Commons Attribution-ShareAlike"],
     "cc0-1.0": ["CC0 1.0"],
-    "gpl-2.0": ["GNU General Public License, version 2", "GNU General Public License v2"],
-    "gpl-3.0": ["GNU General Public License, version 3", "GNU General Public License v3"],
-    "lgpl": ["GNU Lesser General Public License", "GNU Library General Public License"],
+    "epl": ["Eclipse Public License"],
+    "eupl": ["European Union Public License"],
+    "gfdl": ["GNU Free Documentation License"],
+    "gpl-2.0": ["GNU General Public License, version 2", "GNU General Public License v2", "GPLv2"],
+    "gpl-3.0": ["GNU General Public License, version 3", "GNU General Public License v3", "GPLv3"],
+    "lgpl": ["GNU Lesser General Public License", "GNU Library General Public License", "LGPLv2", "LGPLv3"],
     "mpl-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
 }
 
@@ -79,6 +85,10 @@ NAMES = {
 SPDX_IDENTIFIERS = {
     "AGPL": "agpl",
     "Apache-2.0": "apache-2.0",
+    "BSL-1.0": "bsl-1.0",
+    "EPL": "epl",
+    "EUPL": "eupl",
+    "GFDL": "gfdl",
     "GPL-2.0": "gpl-2.0",
     "GPL-3.0": "gpl-3.0",
     "ISC": "isc",
@@ -86,6 +96,7 @@ SPDX_IDENTIFIERS = {
     "MIT": "mit",
     "MPL-2.0": "mpl-2.0",
     "Unlicense": "unlicense",
+    "Zlib": "zlib",
 }
 
 # The opening words of the licences' published notices.
@@ -99,6 +110,11 @@ NOTICES = {
         "that the following conditions are met: Redistributions of source code must retain the above copyright "
         "notice, this list of conditions and the following disclaimer."
     ),
+    "bsl-1.0": (
+        "[Permission is hereby granted, free of charge], to any [person or organization] obtaining a copy of the "
+        'software and accompanying documentation covered by this license (the "Software") to use, reproduce, display, '
+        "distribute, execute, and transmit the Software"
+    ),
     "gpl-2.0": (
         "This program is free software; you can redistribute it and/or modify it under the terms of the "
         "[GNU General Public License] as published by the Free Software Foundation; either [version 2] of the "
@@ -120,15 +136,33 @@ NOTICES = {
         "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
         "copies of the Software"
     ),
+    "mpl-2.0": (
+        "This [Source Code Form] is subject to the terms of the [Mozilla Public License], v. 2.0. If a copy of the MPL "
+        "was not distributed with this file, You can obtain one at"
+    ),
     "unlicense": (
         "This is [free and unencumbered software] released into the [public domain]. Anyone is free to copy, modify, "
         "publish, use, compile, sell, or distribute this software"
     ),
+    "zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+        "held liable for any damages arising from the use of this software. [Permission is granted to anyone] to use "
+        "this software for any purpose, [including commercial applications], and to alter it and redistribute it freely"
+    ),
 }
 
-TEMPLATES = (
+_TITLES = (
     *[Template(label, text, FAMILY) for label, text in FAMILIES.items()],
     *[Template(label, text, NAME) for label, texts in NAMES.items() for text in texts],
+)
+_BRITISH_TITLES = [
+    Template(title.label, title.text.replace("License", "Licence"), NAME)
+    for title in _TITLES
+    if "License" in title.text
+]
+TEMPLATES = (
+    *_TITLES,
+    *_BRITISH_TITLES,
     *[Template(label, f"SPDX-License-Identifier: {name}", NAME) for name, label in SPDX_IDENTIFIERS.items()],
     *[Template(label, text, NOTICE) for label, text in NOTICES.items()],
 )

@@ -71,6 +71,20 @@ def test_a_notice_may_be_adapted_but_not_lose_a_key_phrase(spark):
     assert found[0][0] == (0, "gpl-3.0", "notice", 1.0) and 0.7 < found[1][0][3] < 1
 
 
+def test_every_condition_short_form_and_spelling_is_told_apart(spark):
+    expected = {
+        "CC BY-NC-ND 4.0": {"cc-by", "cc-by-nc", "cc-by-nc-nd"},
+        "Creative Commons Attribution-NonCommercial-ShareAlike": {"cc-by-nc", "cc-by-nc-sa"},
+        "under the GNU General Public Licence, version 3": {"gpl", "gpl-3.0"},
+        "GPLv2+ or LGPLv2.1": {"gpl-2.0", "lgpl"},
+        "SPDX-License-Identifier: EUPL-1.2": {"eupl"},
+        "a driving licence, and the eclipse in public": set(),
+    }
+    expected |= {NOTICES[label]: {label} for label in ("bsl-1.0", "mit", "mpl-2.0", "zlib")}
+    found = by_key(with_licenses(table(spark, enumerate(expected))), "text", "licenses.label")
+    assert {text: set(labels) for text, labels in found.items()} == expected
+
+
 def test_the_index_holds_the_words_that_are_rare_in_this_corpus(spark):
     templates = [Template("own", "free for all and sundry")]
     weights = word_weights(table(spark, enumerate(["free for all", "for all and", "all for one and"])), templates)
