@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from types import ModuleType, NoneType, UnionType
 from typing import get_args
@@ -54,6 +54,7 @@ OPTION_TYPES = {
     float: {"type": float},
     tuple[str, ...]: {"nargs": "+"},
     tuple[int, ...]: {"nargs": "+", "type": int},
+    date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM:SS"},
     timedelta: {"type": lambda text: timedelta(seconds=float(text)), "metavar": "SECONDS"},
     Connection: {"type": lambda path: Connection(**json.loads(Path(path).read_text())), "metavar": "JSON_FILE"},

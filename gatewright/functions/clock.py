@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from gatewright.schema import DATE, TIME
 
 SECONDS_PER_DAY = 86_400
+# A row dated further ahead of the present than this is taken to be misdated.
+MAX_LEAD = timedelta(days=1)
 
 
 def clock_time(moment: datetime) -> Column:
@@ -35,7 +37,7 @@ def event_time(column: str) -> Column:
     A time more than a day ahead of the real clock gives null, so that one misdated row cannot make all others late.
     """
     instant = F.timestamp_micros(microseconds(column))
-    return F.when(instant <= F.current_timestamp() + duration(timedelta(days=1)), instant)
+    return F.when(instant <= F.current_timestamp() + duration(MAX_LEAD), instant)
 
 
 def day_of(column: str) -> Column:

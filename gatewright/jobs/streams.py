@@ -1,17 +1,20 @@
 """Streaming jobs. Each handles the files that have arrived and returns the table that it keeps current.
 
 ``run`` takes the options of ``StreamRun``: ``out_dir`` to write to and resume from, ``feed_dir``,
-``files_per_batch``, and ``every`` to keep running.
+``files_per_batch``, and ``every`` to keep running. The last two jobs are reports for those who run the streams.
 """
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewright.functions.credentials import PasswordCheck, PasswordHasher, hash_password, password_matches
+from gatewright.jobs import SNAPSHOT_TIME
+from gatewright.operators.lateness import ARRIVAL_COLUMNS, arrival_delays, late_rows
 from gatewright.operators.threats import MIN_FAILURES
 from gatewright.schema import LOGIN_LOG
+from gatewright.sources.inputs import read_input
 from gatewright.sources.snapshots import read_snapshot
 from gatewright.streaming import access, accounts, daily_failures, logins, session_checks
 from gatewright.streaming.runner import StreamRun
@@ -79,3 +82,33 @@ def stream_user_changes(spark: SparkSession, data_dir: str, **run) -> DataFrame:
     """Keep a copy of the users table current from the stream of edits and deletions."""
     users = accounts.apply_user_changes(StreamRun(spark, data_dir, **run), read_snapshot(spark, data_dir))
     return users.select("id", "email", "nom", "prenom", "actif", "date_modification")
+
+
+def overturned_session_checks(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
+    """List the requests that were let in or turned away wrongly, because a logout or a session arrived late.
+
+    ``data_dir`` is the ``out_dir`` of ``stream_session_checks``. With ``since``, requests of earlier days are left out.
+    """
+    tables = read_snapshot(spark, data_dir)
+    if session_checks.ARRIVAL_DECISIONS.name not in tables.versions:
+        raise FileNotFoundError(f"No session checks are published in {data_dir}.")
+    return session_checks.overturned_decisions(tables, since)
+
+
+def feed_lateness(
+    spark: SparkSession,
+    data_dir: str,
+    feeds: tuple[str, ...] = tuple(table.name for table in ARRIVAL_COLUMNS),
+    seconds: tuple[int, ...] = (0, 60, 600, 3600, 21_600, 86_400, 604_800),
+    now: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """Count each feed's rows that arrive more than so many ``seconds`` late, to choose the streams' ``lateness``.
+
+    A watermark moves only between micro-batches, so a stream may see fewer late rows. A feed without dated rows has
+    no row here.
+    """
+    known = {table.name: table for table in ARRIVAL_COLUMNS}
+    if not feeds or not known.keys() >= set(feeds):
+        raise ValueError(f"Choose feeds among {', '.join(known)}.")
+    delays = arrival_delays({known[name]: read_input(spark, data_dir, known[name]) for name in feeds}, now)
+    return late_rows(delays, [timedelta(seconds=allowance) for allowance in seconds])

@@ -57,3 +57,21 @@ SELECT * FROM (
     SELECT target_id, email, nom, prenom, actif, ts FROM last_updates)
 WHERE id NOT IN (FROM gone)
 """
+
+FEED_LATENESS = """
+WITH arrivals AS (
+    SELECT 'api_requests' AS feed, request_id AS id, ts FROM api_requests
+    UNION SELECT 'permission_checks', check_id, ts FROM permission_checks
+    UNION SELECT 'role_requests', assignment_id, ts FROM role_requests
+    UNION SELECT 'logs_connexion', id, date_heure FROM logs_connexion),
+clocked AS (
+    SELECT *, max(ts) FILTER (ts <= TIMESTAMP '2024-01-31 12:00:00') OVER (PARTITION BY feed ORDER BY id) AS clock
+    FROM arrivals WHERE ts IS NOT NULL),
+delays AS (
+    SELECT feed, greatest(epoch_us(clock) - epoch_us(ts), 0) AS delay,
+           unnest([0, 60, 600, 3600, 21600, 86400, 604800])::BIGINT AS lateness_seconds
+    FROM clocked)
+SELECT feed, lateness_seconds, count(*) FILTER (delay > 1000000 * lateness_seconds) AS late_rows,
+       count(*) AS dated_rows, max(delay) // 1000000 AS longest_delay_seconds
+FROM delays GROUP BY feed, lateness_seconds
+"""

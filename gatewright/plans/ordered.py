@@ -38,7 +38,20 @@ class Latest:
         return F.coalesce(later, earlier)
 
 
-def with_earlier(rows: DataFrame, keys: list[str], order: list[str], **folds: Total | Latest) -> DataFrame:
+@dataclass(frozen=True)
+class Highest:
+    """The highest ``value`` among the earlier rows; null if there is none."""
+
+    value: Column
+
+    def over(self, value: Column, window: WindowSpec) -> Column:
+        return F.max(value).over(window)
+
+    def combine(self, earlier: Column, later: Column) -> Column:
+        return F.greatest(earlier, later)
+
+
+def with_earlier(rows: DataFrame, keys: list[str], order: list[str], **folds: Total | Latest | Highest) -> DataFrame:
     """Add one column per fold, computed over the rows of the same key that come before in ``order``.
 
     ``keys`` may be empty for one history over all rows. ``order`` must have no ties within a key.

@@ -9,14 +9,14 @@ if all rows so far had come in order, however late they came; lateness only size
 Tokens are stored as digests, in the state and in the tables.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewright.database import Database
 from gatewright.functions.clock import event_time, microseconds
-from gatewright.functions.outcomes import first_match
+from gatewright.functions.outcomes import first_match, has_outcome
 from gatewright.functions.text import is_blank
 from gatewright.operators.access import active_user_ids
 from gatewright.operators.requests import is_operation, needs_session
@@ -30,6 +30,7 @@ LATENESS = timedelta(hours=6)
 # One group of tokens in the state for every so many bytes of the users table: some hundreds of users.
 USER_BYTES_PER_GROUP = 16 * 1024
 
+EPOCH, MICROSECOND = date(1970, 1, 1), timedelta(microseconds=1)
 SESSION_FACTS = ["valid_until", "valid_from", "owner_id"]
 
 ARRIVAL_DECISIONS = Table(
@@ -93,29 +94,67 @@ def check_sessions(run: StreamRun, stored: Database, lateness: timedelta = LATEN
     return run.keep_current("session checks from keyed state", stream, step, growing=growing)
 
 
-def session_decisions(db: Database) -> DataFrame:
-    """One row per request in the tables of ``check_sessions``, however often it was delivered, as it is decided now."""
-    decided = db.read(ARRIVAL_DECISIONS)
+def session_decisions(db: Database, since: date | None = None) -> DataFrame:
+    """One row per request in the tables of ``check_sessions``, however often it was delivered, as it is decided now.
+
+    With ``since``, only the requests from that day on. Earlier decisions are then opened just as far back as a revised
+    session that is still open on that day could have been logged out.
+    """
+    decided = _arrivals(db, since)
     if not db.holds(REVISED_TOKENS):
         return decided.distinct()
+    is_revised = F.col("owner_id").isNotNull()
+    current = {name: F.when(is_revised, value).otherwise(F.col(name)) for name, value in _decision().items()}
+    decided_again = lookup(decided, _revised_sessions(db, since), "token_digest", "request_id").withColumns(current)
+    return decided_again.select(ARRIVAL_DECISIONS.columns).distinct()
+
+
+def overturned_decisions(db: Database, since: date | None = None) -> DataFrame:
+    """One row per request and ``arrival_outcome`` that differs from its ``outcome`` in ``session_decisions``.
+
+    ``utilisateur_id`` is the session's user, whichever way the request went. ``wrongly_admitted`` marks a request that
+    was served although its token was not valid.
+    """
+    decided = _arrivals(db, since).withColumnRenamed("outcome", "arrival_outcome")
+    return (
+        lookup(decided, _revised_sessions(db, since), "token_digest", "request_id", "inner")
+        .withColumns({"outcome": _decision()["outcome"], "utilisateur_id": F.col("owner_id")})
+        .where(F.col("outcome") != F.col("arrival_outcome"))
+        .select("request_id", "ts", "utilisateur_id", "arrival_outcome", "outcome")
+        .distinct()
+        .withColumn("wrongly_admitted", has_outcome("invalid_token"))
+    )
+
+
+def _arrivals(db: Database, since: date | None) -> DataFrame:
+    return db.read_since(ARRIVAL_DECISIONS, since) if since else db.read(ARRIVAL_DECISIONS)
+
+
+def _revised_sessions(db: Database, since: date | None) -> DataFrame:
+    """The ``SESSION_FACTS`` and first effective ``logout`` of each revised token that had not expired by ``since``."""
+    issued = db.read(ISSUED_TOKENS)
+    if since:
+        issued = issued.where(F.col("valid_until") > (since - EPOCH) // MICROSECOND)
     sessions = materialize(
-        db.read(ISSUED_TOKENS)
-        .join(db.read(REVISED_TOKENS), "token_digest", "left_semi")
+        issued.join(db.read(REVISED_TOKENS), "token_digest", "left_semi")
         .groupBy("token_digest")
         .agg(F.max(F.struct(SESSION_FACTS)).alias("session"))
         .select("token_digest", "session.*")
     )
+    logouts = _arrivals(db, since and _first_day_of(sessions)).where("is_logout")
     first_logouts = (
-        lookup(decided.where("is_logout"), sessions, "token_digest", "request_id", "inner")
+        lookup(logouts, sessions, "token_digest", "request_id", "inner")
         .where(_within_session())
         .groupBy("token_digest")
         .agg(F.min(_own_order()).alias("logout"))
     )
-    revised = materialize(sessions.join(first_logouts, "token_digest", "left"))
-    is_revised = F.col("owner_id").isNotNull()
-    current = {name: F.when(is_revised, value).otherwise(F.col(name)) for name, value in _decision().items()}
-    decided_again = lookup(decided, revised, "token_digest", "request_id").withColumns(current)
-    return decided_again.select(ARRIVAL_DECISIONS.columns).distinct()
+    return materialize(sessions.join(first_logouts, "token_digest", "left"))
+
+
+def _first_day_of(sessions: DataFrame) -> date:
+    """The day on which the earliest session began: the first of all days if one is undated, the last if none exists."""
+    earliest = sessions.agg(F.coalesce(F.min("valid_from"), F.lit(NEVER))).first()[0]
+    return EPOCH + min(max(earliest * MICROSECOND, date.min - EPOCH), date.max - EPOCH)
 
 
 def _token_events(sessions: DataFrame, requests: DataFrame, lateness: timedelta) -> DataFrame:

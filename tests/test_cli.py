@@ -1,7 +1,7 @@
 """The command line."""
 
 import json
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -17,6 +17,7 @@ def test_options_take_the_types_of_the_jobs_parameters():
     options = parsed("access_review --data-dir d --now 2025-02-03T04:05:06 --dormant-after 3600")
     assert (options["now"], options["dormant_after"]) == (datetime(2025, 2, 3, 4, 5, 6), timedelta(hours=1))
     assert parsed("stream_failed_logins --data-dir d --files-per-batch 3")["files_per_batch"] == 3
+    assert parsed("overturned_session_checks --data-dir d --since 2025-02-03")["since"] == date(2025, 2, 3)
     with pytest.raises(SystemExit):
         parsed("user_profiles")
 

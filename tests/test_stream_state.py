@@ -52,13 +52,13 @@ class GroupState:
 
 
 @contextmanager
-def unreadable_history(out: str):
-    """The damage is made up for the test: reading any file that the stream has written so far would now fail."""
+def unreadable_history(out: str, files: str = "*.parquet"):
+    """The damage is made up for the test: reading any such file that the stream has written so far would now fail."""
     tables = (ARRIVAL_DECISIONS, ISSUED_TOKENS, REVISED_TOKENS)
-    written = {path: path.read_bytes() for table in tables for path in Path(out, table.name).rglob("*.parquet")}
+    written = {path: path.read_bytes() for table in tables for path in Path(out, table.name).rglob(files)}
     for path, content in written.items():
         path.write_bytes(b"x" * len(content))
-    yield
+    yield list(written)
     for path, content in written.items():
         path.write_bytes(content)
 
@@ -95,6 +95,7 @@ def test_rows_that_come_in_order_are_decided_for_good_and_state_does_not_pile_up
     assert not db.holds(REVISED_TOKENS)
     stored = by_key(db.read(ARRIVAL_DECISIONS).where("request_id % 1000 < 10"), "request_id", "outcome")
     assert stored == {0: "ok", 1000: "ok", 2000: "ok", 2001: "logged_out", 2002: "invalid_token"}
+    assert not rows(streams.overturned_session_checks(spark, out))
 
 
 def test_rows_that_come_after_their_state_is_forgotten_still_revise_decisions(spark, arrive, out):
@@ -110,6 +111,37 @@ def test_rows_that_come_after_their_state_is_forgotten_still_revise_decisions(sp
     assert decided == {1: ("ok", 1), 2: ("logged_out", 1), 3: ("logged_out", 2), **refused}
 
 
+def test_overturned_decisions_are_listed_and_recent_ones_read_without_old_days(spark, arrive, out):
+    def at(day: int, number: int, token: str, operation: str = "profile") -> dict:
+        return request(number, operation, token, minute=day * DAY + number)
+
+    def overturned(since: date | None) -> dict:
+        found = streams.overturned_session_checks(spark, out, since)
+        return by_key(found, "request_id", "utilisateur_id", "arrival_outcome", "outcome", "wrongly_admitted")
+
+    lasting = {"date_creation": NOW + timedelta(days=2), "date_expiration": NOW + timedelta(days=9)}
+    arrive([session(1, 1), session(2, 2, **lasting)], [at(0, 2, "t1"), at(5, 4, "t2"), at(5, 4, "t2"), at(5, 5, "t5")])
+    db = arrive([session(5, 5, **lasting)], [at(0, 1, "t1", "logout"), at(3, 3, "t2", "logout"), at(5, 6, "t5")])
+
+    recent = {4: (2, "ok", "invalid_token", True), 5: (5, "invalid_token", "ok", False)}
+    old = {1: (1, "invalid_token", "logged_out", False), 2: (1, "ok", "invalid_token", True)}
+    assert overturned(None) == recent | old
+    since = NOW.date() + timedelta(days=5)
+    with unreadable_history(out, f"day={NOW.date()}/*.parquet") as damaged:
+        assert damaged and overturned(since) == recent
+        outcomes = by_key(session_decisions(db, since), "request_id", "outcome")
+        assert outcomes == {4: "invalid_token", 5: "ok", 6: "ok"}
+        assert not overturned(since + timedelta(days=30))
+
+    arrive([session(7, 1, date_expiration=lasting["date_expiration"])], [at(0, 7, "t7", "logout"), at(5, 8, "t7")])
+    assert by_key(session_decisions(read_snapshot(spark, out), since), "request_id", "outcome")[8] == "invalid_token"
+
+
+def test_a_folder_without_session_checks_is_not_taken_for_one_without_mistakes(spark, service):
+    with pytest.raises(FileNotFoundError):
+        streams.overturned_session_checks(spark, service())
+
+
 @given(st.lists(st.tuples(st.sampled_from([USE, LOGOUT]), st.integers(1, 9)), max_size=6), st.data())
 @settings(max_examples=600, deadline=None)
 def test_a_token_that_is_never_in_doubt_has_every_request_decided_rightly(requests, data):
