@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gatewright.llm.arrays import run_offsets, segment_sums, spans
+from gatewright.llm.arrays import bounded_slices, run_offsets, segment_sums, spans
 from gatewright.llm.character_map import CharacterMap
 from gatewright.llm.chunk_cache import ChunkCache
 from gatewright.llm.piece_model import BPE, BYTE, NORMAL, UNKNOWN, PieceModel
@@ -28,6 +28,8 @@ UNKNOWN_SURFACE = " ⁇ "
 UNKNOWN_PENALTY = 10.0
 # The output label of an arc that spells one character as bytes.
 FALLBACK = -1
+# A lattice takes over a hundred bytes for each byte of its input, so it is built for this much at a time.
+LATTICE_BYTES = 1 << 18
 
 
 class Arcs(NamedTuple):
@@ -161,7 +163,7 @@ class PieceTransducer:
             surfaces[piece] = bytes([byte])
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._opens_word = np.array([piece.startswith(SPACE_MARK) for piece in model.pieces])
-        self._cache = ChunkCache(self._shortest_paths)
+        self._cache = ChunkCache(self._encode_chunks)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text, and their offsets.
@@ -198,6 +200,10 @@ class PieceTransducer:
             column = pc.if_else(is_empty, column, pc.utf8_replace_slice(column, 0, 0, " "))
         return column
 
+    def _encode_chunks(self, chunks: pa.LargeBinaryArray) -> tuple[np.ndarray, ...]:
+        portions = bounded_slices(Texts.of(chunks).offsets, LATTICE_BYTES, len(chunks))
+        return tuple(map(np.concatenate, zip(*[self._shortest_paths(chunks[some]) for some in portions])))
+
     def _shortest_paths(self, chunks: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """Relax the arcs in order of the position at which they end, in all the chunks together.
 

@@ -1,6 +1,7 @@
 """Token files and SentencePiece ids, against the libraries that define them."""
 
 import random
+import string
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -18,7 +19,7 @@ from gatewright.llm.arrays import offsets_of
 from gatewright.llm.data_folder import piece_ids, vocabulary_file
 from gatewright.llm.elias_fano import EliasFano
 from gatewright.llm.piece_model import PieceModel
-from gatewright.llm.piece_transducer import PieceTransducer
+from gatewright.llm.piece_transducer import LATTICE_BYTES, Lexicon, PieceTransducer
 from gatewright.llm.pieces import PieceCodec
 from gatewright.llm.token_files import ChunkTokenizer, TokenFile, read_tokens, write_tokens
 from tests.llm.made_up import ODD_TEXTS, prose, table, tricky_texts, with_clashing_columns
@@ -143,6 +144,19 @@ def test_pieces_run_together_and_long_runs_of_ties(codecs):
     assert encoded(ours, texts) == library.encode(texts, num_threads=1)
 
 
+def test_a_long_text_of_unseen_words_is_solved_in_small_lattices(codecs, monkeypatch):
+    (ours, library), compose, sizes = codecs, Lexicon.compose, []
+
+    def watched(lexicon, inputs):
+        sizes.append(len(inputs.data))
+        return compose(lexicon, inputs)
+
+    monkeypatch.setattr(Lexicon, "compose", watched)
+    text = "".join(random.Random(6).choices(string.ascii_lowercase + "é𓀀   ", k=2 * LATTICE_BYTES))
+    assert encoded(ours, [text]) == [library.encode(text)]
+    assert len(sizes) > 1 and max(sizes) <= LATTICE_BYTES
+
+
 def test_control_unknown_and_broken_ids_decode_as_in_sentencepiece(codecs):
     ours, library = codecs
     runs = [[], [1, 2], [1, 264, 261, 2], [0, 264], [35, 264], [264, 243, 262], [198, 172]]
