@@ -2,7 +2,10 @@
 
 CSV texts carry backslash escapes, as in a database text dump: ``\\\\`` for a backslash, ``\\n``, ``\\r`` and
 ``\\0`` for those characters, and a bare ``\\N`` for null. No text can then be mistaken for null, and every row
-is one line, so a large file can be split among tasks.
+is one line.
+
+All files are compressed. One task must read the whole of a gzip file, so CSV and JSON files hold a bounded number of
+rows. Uncompressed exports can be read too.
 """
 
 from collections.abc import Callable, Iterable
@@ -12,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewright.database import Database
-from gatewright.plans.staging import run_together
+from gatewright.plans.staging import run_together, shuffled_once
 from gatewright.schema import LOGIN_LOG, STORED_TABLES, TEXT, Table
 from gatewright.sources.arrangement import Arrangement
 
@@ -32,17 +35,22 @@ FORMAT_OPTIONS = {
     },
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": _TIME_FORMAT, "mode": "FAILFAST"},
 }
+ROWS_PER_TEXT_FILE = 250_000
 
 
 def write_exports(db: Database, folder: str, formats: Iterable[str] = tuple(FORMAT_OPTIONS)) -> None:
-    """Write each stored table to the new folder ``<folder>/<format>/<table>``. The log is laid out by day."""
+    """Write each stored table to the new folder ``<folder>/<format>/<table>``.
+
+    The log is laid out by day, in one shuffle that serves all formats.
+    """
+    log_by_day = shuffled_once(Arrangement().distribute(db.log, LOGIN_LOG.layout, grouped=False))
 
     def write(file_format: str, table: Table) -> None:
-        rows = _on_texts(table, db.read(table), _escape) if file_format == "csv" else db.read(table)
-        writer = rows.write
+        rows = log_by_day if table is LOGIN_LOG else db.read(table)
+        writer = (_on_texts(table, rows, _escape) if file_format == "csv" else rows).write
         if table is LOGIN_LOG:
-            writer = Arrangement().distribute(rows, table.layout, grouped=False).write.partitionBy(table.layout.label)
-        writer.format(file_format).options(**FORMAT_OPTIONS[file_format]).save(f"{folder}/{file_format}/{table.name}")
+            writer = writer.partitionBy(table.layout.label)
+        writer.format(file_format).options(**_write_options(file_format)).save(f"{folder}/{file_format}/{table.name}")
 
     largest_first = reversed(STORED_TABLES)
     run_together(db.spark, {(f, t.name): partial(write, f, t) for t in largest_first for f in formats})
@@ -59,8 +67,14 @@ def read_export(spark: SparkSession, folder: str, file_format: str) -> Database:
     return Database.of(spark, {table: read(table) for table in STORED_TABLES})
 
 
+def _write_options(file_format: str) -> dict[str, object]:
+    if file_format == "parquet":
+        return FORMAT_OPTIONS[file_format] | {"compression": "zstd"}
+    return FORMAT_OPTIONS[file_format] | {"compression": "gzip", "maxRecordsPerFile": ROWS_PER_TEXT_FILE}
+
+
 def _on_texts(table: Table, rows: DataFrame, convert: Callable[[Column], Column]) -> DataFrame:
-    return rows.select([convert(F.col(f.name)).alias(f.name) if f.type == TEXT else f.name for f in table.fields])
+    return rows.withColumns({f.name: convert(F.col(f.name)) for f in table.fields if f.type == TEXT})
 
 
 def _escape(text: Column) -> Column:
