@@ -15,6 +15,13 @@ _COLUMN_PROFILES = " UNION ALL ".join(
 
 _DANGLING = "WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT id FROM {parent})"
 
+
+def _repeats(key: tuple[str, ...]) -> str:
+    """A key with a null part never collides."""
+    complete = " AND ".join(f"{column} IS NOT NULL" for column in key)
+    return f"WHERE {complete} QUALIFY row_number() OVER (PARTITION BY {', '.join(key)}) > 1"
+
+
 _VIOLATIONS = [
     ("utilisateurs", "email_format", "email", f"WHERE NOT regexp_full_match(email, {EMAIL})"),
     *[(t.name, "not_null", f.name, f"WHERE {f.name} IS NULL") for t in STORED_TABLES for f in t.fields if f.required],
@@ -24,11 +31,7 @@ _VIOLATIONS = [
         for field in table.fields
         if field.max_length
     ],
-    *[
-        (table.name, "unique", key, f"QUALIFY row_number() OVER (PARTITION BY {key}) > 1")
-        for table in STORED_TABLES
-        for key in map(",".join, table.unique_keys)
-    ],
+    *[(table.name, "unique", ",".join(key), _repeats(key)) for table in STORED_TABLES for key in table.unique_keys],
     *[
         (table.name, "foreign_key", key.column, _DANGLING.format(column=key.column, parent=key.parent.name))
         for table in STORED_TABLES

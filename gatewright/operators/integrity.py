@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gatewright.database import Database
 from gatewright.functions.outcomes import first_match, recode
 from gatewright.functions.text import exceeds, is_email
-from gatewright.plans.joins import lookup, union_all
+from gatewright.plans.joins import by_rare_keys, lookup, union_all, unmatched
 from gatewright.plans.staging import materialize
 from gatewright.schema import STORED_TABLES, USERS, ForeignKey, OnDelete, Table
 from gatewright.sources.inputs import constant_rows
@@ -52,16 +52,14 @@ def bad_columns(rows: DataFrame) -> DataFrame:
 
 def repeated_keys(rows: DataFrame) -> DataFrame:
     """One row per ``key_value`` of a unique key that several rows share."""
-    return (
-        _key_values(rows)
-        .groupBy("table_name", "key_columns", "key_value")
-        .agg(
-            F.min("line_id").alias("first_line_id"),
-            F.max("line_id").alias("last_line_id"),
-            F.count("*").alias("copies"),
-        )
-        .where(F.col("copies") > 1)
-    )
+    return by_rare_keys(
+        _key_values(rows),
+        ["table_name", "key_columns", "key_value"],
+        "line_id",
+        F.min("line_id").alias("first_line_id"),
+        F.max("line_id").alias("last_line_id"),
+        F.count("*").alias("copies"),
+    ).where(F.col("copies") > 1)
 
 
 def missing_parents(rows: DataFrame) -> DataFrame:
@@ -80,7 +78,7 @@ def missing_parents(rows: DataFrame) -> DataFrame:
     parents = rows.where(in_table(*parent_tables)).select("table_name", "id").toDF("parent", "missing_id")
     children = rows.select("line_id", "table_name", F.inline(recode("table_name", pointers)))
     children = children.where(F.col("missing_id").isNotNull())
-    return lookup(children, parents.distinct(), ["parent", "missing_id"], "line_id", "left_anti")
+    return unmatched(children, parents.distinct(), ["parent", "missing_id"], "line_id")
 
 
 def violation_counts(db: Database) -> DataFrame:
@@ -89,12 +87,14 @@ def violation_counts(db: Database) -> DataFrame:
         db.read(table).withColumns({"table_name": F.lit(table.name), "line_id": F.xxhash64(*table.primary_key)})
         for table in STORED_TABLES
     )
+    # Copies of a row share its hash. Only with numbers of their own are very many of them noticed as a hot key.
+    numbered = rows.withColumn("line_id", F.monotonically_increasing_id())
     rules = [(table.name, rule, columns, 0) for table in STORED_TABLES for rule, columns in _rules_of(table)]
     findings = [
         constant_rows(db.spark, ["table_name", "rule", "columns", "violations"], rules),
         bad_columns(rows).select("table_name", "rule", "column_name", F.lit(1)),
         bad_emails(rows).select(F.lit(USERS.name), F.lit("email_format"), F.lit("email"), F.lit(1)),
-        repeated_keys(rows).select("table_name", F.lit("unique"), "key_columns", F.col("copies") - 1),
+        repeated_keys(numbered).select("table_name", F.lit("unique"), "key_columns", F.col("copies") - 1),
         missing_parents(rows).select("table_name", F.lit("foreign_key"), "column_name", F.lit(1)),
     ]
     by_rule = reduce(lambda upper, lower: upper.union(lower), findings).groupBy("table_name", "rule", "columns")
