@@ -128,18 +128,23 @@ def _judge_runs(min_documents: int, batches: Iterator[pa.RecordBatch]) -> Iterat
     """Give the lines that are certainly dropped without their hash, and the undecided ones with it.
 
     The first and last hash of a batch may go on in another batch or task. Their lines that are not dropped anyway
-    are undecided, and the first of them says in how many ``documents`` of this batch the hash was found.
+    are undecided, and the first of them says in how many ``documents`` of this batch the hash was found. A document
+    whose equal lines span batches counts in the first of those; they never span tasks.
     """
-    for batch in batches:
-        high, low = batch["high"].to_numpy(), batch["low"].to_numpy()
-        new_hash, new_document = run_starts(high, low), run_starts(high, low, batch["doc_id"].to_numpy())
+    last_seen = None
+    for batch in filter(len, batches):
+        high, low, doc_id = (batch[name].to_numpy() for name in ("high", "low", "doc_id"))
+        new_hash, new_document = run_starts(high, low), run_starts(high, low, doc_id)
         run, document = np.cumsum(new_hash) - 1, np.cumsum(new_document)
         found_in = np.bincount(run[new_document])[run]
         dropped = (found_in >= min_documents) & (document != document[new_hash][run])
         at_edge = (run == 0) | (run == run[-1:])
+        documents = found_in * new_hash
+        documents[0] -= (high[0], low[0], doc_id[0]) == last_seen
+        last_seen = high[-1], low[-1], doc_id[-1]
         verdicts = {name: batch[name] for name in ("doc_id", "text_hash", "line")}
         verdicts |= {"high": pa.array(high, mask=dropped), "low": pa.array(low, mask=dropped)}
-        yield pa.record_batch(verdicts | {"documents": found_in * new_hash}).filter(dropped | at_edge)
+        yield pa.record_batch(verdicts | {"documents": documents}).filter(dropped | at_edge)
 
 
 def _runs_between(dropped: Column, n_lines: Column) -> Column:

@@ -52,6 +52,13 @@ def test_equals_brute_force_when_lines_span_batches_and_tasks(spark, large_plans
     assert kept.columns == ["doc_id", "text", *CLASHING, "n_lines", "n_dropped"]
 
 
+def test_a_document_whose_equal_lines_span_batches_counts_once(spark):
+    documents = [(1, "\n".join([NOTICE] * 10)), (2, NOTICE)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert by_key(keep_bitmaps(table(spark, documents)), "doc_id", "n_dropped") == {1: 0, 2: 0}
+        assert by_key(keep_bitmaps(table(spark, documents), min_documents=2), "doc_id", "n_dropped") == {1: 10, 2: 0}
+
+
 def test_texts_that_lose_no_line_are_not_shuffled(spark, large_plans):
     texts = [random.Random(n).randbytes(10_000).hex() + f"\n{NOTICE}" * (n < 25) for n in range(500)]
     before = shuffled_bytes(spark)
